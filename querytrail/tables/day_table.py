@@ -1,0 +1,139 @@
+"""A table clustered by time: one partition per UTC day, and files sorted by time within it."""
+
+from __future__ import annotations
+
+import logging
+import math
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField
+
+from querytrail.clock import utc
+from querytrail.functions.times import utc_day
+from querytrail.operators.merge import replace_by_key, rows_with_keys_of
+from querytrail.tables.partitioned import NULL_PARTITION, PartitionedTable, time_statistics
+from querytrail.tables.target import Target
+
+log = logging.getLogger(__name__)
+
+TARGET_FILE_BYTES = 128 * 2**20
+
+# Absurd times, such as microseconds sent for milliseconds, share the partitions at these limits.
+_FIRST_DAY = date(1900, 1, 1)
+_LAST_DAY = date(2199, 12, 31)
+
+Day = date | None
+
+
+def _partition_day(time: Column) -> Column:
+    return F.when(time.isNotNull(), F.least(F.greatest(utc_day(time), F.lit(_FIRST_DAY)), F.lit(_LAST_DAY)))
+
+
+def _is_one_of(day: Column, days: Collection[Day]) -> Column:
+    return day.isin(sorted(filter(None, days))) | (day.isNull() & F.lit(None in days))
+
+
+def _partition_name(day: Day) -> str:
+    return day.isoformat() if day else NULL_PARTITION
+
+
+class DayTable(PartitionedTable):
+    """Reads skip the days they do not need, and writes replace only the days they change.
+
+    Rows without a time are kept in a day of their own, ``None``. Sets of days are the only data that this
+    class collects, and the calendar bounds them however many rows there are.
+    """
+
+    def __init__(self, spark: SparkSession, target: Target, time_column: str, day_column: str = "day") -> None:
+        super().__init__(spark, target, StructField(day_column, DateType()))
+        self.time_column = time_column
+        self.day_column = day_column
+
+    def days(self) -> set[Day]:
+        """The days that hold rows, as the catalog lists them."""
+        return {None if name == NULL_PARTITION else date.fromisoformat(name) for name in self._partitions()}
+
+    def days_of(self, rows: DataFrame) -> set[Day]:
+        """The days in which ``rows`` belong."""
+        return {row[0] for row in rows.select(_partition_day(F.col(self.time_column))).distinct().collect()}
+
+    def days_touched(self, batch: DataFrame, keys: Sequence[str], since: datetime | None = None) -> set[Day]:
+        """The days that a keyed batch changes: its own, and those from ``since`` on that store one of its keys.
+
+        Only the key columns of the other days are read, and nothing at all if the batch covers every day.
+        """
+        touched = self.days_of(batch)
+        others = {day for day in self.days() - touched if since is None or (day and day >= utc(since).date())}
+        if touched and others and self.time_column not in keys:
+            touched |= self.days_of(rows_with_keys_of(batch, self.read_days(others), keys))
+        return touched
+
+    def read_days(self, days: Collection[Day]) -> DataFrame:
+        """The rows of ``days``. No other day's files are listed or read."""
+        wanted = _is_one_of(F.col(self.day_column), self.days().intersection(days))
+        return self._scan().where(wanted).drop(self.day_column)
+
+    def only_days(self, rows: DataFrame, days: Collection[Day]) -> DataFrame:
+        """Those of ``rows`` that belong in one of ``days``."""
+        return rows.where(_is_one_of(_partition_day(F.col(self.time_column)), days))
+
+    def read_between(self, start: datetime, end: datetime) -> DataFrame:
+        """The rows from ``start`` inclusive to ``end`` exclusive. Other days and row groups are not read."""
+        first, last = F.lit(utc(start)), F.lit(utc(end))
+        time = F.col(self.time_column)
+        in_days = F.col(self.day_column).between(_partition_day(first), _partition_day(last))
+        return self._scan().where(in_days & (time >= first) & (time < last)).drop(self.day_column)
+
+    def overwrite_days(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
+        """Make ``rows`` the whole content of the days they fall in and of ``days``. Other days stay as they are.
+
+        The rebalance splits a large day over many tasks and gathers small days into few.
+        """
+        self._write_sorted(self._with_day(rows).hint("rebalance", self.day_column), days)
+
+    def replace_rows(self, batch: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
+        """Delete the rows that have a key of ``batch``, then add the rows of ``batch`` that meet ``keep``.
+
+        ``batch`` is read more than once, so pass it staged.
+        """
+        if days := self.days_touched(batch, keys):
+            self.overwrite_days(replace_by_key(self.read_days(days), batch, keys, keep), days)
+
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows`` as they come, without a shuffle. Each task adds a file per day; ``compact`` tidies up."""
+        self._refuse_if_switch_pending()
+        with time_statistics(rows.sparkSession):
+            self._with_day(rows).write.insertInto(self.target.sql)
+
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> set[Day]:
+        """Rewrite fragmented days into files of about ``file_bytes`` with disjoint time ranges; return those days.
+
+        A day is fragmented if it has at least twice the files that its size calls for, so compacting again
+        rewrites nothing. A day that fits one file is never cut.
+        """
+        files_wanted = {}
+        for day in self.days():
+            sizes = self._folder_of(_partition_name(day)).file_sizes()
+            wanted = max(1, math.ceil(sum(sizes) / file_bytes))
+            if len(sizes) >= 2 * wanted:
+                files_wanted[day] = wanted
+        if files_wanted:
+            rows = self._with_day(self.read_days(files_wanted))
+            large_days = [day for day, wanted in files_wanted.items() if wanted > 1]
+            time_or_hash = F.coalesce(F.unix_micros(self.time_column), F.xxhash64(F.to_json(F.struct("*"))))
+            position = F.when(_is_one_of(F.col(self.day_column), large_days), time_or_hash)
+            rows = rows.withColumn("_position", position)
+            ranges = rows.repartitionByRange(sum(files_wanted.values()), self.day_column, "_position")
+            self._write_sorted(ranges.drop("_position"), files_wanted)
+        log.info("Compacted %s: %d days rewritten", self.target, len(files_wanted))
+        return set(files_wanted)
+
+    def _with_day(self, rows: DataFrame) -> DataFrame:
+        return self._conformed(rows.withColumn(self.day_column, _partition_day(F.col(self.time_column))))
+
+    def _write_sorted(self, rows: DataFrame, days: Collection[Day]) -> None:
+        ordered = rows.sortWithinPartitions(self.day_column, self.time_column)
+        self._replace_partitions(ordered, map(_partition_name, days))
