@@ -9,6 +9,7 @@ from querytrail.clock import HOUR
 from querytrail.functions.fields import has_ended, is_open
 from querytrail.functions.times import floor_to
 from querytrail.operators.latest import PUBLICATION_ORDER
+from querytrail.operators.lookup import look_up
 from querytrail.operators.ordered import in_ranges, with_preceding
 from querytrail.operators.percentiles import exact_percentiles
 from querytrail.scratch import materialize
@@ -27,15 +28,14 @@ def arrival_lag(records: DataFrame) -> DataFrame:
     instants = arrivals.groupBy("seen_at").agg(F.max("start").alias("start"))
     frontier = with_preceding(instants, [], "seen_at", floor_to("seen_at", HOUR), frontier=(F.max, F.col("start")))
     overtaken = (
-        arrivals.join(frontier.drop("start"), "seen_at")
-        .groupBy(F.col("warehouse_id").alias("overtaken_on"))
+        look_up(arrivals, frontier.drop("start"), ["seen_at"], "inner")
+        .groupBy("warehouse_id")
         .agg(F.count_if(F.col("frontier") > F.col("start")).alias("overtaken"))
     )
     lags = arrivals.withColumn("lag", F.unix_millis("seen_at") - F.col("start"))
-    return (
-        exact_percentiles(lags, ["warehouse_id"], "lag", "queries", lag_p50_ms=50, lag_p99_ms=99, lag_max_ms=100)
-        .join(overtaken, F.col("warehouse_id").eqNullSafe(F.col("overtaken_on")))
-        .select("warehouse_id", "queries", "overtaken", "lag_p50_ms", "lag_p99_ms", "lag_max_ms")
+    spread = exact_percentiles(lags, ["warehouse_id"], "lag", "queries", lag_p50_ms=50, lag_p99_ms=99, lag_max_ms=100)
+    return look_up(spread, overtaken, ["warehouse_id"], "inner").select(
+        "warehouse_id", "queries", "overtaken", "lag_p50_ms", "lag_p99_ms", "lag_max_ms"
     )
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.types import StringType, StructType
 
 from querytrail.functions.json_text import field_types, fitting_fields, last_entry_wins, plain_decimals, whole_object
 from querytrail.operators.chains import follow_chains
+from querytrail.operators.lookup import look_up
 from querytrail.schema import MAP_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 from querytrail.scratch import materialize
 from querytrail.sources.pages import open_pages
@@ -53,7 +54,7 @@ def page_chains(pages: DataFrame) -> DataFrame:
         .groupBy(F.col("page_token").alias("next_page_token"))
         .agg(F.min("page_id").alias("successor"))
     )
-    nodes = usable.join(answers, "next_page_token", "left").select(
+    nodes = look_up(usable, answers, ["next_page_token"]).select(
         F.col("page_id").alias("node"), "successor", F.col("records").cast("long").alias("weight")
     )
     first_pages = usable.where(F.isnull("page_token")).select(F.col("page_id").alias("node"))

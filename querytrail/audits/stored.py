@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 from querytrail.clock import midnight, parse_period, utc
 from querytrail.functions.fields import has_ended, has_status, start_day, sum_or_zero
 from querytrail.operators.latest import last_published
+from querytrail.operators.lookup import look_up
 from querytrail.operators.merge import merge_bound
 from querytrail.operators.records import to_history_rows
 from querytrail.operators.resume import DEFAULT_BACKFILL, resume_at
 from querytrail.schema import HISTORY_COLUMNS, MAP_FIELDS, PLANS_STATES, STATEMENT_TYPES, STATUSES
+from querytrail.scratch import materialize
 from querytrail.sources.published import shown_at
 
 
@@ -100,9 +102,9 @@ def field_changes(stored: DataFrame, batch: DataFrame, start_time: datetime) ->
     """A dry run of ``merge_history``: per column, how many stored values it would fill, clear, change or leave."""
     names = [name for name in HISTORY_COLUMNS if name != "query_id"]
 
-    def comparable(side: str, name: str) -> Column:
-        value = F.col(f"{side}.{name}")
-        return F.sort_array(F.map_entries(value)) if name in MAP_FIELDS else value
+    def side(rows: DataFrame, label: str) -> DataFrame:
+        values = [F.sort_array(F.map_entries(name)).alias(name) if name in MAP_FIELDS else name for name in names]
+        return rows.where(F.isnotnull("query_id")).select("query_id", F.struct(*values).alias(label))
 
     def counts(name: str) -> Column:
         old, new = F.col(f"stored.{name}"), F.col(f"batch.{name}")
@@ -110,13 +112,12 @@ def field_changes(stored: DataFrame, batch: DataFrame, start_time: datetime) ->
             F.lit(name).alias("column_name"),
             F.count_if(old.isNull() & new.isNotNull()).alias("filled"),
             F.count_if(old.isNotNull() & new.isNull()).alias("cleared"),
-            F.count_if(comparable("stored", name) != comparable("batch", name)).alias("changed"),
+            F.count_if(old != new).alias("changed"),
         )
 
     candidates = stored.where(F.col("query_start_time") >= merge_bound(start_time))
     return (
-        candidates.alias("stored")
-        .join(batch.alias("batch"), "query_id")
+        look_up(side(candidates, "stored"), side(batch, "batch"), ["query_id"], "inner")
         .agg(F.array(*map(counts, names)).alias("columns"), F.count("*").alias("pairs"))
         .select(F.inline("columns"), "pairs")
         .withColumn("unchanged", F.col("pairs") - F.col("filled") - F.col("cleared") - F.col("changed"))
@@ -129,20 +130,16 @@ def warehouse_backlog(
 ) -> DataFrame:
     """Each warehouse's own resume point, what a load from there would fetch, and the missing queries it would skip."""
     points = history.dropna(subset="warehouse_id").groupBy("warehouse_id")
-    points = points.agg(resume_at(now, backfill_period).alias("resume_at"))
+    points = materialize(points.agg(resume_at(now, backfill_period).alias("resume_at")))
     backfill_start = F.lit(midnight(now) - parse_period(backfill_period))
     stored_ids = history.select("query_id").distinct().withColumn("is_stored", F.lit(True))
-    shown = (
-        to_history_rows(shown_at(records, now, "warehouse_id", "query_start_time_ms"))
-        .dropna(subset="warehouse_id")
-        .join(stored_ids, "query_id", "left")
-        .join(points, "warehouse_id", "left")
-        .withColumn("resume_at", F.coalesce("resume_at", backfill_start))
-    )
+    shown = to_history_rows(shown_at(records, now, "warehouse_id", "query_start_time_ms")).dropna(subset="warehouse_id")
+    shown = look_up(shown.join(stored_ids, "query_id", "left"), points, ["warehouse_id"])
     start, missing = F.col("query_start_time"), F.isnull("is_stored")
     reached = start.between(F.col("resume_at"), utc(now))
     return (
-        shown.unionByName(points, allowMissingColumns=True)
+        shown.withColumn("resume_at", F.coalesce("resume_at", backfill_start))
+        .unionByName(points, allowMissingColumns=True)
         .groupBy("warehouse_id", "resume_at")
         .agg(
             F.count_if(reached).alias("to_fetch"),

@@ -36,13 +36,13 @@ class Folder:
             raise OSError(f"could not move {self.path} to {destination.path}")
 
     def subfolders(self) -> list[Folder]:
-        return [self / entry.getPath().getName() for entry in self._visible_entries() if entry.isDirectory()]
-
-    def file_sizes(self) -> list[int]:
-        """Sizes in bytes of the data files directly inside the folder."""
-        return [entry.getLen() for entry in self._visible_entries() if entry.isFile()]
-
-    def _visible_entries(self) -> list:
         system, path = self.hadoop()
         entries = system.listStatus(path) if system.exists(path) else []
-        return [entry for entry in entries if not entry.getPath().getName().startswith(("_", "."))]
+        names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
+        return [self / name for name in names if not name.startswith(("_", "."))]
+
+    def contents(self) -> tuple[int, int]:
+        """The number of files in the folder, and their size in bytes."""
+        system, path = self.hadoop()
+        summary = system.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()

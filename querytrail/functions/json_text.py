@@ -13,14 +13,12 @@ from pyspark.sql.types import ArrayType, MapType, StringType, StructType
 
 from querytrail.schema import TEXT_MAP
 
-ASCII_SPACE = " \t\n\v\f\r"
-
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 _PLAIN_DECIMAL_FORMAT = "0.0" + "#" * 339
 
 
 def is_blank(text: Column) -> Column:
-    return text.isNull() | (F.btrim(text, F.lit(ASCII_SPACE)) == "")
+    return text.isNull() | text.rlike(r"\A\s*+\z")
 
 
 def fitting_fields(text: Column, schema: StructType) -> Column:
@@ -29,12 +27,12 @@ def fitting_fields(text: Column, schema: StructType) -> Column:
 
 
 def whole_object(text: Column, shape: StructType | MapType) -> Column:
-    """Parse ``text`` if it is exactly one JSON object, white space aside; otherwise null.
+    """Parse ``text`` if it is exactly one JSON object, white space aside, and fits ``shape``; otherwise null.
 
-    ``shape`` must hold only strings, which take any value. The text is parsed as the first of two array
-    elements, so a cut-off text or one with a tail breaks the array instead of passing unnoticed.
+    Any value fits a string. The text is parsed as the first of two array elements,
+    so a cut-off text or one with a tail breaks the array instead of passing unnoticed.
     """
-    framed = F.concat(F.lit('{"_frame":['), F.btrim(text, F.lit(ASCII_SPACE)), F.lit(",null]}"))
+    framed = F.concat(F.lit('{"_frame":['), text, F.lit(",null]}"))
     frame = StructType().add("_frame", ArrayType(shape)).add("_error", StringType())
     intact = F.filter(
         F.array(F.from_json(framed, frame, _STRICT)),
@@ -57,12 +55,13 @@ def plain_decimals(entries: Column, text: Column) -> Column:
     """Undo the scientific notation that parsing ``text`` gave to very large or small fractions in a map."""
 
     def plain(_key: Column, value: Column) -> Column:
-        scientific = value.contains("E") & value.rlike(r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z")
+        scientific = value.rlike(r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z")
         was_quoted = text.contains(F.concat(F.lit('"'), value, F.lit('"')))
         written_out = F.call_function("format_number", value.cast("double"), F.lit(_PLAIN_DECIMAL_FORMAT))
         return F.when(scientific & ~was_quoted, written_out).otherwise(value)
 
-    return F.transform_values(entries, plain)
+    has_exponent = F.array_join(F.map_values(entries), " ").rlike("[0-9]E")
+    return F.when(has_exponent, F.transform_values(entries, plain)).otherwise(entries)
 
 
 def field_types(text: Column) -> Column:

@@ -1,7 +1,8 @@
 """Expressions over the text of SQL statements: fingerprints, shapes and the table names in them.
 
 Every repeated group in these patterns is possessive. Java matches those in a loop rather than by recursion,
-so a statement with a list of a hundred thousand values cannot overflow the stack.
+so a statement with a list of a hundred thousand values cannot overflow the stack. Each pattern begins with a test
+of one character, which spares the alternatives and look-behinds at nearly every position.
 """
 
 from __future__ import annotations
@@ -11,10 +12,17 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LITERAL_OR_COMMENT = r"(?s)(')[^']*+'(?:'[^']*+')*+|--[^\n]*+|/\*.*?\*/"
-_NUMBER = r"(?<![a-z0-9_])[0-9]++(?:\.[0-9]++)?"
+_LITERAL_OR_COMMENT = (
+    r"(?s)['/-]"
+    r"(?:(?<=('))[^']*+'(?:'[^']*+')*+"  # the rest of a literal, which '' continues; group 1 is its quote
+    r"|(?<=-)-[^\n]*+"  # the rest of a line comment
+    r"|(?<=/)\*.*?\*/)"  # the rest of a block comment
+)
+_NUMBER = r"[0-9](?<![a-z0-9_].)[0-9]*+(?:\.[0-9]++)?"
+_QUOTED_OR_DIGITS = r"['0-9](?:(?<=')[^']*+'|(?<!')[0-9]*+)"
+_UNTIDY_SPACE = r"\s(?:\s++|(?<! ))"
 _PLACEHOLDER_LIST = r"\?(?: ?, ?\?)++"
-_TABLE_AFTER_KEYWORD = r"(?<![a-z0-9_])(?:from|join|using|into|update|table)\s++(?=(\w++\.\w++\.\w++))"
+_TABLE_AFTER_KEYWORD = r"\s(?=\s*+(\w++\.\w++\.\w++))(?i)(?<=(?<!\w)(?:from|join|using|into|update|table)\s)"
 
 
 def fingerprint(text: Column | str) -> Column:
@@ -39,7 +47,7 @@ def without_literals(text: Column | str) -> Column:
 
 
 def single_spaced(text: Column) -> Column:
-    return F.trim(F.regexp_replace(text, r"\s{2,}|[\t-\r]", " "))
+    return F.trim(F.regexp_replace(text, _UNTIDY_SPACE, " "))
 
 
 def normalized_shape(text: Column | str) -> Column:
@@ -50,9 +58,10 @@ def normalized_shape(text: Column | str) -> Column:
 
 def masked_shape(text: Column | str) -> Column:
     """A statement with ``?`` for quoted stretches and digits. Case and spacing stay: they tell its senders apart."""
-    return F.regexp_replace(text, r"'[^']*+'|[0-9]++", "?")
+    return F.regexp_replace(text, _QUOTED_OR_DIGITS, "?")
 
 
 def table_names(text: Column | str) -> Column:
     """The ``catalog.schema.table`` names that follow a keyword such as FROM or INTO, in lower case and in order."""
-    return F.regexp_extract_all(ascii_lower(F.replace(text, F.lit("`"))), F.lit(_TABLE_AFTER_KEYWORD), 1)
+    names = F.regexp_extract_all(F.replace(text, F.lit("`")), F.lit(_TABLE_AFTER_KEYWORD), 1)
+    return F.transform(names, lambda name: F.lower(name))

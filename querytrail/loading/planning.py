@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR, midnight, utc
 from querytrail.functions.times import from_epoch_ms, micros
+from querytrail.operators.lookup import look_up
 from querytrail.operators.ordered import exclusive_end, range_totals
 from querytrail.sources.published import shown_at
 from querytrail.sources.request import page_count
@@ -98,7 +99,9 @@ def request_sizes(requests: DataFrame, records: DataFrame, now: datetime) -> Dat
         .withColumn("user_id", F.explode(F.array_distinct(F.array("user_id", F.lit(None)))))
         .withColumn("warehouse_id", F.explode(F.array_distinct(F.array("warehouse_id", F.lit(None)))))
     )
-    totals = range_totals(ranges, starts, ["user_id", "warehouse_id"], ["queries"])
+    scope = ["user_id", "warehouse_id"]
+    asked_for = look_up(starts, ranges.select(*scope).distinct(), scope, "left_semi")
+    totals = range_totals(ranges, asked_for, scope, ["queries"])
     counts = totals.groupBy("request_id").agg(F.sum("queries").alias("queries"))
     queries = F.when(F.col("outcome") == "ok", F.coalesce("queries", F.lit(0)))
     return checked.join(counts, "request_id", "left").select(

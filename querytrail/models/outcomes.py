@@ -25,7 +25,7 @@ from querytrail.scratch import staged
 HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 20
 
-_CLAUSE_WORDS = r"\b(group|order|limit|distinct|union|over|where)\b"
+_CLAUSE_WORDS = r"(?i)\s(distinct|group|limit|order|over|union|where)\s"
 _LONGEST_LOG_MS = 30.0
 
 
@@ -52,7 +52,7 @@ class QueryFeatures:
         }
         named = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items()]
         text = F.coalesce("query_text", F.lit(""))
-        clauses = F.regexp_extract_all(F.lower(text), F.lit(_CLAUSE_WORDS))
+        clauses = F.transform(F.regexp_extract_all(text, F.lit(_CLAUSE_WORDS)), lambda word: F.lower(word))
         described = (
             queries.join(self.users.select("user_id", "team", "is_service"), "user_id", "left")
             .join(self.warehouses.select("warehouse_id", "environment", "cluster_size"), "warehouse_id", "left")

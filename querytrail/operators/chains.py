@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.folders import Folder
+from querytrail.operators.lookup import look_up
 from querytrail.scratch import materialize, new_folder
 
 
@@ -63,6 +64,6 @@ def _end_at_cycles(steps: DataFrame, endless: DataFrame) -> DataFrame:
     on_cycle = endless.join(endless.select(F.col("successor").alias("node")).distinct(), "node", "left_semi")
     members = steps.drop("lowest").join(on_cycle.select("node", "lowest"), "node")
     laps = members.groupBy("lowest").agg(F.sum("weight").alias("weight"), F.count("*").alias("length"))
-    ends = members.select(F.col("successor").alias("node"), "last", "lowest").join(laps, "lowest")
+    ends = look_up(members.select(F.col("successor").alias("node"), "last", "lowest"), laps, ["lowest"], "inner")
     approaches = steps.join(endless, "node", "left_semi").join(on_cycle, "node", "left_anti")
     return approaches.unionByName(ends, allowMissingColumns=True)

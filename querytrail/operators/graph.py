@@ -1,16 +1,21 @@
 """Graph algorithms over a DataFrame of distinct ``src``, ``dst`` links without self-links.
 
-Each step is joins and aggregates, and its result is written to the shared folder, so plans stay short and a lost
-executor costs at most one step. No node's neighbours are ever collected into a list.
+Each step is joins and aggregates. Results are written to the shared folder along the way, so plans stay short and
+a lost executor costs little. No node's neighbours are ever collected into a list.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from querytrail.operators.lookup import look_up
 from querytrail.scratch import materialize, new_folder
 
+_STEPS_PER_WRITE = 4
+
 
 def shortest_hops(links: DataFrame) -> DataFrame:
     """Every pair of different nodes with a path from ``src`` to ``dst``, and its fewest ``hops``.
@@ -49,26 +54,36 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 
 def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
-    """Each linked ``node`` with its PageRank ``score``. A node without outgoing links shares its score with all.
+    """Each linked ``node`` with its PageRank ``score`` after ``iterations``, starting from equal scores.
 
-    Scores always sum to 1, so whatever does not flow along a link is what gets spread evenly.
+    In every iteration, what does not flow along a link is spread evenly: the undamped part, and the scores of nodes
+    without outgoing links. A final score is thus a sum over k of the amount spread k iterations before the end,
+    times the ``reach`` of the node by walks of k links. Reaches need no global sum between steps and thin out as
+    walks end. The amounts then follow from one total per step, because scores always add up to 1.
     """
     folder = new_folder(links.sparkSession, "ranks")
     links = materialize(links, folder)
+    shares = look_up(links, links.groupBy("src").count(), ["src"], "inner")
+    shares = materialize(shares.select(F.col("src").alias("node"), "dst", (damping / F.col("count")).alias("share")), folder)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    shares = links.join(links.groupBy("src").count(), "src").select("src", "dst", damping / F.col("count"))
-    stay_listed = nodes.select("node", "node", F.lit(0.0))
-    weights = materialize(shares.union(stay_listed).toDF("node", "receiver", "weight"), folder)
-    inflow = materialize(nodes.withColumn("received", F.lit(0.0)), folder)
-    for _ in range(iterations):
-        flows = weights.join(_scores(inflow), "node").groupBy(F.col("receiver").alias("node"))
-        inflow = materialize(flows.agg(F.sum(F.col("score") * F.col("weight")).alias("received")), folder)
-    return _scores(inflow)
-
 
-def _scores(inflow: DataFrame) -> DataFrame:
-    spread = inflow.agg(F.try_divide(1 - F.sum("received"), F.count("*"))).scalar()
-    return inflow.select("node", (F.col("received") + spread).alias("score"))
+    reach = nodes.withColumns({"reach": F.lit(1.0), "step": F.lit(0)})
+    stored, pending = [], [reach]
+    for step in range(1, iterations + 1):
+        passed_on = look_up(shares, reach, ["node"], "inner").groupBy(F.col("dst").alias("node"))
+        reach = passed_on.agg(F.sum(F.col("reach") * F.col("share")).alias("reach"), F.lit(step).alias("step"))
+        pending.append(reach)
+        if step % _STEPS_PER_WRITE == 0:
+            stored.append(materialize(reduce(DataFrame.union, pending), folder))
+            reach, pending = stored[-1].where(F.col("step") == step), []
+    reaches = reduce(DataFrame.union, stored + pending)
+
+    totals = dict(reaches.groupBy("step").sum("reach").collect())
+    amounts: list[float] = []
+    for _ in range(iterations + 1):
+        on_links = sum(amount * totals.get(age, 0.0) for age, amount in enumerate(amounts, start=1))
+        amounts.insert(0, (1 - on_links) / totals.get(0, 1.0))
+    return reaches.groupBy("node").agg(F.sum(F.lit(amounts)[F.col("step")] * F.col("reach")).alias("score"))
 
 
 def _smallest_neighbour(edges: DataFrame, node_as: str) -> DataFrame:
@@ -77,14 +92,14 @@ def _smallest_neighbour(edges: DataFrame, node_as: str) -> DataFrame:
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hand each node's larger neighbours to its smallest neighbour."""
-    moved = edges.join(_smallest_neighbour(edges, node_as="smaller"), "smaller", "left")
+    moved = look_up(edges, _smallest_neighbour(edges, node_as="smaller"), ["smaller"])
     return moved.select("larger", F.coalesce("smallest", "smaller").alias("smaller"))
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Attach each node, and its smaller neighbours, to the smallest of them."""
     node = F.when(F.col("smaller") == F.col("smallest"), F.col("larger")).otherwise(F.col("smaller"))
-    joined = edges.join(_smallest_neighbour(edges, node_as="larger"), "larger")
+    joined = look_up(edges, _smallest_neighbour(edges, node_as="larger"), ["larger"], "inner")
     return joined.select(node.alias("larger"), F.col("smallest").alias("smaller")).distinct()
 
 

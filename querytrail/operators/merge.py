@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from querytrail.clock import midnight
 from querytrail.functions.quoting import quoted_name
+from querytrail.operators.lookup import look_up
 
 
 def merge_bound(start_time: datetime | None) -> datetime:
@@ -48,39 +49,29 @@ def overwrite_matches(stored: DataFrame, batch: DataFrame, version: Sequence[str
     Columns are matched by name. One that the batch lacks keeps its stored value; one that only the batch has
     is added. With ``version`` columns, a stored row is overwritten only by a greater version.
     """
-    stored_names = {name.lower(): name for name in stored.columns}
-    batch_names = {name.lower(): name for name in batch.columns}
+    stored_names = {name.lower(): quoted_name(name) for name in stored.columns}
+    batch_names = {name.lower(): quoted_name(name) for name in batch.columns}
 
-    def old(name: str) -> Column:
-        return F.col(f"stored.{quoted_name(name)}") if name.lower() in stored_names else F.lit(None)
+    def merged(key: str, name: str) -> str:
+        old = name if key in stored_names else "NULL"
+        return f"if(merge_action = 'updated', _batch.{name}, {old}) AS {name}" if key in batch_names else name
 
-    def new(name: str) -> Column:
-        return F.col(f"batch.{quoted_name(name)}")
-
-    overwritten = new("query_id").isNotNull()
+    overwritten = F.isnotnull("_batch")
     if version:
-        overwritten &= F.struct(*map(new, version)) > F.struct(*map(old, version))
-    names = [*stored_names.values(), *(name for key, name in batch_names.items() if key not in stored_names)]
-    columns = [
-        F.when(overwritten, new(name)).otherwise(old(name)).alias(name) if name.lower() in batch_names else old(name)
-        for name in names
-    ]
+        overwritten &= F.struct(*[F.col("_batch")[name] for name in version]) > F.struct(*version)
+    whole_rows = batch.where(F.isnotnull("query_id")).select("query_id", F.struct("*").alias("_batch"))
+    names = stored_names | {key: name for key, name in batch_names.items() if key not in stored_names}
     return (
-        stored.alias("stored")
-        .join(batch.alias("batch"), old("query_id") == new("query_id"), "left")
-        .select(*columns, F.when(overwritten, "updated").otherwise("kept").alias("merge_action"))
+        look_up(stored, whole_rows, ["query_id"])
+        .withColumn("merge_action", F.when(overwritten, "updated").otherwise("kept"))
+        .selectExpr(*[merged(key, name) for key, name in names.items()], "merge_action")
     )
 
 
-def rows_with_keys_of(batch: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The stored rows whose key occurs in the batch. Null is a key value like any other."""
-    return _join_keys(stored, batch, keys, "left_semi")
-
-
 def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], keep: Column | None = None) -> DataFrame:
     """Delete every stored row that has a key of the batch, and add the batch rows that meet ``keep``."""
     added = batch if keep is None else batch.where(keep)
-    return _join_keys(stored, batch, keys, "left_anti").unionByName(added, allowMissingColumns=True)
+    return look_up(stored, batch, keys, "left_anti").unionByName(added, allowMissingColumns=True)
 
 
 def _merge(stored: DataFrame, batch: DataFrame, may_match: Column, version: Sequence[str]) -> DataFrame:
@@ -92,8 +83,3 @@ def _merge(stored: DataFrame, batch: DataFrame, may_match: Column, version: Sequ
         .unionByName(unmatched.withColumn("merge_action", F.lit("inserted")), allowMissingColumns=True)
         .unionByName(stored.where(~may_match).withColumn("merge_action", F.lit("kept")), allowMissingColumns=True)
     )
-
-
-def _join_keys(stored: DataFrame, batch: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    batch_keys = batch.select([F.col(key).alias(f"_batch_{key}") for key in keys])
-    return stored.join(batch_keys, [F.col(key).eqNullSafe(F.col(f"_batch_{key}")) for key in keys], how)

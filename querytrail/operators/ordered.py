@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR, MICROSECOND
 from querytrail.functions.times import floor_to, shifted
+from querytrail.operators.lookup import look_up
 
 Fold = tuple[Callable[[str], Column], Column]
 
@@ -32,29 +33,32 @@ def in_ranges(rows: DataFrame, *order: Column | str) -> DataFrame:
     return rows.repartitionByRange(*order).withColumn("range_no", F.spark_partition_id())
 
 
-def with_preceding(rows: DataFrame, keys: Sequence[str], order: str, bucket: Column, **folds: Fold) -> DataFrame:
+def with_preceding(
+    rows: DataFrame, keys: Sequence[str], order: str, bucket: Column, totals: bool = False, **folds: Fold
+) -> DataFrame:
     """Add, for each ``name=(F.sum | F.max | F.min, values)``, that aggregate over the key's earlier rows.
 
+    A key's first row gets null. With ``totals``, ``<name>_total`` is the aggregate over all of the key's rows.
     ``rows`` must have one row per key and non-null ``order`` value, and ``bucket`` must never decrease along the
-    order, so a bucket has at most as many rows as there are values in its stretch. A key's first row gets null.
+    order, so a bucket has at most as many rows as there are values in its stretch.
 
     Each bucket is given an opening row with the aggregate of all earlier buckets. It has no order value,
     so it sorts first and the window inside the bucket picks it up.
     """
     rows = rows.withColumns({"_bucket": bucket, **{name: values for name, (_, values) in folds.items()}})
-
-    def over(window: Window) -> dict[str, Column]:
-        return {name: fold(name).over(window) for name, (fold, _) in folds.items()}
-
+    aggregates = {name: fold(name) for name, (fold, _) in folds.items()}
+    overall = {f"{name}_total": value.over(Window.partitionBy(*keys)) for name, value in aggregates.items() if totals}
     openings = (
         rows.groupBy(*keys, "_bucket")
-        .agg(*[fold(name).alias(name) for name, (fold, _) in folds.items()])
-        .withColumns(over(earlier_rows(keys, "_bucket")))
-        .dropna(how="all", subset=list(folds))
+        .agg(*[value.alias(name) for name, value in aggregates.items()])
+        .withColumns({name: value.over(earlier_rows(keys, "_bucket")) for name, value in aggregates.items()} | overall)
+        .dropna(how="all", subset=[*aggregates, *overall])
     )
+    in_bucket = earlier_rows([*keys, "_bucket"], F.asc_nulls_first(order))
+    handed_on = aggregates | {name: F.first(name) for name in overall}
     return (
         rows.unionByName(openings, allowMissingColumns=True)
-        .withColumns(over(earlier_rows([*keys, "_bucket"], F.asc_nulls_first(order))))
+        .withColumns({name: value.over(in_bucket) for name, value in handed_on.items()})
         .where(F.col(order).isNotNull())
         .drop("_bucket")
     )
@@ -107,13 +111,14 @@ def with_next_event(
     backwards = Window.partitionBy(*keys, "_bucket").orderBy(F.desc("_at"))
     ahead = backwards.rowsBetween(Window.unboundedPreceding, -1 if strictly_later else Window.currentRow)
     answers = (
-        offers.unionByName(asks, allowMissingColumns=True)
+        look_up(offers, asks.select(*keys, "_bucket").distinct(), [*keys, "_bucket"], "left_semi")
+        .unionByName(asks, allowMissingColumns=True)
         .groupBy(*keys, "_bucket", "_at")
         .agg(F.min("next_event").alias("next_event"), F.max("_asked").alias("_asked"))
         .select(*keys, F.col("_at").alias(time), "_asked", F.min("next_event").over(ahead).alias("next_event"))
         .where(F.col("_asked") & (F.col("next_event")[time] <= shifted(time, within)))
     )
-    return rows.join(answers, [*keys, time], "left").select(*rows.columns, "next_event")
+    return look_up(rows, answers, [*keys, time]).select(*rows.columns, "next_event")
 
 
 def range_totals(ranges: DataFrame, events: DataFrame, keys: Sequence[str], amounts: Sequence[str]) -> DataFrame:
@@ -127,22 +132,13 @@ def range_totals(ranges: DataFrame, events: DataFrame, keys: Sequence[str], amou
         F.struct(F.col("range_start").alias("at"), F.lit(-1).alias("_sign")),
         F.struct(F.greatest("range_start", "range_end").alias("at"), F.lit(1).alias("_sign")),
     )
-    instants = (
-        events.select(*keys, "at", *amounts)
-        .unionByName(ranges.select(*keys, F.inline(limits)), allowMissingColumns=True)
-        .groupBy(*keys, "at")
-        .agg(*[F.sum(name).alias(name) for name in amounts], F.max("_sign").isNotNull().alias("_is_limit"))
-    )
+    instants = events.groupBy(*keys, "at").agg(F.lit(True).alias("_is_event"), *[F.sum(n).alias(n) for n in amounts])
+    probes = ranges.select(*keys, F.explode(limits["at"]).alias("at"), F.lit(False).alias("_is_event")).distinct()
+    points = instants.unionByName(probes, allowMissingColumns=True).withColumn("_order", F.struct("at", "_is_event"))
     folds = {name: (F.sum, F.col(name)) for name in amounts}
-    running = (
-        with_preceding(instants, keys, "at", floor_to("at", HOUR), **folds)
-        .where("_is_limit")
-        .select(*[F.col(name).alias(f"_{name}") for name in (*keys, "at")], *amounts)
-    )
+    running = with_preceding(points, keys, "_order", floor_to("at", HOUR), **folds).where(~F.col("_is_event"))
     return (
-        ranges.distinct()
-        .select("*", F.inline(limits))
-        .join(running, [F.col(name).eqNullSafe(F.col(f"_{name}")) for name in (*keys, "at")])
+        look_up(ranges.distinct().select("*", F.inline(limits)), running, [*keys, "at"], "inner")
         .groupBy(*ranges.columns)
         .agg(*[F.sum(F.col("_sign") * F.coalesce(name, F.lit(0))).alias(name) for name in amounts])
     )

@@ -21,11 +21,7 @@ def exact_percentiles(rows: DataFrame, keys: Sequence[str], value: str, count: s
     """
     counts = rows.where(F.isnotnull(value)).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     band = F.shiftright(value, BAND_BITS)
-    ranked = with_preceding(counts, keys, value, band, _below=(F.sum, F.col("_rows")))
-    sizes = counts.groupBy([F.col(key).alias(f"_{key}") for key in keys]).agg(F.sum("_rows").alias(count))
-    reached = (F.coalesce("_below", F.lit(0)) + F.col("_rows")) * 100
-    return (
-        ranked.join(sizes, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys])
-        .groupBy(*keys, count)
-        .agg(*[F.min(F.when(reached >= F.col(count) * p, F.col(value))).alias(name) for name, p in percents.items()])
-    )
+    ranked = with_preceding(counts, keys, value, band, totals=True, _below=(F.sum, F.col("_rows")))
+    reached, size = (F.coalesce("_below", F.lit(0)) + F.col("_rows")) * 100, F.col("_below_total")
+    picks = [F.min(F.when(reached >= size * p, F.col(value))).alias(name) for name, p in percents.items()]
+    return ranked.groupBy(*keys).agg(F.max(size).alias(count), *picks)

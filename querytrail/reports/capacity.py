@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from querytrail.clock import HOUR, MILLISECOND, MINUTE, utc
 from querytrail.functions.fields import metric_number
 from querytrail.functions.times import floor_to, micros, shifted, utc_day
+from querytrail.operators.lookup import look_up
 from querytrail.operators.ordered import earlier_rows, range_totals, with_period_start, with_preceding
+from querytrail.scratch import materialize
 
 NOTICEABLE_WAIT_MS = 1000
 DEFAULT_AUTO_STOP_MINUTES = 10
@@ -140,7 +142,7 @@ def noisy_neighbours(history: DataFrame, long_query: timedelta = 10 * MINUTE) ->
     wait = F.when(F.col("queue_ms") >= NOTICEABLE_WAIT_MS, F.col("queue_ms"))
 
     queries = history.dropna(subset=["warehouse_id", "user_id", "query_start_time"])
-    long_queries = queries.where(end >= shifted(start, long_query)).select("query_id", *span)
+    long_queries = materialize(queries.where(end >= shifted(start, long_query)).select("query_id", *span))
     ranges = long_queries.select(*span, start.alias("range_start"), end.alias("range_end"))
     starts = queries.withColumn("queue_ms", metric_number("queue_time_ms")).withColumns(
         {"at": start, "neighbours": F.lit(1), "waited": wait.isNotNull().cast("int"), "waited_ms": wait}
@@ -153,4 +155,4 @@ def noisy_neighbours(history: DataFrame, long_query: timedelta = 10 * MINUTE) ->
     )
     sign = F.when(F.isnull("counted_user"), 1).otherwise(-1)
     others = totals.groupBy(*span).agg(*[F.sum(sign * F.col(name)).alias(name) for name in amounts])
-    return long_queries.join(others, span).select("query_id", *span, *amounts)
+    return look_up(long_queries, others, span, "inner").select("query_id", *span, *amounts)

@@ -11,6 +11,7 @@ from querytrail.clock import HOUR
 from querytrail.functions.fields import has_status
 from querytrail.functions.json_text import is_blank
 from querytrail.functions.sql_text import fingerprint, single_spaced
+from querytrail.operators.lookup import look_up
 from querytrail.operators.ordered import with_next_event
 from querytrail.scratch import materialize
 
@@ -84,9 +85,9 @@ def error_templates(history: DataFrame, min_variants: int = 3) -> DataFrame:
         .withColumn("message_id", fingerprint("masked"))
     )
     messages = failures.groupBy("message_id", "masked").agg(F.count("*").alias("failures"))
-    templates = _learn_templates(messages, min_variants)
+    templates = materialize(_learn_templates(messages, min_variants))
     sizes = templates.groupBy("template").agg(F.sum("failures").alias("template_failures"))
-    return failures.join(templates.join(sizes, "template"), "message_id").select(
+    return look_up(failures, look_up(templates, sizes, ["template"]), ["message_id"]).select(
         "query_id",
         "query_start_time",
         "error_class",
@@ -105,7 +106,7 @@ def _learn_templates(messages: DataFrame, min_variants: int) -> DataFrame:
         F.posexplode("words").alias("position", "word"),
     )
     rated = (
-        words.join(words.groupBy(*place).agg(F.count("*").alias("messages")), place)
+        look_up(words, words.groupBy(*place).agg(F.count("*").alias("messages")), place)
         .groupBy("message_id", "failures")
         .agg(F.sort_array(F.collect_list(F.struct("position", "word", "messages"))).alias("words"))
         .withColumn("typical", F.explode(F.array(F.sort_array("words.messages")[F.shiftright(F.size("words"), 1)])))

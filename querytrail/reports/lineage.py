@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from querytrail.functions.fields import has_status
 from querytrail.functions.sql_text import table_names
 from querytrail.operators.graph import connected_components, page_rank, shortest_hops
+from querytrail.operators.lookup import look_up
 
 FLOW_TYPES = ("CREATE", "INSERT", "MERGE", "REPLACE")
 WRITING_TYPES = (*FLOW_TYPES, "COPY", "DELETE", "TRUNCATE", "UPDATE")
@@ -58,7 +59,7 @@ def table_groups(history: DataFrame) -> DataFrame:
     """The groups of tables that data flow connects, each named after its smallest member."""
     members = connected_components(data_flows(history)).toDF("table_name", "group_name")
     sizes = members.groupBy("group_name").agg(F.count("*").alias("group_size"))
-    return members.join(sizes, "group_name").select("table_name", "group_name", "group_size")
+    return look_up(members, sizes, ["group_name"], "inner")
 
 
 def table_importance(history: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:

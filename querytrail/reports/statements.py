@@ -38,7 +38,7 @@ def version_regressions(
     """
     version = F.col("channel_used")["version"]
     comparable = has_status("FINISHED") & version.isin(old_version, new_version) & ~from_result_cache()
-    runs = materialize(
+    runs = (
         history.where(comparable)
         .dropna(subset=["query_text", "warehouse_id"])
         .select(
@@ -122,7 +122,7 @@ def schedules(
     """
     keys = ["user_id", "shape"]
     second, gap, gaps, period = F.col("second"), F.col("gap"), F.col("count"), F.col("period_s")
-    starts = (
+    starts = materialize(
         history.dropna(subset=["user_id", "query_text", "query_start_time"])
         .select("user_id", masked_shape("query_text").alias("shape"), F.unix_seconds("query_start_time").alias("second"))
         .distinct()

@@ -32,7 +32,7 @@ CHANGING_TYPES = (
 
 def heaviest_users(history: DataFrame, users: DataFrame, percent: int = 80) -> DataFrame:
     """Each warehouse's users by task time, down to the one with whom they reach ``percent`` of its total."""
-    task_ms = F.col("task_ms")
+    task_ms, total_ms = F.col("task_ms"), F.col("ms_ahead_total")
     per_user = (
         history.dropna(subset=["warehouse_id", "user_id"])
         .groupBy("warehouse_id", "user_id")
@@ -41,13 +41,11 @@ def heaviest_users(history: DataFrame, users: DataFrame, percent: int = 80) -> D
         .withColumn("order", F.struct((-task_ms).alias("less_time"), "user_id"))
     )
     per_user = materialize(in_ranges(per_user, "warehouse_id", "order"))
-    totals = per_user.groupBy("warehouse_id").agg(F.sum(task_ms).alias("total_ms"))
     ahead = {"users_ahead": (F.sum, F.lit(1)), "ms_ahead": (F.sum, task_ms)}
     return (
-        with_preceding(per_user, ["warehouse_id"], "order", F.col("range_no"), **ahead)
+        with_preceding(per_user, ["warehouse_id"], "order", F.col("range_no"), totals=True, **ahead)
         .fillna(0, list(ahead))
-        .join(totals, "warehouse_id")
-        .where(F.col("ms_ahead").cast("decimal(20)") * 100 < F.col("total_ms").cast("decimal(20)") * percent)
+        .where(F.col("ms_ahead").cast("decimal(20)") * 100 < total_ms.cast("decimal(20)") * percent)
         .join(users, "user_id", "left")
         .select(
             "warehouse_id",
@@ -56,7 +54,7 @@ def heaviest_users(history: DataFrame, users: DataFrame, percent: int = 80) -> D
             "user_name",
             "team",
             task_ms,
-            ((F.col("ms_ahead") + task_ms) / F.col("total_ms")).alias("running_share"),
+            ((F.col("ms_ahead") + task_ms) / total_ms).alias("running_share"),
         )
     )
 

@@ -17,6 +17,9 @@ from querytrail.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Small row groups let the next step read an intermediate result with more tasks than wrote it.
+SPLITTABLE = {"parquet.block.size": str(8 * 2**20)}
+
 
 def shared_folder(spark: SparkSession) -> Folder:
     """The folder that every executor can reach. Only a single-machine session may leave it unset."""
@@ -58,7 +61,7 @@ def materialize(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     optimizer the true size to choose joins by. Without a folder the files last as long as the application.
     """
     files = (folder or new_folder(rows.sparkSession, "result")) / uuid.uuid4().hex
-    rows.write.parquet(files.path)
+    rows.write.options(**SPLITTABLE).parquet(files.path)
     return files.spark.read.schema(rows.schema).parquet(files.path)
 
 

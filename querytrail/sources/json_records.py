@@ -10,7 +10,7 @@ from querytrail.functions.json_text import fitting_fields, is_blank, last_entry_
 from querytrail.schema import MAP_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
 _ALL_AS_TEXT = StructType([StructField(name, StringType()) for name in RECORD_FIELDS])
-_NOT_TEXT = StructType([field for field in RECORD_SCHEMA if field.dataType != StringType()])
+_TYPED_FIELDS = [field.name for field in RECORD_SCHEMA if field.dataType != StringType()]
 
 
 def missing_key_reason(query_id: Column, start: Column) -> Column:
@@ -25,33 +25,33 @@ def parse_records(rows: DataFrame, text_column: str) -> DataFrame:
     but one whole JSON object; ``bad_type``, with the first field whose value does not fit in ``bad_field``;
     ``no_query_id``; ``no_start``. String fields take any value as text, and unknown fields are dropped.
 
-    Each text is read once with every field as text and once with the real types.
-    A value that appears in the first reading and not in the second does not fit.
+    A sound text is parsed once. Any other is read again, with every field as text and with the real types:
+    a value that appears in the first reading and not in the second does not fit.
     """
     text = F.col(text_column)
-    as_text, typed = F.col("_as_text"), F.col("_typed")
+    sound, as_text, typed = F.col("_sound"), F.col("_as_text"), F.col("_typed")
 
     def unfitting(name: str) -> Column:
         lost = typed[name].isNull() if name in MAP_FIELDS else ~typed[name].cast("string").eqNullSafe(as_text[name])
         return F.when(as_text[name].isNotNull() & lost, name)
 
     def value(name: str) -> Column:
-        if name in MAP_FIELDS:
-            return plain_decimals(last_entry_wins(typed[name]), text).alias(name)
-        return (typed if name in _NOT_TEXT.names else as_text)[name].alias(name)
+        return (plain_decimals(last_entry_wins(typed[name]), text) if name in MAP_FIELDS else typed[name]).alias(name)
 
     reason = (
-        F.when(as_text.isNull(), F.when(is_blank(text), "blank").otherwise("malformed"))
+        F.when(sound.isNull() & as_text.isNull(), F.when(is_blank(text), "blank").otherwise("malformed"))
         .when(F.isnotnull("bad_field"), "bad_type")
-        .otherwise(missing_key_reason(as_text["query_id"], as_text["query_start_time_ms"]))
+        .otherwise(missing_key_reason(typed["query_id"], typed["query_start_time_ms"]))
     )
-    readings = F.struct(
-        whole_object(text, _ALL_AS_TEXT).alias("_as_text"), fitting_fields(text, _NOT_TEXT).alias("_typed")
+    second_look = F.struct(
+        F.when(sound.isNull(), whole_object(text, _ALL_AS_TEXT)).alias("_as_text"),
+        F.coalesce(sound, fitting_fields(text, RECORD_SCHEMA)).alias("_typed"),
     )
-    # A generator keeps the optimizer from copying the parse into every filter that uses one of its fields.
+    # Generators keep the optimizer from copying a parse into every filter that uses one of its fields.
     return (
-        rows.select("*", F.inline(F.array(readings)))
-        .withColumn("bad_field", F.coalesce(*map(unfitting, _NOT_TEXT.names)))
+        rows.withColumn("_sound", F.explode(F.array(whole_object(text, RECORD_SCHEMA))))
+        .select("*", F.inline(F.array(second_look)))
+        .withColumn("bad_field", F.coalesce(*map(unfitting, _TYPED_FIELDS)))
         .select(*rows.columns, *map(value, RECORD_FIELDS), reason.alias("reason"), "bad_field")
     )
 

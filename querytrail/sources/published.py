@@ -12,7 +12,9 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 from querytrail.clock import utc
 from querytrail.folders import Folder
 from querytrail.operators.latest import PUBLICATION_ORDER, last_published
+from querytrail.operators.lookup import look_up
 from querytrail.schema import RECORD_FIELDS, RECORD_SCHEMA
+from querytrail.scratch import materialize
 from querytrail.sources.request import FetchRequest
 
 PUBLISHED_SCHEMA = StructType(
@@ -56,7 +58,10 @@ class PublishedLog:
         ).select("query_id", *PUBLICATION_ORDER)
         return request.select_from(last_published(matching.unionByName(markers, allowMissingColumns=True)))
 
-    def look_up(self, query_ids: DataFrame, as_of: datetime) -> DataFrame:
-        """The shown records of the queries in a one-column DataFrame, whenever they started."""
-        wanted = self.records.join(query_ids.toDF("query_id").distinct(), "query_id", "left_semi")
-        return shown_at(wanted, as_of).select(*RECORD_FIELDS)
+    def fetch_queries(self, query_ids: DataFrame, as_of: datetime) -> DataFrame:
+        """The shown records of the queries in a one-column DataFrame, whenever they started.
+
+        The ids are stored first: if they prove few, Spark broadcasts them and the log is not shuffled.
+        """
+        wanted = materialize(query_ids.toDF("query_id").dropna().distinct())
+        return shown_at(look_up(self.records, wanted, ["query_id"], "left_semi"), as_of).select(*RECORD_FIELDS)

@@ -16,7 +16,7 @@ from querytrail.clock import DAY, MINUTE
 from querytrail.functions.fields import has_ended, has_status, is_open
 from querytrail.functions.times import from_epoch_ms, shifted
 from querytrail.operators.latest import PUBLICATION_ORDER
-from querytrail.operators.merge import rows_with_keys_of
+from querytrail.operators.lookup import look_up
 from querytrail.operators.ordered import with_next_event
 from querytrail.operators.resume import LOOKBACK_DAYS
 from querytrail.scratch import staged
@@ -162,7 +162,7 @@ class QueueToEnd(Monitor):
 
             def known(kind: Column, *day_offsets: int) -> DataFrame:
                 stored = self.table.read_days({day + offset * DAY for day in days for offset in day_offsets})
-                related = rows_with_keys_of(fresh.select("query_id").distinct(), stored, ["query_id"])
+                related = look_up(stored, fresh.select("query_id").distinct(), ["query_id"], "left_semi")
                 return related.select(*fresh.columns).unionByName(fresh).where(kind)
 
             queued = known(has_status("QUEUED"), -1, 0).distinct()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.scratch import temporary_folder
+from querytrail.scratch import SPLITTABLE, temporary_folder
 from querytrail.streaming.job import StreamJob
 
 
@@ -20,7 +20,7 @@ def replay(rows: DataFrame, arrival: str, job: StreamJob, batches: int = 3) -> D
     delivery = F.width_bucket(F.col(arrival), F.lit(lowest - 1.0), F.lit(highest + 1.0), F.lit(batches))
     with temporary_folder(spark, "replay") as folder:
         waiting, inbox = folder / "waiting", folder / "inbox"
-        rows.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(waiting.path)
+        rows.withColumn("delivery", delivery).write.options(**SPLITTABLE).partitionBy("delivery").parquet(waiting.path)
         inbox.create()
         stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", "true").parquet(inbox.path)
         deliveries = sorted(waiting.subfolders(), key=lambda files: (len(files.name), files.name))

@@ -5,6 +5,7 @@ from __future__ import annotations
 import logging
 import math
 from collections.abc import Collection, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,7 +14,8 @@ from pyspark.sql.types import DateType, StructField
 
 from querytrail.clock import utc
 from querytrail.functions.times import utc_day
-from querytrail.operators.merge import replace_by_key, rows_with_keys_of
+from querytrail.operators.lookup import look_up
+from querytrail.operators.merge import replace_by_key
 from querytrail.tables.partitioned import NULL_PARTITION, PartitionedTable, time_statistics
 from querytrail.tables.target import Target
 
@@ -21,6 +23,8 @@ log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+_PARALLEL_LISTINGS = 8
+
 # Absurd times, such as microseconds sent for milliseconds, share the partitions at these limits.
 _FIRST_DAY = date(1900, 1, 1)
 _LAST_DAY = date(2199, 12, 31)
@@ -68,7 +72,7 @@ class DayTable(PartitionedTable):
         touched = self.days_of(batch)
         others = {day for day in self.days() - touched if since is None or (day and day >= utc(since).date())}
         if touched and others and self.time_column not in keys:
-            touched |= self.days_of(rows_with_keys_of(batch, self.read_days(others), keys))
+            touched |= self.days_of(look_up(self.read_days(others), batch, keys, "left_semi"))
         return touched
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
@@ -114,11 +118,13 @@ class DayTable(PartitionedTable):
         A day is fragmented if it has at least twice the files that its size calls for, so compacting again
         rewrites nothing. A day that fits one file is never cut.
         """
+        days = list(self.days())
+        with ThreadPoolExecutor(_PARALLEL_LISTINGS) as pool:
+            contents = pool.map(lambda day: self._folder_of(_partition_name(day)).contents(), days)
         files_wanted = {}
-        for day in self.days():
-            sizes = self._folder_of(_partition_name(day)).file_sizes()
-            wanted = max(1, math.ceil(sum(sizes) / file_bytes))
-            if len(sizes) >= 2 * wanted:
+        for day, (files, size) in zip(days, contents):
+            wanted = max(1, math.ceil(size / file_bytes))
+            if files >= 2 * wanted:
                 files_wanted[day] = wanted
         if files_wanted:
             rows = self._with_day(self.read_days(files_wanted))

@@ -42,7 +42,7 @@ def refresh_stuck(table: HistoryTable, source: PublishedLog, now: datetime) -> D
     start = F.col("query_start_time")
     is_stuck = is_open() & start.isNotNull() & (start < lookback_start(now))
     stuck = table.read().where(is_stuck).withColumns({"old_status": F.col("status"), "old_start": start})
-    endings = to_history_rows(source.look_up(stuck.select("query_id"), now).where(has_ended()))
+    endings = to_history_rows(source.fetch_queries(stuck.select("query_id"), now).where(has_ended()))
     outcome = materialize(overwrite_matches(stuck, endings))
     outcome = outcome.withColumn("refreshed", F.col("merge_action") == "updated")
 
