@@ -22,7 +22,11 @@ _NUMBER = r"[0-9](?<![a-z0-9_].)[0-9]*+(?:\.[0-9]++)?"
 _QUOTED_OR_DIGITS = r"['0-9](?:(?<=')[^']*+'|(?<!')[0-9]*+)"
 _UNTIDY_SPACE = r"\s(?:\s++|(?<! ))"
 _PLACEHOLDER_LIST = r"\?(?: ?, ?\?)++"
-_TABLE_AFTER_KEYWORD = r"\s(?=\s*+(\w++\.\w++\.\w++))(?i)(?<=(?<!\w)(?:from|join|using|into|update|table)\s)"
+_TABLE_AFTER_KEYWORD = (
+    r"\s(?<=\w\s)"  # the first white space after a word,
+    r"(?=\s*+(\w++\.\w++\.\w++))"  # with a name ahead
+    r"(?i)(?<=(?<!\w)(?:from|join|using|into|update|table)\s)"  # and a keyword behind
+)
 
 
 def fingerprint(text: Column | str) -> Column:

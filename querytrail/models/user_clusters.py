@@ -35,9 +35,10 @@ def work_profiles(history: DataFrame, min_queries: int = 5) -> DataFrame:
 
 
 def cluster_users(history: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """The work profiles, each with the ``cluster_id`` that k-means gives it."""
+    """The work profiles, each with the ``cluster_id`` that k-means gives it. Equal profiles share a cluster."""
     profiles = materialize(work_profiles(history))
-    if profiles.isEmpty():
+    clusters = min(clusters, profiles.select(*SHARES).distinct().count())
+    if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
     model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)

@@ -36,6 +36,8 @@ _TARGET = (
     r"(?:create|replace|create or replace) (?:table|view|materialized view)(?: if not exists)?) ([\w.]++)"
     r"(?: ?\((?!select )([\w, ]++)\))?"
 )
+_MISLEADING_WORDS = r"\bwhen (?:not )?(?=matched\b)|(?<= distinct) from\b|;"
+_BRACKETED_QUERY = r"\A((?:create|replace) [^(]* as|insert \w++(?: table)? [\w.]++) ?(?=\( ?(?:select|with) )"
 _RELATION = r"(?U)\A(#[0-9]++|[\w.]++)(?! \()(?: (?:as )?(\w++))?"
 _NAMED_SUBQUERY = r"(?U)(\w++)(?: \([^)]*+\))? as (#[0-9]++)"
 _ALIASED = r"(?U)\A(.*[\w)?])(?<! as)(?: as)? (?!(?:end|null|true|false)\z)(\w++)\z"
@@ -122,7 +124,7 @@ def _scoped_tokens(statements: DataFrame) -> DataFrame:
     def from_opening(opening: Column, value: Column, level: str) -> Column:
         return F.last(F.when(opening, value), True).over(Window.partitionBy("statement", level).orderBy("position"))
 
-    text = F.regexp_replace("shape", r"\bwhen (?:not )?(?=matched\b)|(?<= distinct) from\b|;", "")
+    text = F.regexp_replace(F.regexp_replace("shape", _MISLEADING_WORDS, ""), _BRACKETED_QUERY, "$1 select * from ")
     closing_position = F.max("position").over(Window.partitionBy("statement", "bracket"))
     return (
         statements.repartition("statement")
@@ -192,7 +194,7 @@ def _outputs(items: DataFrame, statements: DataFrame) -> DataFrame:
     name = F.coalesce(part(_ALIASED, 2), own_name, F.concat(F.lit("_c"), "place"))
     in_clause = Window.partitionBy("statement", "scope", "branch", clause).orderBy("item")
     # The first branch of a union names the columns of the others, and a MERGE's column list names its values.
-    same_place = Window.partitionBy("statement", "scope", clause == "select", "place").orderBy("item")
+    same_place = Window.partitionBy("statement", "scope", clause == "select", clause == "set", "place").orderBy("item")
     first_name = F.first(F.nullif("name", F.lit("*")), True).over(same_place)
     listed_name = F.when(F.col("scope") == _OUTERMOST, F.get("column_list", F.col("place").cast("int")))
     return (

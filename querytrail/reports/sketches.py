@@ -86,6 +86,7 @@ def heavy_statements(history: DataFrame, one_in: int = 1000) -> DataFrame:
         texts.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS)
         .groupBy("shard")
         .agg(F.call_function("approx_top_k_accumulate", "item", tracked).alias("sketch"))
+        .groupBy(F.lit("all shards"))
         .agg(F.call_function("approx_top_k_combine", "sketch", tracked).alias("sketch"))
         .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", F.lit(2 * one_in))))
     )

@@ -18,8 +18,12 @@ def read_export_lines(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_export_lines(spark: SparkSession, path: str, files_per_batch: int = 1000) -> DataFrame:
-    """The lines of the files under ``path`` as they land. Spark can number them only once they are in a batch."""
-    return _with_origin(spark.readStream.options(maxFilesPerTrigger=files_per_batch, **_TEXT_OPTIONS).text(path))
+    """The lines of the files under ``path`` as they land. Spark can number them only once they are in a batch.
+
+    By default Spark skips a file dated a week before the newest; here a file counts however late it is.
+    """
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d", **_TEXT_OPTIONS)
+    return _with_origin(reader.text(path))
 
 
 def with_line_ids(lines: DataFrame) -> DataFrame:

@@ -121,21 +121,18 @@ class DayTable(PartitionedTable):
         days = list(self.days())
         with ThreadPoolExecutor(_PARALLEL_LISTINGS) as pool:
             contents = pool.map(lambda day: self._folder_of(_partition_name(day)).contents(), days)
-        files_wanted = {}
-        for day, (files, size) in zip(days, contents):
-            wanted = max(1, math.ceil(size / file_bytes))
-            if files >= 2 * wanted:
-                files_wanted[day] = wanted
-        if files_wanted:
-            rows = self._with_day(self.read_days(files_wanted))
-            large_days = [day for day, wanted in files_wanted.items() if wanted > 1]
-            time_or_hash = F.coalesce(F.unix_micros(self.time_column), F.xxhash64(F.to_json(F.struct("*"))))
-            position = F.when(_is_one_of(F.col(self.day_column), large_days), time_or_hash)
-            rows = rows.withColumn("_position", position)
-            ranges = rows.repartitionByRange(sum(files_wanted.values()), self.day_column, "_position")
-            self._write_sorted(ranges.drop("_position"), files_wanted)
-        log.info("Compacted %s: %d days rewritten", self.target, len(files_wanted))
-        return set(files_wanted)
+        sizes = {
+            day: size for day, (files, size) in zip(days, contents) if files >= 2 * max(1, math.ceil(size / file_bytes))
+        }
+        if small := [day for day, size in sizes.items() if size <= file_bytes]:
+            self._write_sorted(self._with_day(self.read_days(small)).repartition(len(small), self.day_column), small)
+        if large := [day for day, size in sizes.items() if size > file_bytes]:
+            rows = self._with_day(self.read_days(large)).withColumn("_tie_break", F.monotonically_increasing_id())
+            files = math.ceil(sum(sizes[day] for day in large) / file_bytes)
+            ranges = rows.repartitionByRange(files, self.day_column, self.time_column, "_tie_break")
+            self._write_sorted(ranges.drop("_tie_break"), large)
+        log.info("Compacted %s: %d days rewritten", self.target, len(sizes))
+        return set(sizes)
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return self._conformed(rows.withColumn(self.day_column, _partition_day(F.col(self.time_column))))

@@ -32,4 +32,5 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: Path | str) -> Non
         assert got == wanted
     assert actual.num_rows == expected.num_rows
     for name in inexact:
-        assert actual[name].to_pylist() == pytest.approx(expected[name].to_pylist(), rel=1e-9), name
+        close = [None if value is None else pytest.approx(value, rel=1e-9) for value in expected[name].to_pylist()]
+        assert actual[name].to_pylist() == close, name

@@ -15,6 +15,7 @@ import pytest
 from querytrail.plans.common import work_target
 from querytrail.session import session_builder
 from querytrail.tables import HistoryTable
+from tests.odd_snapshot import write_empty_snapshot, write_odd_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -37,9 +38,13 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def snapshots(spark, tmp_path_factory) -> dict[str, Path]:
+    """A snapshot from the folder that TEST_DATA_DIR names, an awkward one and one without rows."""
+    return {
+        "given": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
+        "odd": write_odd_snapshot(tmp_path_factory.mktemp("odd")),
+        "empty": write_empty_snapshot(tmp_path_factory.mktemp("empty")),
+    }
 
 
 @pytest.fixture
