@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from querytrail.clock import midnight, parse_period, utc
+from querytrail.clock import HOUR, midnight, parse_period, utc
 from querytrail.functions.fields import has_ended, has_status, start_day, sum_or_zero
+from querytrail.functions.times import floor_to, shifted
 from querytrail.operators.latest import last_published
 from querytrail.operators.lookup import look_up
 from querytrail.operators.merge import merge_bound
@@ -98,6 +99,35 @@ def reconcile(history: DataFrame, records: DataFrame, start: datetime, end: date
     )
 
 
+def gaps(history: DataFrame, records: DataFrame, start: datetime, end: datetime) -> DataFrame:
+    """Runs of hours in which more than half of the source's queries are missing: the ranges worth reloading.
+
+    Single late queries are routine; an outage of the load takes out whole hours. An hour in which the source has
+    no queries neither makes nor ends a gap. The only window runs over one row per hour.
+    """
+    started = F.col("query_start_time")
+    stored_ids = history.select("query_id").distinct().withColumn("is_stored", F.lit(True))
+    hours = (
+        to_history_rows(last_published(records, "query_start_time_ms"))
+        .where((started >= utc(start)) & (started < utc(end)))
+        .join(stored_ids, "query_id", "left")
+        .groupBy(floor_to(started, HOUR).alias("hour"))
+        .agg(F.count("*").alias("queries"), F.count_if(F.isnull("is_stored")).alias("missing"))
+    )
+    in_gap = 2 * F.col("missing") > F.col("queries")
+    return (
+        hours.withColumn("sound_hours", F.count_if(~in_gap).over(Window.orderBy("hour")))
+        .where(in_gap)
+        .groupBy("sound_hours")
+        .agg(
+            F.min("hour").alias("gap_start"),
+            shifted(F.max("hour"), HOUR).alias("gap_end"),
+            *[F.sum(name).alias(name) for name in ("queries", "missing")],
+        )
+        .drop("sound_hours")
+    )
+
+
 def field_changes(stored: DataFrame, batch: DataFrame, start_time: datetime) -> DataFrame:
     """A dry run of ``merge_history``: per column, how many stored values it would fill, clear, change or leave."""
     names = [name for name in HISTORY_COLUMNS if name != "query_id"]

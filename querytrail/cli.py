@@ -57,6 +57,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("querytrail").setLevel(logging.INFO)
     spark = spark or session_builder().getOrCreate()
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("The session's catalog is in memory, so the table will be unknown to the next application")
     source: HistorySource
     if client:
         quarantine = BatchLog(spark, settings.target.companion("rejected_fetches"))

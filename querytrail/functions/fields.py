@@ -50,6 +50,12 @@ def from_result_cache() -> Column:
     return metric_text("result_from_cache").eqNullSafe("true")
 
 
+def billing_rate() -> Column:
+    """A warehouse's units per hour, or null unless that is a finite number above 0."""
+    rate = F.col("units_per_hour")
+    return F.when((rate > 0) & (rate < float("inf")), rate)
+
+
 def sum_or_zero(values: Column | str) -> Column:
     """An aggregate sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(values), F.lit(0))

@@ -10,6 +10,8 @@ from querytrail.loading.imports import REJECTED_LINES, screen_lines
 from querytrail.operators.latest import last_published
 from querytrail.operators.records import to_history_rows
 from querytrail.plans.common import LAST_LOAD, NOW, work_target
+from querytrail.sources.json_records import rejected
+from querytrail.sources.pages import parse_pages
 from querytrail.sources.snapshot import Snapshot
 from querytrail.tables import BatchLog
 
@@ -21,6 +23,12 @@ def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read().select("line_id", "file_name", "reason", "bad_field")
 
 
+def rejected_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recorded pages that a load cannot use, and the records that it refuses in the others, with the reasons."""
+    refused = rejected(parse_pages(Snapshot(spark, data_dir).pages))
+    return refused.select("page_id", "http_status", "position", "reason", "bad_field")
+
+
 def metrics_as_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The entries of the metrics and channel objects of the export lines, as text."""
     return inputs.map_entries(Snapshot(spark, data_dir).lines)
@@ -58,6 +66,12 @@ def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.reconcile(data.history, data.records, utc("2025-03-21"), LAST_LOAD)
 
 
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stretches of hours, from March 21 to the last load, for which most of the source's queries are not stored."""
+    data = Snapshot(spark, data_dir)
+    return stored.gaps(data.history, data.records, utc("2025-03-21"), LAST_LOAD)
+
+
 def merge_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What merging the latest records into the rows from March 28 on would do to each column."""
     data = Snapshot(spark, data_dir)

@@ -30,6 +30,12 @@ def warehouse_uptime(spark: SparkSession, data_dir: str) -> DataFrame:
     return capacity.uptime(data.history, data.warehouses)
 
 
+def auto_stop_options(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each warehouse's uptime, cost and cold starts under its own auto-stop setting and under four others."""
+    data = Snapshot(spark, data_dir)
+    return capacity.auto_stop_options(data.history, data.warehouses)
+
+
 def noisy_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each long query, the other users' queries that waited on its warehouse while it ran."""
     return capacity.noisy_neighbours(Snapshot(spark, data_dir).history)

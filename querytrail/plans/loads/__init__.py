@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import suppress
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -61,6 +62,29 @@ def continuous_polling_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return loader.table.read().select(*MAIN_COLUMNS, "is_final")
 
 
+def restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A restart drill: stop a load when its files are written but not committed, start it anew, then repeat it.
+
+    Each run gets a loader of its own, so the table is all that the later ones know of the first.
+    """
+    data = Snapshot(spark, data_dir)
+    table = working_copy(data)
+    stopped, restarted, repeated = (
+        HistoryLoader(spark, PublishedLog(data.records), LoadSettings(table.target), clock=lambda: NOW - DAY)
+        for _ in range(3)
+    )
+
+    def stop(_written: DataFrame) -> None:
+        raise InterruptedError("stopped before the commit")
+
+    stopped.table.before_commit = stop
+    with suppress(InterruptedError):
+        stopped.run()
+    restarted.run()
+    repeated.run()
+    return table.read().select(*MAIN_COLUMNS, "error_message")
+
+
 def reset_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replace a filled table by an empty one, and backfill it from 24 hours before midnight."""
     data = Snapshot(spark, data_dir)

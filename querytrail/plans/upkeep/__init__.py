@@ -5,18 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from querytrail.audits.stored import daily_contents
 from querytrail.clock import utc
 from querytrail.operators.latest import last_published
 from querytrail.operators.records import to_history_rows
-from querytrail.plans.common import LAST_LOAD, MAIN_COLUMNS, NOW, with_map_entries, working_copy
+from querytrail.plans.common import LAST_LOAD, MAIN_COLUMNS, NOW, new_history, with_map_entries, working_copy
 from querytrail.schema import RECORD_FIELDS
 from querytrail.sources.published import PublishedLog
 from querytrail.sources.snapshot import Snapshot
 from querytrail.upkeep import stuck
+from querytrail.upkeep.catch_up import catch_up
 from querytrail.upkeep.duplicates import repair_duplicates
 from querytrail.upkeep.rollup import DailyRollup
 
 
+def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the history as several unsorted files per day, compact it, and take the control totals of the result."""
+    rows = Snapshot(spark, data_dir).history_with_extra_columns
+    table = new_history(spark)
+    table.create()
+    table.widen(rows.schema)
+    table.append(rows.repartition(max(4, rows.rdd.getNumPartitions())))
+    table.compact()
+    return daily_contents(table.read())
+
+
 def clustered_range_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history clustered by start time, and read one range of it without touching the other days."""
     table = working_copy(Snapshot(spark, data_dir))
@@ -44,6 +57,14 @@ def duplicate_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return repaired.select("query_id", "status", "is_final", "query_start_time", "query_end_time", "duration", "copies")
 
 
+def reconciliation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch by id the queries from March 21 to the last load that are missing or stale, and return the table."""
+    data = Snapshot(spark, data_dir)
+    table = working_copy(data)
+    catch_up(table, PublishedLog(data.records), utc("2025-03-21"), LAST_LOAD, NOW)
+    return table.read().select(*MAIN_COLUMNS, "is_final", "load_tag")
+
+
 def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a daily summary, then apply everything published since the last load to both table and summary."""
     data = Snapshot(spark, data_dir)

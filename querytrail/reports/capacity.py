@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR, MILLISECOND, MINUTE, utc
-from querytrail.functions.fields import metric_number
+from querytrail.functions.fields import billing_rate, metric_number
 from querytrail.functions.times import floor_to, micros, shifted, utc_day
 from querytrail.operators.lookup import look_up
 from querytrail.operators.ordered import earlier_rows, range_totals, with_period_start, with_preceding
@@ -108,8 +109,7 @@ def uptime(history: DataFrame, warehouses: DataFrame) -> DataFrame:
     Queries that start in the same slot of the auto-stop's length always share a period,
     so they are merged per user before any ordering.
     """
-    setting = F.when(F.col("auto_stop_mins") >= 0, F.col("auto_stop_mins")).otherwise(DEFAULT_AUTO_STOP_MINUTES)
-    idle = setting.cast("long") * micros(MINUTE)
+    idle = _auto_stop_minutes().cast("long") * micros(MINUTE)
     start = F.unix_micros("query_start_time")
     stop = F.timestamp_micros(F.unix_micros(F.greatest("query_start_time", "query_end_time")) + idle)
     spans = (
@@ -129,6 +129,39 @@ def uptime(history: DataFrame, warehouses: DataFrame) -> DataFrame:
     )
 
 
+def auto_stop_options(history: DataFrame, warehouses: DataFrame, minutes: Sequence[int] = (1, 5, 10, 30)) -> DataFrame:
+    """What each listed warehouse would have cost under its own auto-stop setting and under each of ``minutes``.
+
+    A shorter setting saves ``units`` and costs ``cold_starts``. Both follow from the idle gaps between queries,
+    so the queries are ordered once however many settings are compared.
+    """
+    start, end, idle = F.col("start"), F.col("end"), F.col("idle")
+    instants = (
+        history.dropna(subset=["warehouse_id", "query_start_time"])
+        .groupBy("warehouse_id", F.col("query_start_time").alias("start"))
+        .agg(F.max(F.greatest("query_start_time", "query_end_time")).alias("end"))
+    )
+    reach = F.unix_micros("reach")
+    stretches = with_preceding(instants, ["warehouse_id"], "start", floor_to(start, HOUR), reach=(F.max, end)).select(
+        "warehouse_id",
+        (F.unix_micros(start) - reach).alias("idle"),
+        F.greatest(F.unix_micros(end) - F.greatest(F.unix_micros(start), reach), F.lit(0)).alias("busy"),
+    )
+    settings = F.array_union(F.lit(list(minutes)), F.array(_auto_stop_minutes()))
+    wait = F.col("option_mins").cast("long") * micros(MINUTE)
+    up_hours = F.sum(F.col("busy") + F.greatest(F.least(idle, wait), F.lit(0))) / micros(HOUR)
+    return (
+        look_up(stretches, warehouses, ["warehouse_id"], "inner")
+        .withColumn("option_mins", F.explode(settings))
+        .groupBy("warehouse_id", "option_mins", (F.col("option_mins") == _auto_stop_minutes()).alias("is_current"))
+        .agg(
+            F.count_if(idle.isNull() | (idle > wait)).alias("cold_starts"),
+            up_hours.alias("up_hours"),
+            (up_hours * F.max(billing_rate())).alias("units"),
+        )
+    )
+
+
 def noisy_neighbours(history: DataFrame, long_query: timedelta = 10 * MINUTE) -> DataFrame:
     """For each long query, the other users' queries that started on its warehouse meanwhile, and their waiting.
 
@@ -156,3 +189,7 @@ def noisy_neighbours(history: DataFrame, long_query: timedelta = 10 * MINUTE) ->
     sign = F.when(F.isnull("counted_user"), 1).otherwise(-1)
     others = totals.groupBy(*span).agg(*[F.sum(sign * F.col(name)).alias(name) for name in amounts])
     return look_up(long_queries, others, span, "inner").select("query_id", *span, *amounts)
+
+
+def _auto_stop_minutes() -> Column:
+    return F.when(F.col("auto_stop_mins") >= 0, F.col("auto_stop_mins")).otherwise(DEFAULT_AUTO_STOP_MINUTES)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR, utc
-from querytrail.functions.fields import has_status, metric_number, start_day, sum_or_zero, valid_duration
+from querytrail.functions.fields import billing_rate, has_status, metric_number, start_day, sum_or_zero, valid_duration
 from querytrail.functions.times import floor_to
 
 BASELINE_DAYS = 7
@@ -79,7 +79,7 @@ def chargeback(
     Every hour in which a query starts costs the warehouse's rate once, shared out in proportion to duration.
     """
     started, rate = F.col("query_start_time"), F.col("units_per_hour")
-    rates = warehouses.where((rate > 0) & (rate < float("inf"))).select("warehouse_id", rate)
+    rates = warehouses.where(billing_rate().isNotNull()).select("warehouse_id", rate)
     hour_total = F.sum("total_duration").over(Window.partitionBy("warehouse_id", "hour"))
     sums = [F.sum("queries").alias("queries"), F.sum("total_duration").alias("total_duration")]
     return (

@@ -63,13 +63,15 @@ class LiveService:
         limits = F.lit(request.first_ms).cast("long"), F.lit(request.last_ms).cast("long")
         whole_range = self.spark.range(1, numPartitions=1).select(*limits).toDF("first_ms", "last_ms")
         slices = _cut(whole_range, self.connections)
+        page_schema = from_arrow_schema(service_client.FETCHED_PAGE)
         waves = []
         while True:
-            pages = slices.repartition(self.connections).mapInArrow(fetch, from_arrow_schema(service_client.FETCHED_PAGE))
-            waves.append(materialize(pages, folder))
-            crowded = waves[-1].where("abandoned")
+            pages = materialize(slices.repartition(self.connections).mapInArrow(fetch, page_schema), folder)
+            crowded = pages.where("abandoned").select("first_ms", "last_ms")
             if crowded.isEmpty():
+                waves.append(pages)
                 break
+            waves.append(pages.join(materialize(crowded, folder), crowded.columns, "left_anti"))
             slices = _cut(crowded, SPLIT_FACTOR)
         log.info("Fetched %s to %s in %d waves", request.start, request.end, len(waves))
         page_id = F.struct("first_ms", "last_ms", "page_no")

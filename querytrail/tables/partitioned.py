@@ -17,7 +17,7 @@ import logging
 import time
 import uuid
 from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,11 +50,16 @@ def time_statistics(spark: SparkSession) -> Iterator[None]:
 
 
 class PartitionedTable:
-    """An external Parquet table with one partition column. Partitions are named by their values as text."""
+    """An external Parquet table with one partition column. Partitions are named by their values as text.
+
+    ``before_commit`` may be set to a function that is shown the rows of each write while no reader can see them yet.
+    If it raises, the write is abandoned and the table stays as it was.
+    """
 
     def __init__(self, spark: SparkSession, target: Target, partition_field: StructField) -> None:
         self.spark = spark
         self.target = target
+        self.before_commit: Callable[[DataFrame], None] | None = None
         self._partition_field = partition_field
         self._own_folders: dict[str, Folder] = {}
         self._own_retired_folders: deque[tuple[float, Folder]] = deque()
@@ -128,6 +133,8 @@ class PartitionedTable:
         folder = self._location_of(f"TABLE EXTENDED {self.target.sql}") / f"write-{uuid.uuid4().hex}"
         with time_statistics(rows.sparkSession):
             rows.write.partitionBy(self._partition_field.name).parquet(folder.path)
+        if self.before_commit:
+            self.before_commit(self.spark.read.schema(rows.schema).parquet(folder.path))
         written = {partition.name.partition("=")[2]: partition for partition in folder.subfolders()}
         emptied = sorted(set(emptied_unless_written) - set(written))
         pending = {"path": folder.path, "emptied": emptied}

@@ -90,5 +90,5 @@ def test_a_busy_stretch_is_cut_up_until_every_record_is_fetched(spark, target, c
     with caplog.at_level("INFO", "querytrail"):
         fetched = values(service.fetch(request), "query_id")
     assert fetched == sorted((f"q{n}",) for n, start in enumerate(starts) if first <= start <= last)
-    assert values(quarantine.read().select("reason", "bad_field").distinct()) == [("bad_type", "duration")]
+    assert values(quarantine.read(), "reason", "bad_field") == [("bad_type", "duration")]
     assert "in 4 waves" in caplog.text
