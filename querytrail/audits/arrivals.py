@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR
-from querytrail.functions.fields import has_ended, is_open
+from querytrail.functions.fields import has_ended, is_open, present
 from querytrail.functions.times import floor_to
 from querytrail.operators.latest import PUBLICATION_ORDER
 from querytrail.operators.lookup import look_up
@@ -45,7 +45,7 @@ def status_timeline(records: DataFrame) -> DataFrame:
     One query may have been published any number of times, so the records are cut into equal ranges regardless of
     query. Runs are found inside each range, and the few queries that straddle a cut are renumbered afterwards.
     """
-    states = records.dropna(subset="query_id").select("query_id", *PUBLICATION_ORDER, "status").distinct()
+    states = records.where(present("query_id")).select("query_id", *PUBLICATION_ORDER, "status").distinct()
     runs = materialize(_runs_within_ranges(in_ranges(states, "query_id", *PUBLICATION_ORDER)))
     # There is at most one seam per shuffle partition.
     numbered = runs.join(F.broadcast(_seams(runs)), ["query_id", "range_no"], "left").select(

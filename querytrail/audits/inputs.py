@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from querytrail.functions.fields import present
 from querytrail.functions.json_text import field_types, fitting_fields, last_entry_wins, plain_decimals, whole_object
 from querytrail.operators.chains import follow_chains
 from querytrail.operators.lookup import look_up
@@ -50,7 +51,7 @@ def page_chains(pages: DataFrame) -> DataFrame:
     usable = open_pages(pages).where(F.isnull("problem"))
     usable = materialize(usable.select("page_id", "page_token", "next_page_token", F.size("res").alias("records")))
     answers = (
-        usable.dropna(subset="page_token")
+        usable.where(present("page_token"))
         .groupBy(F.col("page_token").alias("next_page_token"))
         .agg(F.min("page_id").alias("successor"))
     )

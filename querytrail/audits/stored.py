@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR, midnight, parse_period, utc
-from querytrail.functions.fields import has_ended, has_status, start_day, sum_or_zero
+from querytrail.functions.fields import has_ended, has_status, present, start_day, sum_or_zero
 from querytrail.functions.times import floor_to, shifted
 from querytrail.operators.latest import last_published
 from querytrail.operators.lookup import look_up
@@ -50,7 +50,7 @@ def rule_violations(history: DataFrame, users: DataFrame, warehouses: DataFrame)
         "unknown_user": F.isnotnull("user_id") & F.isnull("user_listed"),
         "unknown_warehouse": F.isnotnull("warehouse_id") & F.isnull("warehouse_listed"),
     }
-    rows_per_id = history.dropna(subset="query_id").groupBy("query_id").count()
+    rows_per_id = history.where(present("query_id")).groupBy("query_id").count()
     totals = (
         history.groupBy("user_id", "warehouse_id")
         .agg(F.count("*").alias("rows"), *[F.count_if(broken).alias(name) for name, broken in row_rules.items()])
@@ -75,7 +75,7 @@ def reconcile(history: DataFrame, records: DataFrame, start: datetime, end: date
     state = F.struct("status", "query_start_time", "query_end_time", "is_final")
     in_range = (F.col("query_start_time") >= utc(start)) & (F.col("query_start_time") < utc(end))
     stored = (
-        history.dropna(subset="query_id")
+        history.where(present("query_id"))
         .groupBy("query_id")
         .agg(F.count("*").alias("stored_rows"), F.max(state).alias("stored"), F.max(in_range).alias("stored_in_range"))
     )
@@ -134,7 +134,7 @@ def field_changes(stored: DataFrame, batch: DataFrame, start_time: datetime) ->
 
     def side(rows: DataFrame, label: str) -> DataFrame:
         values = [F.sort_array(F.map_entries(name)).alias(name) if name in MAP_FIELDS else name for name in names]
-        return rows.where(F.isnotnull("query_id")).select("query_id", F.struct(*values).alias(label))
+        return rows.where(present("query_id")).select("query_id", F.struct(*values).alias(label))
 
     def counts(name: str) -> Column:
         old, new = F.col(f"stored.{name}"), F.col(f"batch.{name}")
@@ -159,12 +159,12 @@ def warehouse_backlog(
     history: DataFrame, records: DataFrame, now: datetime, backfill_period: str = DEFAULT_BACKFILL
 ) -> DataFrame:
     """Each warehouse's own resume point, what a load from there would fetch, and the missing queries it would skip."""
-    points = history.dropna(subset="warehouse_id").groupBy("warehouse_id")
+    points = history.where(present("warehouse_id")).groupBy("warehouse_id")
     points = materialize(points.agg(resume_at(now, backfill_period).alias("resume_at")))
     backfill_start = F.lit(midnight(now) - parse_period(backfill_period))
     stored_ids = history.select("query_id").distinct().withColumn("is_stored", F.lit(True))
-    shown = to_history_rows(shown_at(records, now, "warehouse_id", "query_start_time_ms")).dropna(subset="warehouse_id")
-    shown = look_up(shown.join(stored_ids, "query_id", "left"), points, ["warehouse_id"])
+    shown = to_history_rows(shown_at(records, now, "warehouse_id", "query_start_time_ms"))
+    shown = look_up(shown.where(present("warehouse_id")).join(stored_ids, "query_id", "left"), points, ["warehouse_id"])
     start, missing = F.col("query_start_time"), F.isnull("is_stored")
     reached = start.between(F.col("resume_at"), utc(now))
     return (

@@ -6,7 +6,8 @@ import argparse
 import logging
 import os
 import sys
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import timedelta
 from typing import NoReturn
 
@@ -54,26 +55,41 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         client = None if options.published_log else _client(options)
     except ValueError as error:
         parser.error(str(error))
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
-    logging.getLogger("querytrail").setLevel(logging.INFO)
     spark = spark or session_builder().getOrCreate()
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
-        log.warning("The session's catalog is in memory, so the table will be unknown to the next application")
     source: HistorySource
     if client:
         quarantine = BatchLog(spark, settings.target.companion("rejected_fetches"))
         source = LiveService(spark, client, quarantine, options.connections)
     else:
-        source = PublishedLog(read_published(spark, options.published_log))
-    try:
-        HistoryLoader(spark, source, settings, clock=lambda: options.as_of or utc_now()).run()
-    except UnknownCaller as refusal:
-        log.error("The load was refused: %s", refusal)
-        return 1
-    log.info("The load of %s is complete", settings.target)
+        source = PublishedLog(read_published(spark, options.published_log), options.caller_id)
+    loader = HistoryLoader(spark, source, settings, clock=lambda: options.as_of or utc_now())
+    with _stages_logged():
+        if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+            log.warning("The session's catalog is in memory, so the table will be unknown to the next application")
+        try:
+            loader.run()
+        except UnknownCaller as refusal:
+            log.error("The load was refused: %s", refusal)
+            return 1
+        log.info("The load of %s is complete", settings.target)
     return 0
 
 
+@contextmanager
+def _stages_logged() -> Iterator[None]:
+    """Write the library's progress to standard error, each line with its time."""
+    library_log, handler = logging.getLogger("querytrail"), logging.StreamHandler()
+    handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))
+    level_before = library_log.level
+    library_log.setLevel(logging.INFO)
+    library_log.addHandler(handler)
+    try:
+        yield
+    finally:
+        library_log.removeHandler(handler)
+        library_log.setLevel(level_before)
+
+
 def _parser() -> _Parser:
     parser = _Parser(prog="querytrail", usage=_USAGE, description=__doc__)
     parser.add_argument("in_order", nargs="*", help=argparse.SUPPRESS)
@@ -90,6 +106,7 @@ def _parser() -> _Parser:
     source.add_argument("--identity-url", help="endpoint that describes the token's owner, for --only-current-user")
     source.add_argument("--connections", type=int, default=8, help="requests in flight at a time (default: 8)")
     source.add_argument("--published-log", metavar="PATH", help="read a published log in Parquet, not the service")
+    source.add_argument("--caller-id", type=int, help="the current user's id, when reading a published log")
     source.add_argument("--as-of", type=utc, metavar="TIME", help="run as if it were this time (default: now)")
 
     load = parser.add_argument_group("further settings")

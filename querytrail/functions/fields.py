@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +12,11 @@ from querytrail.functions.times import utc_day
 from querytrail.schema import ENDED_STATUSES, OPEN_STATUSES
 
 
+def present(*columns: str) -> Column:
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches a Parquet scan as pushed filters."""
+    return reduce(and_, [F.col(name).isNotNull() for name in columns])
+
+
 def has_status(*statuses: str) -> Column:
     """Whether status is exactly one of ``statuses``; false, not null, for a null status."""
     return F.col("status").isNotNull() & F.col("status").isin(*statuses)

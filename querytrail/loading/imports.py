@@ -60,5 +60,5 @@ def _store(parsed: DataFrame, latest: DataFrame, table: HistoryTable, quarantine
     quarantine.put(rejected(parsed))
     table.upsert_anywhere(to_history_rows(latest))
     tally = Tally(*parsed.agg(F.count_if(F.isnull("reason")), F.count("reason")).collect()[0])
-    log.info("Accepted %d into %s and rejected %d into %s", tally.accepted, table.target, tally.rejected, quarantine.target)
+    log.info("Accepted %d and rejected %d; the rejects are in %s", *tally, quarantine.target)
     return tally

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR, midnight, utc
+from querytrail.functions.fields import present
 from querytrail.functions.times import from_epoch_ms, micros
 from querytrail.operators.lookup import look_up
 from querytrail.operators.ordered import exclusive_end, range_totals
@@ -95,7 +96,7 @@ def request_sizes(requests: DataFrame, records: DataFrame, now: datetime) -> Dat
     starts = (
         shown_at(records, now, "query_start_time_ms", "user_id", "warehouse_id")
         .select("user_id", "warehouse_id", from_epoch_ms("query_start_time_ms").alias("at"), F.lit(1).alias("queries"))
-        .dropna(subset="at")
+        .where(present("at"))
         .withColumn("user_id", F.explode(F.array_distinct(F.array("user_id", F.lit(None)))))
         .withColumn("warehouse_id", F.explode(F.array_distinct(F.array("warehouse_id", F.lit(None)))))
     )

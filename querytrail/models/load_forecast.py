@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.clock import DAY, HOUR, utc
+from querytrail.functions.fields import present
 from querytrail.functions.times import floor_to, micros, utc_day, utc_hour
 
 PROFILE_WEIGHT_IN_WEEKS = 8
@@ -28,7 +29,7 @@ def forecast_load(
         history.where((start >= first) & (start < end))
         .groupBy("warehouse_id", floor_to(start, HOUR).alias("hour_start"))
         .agg(F.count("*").alias("actual"))
-        .join(warehouses.dropna(subset="environment"), "warehouse_id")
+        .join(warehouses.where(present("environment")), "warehouse_id")
         .select("environment", hour, "actual")
     )
     offsets = F.sequence(F.unix_micros(F.lit(first)), F.unix_micros(F.lit(end - HOUR)), F.lit(micros(HOUR)))

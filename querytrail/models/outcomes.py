@@ -17,7 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.functions.fields import has_status, valid_duration
+from querytrail.functions.fields import has_status, present, valid_duration
 from querytrail.functions.sql_text import masked_shape, table_names
 from querytrail.functions.times import utc_day, utc_hour
 from querytrail.scratch import staged
@@ -91,8 +91,8 @@ def fit_durations(history: DataFrame, features: QueryFeatures) -> OutcomeModel:
 
 def predict_durations(model: OutcomeModel, queries: DataFrame) -> DataFrame:
     """Each query's ``predicted_ms``, beside its ``actual_ms`` if it has finished."""
-    predicted = F.expm1(F.least(F.greatest("estimate", F.lit(0.0)), F.lit(_LONGEST_LOG_MS)))
-    return model.score(queries).select("query_id", _finished_duration().alias("actual_ms"), predicted.alias("predicted_ms"))
+    predicted = F.expm1(F.least(F.greatest("estimate", F.lit(0.0)), F.lit(_LONGEST_LOG_MS))).alias("predicted_ms")
+    return model.score(queries).select("query_id", _finished_duration().alias("actual_ms"), predicted)
 
 
 def fit_failures(history: DataFrame, features: QueryFeatures) -> OutcomeModel:
@@ -122,6 +122,6 @@ def _fit(
     history: DataFrame, features: QueryFeatures, learner: Callable[[int], Estimator], estimate: Column
 ) -> OutcomeModel:
     """The penalty that ``learner`` sets shrinks with the number of rows, like a fixed prior on the weights."""
-    with staged(features.add_to(history.dropna(subset="label")).select("features", "label")) as examples:
+    with staged(features.add_to(history.where(present("label"))).select("features", "label")) as examples:
         rows, mean, varies = examples.agg(F.count("*"), F.avg("label"), F.min("label") < F.max("label")).collect()[0]
         return OutcomeModel(features, learner(rows).fit(examples) if varies else None, mean or 0.0, estimate)

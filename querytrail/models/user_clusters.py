@@ -7,6 +7,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from querytrail.functions.fields import present
 from querytrail.functions.times import utc_hour
 from querytrail.scratch import materialize
 
@@ -26,7 +27,7 @@ def work_profiles(history: DataFrame, min_queries: int = 5) -> DataFrame:
     )
     shares = [(F.count_if(condition) / F.count("*")).alias(name) for name, condition in zip(SHARES, conditions)]
     return (
-        history.dropna(subset=["user_id", "query_start_time"])
+        history.where(present("user_id", "query_start_time"))
         .groupBy("user_id")
         .agg(*shares, F.count("*").alias("queries"))
         .where(F.col("queries") >= min_queries)

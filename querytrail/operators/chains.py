@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.folders import Folder
+from querytrail.functions.fields import present
 from querytrail.operators.lookup import look_up
 from querytrail.scratch import materialize, new_folder
 
@@ -26,7 +27,7 @@ def follow_chains(nodes: DataFrame) -> DataFrame:
     walks, endless = _double(steps, folder)
     ended = walks.where(F.isnull("successor")).withColumn("loops", F.lit(False))
     if endless:
-        looping, _ = _double(materialize(_end_at_cycles(steps, walks.where(F.isnotnull("successor"))), folder), folder)
+        looping, _ = _double(materialize(_end_at_cycles(steps, walks.where(present("successor"))), folder), folder)
         ended = ended.unionByName(looping.withColumn("loops", F.lit(True)))
     return ended.select("node", "last", "length", "weight", "loops")
 
@@ -39,7 +40,7 @@ def _double(walks: DataFrame, folder: Folder) -> tuple[DataFrame, int]:
     """
     distance, before = 1, None
     while True:
-        under_way = walks.where(F.isnotnull("successor"))
+        under_way = walks.where(present("successor"))
         remaining = under_way.count()
         if remaining == 0 or (remaining == before and distance >= remaining):
             return walks, remaining

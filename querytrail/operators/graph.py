@@ -63,8 +63,8 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     """
     folder = new_folder(links.sparkSession, "ranks")
     links = materialize(links, folder)
-    shares = look_up(links, links.groupBy("src").count(), ["src"], "inner")
-    shares = materialize(shares.select(F.col("src").alias("node"), "dst", (damping / F.col("count")).alias("share")), folder)
+    per_link = links.groupBy("src").agg((damping / F.count("*")).alias("share"))
+    shares = materialize(look_up(links, per_link, ["src"], "inner").withColumnRenamed("src", "node"), folder)
     nodes = links.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
 
     reach = nodes.withColumns({"reach": F.lit(1.0), "step": F.lit(0)})

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.clock import midnight
+from querytrail.functions.fields import present
 from querytrail.functions.quoting import quoted_name
 from querytrail.operators.lookup import look_up
 
@@ -59,7 +60,7 @@ def overwrite_matches(stored: DataFrame, batch: DataFrame, version: Sequence[str
     overwritten = F.isnotnull("_batch")
     if version:
         overwritten &= F.struct(*[F.col("_batch")[name] for name in version]) > F.struct(*version)
-    whole_rows = batch.where(F.isnotnull("query_id")).select("query_id", F.struct("*").alias("_batch"))
+    whole_rows = batch.where(present("query_id")).select("query_id", F.struct("*").alias("_batch"))
     names = stored_names | {key: name for key, name in batch_names.items() if key not in stored_names}
     return (
         look_up(stored, whole_rows, ["query_id"])

@@ -8,12 +8,13 @@ WITH counted AS (
             status IS NULL OR status NOT IN ('QUEUED', 'RUNNING', 'CANCELED', 'FAILED', 'FINISHED')
         ) AS unknown_status,
         count(*) FILTER (statement_type NOT IN (
-            'ALTER', 'ANALYZE', 'COPY', 'CREATE', 'DELETE', 'DESCRIBE', 'DROP', 'EXPLAIN', 'GRANT', 'INSERT',
-            'MERGE', 'OPTIMIZE', 'OTHER', 'REFRESH', 'REPLACE', 'REVOKE', 'SELECT', 'SET', 'SHOW',
+            'OTHER', 'ALTER', 'ANALYZE', 'COPY', 'CREATE', 'DELETE', 'DESCRIBE', 'DROP', 'EXPLAIN', 'GRANT',
+            'INSERT', 'MERGE', 'OPTIMIZE', 'REFRESH', 'REPLACE', 'REVOKE', 'SELECT', 'SET', 'SHOW',
             'TRUNCATE', 'UPDATE', 'USE'
         )) AS unknown_statement_type,
         count(*) FILTER (plans_state NOT IN (
-            'EMPTY', 'EXISTS', 'IGNORED_LARGE_PLANS_SIZE', 'IGNORED_SMALL_DURATION', 'IGNORED_SPARK_PLAN_TYPE', 'UNKNOWN'
+            'EXISTS', 'EMPTY', 'UNKNOWN', 'IGNORED_SMALL_DURATION', 'IGNORED_LARGE_PLANS_SIZE',
+            'IGNORED_SPARK_PLAN_TYPE'
         )) AS unknown_plans_state,
         count(*) FILTER (query_end_time < query_start_time) AS end_before_start,
         count(*) FILTER (status IN ('CANCELED', 'FAILED', 'FINISHED') AND is_final IS NOT TRUE) AS ended_not_final,

@@ -7,7 +7,8 @@ WITH RECURSIVE usable AS (
 pages AS (
     SELECT page_id, page_token, page ->> 'next_page_token' AS next_token,
         coalesce(json_array_length(page, '$.res'), 0)::BIGINT AS records,
-        (SELECT min(page_id) FROM usable AS other WHERE other.page_token = (usable.page ->> 'next_page_token')) AS successor
+        (SELECT min(page_id) FROM usable AS other
+            WHERE other.page_token = (usable.page ->> 'next_page_token')) AS successor
     FROM usable
 ),
 walks AS (

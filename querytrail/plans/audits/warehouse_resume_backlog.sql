@@ -21,7 +21,8 @@ points AS (
     GROUP BY warehouse_id
 ),
 records AS (
-    SELECT warehouse_id, query_start_time AS start, query_start_time <= TIMESTAMPTZ '2025-04-04 12:00:00+00' AS has_started,
+    SELECT warehouse_id, query_start_time AS start,
+        query_start_time <= TIMESTAMPTZ '2025-04-04 12:00:00+00' AS has_started,
         NOT EXISTS (SELECT 1 FROM query_history WHERE query_history.query_id = shown.query_id) AS missing
     FROM shown
 )

@@ -1,7 +1,8 @@
 -- Joins every long query to the queries that start while it runs.
 WITH queries AS (
     SELECT query_id, warehouse_id, user_id, query_start_time, query_end_time,
-        CASE WHEN regexp_full_match(metrics['queue_time_ms'], '[0-9]{1,15}') THEN metrics['queue_time_ms']::BIGINT END AS wait
+        CASE WHEN regexp_full_match(metrics['queue_time_ms'], '[0-9]{1,15}')
+            THEN metrics['queue_time_ms']::BIGINT END AS wait
     FROM query_history
     WHERE warehouse_id IS NOT NULL AND user_id IS NOT NULL AND query_start_time IS NOT NULL
 )

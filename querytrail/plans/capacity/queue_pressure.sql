@@ -1,7 +1,8 @@
 -- Runs of consecutive hours under pressure.
 WITH queued AS (
     SELECT warehouse_id, date_trunc('hour', query_start_time) AS hour_start,
-        CASE WHEN regexp_full_match(metrics['queue_time_ms'], '[0-9]{1,15}') THEN metrics['queue_time_ms']::BIGINT END AS wait
+        CASE WHEN regexp_full_match(metrics['queue_time_ms'], '[0-9]{1,15}')
+            THEN metrics['queue_time_ms']::BIGINT END AS wait
     FROM query_history
     WHERE warehouse_id IS NOT NULL AND query_start_time IS NOT NULL AND wait IS NOT NULL
 ),

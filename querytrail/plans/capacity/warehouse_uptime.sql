@@ -1,7 +1,8 @@
 -- Merges each warehouse's overlapping or touching spans in one pass over its starts.
 WITH spans AS (
     SELECT warehouse_id, user_id, query_start_time AS starts,
-        greatest(query_start_time, query_end_time) + if(auto_stop_mins >= 0, auto_stop_mins, 10) * INTERVAL 1 MINUTE AS ends
+        greatest(query_start_time, query_end_time)
+            + if(auto_stop_mins >= 0, auto_stop_mins, 10) * INTERVAL 1 MINUTE AS ends
     FROM query_history LEFT JOIN warehouses USING (warehouse_id)
     WHERE warehouse_id IS NOT NULL AND query_start_time IS NOT NULL
 ),

@@ -65,6 +65,6 @@ def _loaded_queries(data: Snapshot) -> DataFrame:
 
 
 def _new_queries(data: Snapshot) -> DataFrame:
-    known_on_arrival = ["query_text", "statement_type", "query_start_time_ms", "channel_used", "user_id", "warehouse_id"]
-    latest = to_history_rows(last_published(data.records, *known_on_arrival, "status", "duration"))
+    on_arrival = ["query_text", "statement_type", "query_start_time_ms", "channel_used", "user_id", "warehouse_id"]
+    latest = to_history_rows(last_published(data.records, *on_arrival, "status", "duration"))
     return latest.where(F.col("query_start_time") >= LAST_LOAD)

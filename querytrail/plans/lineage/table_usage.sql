@@ -8,7 +8,8 @@ WITH statements AS (
     WHERE status = 'FINISHED'
 ),
 flagged AS (
-    SELECT *, statement_type IN ('COPY', 'CREATE', 'DELETE', 'INSERT', 'MERGE', 'REPLACE', 'TRUNCATE', 'UPDATE') AS writes
+    SELECT *, statement_type
+        IN ('COPY', 'CREATE', 'DELETE', 'INSERT', 'MERGE', 'REPLACE', 'TRUNCATE', 'UPDATE') AS writes
     FROM statements
 ),
 uses AS (

@@ -9,12 +9,14 @@ WITH RECURSIVE typed AS (
 ),
 shown AS (
     SELECT load_no, clock, query_id, status, query_start_time, query_end_time, user_id, warehouse_id, duration, is_final
-    FROM (SELECT range AS load_no, TIMESTAMPTZ '2025-04-02 12:00:00+00' + range * INTERVAL 6 HOUR AS clock FROM range(1, 10))
+    FROM (SELECT range AS load_no, TIMESTAMPTZ '2025-04-02 12:00:00+00' + range * INTERVAL 6 HOUR AS clock
+        FROM range(1, 10))
     JOIN typed ON seen_at <= clock AND query_id IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY load_no, query_id ORDER BY seen_at DESC, record_id DESC) = 1
 ),
 tables AS (
-    SELECT 0 AS loads, true AS is_row, query_id, status, query_start_time, query_end_time, user_id, warehouse_id, duration, is_final
+    SELECT 0 AS loads, true AS is_row, query_id, status, query_start_time, query_end_time, user_id, warehouse_id,
+        duration, is_final
     FROM query_history
     UNION ALL BY NAME
     SELECT 0 AS loads, false AS is_row
@@ -46,10 +48,12 @@ tables AS (
             ) AS matched
             FROM tables JOIN bound ON load_no = loads + 1
         )
-        SELECT load_no, is_row, query_id, status, query_start_time, query_end_time, user_id, warehouse_id, duration, is_final
+        SELECT load_no, is_row, query_id, status, query_start_time, query_end_time, user_id, warehouse_id, duration,
+            is_final
         FROM stored WHERE NOT matched
         UNION ALL
-        SELECT load_no, true, query_id, status, query_start_time, query_end_time, user_id, warehouse_id, duration, is_final
+        SELECT load_no, true, query_id, status, query_start_time, query_end_time, user_id, warehouse_id, duration,
+            is_final
         FROM fetched LEFT JOIN (SELECT query_id FROM stored WHERE matched) USING (query_id)
     )
 )

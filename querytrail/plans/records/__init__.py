@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR, utc
+from querytrail.functions.fields import present
 from querytrail.loading import planning
 from querytrail.operators import resume
 from querytrail.operators.latest import last_published, most_advanced
@@ -49,7 +50,7 @@ def bounded_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The merge alone, on a batch that reaches back before its bound: which rows it updates, inserts and keeps."""
     data = Snapshot(spark, data_dir)
     fields = ["status", "query_start_time_ms", "query_end_time_ms", "error_message"]
-    batch = last_published(data.records, *fields).dropna(subset="query_start_time_ms").select("query_id", *fields)
+    batch = last_published(data.records, *fields).where(present("query_start_time_ms")).select("query_id", *fields)
     merged = merge_history(data.history_with_extra_columns, to_history_rows(batch), utc("2025-03-28 20:00"))
     return merged.select(
         "merge_action", "query_id", "status", "query_start_time", "query_end_time", "error_message", "load_tag"

@@ -2,7 +2,8 @@
 WITH first_two AS (
     SELECT * REPLACE (CASE WHEN duration < 0 THEN 0 ELSE duration END AS duration),
         coalesce(
-            CASE WHEN regexp_full_match(metrics['queue_time_ms'], '[0-9]{1,15}') THEN metrics['queue_time_ms']::BIGINT END, 0
+            CASE WHEN regexp_full_match(metrics['queue_time_ms'], '[0-9]{1,15}')
+                THEN metrics['queue_time_ms']::BIGINT END, 0
         ) AS queue_ms
     FROM history_records
 )

@@ -2,7 +2,8 @@
 WITH runs AS (
     SELECT warehouse_id, channel_used['version'] AS version,
         regexp_replace(regexp_replace(query_text, '''[^'']*''', '?', 'g'), '[0-9]+', '?', 'g') AS shape,
-        CASE WHEN regexp_full_match(metrics['execution_time_ms'], '[0-9]{1,15}') THEN metrics['execution_time_ms']::BIGINT END
+        CASE WHEN regexp_full_match(metrics['execution_time_ms'], '[0-9]{1,15}')
+            THEN metrics['execution_time_ms']::BIGINT END
             AS ms
     FROM query_history
     WHERE status = 'FINISHED' AND query_text IS NOT NULL AND warehouse_id IS NOT NULL AND ms IS NOT NULL

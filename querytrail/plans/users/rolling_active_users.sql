@@ -1,6 +1,7 @@
 -- Counts the distinct users of each sliding span of days directly.
 WITH active AS (
-    SELECT DISTINCT user_id, query_start_time::DATE AS active_day, min(active_day) OVER (PARTITION BY user_id) AS first_day
+    SELECT DISTINCT user_id, query_start_time::DATE AS active_day,
+        min(active_day) OVER (PARTITION BY user_id) AS first_day
     FROM query_history
     WHERE user_id IS NOT NULL AND query_start_time IS NOT NULL
 )

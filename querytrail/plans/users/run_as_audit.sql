@@ -1,7 +1,8 @@
 -- The pairs of differing submitter and executing account.
 SELECT history.user_id, executed_as_user_id, count(*) AS queries,
     count(*) FILTER (statement_type IN (
-        'ALTER', 'COPY', 'CREATE', 'DELETE', 'DROP', 'GRANT', 'INSERT', 'MERGE', 'REPLACE', 'REVOKE', 'TRUNCATE', 'UPDATE'
+        'ALTER', 'COPY', 'CREATE', 'DELETE', 'DROP', 'GRANT', 'INSERT', 'MERGE', 'REPLACE', 'REVOKE', 'TRUNCATE',
+        'UPDATE'
     )) AS changes,
     min(query_start_time) AS first_start, max(query_start_time) AS last_start,
     CASE WHEN account.user_id IS NULL THEN 'unlisted' WHEN account.is_active THEN 'active' ELSE 'inactive' END

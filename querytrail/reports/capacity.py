@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR, MILLISECOND, MINUTE, utc
-from querytrail.functions.fields import billing_rate, metric_number
+from querytrail.functions.fields import billing_rate, metric_number, present
 from querytrail.functions.times import floor_to, micros, shifted, utc_day
 from querytrail.operators.lookup import look_up
 from querytrail.operators.ordered import earlier_rows, range_totals, with_period_start, with_preceding
@@ -22,10 +22,10 @@ _HOUR_MS = HOUR // MILLISECOND
 
 
 def queue_pressure(history: DataFrame, min_waited: int = 2, min_share: float = 0.25) -> DataFrame:
-    """Runs of consecutive hours in which at least ``min_waited``, and ``min_share``, of a warehouse's queries waited."""
+    """Runs of hours in each of which at least ``min_waited``, and ``min_share``, of a warehouse's queries waited."""
     hours = (
         history.withColumn("queue_ms", metric_number("queue_time_ms"))
-        .dropna(subset=["warehouse_id", "query_start_time"])
+        .where(present("warehouse_id", "query_start_time"))
         .groupBy("warehouse_id", floor_to("query_start_time", HOUR).alias("hour"))
         .agg(
             F.count("queue_ms").alias("queries"),
@@ -113,7 +113,7 @@ def uptime(history: DataFrame, warehouses: DataFrame) -> DataFrame:
     start = F.unix_micros("query_start_time")
     stop = F.timestamp_micros(F.unix_micros(F.greatest("query_start_time", "query_end_time")) + idle)
     spans = (
-        history.dropna(subset=["warehouse_id", "query_start_time"])
+        history.where(present("warehouse_id", "query_start_time"))
         .join(warehouses.select("warehouse_id", "auto_stop_mins"), "warehouse_id", "left")
         .groupBy("warehouse_id", "user_id", (start - F.pmod(start, F.greatest(idle, F.lit(1)))).alias("slot"))
         .agg(F.min("query_start_time").alias("span_start"), F.max(stop).alias("span_end"), F.count("*").alias("rows"))
@@ -137,7 +137,7 @@ def auto_stop_options(history: DataFrame, warehouses: DataFrame, minutes: Sequen
     """
     start, end, idle = F.col("start"), F.col("end"), F.col("idle")
     instants = (
-        history.dropna(subset=["warehouse_id", "query_start_time"])
+        history.where(present("warehouse_id", "query_start_time"))
         .groupBy("warehouse_id", F.col("query_start_time").alias("start"))
         .agg(F.max(F.greatest("query_start_time", "query_end_time")).alias("end"))
     )
@@ -174,7 +174,7 @@ def noisy_neighbours(history: DataFrame, long_query: timedelta = 10 * MINUTE) ->
     counted_user = F.explode(F.array(F.lit(None), "user_id"))
     wait = F.when(F.col("queue_ms") >= NOTICEABLE_WAIT_MS, F.col("queue_ms"))
 
-    queries = history.dropna(subset=["warehouse_id", "user_id", "query_start_time"])
+    queries = history.where(present("warehouse_id", "user_id", "query_start_time"))
     long_queries = materialize(queries.where(end >= shifted(start, long_query)).select("query_id", *span))
     ranges = long_queries.select(*span, start.alias("range_start"), end.alias("range_end"))
     starts = queries.withColumn("queue_ms", metric_number("queue_time_ms")).withColumns(

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.folders import Folder
-from querytrail.functions.fields import has_status
+from querytrail.functions.fields import has_status, present
 from querytrail.functions.sql_text import normalized_shape
 from querytrail.scratch import materialize, new_folder
 
@@ -196,6 +196,7 @@ def _outputs(items: DataFrame, statements: DataFrame) -> DataFrame:
     # The first branch of a union names the columns of the others, and a MERGE's column list names its values.
     same_place = Window.partitionBy("statement", "scope", clause == "select", clause == "set", "place").orderBy("item")
     first_name = F.first(F.nullif("name", F.lit("*")), True).over(same_place)
+    named_by_place = (clause != "set") & (F.col("name") != "*")
     listed_name = F.when(F.col("scope") == _OUTERMOST, F.get("column_list", F.col("place").cast("int")))
     return (
         items.where(clause.isin("select", "set", "insert", "values"))
@@ -203,10 +204,10 @@ def _outputs(items: DataFrame, statements: DataFrame) -> DataFrame:
         .withColumn("place", F.count_if((clause == "select") | ~is_star).over(in_clause) - 1)
         .withColumn("name", F.when((clause == "set") & ~is_star, part(_ASSIGNMENT, 1)).otherwise(name))
         .withColumn("expression", F.coalesce(F.when(clause == "set", part(_ASSIGNMENT, 2)), part(_ALIASED, 1), text))
-        .withColumn("given_name", F.when((clause != "set") & (F.col("name") != "*"), F.coalesce(listed_name, first_name)))
+        .withColumn("given_name", F.when(named_by_place, F.coalesce(listed_name, first_name)))
         .where((clause != "insert") | is_star)
         .select("statement", "scope", "branch", F.coalesce("given_name", "name").alias("name"), "expression")
-        .dropna(subset="name")
+        .where(present("name"))
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR
-from querytrail.functions.fields import has_status
+from querytrail.functions.fields import has_status, present
 from querytrail.functions.json_text import is_blank
 from querytrail.functions.sql_text import fingerprint, single_spaced
 from querytrail.operators.lookup import look_up
@@ -55,7 +55,7 @@ def error_classes(history: DataFrame) -> DataFrame:
 def recoveries(history: DataFrame, within: timedelta = HOUR) -> DataFrame:
     """Each failed query with the same user's next successful run of the same text, if there is one ``within`` reach."""
     keys = ["user_id", "text"]
-    runs = history.dropna(subset=["query_id", "user_id", "query_text", "query_start_time"])
+    runs = history.where(present("query_id", "user_id", "query_text", "query_start_time"))
     runs = runs.withColumn("text", fingerprint("query_text"))
     failures = runs.where(has_status("FAILED")).select(*keys, "query_start_time", "query_id")
     successes = runs.where(has_status("FINISHED")).select(*keys, "query_start_time", "query_id")
@@ -111,7 +111,9 @@ def _learn_templates(messages: DataFrame, min_variants: int) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct("position", "word", "messages"))).alias("words"))
         .withColumn("typical", F.explode(F.array(F.sort_array("words.messages")[F.shiftright(F.size("words"), 1)])))
     )
-    template = F.transform(
-        "words", lambda word: F.when(word["messages"] * min_variants > F.col("typical"), word["word"]).otherwise(WILDCARD)
-    )
-    return rated.select("message_id", "failures", F.array_join(template, " ").alias("template"))
+
+    def kept_or_masked(word: Column) -> Column:
+        return F.when(word["messages"] * min_variants > F.col("typical"), word["word"]).otherwise(WILDCARD)
+
+    template = F.array_join(F.transform("words", kept_or_masked), " ")
+    return rated.select("message_id", "failures", template.alias("template"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from querytrail.functions.fields import from_result_cache, has_status, metric_number, start_day, sum_or_zero
+from querytrail.functions.fields import from_result_cache, has_status, metric_number, present, start_day, sum_or_zero
 from querytrail.functions.times import week_start
 from querytrail.operators.percentiles import exact_percentiles
 
@@ -27,7 +27,7 @@ def slowest_queries(history: DataFrame, places: int = 5) -> DataFrame:
     """
     group = ["warehouse_id", "start_day"]
     queries = (
-        history.dropna(subset=["query_id", "warehouse_id", "query_start_time"])
+        history.where(present("query_id", "warehouse_id", "query_start_time"))
         .where(F.col("duration") > 0)
         .groupBy("warehouse_id", start_day(), "query_id")
         .agg(F.max("duration").alias("duration"))

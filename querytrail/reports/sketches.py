@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.clock import DAY
-from querytrail.functions.fields import has_status, sum_or_zero
+from querytrail.functions.fields import has_status, present, sum_or_zero
 from querytrail.functions.times import floor_to, utc_day, week_start
 from querytrail.tables import DayTable, Target
 
@@ -58,7 +58,7 @@ def distinct_sketches(history: DataFrame) -> DataFrame:
     """
     text = F.when(F.isnotnull("query_text"), F.xxhash64("query_text"))
     return _per_day(
-        history.dropna(subset="warehouse_id"),
+        history.where(present("warehouse_id")),
         F.hll_sketch_agg("user_id", HLL_BITS).alias("users"),
         F.hll_sketch_agg(text, HLL_BITS).alias("texts"),
     )
@@ -80,10 +80,10 @@ def heavy_statements(history: DataFrame, one_in: int = 1000) -> DataFrame:
     hashes, merged in two levels. Its error is below half the threshold, so the best ``2 * one_in`` include every
     frequent text. A second pass counts just those candidates, which makes the reported numbers exact.
     """
-    texts = history.dropna(subset="query_text").select("query_text", F.xxhash64("query_text").alias("item"))
+    texts = history.where(present("query_text")).select("query_text", F.xxhash64("query_text").alias("item"))
     tracked = F.lit(16 * one_in)
     candidates = (
-        texts.withColumn("shard", F.spark_partition_id() % _MERGE_SHARDS)
+        texts.withColumn("shard", F.pmod(F.spark_partition_id(), F.lit(_MERGE_SHARDS)))
         .groupBy("shard")
         .agg(F.call_function("approx_top_k_accumulate", "item", tracked).alias("sketch"))
         .groupBy(F.lit("all shards"))
@@ -101,7 +101,7 @@ def heavy_statements(history: DataFrame, one_in: int = 1000) -> DataFrame:
 
 def _per_day(history: DataFrame, *sketches: Column) -> DataFrame:
     return (
-        history.dropna(subset="query_start_time")
+        history.where(present("query_start_time"))
         .groupBy("warehouse_id", floor_to("query_start_time", DAY).alias("day_start"))
         .agg(F.count("*").alias("queries"), *sketches)
     )

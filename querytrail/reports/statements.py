@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR
-from querytrail.functions.fields import from_result_cache, has_status, metric_number, sum_or_zero, valid_duration
+from querytrail.functions.fields import (
+    from_result_cache,
+    has_status,
+    metric_number,
+    present,
+    sum_or_zero,
+    valid_duration,
+)
 from querytrail.functions.sql_text import fingerprint, masked_shape, normalized_shape
 from querytrail.functions.times import floor_to, shifted
 from querytrail.operators.ordered import with_preceding
@@ -18,7 +25,7 @@ from querytrail.scratch import materialize
 
 def shapes(history: DataFrame) -> DataFrame:
     """Statements grouped by what is left of them without literals, comments, case and spacing."""
-    described = history.dropna(subset="query_text").select(
+    described = history.where(present("query_text")).select(
         normalized_shape("query_text").alias("shape"), fingerprint("query_text").alias("text"), "user_id", "duration"
     )
     return described.groupBy("shape").agg(
@@ -40,7 +47,7 @@ def version_regressions(
     comparable = has_status("FINISHED") & version.isin(old_version, new_version) & ~from_result_cache()
     runs = (
         history.where(comparable)
-        .dropna(subset=["query_text", "warehouse_id"])
+        .where(present("query_text", "warehouse_id"))
         .select(
             "warehouse_id",
             masked_shape("query_text").alias("shape"),
@@ -81,7 +88,7 @@ def repeated_reads(history: DataFrame, cache_lifetime: timedelta = HOUR) -> Data
     }
     slots = (
         history.where(has_status("FINISHED") & (F.col("statement_type") == "SELECT"))
-        .dropna(subset=["warehouse_id", "query_text", "query_start_time"])
+        .where(present("warehouse_id", "query_text", "query_start_time"))
         .groupBy("warehouse_id", fingerprint("query_text").alias("text"), start)
         .agg(*[sum_or_zero(amount).alias(name) for name, amount in amounts.items()])
         .groupBy("warehouse_id", "text", floor_to(start, cache_lifetime).alias("slot"))
@@ -123,8 +130,9 @@ def schedules(
     keys = ["user_id", "shape"]
     second, gap, gaps, period = F.col("second"), F.col("gap"), F.col("count"), F.col("period_s")
     starts = materialize(
-        history.dropna(subset=["user_id", "query_text", "query_start_time"])
-        .select("user_id", masked_shape("query_text").alias("shape"), F.unix_seconds("query_start_time").alias("second"))
+        history.where(present("user_id", "query_text", "query_start_time"))
+        .withColumns({"shape": masked_shape("query_text"), "second": F.unix_seconds("query_start_time")})
+        .select(*keys, second)
         .distinct()
     )
     statement = Window.partitionBy(*keys)
@@ -132,7 +140,7 @@ def schedules(
     is_regular = 100 * F.abs(gap - period) <= tolerance_percent * period
     return (
         with_preceding(starts, keys, "second", F.shiftright(second, 18), previous=(F.max, second))
-        .dropna(subset="previous")
+        .where(present("previous"))
         .groupBy(*keys, (second - F.col("previous")).alias("gap"))
         .count()
         .withColumn("past_middle", past_middle)

@@ -8,7 +8,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR, utc
-from querytrail.functions.fields import billing_rate, has_status, metric_number, start_day, sum_or_zero, valid_duration
+from querytrail.functions.fields import (
+    billing_rate,
+    has_status,
+    metric_number,
+    present,
+    start_day,
+    sum_or_zero,
+    valid_duration,
+)
 from querytrail.functions.times import floor_to
 
 BASELINE_DAYS = 7
@@ -17,7 +25,7 @@ BASELINE_DAYS = 7
 def daily_usage(history: DataFrame, warehouses: DataFrame) -> DataFrame:
     """Volume, failures, users, run time and bytes read per warehouse and day."""
     totals = (
-        history.dropna(subset="query_start_time")
+        history.where(present("query_start_time"))
         .groupBy("warehouse_id", start_day())
         .agg(
             F.count("*").alias("queries"),
@@ -41,7 +49,7 @@ def spikes(history: DataFrame, factor: float = 1.5, min_queries: int = 10) -> Da
     has_full_week = F.datediff("start_day", F.min("start_day").over(by_day)) >= BASELINE_DAYS
     is_spike = (F.col("queries") >= min_queries) & (F.col("queries") > factor * F.col("baseline"))
     return (
-        history.dropna(subset=["warehouse_id", "query_start_time"])
+        history.where(present("warehouse_id", "query_start_time"))
         .groupBy("warehouse_id", start_day())
         .agg(F.count("*").alias("queries"))
         .withColumn("baseline", F.when(has_full_week, median))

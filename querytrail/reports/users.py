@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.clock import DAY, MINUTE
-from querytrail.functions.fields import has_status, metric_number, start_day, sum_or_zero, valid_duration
+from querytrail.functions.fields import has_status, metric_number, present, start_day, sum_or_zero, valid_duration
 from querytrail.functions.times import floor_to, shifted
 from querytrail.operators.ordered import in_ranges, with_period_start, with_preceding
 from querytrail.scratch import materialize
@@ -34,7 +34,7 @@ def heaviest_users(history: DataFrame, users: DataFrame, percent: int = 80) -> D
     """Each warehouse's users by task time, down to the one with whom they reach ``percent`` of its total."""
     task_ms, total_ms = F.col("task_ms"), F.col("ms_ahead_total")
     per_user = (
-        history.dropna(subset=["warehouse_id", "user_id"])
+        history.where(present("warehouse_id", "user_id"))
         .groupBy("warehouse_id", "user_id")
         .agg(F.sum(metric_number("task_total_time_ms")).alias("task_ms"))
         .where(task_ms > 0)
@@ -67,7 +67,7 @@ def sessions(history: DataFrame, gap: timedelta = 30 * MINUTE) -> DataFrame:
     """
     start = F.col("query_start_time")
     slots = (
-        history.dropna(subset=["user_id", "query_start_time"])
+        history.where(present("user_id", "query_start_time"))
         .groupBy("user_id", "warehouse_id", floor_to(start, gap).alias("slot"))
         .agg(
             F.min(start).alias("span_start"),
@@ -127,7 +127,7 @@ def active_users(history: DataFrame, spans: Sequence[int] = (1, 7, 28)) -> DataF
     days_vouched = F.least(F.datediff(F.lead("start_day").over(by_day), "start_day"), F.lit(longest))
     age, users = F.col("age"), F.col("count")
     return (
-        history.dropna(subset=["user_id", "query_start_time"])
+        history.where(present("user_id", "query_start_time"))
         .select("user_id", start_day())
         .distinct()
         .withColumns({"days_vouched": days_vouched, "is_first": F.lag("start_day").over(by_day).isNull()})

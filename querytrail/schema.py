@@ -9,14 +9,15 @@ OPEN_STATUSES = ("QUEUED", "RUNNING")
 ENDED_STATUSES = ("CANCELED", "FAILED", "FINISHED")
 STATUSES = OPEN_STATUSES + ENDED_STATUSES
 PLANS_STATES = (
-    "EMPTY",
     "EXISTS",
-    "IGNORED_LARGE_PLANS_SIZE",
+    "EMPTY",
+    "UNKNOWN",
     "IGNORED_SMALL_DURATION",
+    "IGNORED_LARGE_PLANS_SIZE",
     "IGNORED_SPARK_PLAN_TYPE",
-    "UNKNOWN",
 )
 STATEMENT_TYPES = (
+    "OTHER",
     "ALTER",
     "ANALYZE",
     "COPY",
@@ -29,7 +30,6 @@ STATEMENT_TYPES = (
     "INSERT",
     "MERGE",
     "OPTIMIZE",
-    "OTHER",
     "REFRESH",
     "REPLACE",
     "REVOKE",

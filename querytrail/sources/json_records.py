@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from querytrail.functions.fields import present
 from querytrail.functions.json_text import fitting_fields, is_blank, last_entry_wins, plain_decimals, whole_object
 from querytrail.schema import MAP_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
@@ -63,7 +64,7 @@ def accepted(parsed: DataFrame, *also: str) -> DataFrame:
 
 def rejected(parsed: DataFrame) -> DataFrame:
     """The rejected input rows with their ``reason`` and ``bad_field``."""
-    return parsed.where(F.isnotnull("reason")).drop(*RECORD_FIELDS)
+    return parsed.where(present("reason")).drop(*RECORD_FIELDS)
 
 
 def without_accepted_text(parsed: DataFrame, text_column: str) -> DataFrame:

@@ -80,7 +80,7 @@ class ServiceClient:
             if not token:
                 return
             if token in tokens_seen:
-                raise ServiceError("the service's page tokens go round in a circle")
+                raise ServiceError("the service handed out the same page token twice")
             tokens_seen.add(token)
             selection = {"page_token": token}
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from querytrail.functions.fields import present
 from querytrail.loading.imports import REJECTED_LINES, parse_lines
 from querytrail.operators.latest import PUBLICATION_ORDER, greatest_per_query, last_published
 from querytrail.operators.records import to_history_rows
@@ -33,7 +34,7 @@ class RecordStreamLoad(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.compact_if_due(batch_id)
         reason = missing_key_reason(F.col("query_id"), F.col("query_start_time_ms"))
-        self.quarantine.put(batch.withColumn("reason", reason).dropna(subset="reason"), batch_id)
+        self.quarantine.put(batch.withColumn("reason", reason).where(present("reason")), batch_id)
         self.table.upsert_anywhere(to_history_rows(last_published(batch.where(reason.isNull()))), PUBLICATION_ORDER)
 
     def result(self) -> DataFrame:

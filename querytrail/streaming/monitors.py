@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.clock import DAY, MINUTE
-from querytrail.functions.fields import has_ended, has_status, is_open
+from querytrail.functions.fields import has_ended, has_status, is_open, present
 from querytrail.functions.times import from_epoch_ms, shifted
 from querytrail.operators.latest import PUBLICATION_ORDER
 from querytrail.operators.lookup import look_up
@@ -94,7 +94,7 @@ class FailureAlerts(EndingsMonitor):
     def transform(self, stream: DataFrame) -> DataFrame:
         limits = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
         return (
-            self.endings(stream.dropna(subset="warehouse_id"))
+            self.endings(stream.where(present("warehouse_id")))
             .groupBy("warehouse_id", F.window("ended_at", "60 minutes", "15 minutes"))
             .agg(F.count("*").alias("ended"), F.count_if(has_status("FAILED")).alias("failed"))
             .select("warehouse_id", *limits, "ended", "failed")
@@ -134,7 +134,7 @@ class OpenQueries(Monitor):
     def result(self) -> DataFrame:
         stored = self.table.read()
         silent = shifted("last_seen", self.silence) < stored.agg(F.max("last_seen")).scalar()
-        return stored.dropna(subset="query_id").withColumn("silent", silent)
+        return stored.where(present("query_id")).withColumn("silent", silent)
 
 
 class QueueToEnd(Monitor):

@@ -68,11 +68,16 @@ class DayTable(PartitionedTable):
         """The days that a keyed batch changes: its own, and those from ``since`` on that store one of its keys.
 
         Only the key columns of the other days are read, and nothing at all if the batch covers every day.
+        The search is limited to the batch's range of keys: where ids grow with time, the statistics
+        of the files then rule out nearly all of an old table.
         """
         touched = self.days_of(batch)
         others = {day for day in self.days() - touched if since is None or (day and day >= utc(since).date())}
         if touched and others and self.time_column not in keys:
-            touched |= self.days_of(look_up(self.read_days(others), batch, keys, "left_semi"))
+            key = F.col(keys[0])
+            lowest, highest, has_null = batch.agg(F.min(key), F.max(key), F.max(key.isNull())).collect()[0]
+            candidates = self.read_days(others).where(key.between(lowest, highest) | (key.isNull() & F.lit(has_null)))
+            touched |= self.days_of(look_up(candidates, batch, keys, "left_semi"))
         return touched
 
     def read_days(self, days: Collection[Day]) -> DataFrame:

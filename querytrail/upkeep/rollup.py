@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.clock import DAY
-from querytrail.functions.fields import sum_or_zero
+from querytrail.functions.fields import present, sum_or_zero
 from querytrail.functions.times import floor_to, utc_day
 from querytrail.operators.merge import replace_by_key
 from querytrail.scratch import staged
@@ -16,7 +16,7 @@ from querytrail.tables import DayTable, HistoryTable
 def summarize(history: DataFrame) -> DataFrame:
     """Queries and their total duration per UTC day, warehouse and status. Rows without a start are left out."""
     return (
-        history.where(F.isnotnull("query_start_time"))
+        history.where(present("query_start_time"))
         .groupBy(floor_to("query_start_time", DAY).alias("day_start"), "warehouse_id", "status")
         .agg(F.count("*").alias("queries"), sum_or_zero("duration").alias("total_duration"))
     )

@@ -171,7 +171,7 @@ class OddRows:
                 "schema_name": "ops",
                 "table_name": self.pick(["history"] * 9 + [""]),
                 "incremental_load": self.pick([True, False]),
-                "backfill_period": self.pick(["7 days", "7 days", "9999 day", "24 hours", "0 hour", "7 Days", "1 week"]),
+                "backfill_period": self.hot("7 days", ["9999 day", "24 hours", "0 hour", "7 Days", "1 week"]),
                 "start_time": self.time(),
                 "end_time": self.time(),
                 "user_ids": self.pick([[], [1, 1, 2], [None], [3, None, 99]]),

@@ -1,6 +1,6 @@
 """The command line."""
 
-import logging
+import re
 
 import pytest
 
@@ -34,7 +34,7 @@ def test_settings_by_name_have_defaults():
     assert (settings.mode, settings.backfill_period, settings.reset) == ("triggered", "7 days", False)
 
 
-def test_a_load_by_named_options_logs_its_stages(spark, target, tmp_path, caplog):
+def test_a_load_by_named_options_logs_its_stages(spark, target, tmp_path, capsys):
     log = [published(name, start, user_id=user) for name, start, user in [("a", "03-02", 1), ("b", "03-02", 2)]]
     records(spark, *log, published("c", "03-09", user_id=1)).write.parquet(str(tmp_path / "log"))
     arguments = [
@@ -43,9 +43,10 @@ def test_a_load_by_named_options_logs_its_stages(spark, target, tmp_path, caplog
         *["--start-time", "2025-03-01", "--end-time", "2025-03-03", "--user-id", "1"],
         *["--column", "loud", "upper(query_id)"],
     ]
-    with caplog.at_level(logging.INFO, "querytrail"):
-        assert cli.main(arguments, spark) == 0
+    assert cli.main(arguments, spark) == 0
     assert values(HistoryTable(spark, target).read(), "query_id", "loud") == [("a", "A")]
+    timed = re.findall(r"^\d{4}-\d\d-\d\d [\d:,]+ INFO (.*)", capsys.readouterr().err, re.MULTILINE)
     stages = ["Created table", "Fetching", "Added columns", "Wrote the first batch", "Compacted", "The load"]
-    assert all(message.startswith(stage) for stage, message in zip(stages, caplog.messages, strict=True))
-    assert "from 2025-03-01 00:00:00+00:00 to 2025-03-03 00:00:00+00:00" in caplog.text
+    assert all(message.startswith(stage) for stage, message in zip(stages, timed, strict=True))
+    assert timed[1].endswith("from 2025-03-01 00:00:00+00:00 to 2025-03-03 00:00:00+00:00")
+    assert cli.main([*arguments, "--only-current-user"], spark) == 1

@@ -25,13 +25,14 @@ def data_dir(request, snapshots):
 @pytest.fixture
 def many_queries(spark):
     """Far more distinct values than any of the sketches holds, over one week. A third of the texts are the same."""
+    text = F.expr("CASE WHEN id % 3 = 0 THEN '' WHEN id % 999 = 1 THEN 'just enough' ELSE string(id) END")
     return spark.range(300_000, numPartitions=6).select(
         F.lit("w").alias("warehouse_id"),
         F.lit("FINISHED").alias("status"),
         F.timestamp_seconds(F.unix_seconds(F.lit(at("03-03"))) + F.col("id") * 2).alias("query_start_time"),
         (F.col("id") * 7919 % 300_000).alias("duration"),
         (F.col("id") % 100_000).alias("user_id"),
-        F.expr("CASE WHEN id % 3 = 0 THEN '' WHEN id % 999 = 1 THEN 'just enough' ELSE string(id) END").alias("query_text"),
+        text.alias("query_text"),
     )
 
 
@@ -152,8 +153,9 @@ def test_the_forecast_learns_the_working_week_from_the_training_hours_alone(spar
     hours = [at("03-01") + number * HOUR for number in range(30 * 24)]
     rates = [40 if hour.weekday() < 5 and 8 <= hour.hour < 18 else 2 for hour in hours]
     counts = dict(zip(hours, np.random.default_rng(0).poisson(rates).tolist()))
-    starts = [("w", hour) for hour, count in counts.items() for _ in range(count)] + [("later", at("03-25"))]
-    queries = frame(spark, "warehouse_id string, query_start_time timestamp", starts + [("gone", hours[0]), ("w", None)])
+    starts = [("w", hour) for hour, count in counts.items() for _ in range(count)]
+    starts += [("later", at("03-25")), ("gone", hours[0]), ("w", None)]
+    queries = frame(spark, "warehouse_id string, query_start_time timestamp", starts)
     warehouses = frame(spark, "warehouse_id string, environment string", [("w", "prod"), ("later", "dev")])
     origin = at("03-01") + 23 * DAY
 

@@ -49,8 +49,8 @@ def test_a_stream_takes_each_landed_file_once_however_late(spark, table, tmp_pat
     inbox = tmp_path / "inbox"
 
     def work_off():
-        job = ExportStreamLoad(table)
-        job.start(stream_export_lines(spark, str(inbox)), str(tmp_path / "progress"), availableNow=True).awaitTermination()
+        job, stream = ExportStreamLoad(table), stream_export_lines(spark, str(inbox))
+        job.start(stream, str(tmp_path / "progress"), availableNow=True).awaitTermination()
         return job
 
     land(inbox, "new.jsonl", "04-20", line("a", "newer"), "oops")

@@ -14,6 +14,7 @@ from querytrail.sources.json_records import parse_records
 from tests.builders import frame, values
 
 KEYS = '"query_id":"a","query_start_time_ms":5'
+PYTHON_TYPES = {LongType: int, BooleanType: bool, MapType: dict}
 
 
 def lines(spark, *texts):
@@ -32,7 +33,7 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
         '{"query_id":"","query_start_time_ms":0}': (None, None),
         None: ("blank", None),
         " \t\v\f": ("blank", None),
-        " ": ("malformed", None),
+        "\N{NO-BREAK SPACE}": ("malformed", None),
         "null": ("malformed", None),
         f"[{{{KEYS}}}]": ("malformed", None),
         f"{{{KEYS}": ("malformed", None),
@@ -62,7 +63,7 @@ def verdict_in_python(text):
     if not isinstance(record, dict):
         return ("malformed" if text.strip() else "blank", None)
     for field in RECORD_SCHEMA:
-        value, kind = record.get(field.name), {LongType: int, BooleanType: bool, MapType: dict}.get(type(field.dataType))
+        value, kind = record.get(field.name), PYTHON_TYPES.get(type(field.dataType))
         if value is not None and kind and (type(value) is not kind or (kind is int and not -(2**63) <= value < 2**63)):
             return ("bad_type", field.name)
     if record.get("query_id") is None:
@@ -71,7 +72,8 @@ def verdict_in_python(text):
 
 
 def test_randomly_damaged_lines_are_judged_like_a_plain_json_parser_would(spark):
-    sound = f'{{{KEYS},"metrics":{{"a":[1,{{"b":"\\u00e9\\""}}]}},"is_final":true,"x":-1.5e3,"duration":922337203685477580}}'
+    metrics = r'{"a":[1,{"b":"é\""}]}'
+    sound = f'{{{KEYS},"metrics":{metrics},"is_final":true,"x":-1.5e3,"duration":922337203685477580}}'
     chance = random.Random(1)
 
     def damaged():

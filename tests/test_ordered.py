@@ -27,14 +27,18 @@ def key(chance):
     return chance.choice(["hot", "hot", "a", "b", "c", "d"])
 
 
+def key_or_null(chance):
+    return chance.choice([key(chance), None])
+
+
 def minute(chance):
     return at("04-01") + chance.randint(-600, 600) * MINUTE
 
 
 def test_preceding_aggregates_cross_buckets(spark, chance):
-    amounts = {(chance.choice([key(chance), None]), chance.randint(-99, 99)): chance.randint(-5, 9) for _ in range(300)}
+    amounts = {(key_or_null(chance), chance.randint(-99, 99)): chance.randint(-5, 9) for _ in range(300)}
     rows = frame(spark, "key string, place int, amount int", [(*where, amount) for where, amount in amounts.items()])
-    folds = {"total": (F.sum, F.col("amount")), "top": (F.max, F.col("amount"))}
+    folds = {"sum": (F.sum, F.col("amount")), "top": (F.max, F.col("amount"))}
     result = with_preceding(rows, ["key"], "place", F.shiftright("place", 3), totals=True, **folds)
 
     def expected(own_key, own_place):
@@ -42,7 +46,7 @@ def test_preceding_aggregates_cross_buckets(spark, chance):
         overall = sum(amount for (k, _), amount in amounts.items() if k == own_key)
         return own_key, own_place, sum(earlier) if earlier else None, max(earlier, default=None), overall
 
-    assert values(result, "key", "place", "total", "top", "total_total") == in_order(itertools.starmap(expected, amounts))
+    assert values(result, "key", "place", "sum", "top", "sum_total") == in_order(itertools.starmap(expected, amounts))
 
 
 def test_periods_join_spans_that_touch_or_reach_over_many_buckets(spark, chance):
@@ -53,7 +57,8 @@ def test_periods_join_spans_that_touch_or_reach_over_many_buckets(spark, chance)
         earlier = [begin for k, begin, end in spans if k == own_key and begin < start <= end]
         return period_start(own_key, min(earlier)) if earlier else start
 
-    result = with_period_start(frame(spark, "key string, span_start timestamp, span_end timestamp", spans), ["key"], HOUR)
+    rows = frame(spark, "key string, span_start timestamp, span_end timestamp", spans)
+    result = with_period_start(rows, ["key"], HOUR)
     assert values(result) == in_order((*span, period_start(*span[:2])) for span in spans)
 
 
@@ -67,14 +72,15 @@ def test_the_next_event_is_the_first_within_reach(spark, chance, strictly_later)
         in_reach = [(when, label) for k, when, label in events if k == own_key and when - time in offsets]
         return own_key, time, *min(in_reach, default=(None, None))
 
-    left, right = frame(spark, "key string, at timestamp", rows), frame(spark, "key string, at timestamp, n int", events)
+    left = frame(spark, "key string, at timestamp", rows)
+    right = frame(spark, "key string, at timestamp, n int", events)
     result = with_next_event(left, right, ["key"], "at", 10 * MINUTE, strictly_later)
     assert values(result, "key", "at", "next_event.*") == in_order(itertools.starmap(expected, rows))
 
 
 def test_range_totals_include_the_start_and_exclude_the_end(spark, chance):
-    ranges = [(chance.choice([key(chance), None]), minute(chance), minute(chance)) for _ in range(100)]
-    events = [(chance.choice([key(chance), None]), minute(chance), chance.choice([1, 5, None])) for _ in range(2000)]
+    ranges = [(key_or_null(chance), minute(chance), minute(chance)) for _ in range(100)]
+    events = [(key_or_null(chance), minute(chance), chance.choice([1, 5, None])) for _ in range(2000)]
     result = range_totals(
         frame(spark, "key string, range_start timestamp, range_end timestamp", ranges * 2),
         frame(spark, "key string, at timestamp, amount int", events),
@@ -88,12 +94,13 @@ def test_range_totals_include_the_start_and_exclude_the_end(spark, chance):
 
 
 def test_percentiles_are_those_of_the_sorted_values(spark, chance):
-    rows = [(chance.choice([key(chance), None]), chance.choice([0, 7, chance.randint(-(10**6), 10**7)])) for _ in range(900)]
+    rows = [(key_or_null(chance), chance.choice([0, 7, chance.randint(-(10**6), 10**7)])) for _ in range(900)]
     rows += [("single", 2**62), ("single", None)]
     groups = {k: sorted(value for own, value in rows if own == k and value is not None) for k, _ in rows}
     result = exact_percentiles(frame(spark, "key string, value long", rows), ["key"], "value", "n", a=1, b=50, c=100)
     assert values(result) == in_order(
-        (k, len(group), *[group[math.ceil(p * len(group) / 100) - 1] for p in (1, 50, 100)]) for k, group in groups.items()
+        (k, len(group), *[group[math.ceil(p * len(group) / 100) - 1] for p in (1, 50, 100)])
+        for k, group in groups.items()
     )
 
 

@@ -75,7 +75,8 @@ def test_a_busy_stretch_is_cut_up_until_every_record_is_fetched(spark, target, c
     listed.append({"query_id": "bad", "query_start_time_ms": first, "duration": "slow"})
 
     def serve(request, timeout_seconds):
-        asked = {name.rpartition(".")[2]: value for name, (value,) in parse_qs(urlsplit(request.full_url).query).items()}
+        parameters = parse_qs(urlsplit(request.full_url).query)
+        asked = {name.rpartition(".")[2]: value for name, (value,) in parameters.items()}
         asked |= json.loads(asked.pop("page_token", '{"offset": 0}'))
         if (asked["max_results"], asked["include_metrics"], asked["user_ids"]) != ("1000", "false", "1"):
             raise HTTPError(request.full_url, 400, "", {}, None)

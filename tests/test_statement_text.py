@@ -40,7 +40,8 @@ def test_table_names_follow_a_whole_keyword(spark):
 
 
 def test_very_long_texts_are_read_to_their_end(spark):
-    text = f"SELECT 1 WHERE x IN ({', '.join(['17'] * 100_000)}) AND y = '{chr(39) * 200_000}' {' ' * 200_000} FROM a.b.c"
+    numbers, quotes, spaces = ", ".join(["17"] * 100_000), "''" * 100_000, " " * 200_000
+    text = f"SELECT 1 WHERE x IN ({numbers}) AND y = '{quotes}' {spaces} FROM a.b.c"
     assert applied(spark, normalized_shape, [text])[text] == "select ? where x in (?) and y = ? from a.b.c"
     assert applied(spark, table_names, [text])[text] == ["a.b.c"]
 
@@ -120,9 +121,10 @@ def test_column_lineage_agrees_with_table_lineage_on_a_snapshot(spark, snapshots
 
 def test_error_templates_recover_the_patterns_that_made_the_messages(spark):
     words = ["tier", "grade", "stage", "carrier"]
+    missing = "[NO_COLUMN_2] No column {} in {} (line {})."
     frames = "\n\tat engine.Step.run(Step:1)" * 2000 + "\n\t... 12 more"
     expected = {
-        **{f"[NO_COLUMN_2] No column {word} in c.s.t (line 7).": "[NO_COLUMN_2] No column <*> in <*> (line <*>)." for word in words},
+        **{missing.format(word, "c.s.t", 7): missing.format("<*>", "<*>", "<*>") for word in words},
         **{f"User {a} may not read {b} today": "User <*> may not read <*> today" for a, b in itertools.pairwise(words)},
         "User limits were reached just now": "User limits were reached just now",
         "Connection was refused": "Connection was refused",
