@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from querytrail.functions.fields import has_status, present, valid_duration
 from querytrail.functions.sql_text import masked_shape, table_names
 from querytrail.functions.times import utc_day, utc_hour
+from querytrail.operators.lookup import look_up
 from querytrail.scratch import staged
 
 HASHED_FEATURES = 2**16
@@ -37,30 +38,28 @@ class QueryFeatures:
     warehouses: DataFrame
 
     def add_to(self, queries: DataFrame) -> DataFrame:
-        tables = F.col("_tables")
-        traits = {
-            "type": F.col("statement_type"),
-            "table_count": F.least(F.size(tables), F.lit(8)),
-            "text_size": F.floor(F.log2(F.octet_length("query_text") + 1)),
-            "shape": F.xxhash64(masked_shape("query_text")),
-            "hour": utc_hour("query_start_time"),
-            "weekend": F.weekday(utc_day("query_start_time")) >= 5,
-            "channel": F.col("channel_used")["name"],
-            "version": F.col("channel_used")["version"],
-            **{name: F.col(name) for name in ("user_id", "team", "is_service")},
-            **{name: F.col(name) for name in ("warehouse_id", "environment", "cluster_size")},
-        }
-        named = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in traits.items()]
-        text = F.coalesce("query_text", F.lit(""))
+        """Add the vector ``features``. Texts are reduced to terms before any join, so no shuffle carries them."""
+        text, tables = F.coalesce("query_text", F.lit("")), F.col("_tables")
         clauses = F.transform(F.regexp_extract_all(text, F.lit(_CLAUSE_WORDS)), lambda word: F.lower(word))
-        described = (
-            queries.join(self.users.select("user_id", "team", "is_service"), "user_id", "left")
-            .join(self.warehouses.select("warehouse_id", "environment", "cluster_size"), "warehouse_id", "left")
-            .withColumn("_tables", table_names(text))
-            .select(*queries.columns, F.concat(F.array_compact(F.array(*named)), tables, clauses).alias("_terms"))
+        own_terms = _terms(
+            "statement_type",
+            "user_id",
+            "warehouse_id",
+            table_count=F.least(F.size(tables), F.lit(8)),
+            text_size=F.floor(F.log2(F.octet_length("query_text") + 1)),
+            shape=F.xxhash64(masked_shape(text)),
+            hour=utc_hour("query_start_time"),
+            weekend=F.weekday(utc_day("query_start_time")) >= 5,
+            channel=F.col("channel_used")["name"],
+            version=F.col("channel_used")["version"],
         )
+        described = queries.withColumn("_tables", table_names(text))
+        described = described.withColumn("_terms", F.concat(own_terms, tables, clauses))
+        described = look_up(described, self.users.drop("user_name"), ["user_id"])
+        described = look_up(described, self.warehouses, ["warehouse_id"])
+        terms = F.concat("_terms", _terms("team", "is_service", "environment", "cluster_size"))
         hashing = HashingTF(inputCol="_terms", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-        return hashing.transform(described).drop("_terms")
+        return hashing.transform(described.select(*queries.columns, terms.alias("_terms"))).drop("_terms")
 
 
 @dataclass(frozen=True)
@@ -110,6 +109,13 @@ def predict_failures(model: OutcomeModel, queries: DataFrame) -> DataFrame:
     return model.score(queries).select("query_id", _failed().alias("failed"), F.col("estimate").alias("risk"))
 
 
+def _terms(*columns: str, **values: Column) -> Column:
+    """An array of ``name=value`` texts, without those whose value is null."""
+    named = {name: F.col(name) for name in columns} | values
+    terms = [F.concat(F.lit(f"{name}="), value.cast("string")) for name, value in named.items()]
+    return F.array_compact(F.array(terms))
+
+
 def _finished_duration() -> Column:
     return F.when(has_status("FINISHED"), valid_duration())
 

@@ -52,18 +52,19 @@ def overwrite_matches(stored: DataFrame, batch: DataFrame, version: Sequence[str
     """
     stored_names = {name.lower(): quoted_name(name) for name in stored.columns}
     batch_names = {name.lower(): quoted_name(name) for name in batch.columns}
+    names = stored_names | {key: name for key, name in batch_names.items() if key not in stored_names}
 
     def merged(key: str, name: str) -> str:
-        old = name if key in stored_names else "NULL"
-        return f"if(merge_action = 'updated', _batch.{name}, {old}) AS {name}" if key in batch_names else name
+        old = f"stored.{name}" if key in stored_names else "NULL"
+        return f"if(merge_action = 'updated', batch.{name}, {old}) AS {name}" if key in batch_names else old
 
-    overwritten = F.isnotnull("_batch")
+    overwritten = F.isnotnull("batch.query_id")
     if version:
-        overwritten &= F.struct(*[F.col("_batch")[name] for name in version]) > F.struct(*version)
-    whole_rows = batch.where(present("query_id")).select("query_id", F.struct("*").alias("_batch"))
-    names = stored_names | {key: name for key, name in batch_names.items() if key not in stored_names}
+        newer, older = (F.struct([f"{side}.{quoted_name(name)}" for name in version]) for side in ("batch", "stored"))
+        overwritten &= newer > older
     return (
-        look_up(stored, whole_rows, ["query_id"])
+        stored.alias("stored")
+        .join(_with_id(batch), _same_id(), "left")
         .withColumn("merge_action", F.when(overwritten, "updated").otherwise("kept"))
         .selectExpr(*[merged(key, name) for key, name in names.items()], "merge_action")
     )
@@ -78,9 +79,20 @@ def replace_by_key(stored: DataFrame, batch: DataFrame, keys: Sequence[str], kee
 def _merge(stored: DataFrame, batch: DataFrame, may_match: Column, version: Sequence[str]) -> DataFrame:
     may_match &= F.col("query_id").isNotNull()
     candidates = stored.where(may_match)
-    unmatched = batch.join(candidates.select("query_id").distinct(), "query_id", "left_anti")
+    stored_ids = candidates.select("query_id").distinct().alias("stored")
+    unmatched = _with_id(batch).join(stored_ids, _same_id(), "left_anti").union(batch.where(F.isnull("query_id")))
     return (
         overwrite_matches(candidates, batch, version)
         .unionByName(unmatched.withColumn("merge_action", F.lit("inserted")), allowMissingColumns=True)
         .unionByName(stored.where(~may_match).withColumn("merge_action", F.lit("kept")), allowMissingColumns=True)
     )
+
+
+def _with_id(batch: DataFrame) -> DataFrame:
+    """Both joins take the batch in exactly this form, so they share one shuffle of it."""
+    return batch.where(present("query_id")).alias("batch")
+
+
+def _same_id() -> Column:
+    """Null-safe for the reason given at ``look_up``. The batch side has no null id that could match."""
+    return F.col("stored.query_id").eqNullSafe(F.col("batch.query_id"))

@@ -6,6 +6,7 @@ from hypothesis import strategies as st
 
 from querytrail.operators.merge import merge_anywhere, merge_history, replace_by_key
 from querytrail.plans.common import work_target
+from querytrail.scratch import materialize
 from querytrail.tables import HistoryTable
 from tests.builders import at, frame, history, in_order, stored, values
 
@@ -67,3 +68,11 @@ def test_an_upsert_on_the_table_equals_a_row_by_row_merge(spark, before, batch):
     table = HistoryTable.from_rows(history(spark, *[stored(*row, "old") for row in before]), work_target(spark))
     table.upsert(history(spark, *[stored(*row, "new") for row in batch.items()]), START)
     assert values(table.read(), *STATE) == in_order(expected)
+
+
+def test_a_batch_too_large_to_broadcast_is_shuffled_only_once(spark, setting):
+    setting("spark.sql.autoBroadcastJoinThreshold", "-1")
+    before, batch = (materialize(history(spark, stored(query_id, "04-02"))) for query_id in "ab")
+    merged = merge_history(before, batch, START)
+    merged.collect()
+    assert "ReusedExchange" in merged._jdf.queryExecution().executedPlan().toString()
