@@ -1,7 +1,13 @@
-"""Quoting for names and texts that go into SQL statements."""
+"""Names, texts and column definitions that go into SQL statements."""
 
 from __future__ import annotations
 
+import re
+
+from pyspark.sql.types import StructType
+
+_QUOTED_OR_TIMESTAMP = re.compile(r"(`[^`]*`|'(?:[^'\\]|\\.)*')|(?<=[ <])TIMESTAMP\b(?!:)")
+
 
 def quoted_name(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
@@ -9,3 +15,8 @@ def quoted_name(name: str) -> str:
 
 def quoted_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def column_definitions(schema: StructType) -> str:
+    """The schema as DDL. Instants are spelt TIMESTAMP_LTZ, since a session may take TIMESTAMP for a local time."""
+    return _QUOTED_OR_TIMESTAMP.sub(lambda match: match[1] or "TIMESTAMP_LTZ", schema.toDDL())

@@ -86,6 +86,8 @@ class HistoryLoader:
             start, end = self.table.resume_point(now, settings.backfill_period) - settings.overlap, utc(now)
         else:
             start, end = utc(settings.start_time), utc(settings.end_time)
+        if start > end:
+            log.warning("%s holds a start in the future, so this load finds nothing to fetch", settings.target)
         log.info("Fetching the queries that started from %s to %s", start, end)
         return FetchRequest(start, end, now, self._user_ids, settings.warehouse_ids, settings.include_metrics)
 

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from querytrail.plans.common import MAIN_COLUMNS, new_history, work_target
 from querytrail.sources.snapshot import Snapshot
 from querytrail.streaming.loads import ExportStreamLoad, RecordStreamLoad
-from querytrail.streaming.monitors import FailureAlerts, HourlyThroughput, OpenQueries, QueueToEnd
+from querytrail.streaming.monitors import (
+    MONITORED_FIELDS,
+    FailureAlerts,
+    HourlyThroughput,
+    Monitor,
+    OpenQueries,
+    QueueToEnd,
+)
 from querytrail.streaming.replay import replay
 from querytrail.tables.history_table import LOADS_PER_COMPACTION
 
@@ -26,23 +33,23 @@ def stream_landed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly counts of ended queries per warehouse."""
-    job = HourlyThroughput(spark, work_target(spark, "hourly_throughput"))
-    return replay(Snapshot(spark, data_dir).records, "record_id", job)
+    return _watch(Snapshot(spark, data_dir), HourlyThroughput(spark, work_target(spark, "hourly_throughput")))
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the sliding hours in which a warehouse's queries fail unusually often."""
-    job = FailureAlerts(spark, work_target(spark, "failure_alerts"))
-    return replay(Snapshot(spark, data_dir).records, "record_id", job)
+    return _watch(Snapshot(spark, data_dir), FailureAlerts(spark, work_target(spark, "failure_alerts")))
 
 
 def stream_open_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queries that are open at the end of the stream, and whether they have gone silent or reopened."""
-    job = OpenQueries(spark, work_target(spark, "open_queries"))
-    return replay(Snapshot(spark, data_dir).records, "record_id", job)
+    return _watch(Snapshot(spark, data_dir), OpenQueries(spark, work_target(spark, "open_queries")))
 
 
 def stream_queue_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each queued record with its query's ending, if that came within ten minutes."""
-    job = QueueToEnd(spark, work_target(spark, "queue_to_end"))
-    return replay(Snapshot(spark, data_dir).records, "record_id", job)
+    return _watch(Snapshot(spark, data_dir), QueueToEnd(spark, work_target(spark, "queue_to_end")))
+
+
+def _watch(data: Snapshot, monitor: Monitor) -> DataFrame:
+    return replay(data.records.select(*MONITORED_FIELDS), "record_id", monitor)

@@ -9,7 +9,9 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Recording the call site of every column expression slows down a job that builds new plans for each load.
+    # A polling job builds the same wide plans for every load: keep their compiled code and spare the debugging aids.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The monitors accept records of any age, so their state belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -23,6 +23,8 @@ from querytrail.scratch import staged
 from querytrail.streaming.job import StreamJob
 from querytrail.tables import DayTable, Target
 
+MONITORED_FIELDS = ("record_id", "seen_at", "query_id", "status", "warehouse_id", "query_end_time_ms")
+
 
 class Monitor(StreamJob):
     """Each batch brings the new rows of the ``keys`` that changed, and only the days holding those are rewritten."""

@@ -10,14 +10,14 @@ from querytrail.streaming.job import StreamJob
 
 
 def replay(rows: DataFrame, arrival: str, job: StreamJob, batches: int = 3) -> DataFrame:
-    """Deliver ``rows`` to ``job`` as a file stream, in ``batches`` ranges of the number ``arrival``.
+    """Deliver ``rows`` to ``job`` as a file stream, in ``batches`` of equal size by the number ``arrival``.
 
     The query is stopped halfway and started again from its checkpoint, as any deployment will be at some point.
     Returns the job's result after the last batch.
     """
     spark = rows.sparkSession
-    lowest, highest = rows.agg(F.min(arrival), F.max(arrival)).fillna(0).collect()[0]
-    delivery = F.width_bucket(F.col(arrival), F.lit(lowest - 1.0), F.lit(highest + 1.0), F.lit(batches))
+    cuts = rows.approxQuantile(arrival, [number / batches for number in range(1, batches)], 0.01)
+    delivery = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
     with temporary_folder(spark, "replay") as folder:
         waiting, inbox = folder / "waiting", folder / "inbox"
         rows.withColumn("delivery", delivery).write.options(**SPLITTABLE).partitionBy("delivery").parquet(waiting.path)

@@ -112,8 +112,11 @@ class DayTable(PartitionedTable):
             self.overwrite_days(replace_by_key(self.read_days(days), batch, keys, keep), days)
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` as they come, without a shuffle. Each task adds a file per day; ``compact`` tidies up."""
-        self._refuse_if_switch_pending()
+        """Add ``rows`` by a plain insert: no shuffle, no key, and no all-or-nothing commit.
+
+        Each task adds a file per day, which ``compact`` tidies up.
+        """
+        self._last_complete_write()
         with time_statistics(rows.sparkSession):
             self._with_day(rows).write.insertInto(self.target.sql)
 

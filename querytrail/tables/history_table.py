@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from querytrail.clock import EPOCH, MICROSECOND
+from querytrail.clock import EPOCH, MICROSECOND, utc
 from querytrail.operators.merge import merge_anywhere, merge_bound, merge_history
 from querytrail.operators.resume import DEFAULT_BACKFILL, lookback_start, resume_at
 from querytrail.schema import HISTORY_SCHEMA
@@ -54,7 +54,7 @@ class HistoryTable(DayTable):
         days = self.days() - {None}
         recent = [day for day in days if day >= lookback_start(now).date()] or sorted(days)[-1:]
         offset = self.read_days(recent).agg(F.unix_micros(resume_at(now, backfill_period))).collect()[0][0]
-        return EPOCH + offset * MICROSECOND
+        return EPOCH + min(offset * MICROSECOND, utc(datetime.max) - EPOCH)
 
     def upsert(self, batch: DataFrame, start_time: datetime) -> None:
         """Merge the batch of a load that began at ``start_time``, by the rules of ``merge_history``."""

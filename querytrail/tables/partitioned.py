@@ -7,7 +7,8 @@ partitions at it. A table property names that folder while the partitions are be
 * a run that stops while writing leaves only files that the table never refers to;
 * a run that stops while switching is completed by the next ``create()``.
 
-A table must have one writer at a time. Readers need nothing from this library: it is a plain catalog table.
+A table must have one writer at a time. There is no lock, but a write that finds another was committed while it ran
+is refused. Readers need nothing from this library: it is a plain catalog table.
 """
 
 from __future__ import annotations
@@ -24,12 +25,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from querytrail.folders import Folder
-from querytrail.functions.quoting import quoted_name, quoted_text
+from querytrail.functions.quoting import column_definitions, quoted_name, quoted_text
 from querytrail.tables.target import Target
 
 log = logging.getLogger(__name__)
 
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+LAST_WRITE = "querytrail.last_write"
 PENDING_SWITCH = "querytrail.pending_switch"
 READER_GRACE_SECONDS = 3600
 
@@ -72,14 +74,14 @@ class PartitionedTable:
         if self.spark.catalog.tableExists(self.target.sql) and not replace:
             if self._partition_field.name not in self._scan().columns:
                 raise ValueError(f"{self.target} exists but is not partitioned by {self._partition_field.name}")
-            if pending := self._pending_switch():
+            if pending := self._properties().get(PENDING_SWITCH):
                 log.warning("Completing a write to %s that an earlier run left unfinished", self.target)
-                self._switch(**pending)
+                self._switch(**json.loads(pending))
             return
         schema_location = f"LOCATION {quoted_text(self.target.location)}" if self.target.location else ""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.target.schema_sql} {schema_location}")
         folder = self._location_of(f"SCHEMA {self.target.schema_sql}") / f"{self.target.table}-{uuid.uuid4().hex}"
-        columns = StructType([*schema.fields, self._partition_field]).toDDL()
+        columns = column_definitions(StructType([*schema.fields, self._partition_field]))
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.target.sql}")
         self.spark.sql(
@@ -97,7 +99,7 @@ class PartitionedTable:
         known = {name.lower() for name in self._scan().columns}
         added = StructType([StructField(new.name, new.dataType) for new in schema if new.name.lower() not in known])
         if added.fields:
-            self._alter(f"ADD COLUMNS ({added.toDDL()})")
+            self._alter(f"ADD COLUMNS ({column_definitions(added)})")
             log.info("Added columns to %s: %s", self.target, ", ".join(added.names))
 
     def superseded_folders(self) -> list[str]:
@@ -105,7 +107,7 @@ class PartitionedTable:
 
         Ask while no write is under way: the folder of a running write is not yet referred to either.
         """
-        self._refuse_if_switch_pending()
+        self._last_complete_write()
         prefix = f"{self._partition_field.name}="
         stored = [
             partition.path
@@ -129,7 +131,7 @@ class PartitionedTable:
 
     def _replace_partitions(self, rows: DataFrame, emptied_unless_written: Iterable[str] = ()) -> None:
         """Make conformed ``rows`` the whole content of their partitions, and drop the other listed partitions."""
-        self._refuse_if_switch_pending()
+        based_on = self._last_complete_write()
         folder = self._location_of(f"TABLE EXTENDED {self.target.sql}") / f"write-{uuid.uuid4().hex}"
         with time_statistics(rows.sparkSession):
             rows.write.partitionBy(self._partition_field.name).parquet(folder.path)
@@ -138,7 +140,10 @@ class PartitionedTable:
         written = {partition.name.partition("=")[2]: partition for partition in folder.subfolders()}
         emptied = sorted(set(emptied_unless_written) - set(written))
         pending = {"path": folder.path, "emptied": emptied}
-        self._alter(f"SET TBLPROPERTIES ('{PENDING_SWITCH}' = {quoted_text(json.dumps(pending))})")
+        if self._last_complete_write() != based_on:
+            raise RuntimeError(f"{self.target} was changed by another writer during this write")
+        marker = quoted_text(json.dumps(pending))
+        self._alter(f"SET TBLPROPERTIES ('{LAST_WRITE}' = '{folder.name}', '{PENDING_SWITCH}' = {marker})")
         self._switch(**pending)
         self._retire_own_folders([*written, *emptied])
         self._own_folders.update(written)
@@ -168,13 +173,15 @@ class PartitionedTable:
             system, path = retired.popleft()[1].hadoop()
             system.delete(path, True)
 
-    def _pending_switch(self) -> dict | None:
-        properties = dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.target.sql}").collect())
-        return json.loads(properties[PENDING_SWITCH]) if PENDING_SWITCH in properties else None
+    def _properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.target.sql}").collect())
 
-    def _refuse_if_switch_pending(self) -> None:
-        if self._pending_switch():
+    def _last_complete_write(self) -> str | None:
+        """The name of the write that the table shows. Raises if a switch of partitions is unfinished."""
+        properties = self._properties()
+        if PENDING_SWITCH in properties:
             raise RuntimeError(f"a write to {self.target} is unfinished; call create() once its run has ended")
+        return properties.get(LAST_WRITE)
 
     def _folder_of(self, value: str) -> Folder:
         return self._location_of(f"TABLE EXTENDED {self.target.sql} {self._spec(value)}", "# Detailed Partition")

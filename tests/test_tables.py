@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from querytrail.schema import HISTORY_COLUMNS
 from querytrail.tables import BatchLog, HistoryTable, Target, partitioned
@@ -109,6 +110,21 @@ def test_a_stop_between_any_two_catalog_changes_is_all_or_nothing(spark, filled,
     assert values(restarted.read(), "query_id", "query_start_time", "status") == (after if statements_done else before)
 
 
+def test_a_write_that_overlaps_another_is_refused_rather_than_undoing_it(spark, filled):
+    other_run = HistoryTable(spark, filled.target)
+    filled.before_commit = lambda written: other_run.upsert(history(spark, stored("other", "04-01")), at("04-01"))
+    with pytest.raises(RuntimeError, match="another writer"):
+        filled.upsert(history(spark, stored("own", "04-01")), at("04-01"))
+    assert values(filled.read_days([date(2025, 4, 1)]), "query_id") == [("a",), ("other",)]
+
+
+def test_times_stay_instants_in_a_session_that_prefers_local_timestamps(table, setting):
+    setting("spark.sql.timestampType", "TIMESTAMP_NTZ")
+    table.create()
+    table.widen(StructType.fromDDL("TIMESTAMP struct<a: int, TIMESTAMP: array<timestamp_ltz>>"))
+    assert "ntz" not in table.read().schema.simpleString()
+
+
 def test_a_run_deletes_only_superseded_folders_that_it_wrote_itself(spark, filled, monkeypatch):
     monkeypatch.setattr(partitioned, "READER_GRACE_SECONDS", 0)
     inherited = files(filled)
