@@ -9,10 +9,11 @@ from querytrail.audits.stored import daily_contents
 from querytrail.clock import utc
 from querytrail.operators.latest import last_published
 from querytrail.operators.records import to_history_rows
-from querytrail.plans.common import LAST_LOAD, MAIN_COLUMNS, NOW, new_history, with_map_entries, working_copy
+from querytrail.plans.common import LAST_LOAD, MAIN_COLUMNS, NOW, with_map_entries, work_target, working_copy
 from querytrail.schema import RECORD_FIELDS
 from querytrail.sources.published import PublishedLog
 from querytrail.sources.snapshot import Snapshot
+from querytrail.tables import HistoryTable
 from querytrail.upkeep import stuck
 from querytrail.upkeep.catch_up import catch_up
 from querytrail.upkeep.duplicates import repair_duplicates
@@ -20,12 +21,10 @@ from querytrail.upkeep.rollup import DailyRollup
 
 
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the history as several unsorted files per day, compact it, and take the control totals of the result."""
+    """Store the history as many small, overlapping files, compact it, and take the control totals of the result."""
     rows = Snapshot(spark, data_dir).history_with_extra_columns
-    table = new_history(spark)
-    table.create()
-    table.widen(rows.schema)
-    table.append(rows.repartition(max(4, rows.rdd.getNumPartitions())))
+    scattered = rows.repartition(max(4, rows.rdd.getNumPartitions()))
+    table = HistoryTable.from_rows(scattered, work_target(spark), shuffle=False)
     table.compact()
     return daily_contents(table.read())
 

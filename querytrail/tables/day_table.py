@@ -16,7 +16,7 @@ from querytrail.clock import utc
 from querytrail.functions.times import utc_day
 from querytrail.operators.lookup import look_up
 from querytrail.operators.merge import replace_by_key
-from querytrail.tables.partitioned import NULL_PARTITION, PartitionedTable, time_statistics
+from querytrail.tables.partitioned import NULL_PARTITION, PartitionedTable
 from querytrail.tables.target import Target
 
 log = logging.getLogger(__name__)
@@ -96,12 +96,14 @@ class DayTable(PartitionedTable):
         in_days = F.col(self.day_column).between(_partition_day(first), _partition_day(last))
         return self._scan().where(in_days & (time >= first) & (time < last)).drop(self.day_column)
 
-    def overwrite_days(self, rows: DataFrame, days: Collection[Day] = ()) -> None:
+    def overwrite_days(self, rows: DataFrame, days: Collection[Day] = (), shuffle: bool = True) -> None:
         """Make ``rows`` the whole content of the days they fall in and of ``days``. Other days stay as they are.
 
-        The rebalance splits a large day over many tasks and gathers small days into few.
+        The shuffle splits a large day over many tasks and gathers small days into few. Without it,
+        each task writes a file for each of its days, and ``compact`` can tidy up later.
         """
-        self._write_sorted(self._with_day(rows).hint("rebalance", self.day_column), days)
+        dated = self._with_day(rows)
+        self._write_sorted(dated.hint("rebalance", self.day_column) if shuffle else dated, days)
 
     def replace_rows(self, batch: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Delete the rows that have a key of ``batch``, then add the rows of ``batch`` that meet ``keep``.
@@ -111,15 +113,6 @@ class DayTable(PartitionedTable):
         if days := self.days_touched(batch, keys):
             self.overwrite_days(replace_by_key(self.read_days(days), batch, keys, keep), days)
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows`` by a plain insert: no shuffle, no key, and no all-or-nothing commit.
-
-        Each task adds a file per day, which ``compact`` tidies up.
-        """
-        self._last_complete_write()
-        with time_statistics(rows.sparkSession):
-            self._with_day(rows).write.insertInto(self.target.sql)
-
     def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> set[Day]:
         """Rewrite fragmented days into files of about ``file_bytes`` with disjoint time ranges; return those days.
 

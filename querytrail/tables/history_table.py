@@ -32,14 +32,17 @@ class HistoryTable(DayTable):
         super().__init__(spark, target, time_column="query_start_time", day_column="query_start_date")
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, target: Target) -> HistoryTable:
-        """Start a table from history kept elsewhere. Every row and column is taken over as it is."""
+    def from_rows(cls, rows: DataFrame, target: Target, shuffle: bool = True) -> HistoryTable:
+        """Start a table from history kept elsewhere. Every row and column is taken over as it is.
+
+        Rows that already come roughly in order of time need no ``shuffle``.
+        """
         table = cls(rows.sparkSession, target)
         table.create()
         if table.days():
             raise ValueError(f"{target} already holds rows")
         table.widen(rows.schema)
-        table.overwrite_days(rows)
+        table.overwrite_days(rows, shuffle=shuffle)
         return table
 
     def create(self, schema: StructType = HISTORY_SCHEMA, replace: bool = False) -> None:

@@ -20,6 +20,8 @@ import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from itertools import dropwhile
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -37,7 +39,7 @@ READER_GRACE_SECONDS = 3600
 
 
 @contextmanager
-def time_statistics(spark: SparkSession) -> Iterator[None]:
+def _time_statistics(spark: SparkSession) -> Iterator[None]:
     """Write timestamps as microseconds inside the block.
 
     Spark's default encoding has no minimum and maximum per row group, so no time filter could skip anything.
@@ -80,7 +82,9 @@ class PartitionedTable:
             return
         schema_location = f"LOCATION {quoted_text(self.target.location)}" if self.target.location else ""
         self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.target.schema_sql} {schema_location}")
-        folder = self._location_of(f"SCHEMA {self.target.schema_sql}") / f"{self.target.table}-{uuid.uuid4().hex}"
+        schema_folder = Folder(self.spark, unquote(self.spark.catalog.getDatabase(self.target.schema_sql).locationUri))
+        folder = schema_folder / f"{self.target.table}-{uuid.uuid4().hex}"
+        folder.create()
         columns = column_definitions(StructType([*schema.fields, self._partition_field]))
         if replace:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.target.sql}")
@@ -111,7 +115,7 @@ class PartitionedTable:
         prefix = f"{self._partition_field.name}="
         stored = [
             partition.path
-            for folder in self._location_of(f"TABLE EXTENDED {self.target.sql}").subfolders()
+            for folder in self._location().subfolders()
             for partition in ([folder] if folder.name.startswith(prefix) else folder.subfolders() or [folder])
         ]
         return sorted(set(stored) - {self._folder_of(value).path for value in self._partitions()})
@@ -132,8 +136,8 @@ class PartitionedTable:
     def _replace_partitions(self, rows: DataFrame, emptied_unless_written: Iterable[str] = ()) -> None:
         """Make conformed ``rows`` the whole content of their partitions, and drop the other listed partitions."""
         based_on = self._last_complete_write()
-        folder = self._location_of(f"TABLE EXTENDED {self.target.sql}") / f"write-{uuid.uuid4().hex}"
-        with time_statistics(rows.sparkSession):
+        folder = self._location() / f"write-{uuid.uuid4().hex}"
+        with _time_statistics(rows.sparkSession):
             rows.write.partitionBy(self._partition_field.name).parquet(folder.path)
         if self.before_commit:
             self.before_commit(self.spark.read.schema(rows.schema).parquet(folder.path))
@@ -184,12 +188,12 @@ class PartitionedTable:
         return properties.get(LAST_WRITE)
 
     def _folder_of(self, value: str) -> Folder:
-        return self._location_of(f"TABLE EXTENDED {self.target.sql} {self._spec(value)}", "# Detailed Partition")
+        return self._location(self._spec(value))
 
-    def _location_of(self, described: str, section: str = "# Detailed Table") -> Folder:
-        lines = self.spark.sql(f"DESCRIBE {described}").collect()
-        first = next((number for number, line in enumerate(lines) if line[0].startswith(section)), 0)
-        return Folder(self.spark, next(line[1] for line in lines[first:] if line[0] == "Location"))
+    def _location(self, partition_spec: str = "") -> Folder:
+        lines = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.target.sql} {partition_spec}").collect()
+        details = dropwhile(lambda line: not line[0].startswith("# Detailed"), lines)
+        return Folder(self.spark, next(line[1] for line in details if line[0] == "Location"))
 
     def _spec(self, value: str) -> str:
         literal = "NULL" if value == NULL_PARTITION else quoted_text(value)

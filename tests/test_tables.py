@@ -1,5 +1,6 @@
 """The stored tables: creation, layout, what a write touches, and what a stopped write leaves."""
 
+import dataclasses
 from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
@@ -64,6 +65,17 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, filled):
     assert [Path(folder).name for folder in filled.superseded_folders()] == ["query_start_date=2025-04-02"]
 
 
+def test_a_location_with_unusual_characters_is_used_as_given(spark, target, tmp_path):
+    location = tmp_path / "it's 100% größe"
+    rows = history(spark, stored("a", "04-01"), stored("b", "04-02"))
+    table = HistoryTable.from_rows(rows, dataclasses.replace(target, location=str(location)))
+    table.upsert(history(spark, stored("b", "04-02", "FAILED")), at("04-01"))
+    assert table.compact() == set()
+    assert values(table.read(), "status") == [("FAILED",), ("FINISHED",)]
+    assert all(location in path.parents for path in files(table))
+    assert [Path(folder).name for folder in table.superseded_folders()] == ["query_start_date=2025-04-02"]
+
+
 def test_a_day_that_loses_its_last_row_disappears(spark, filled):
     filled.upsert(history(spark, stored("b", "04-05")), at("04-01"))
     assert filled.days() == {date(2025, 4, 1), date(2025, 4, 3), date(2025, 4, 5), None}
@@ -136,15 +148,14 @@ def test_a_run_deletes_only_superseded_folders_that_it_wrote_itself(spark, fille
     assert later_run.read().count() == 4
 
 
-def test_compaction_merges_small_days_and_cuts_large_ones_into_disjoint_ranges(spark, table):
+def test_compaction_merges_small_days_and_cuts_large_ones_into_disjoint_ranges(spark, target):
     first = F.unix_seconds(F.lit(at("04-01")))
     seconds = F.when(F.col("id") >= 30, F.col("id") * 7919 % 86_400).when(F.col("id") >= 15, 86_400 + F.col("id"))
     rows = spark.range(20_000).select(
         F.sha2(F.col("id").cast("string"), 256).alias("query_id"),
         F.timestamp_seconds(first + seconds).alias("query_start_time"),
     )
-    table.create()
-    table.append(rows.repartition(12))
+    table = HistoryTable.from_rows(rows.repartition(12), target, shuffle=False)
     assert table.compact(file_bytes=500_000) == {date(2025, 4, 1), date(2025, 4, 2), None}
 
     assert values(table.read(), *rows.columns) == values(rows)
