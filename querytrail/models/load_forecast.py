@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from querytrail.clock import DAY, HOUR, utc
@@ -40,7 +40,7 @@ def forecast_load(
     known = F.when(hour < origin, F.col("actual"))
     weekday = F.weekday(utc_day(hour))
 
-    def among(*same: Column) -> Window:
+    def among(*same: Column) -> WindowSpec:
         return Window.partitionBy("environment", *same)
 
     profile = F.coalesce(F.avg(known).over(among(utc_hour(hour), weekday >= 5)), F.col("level"))

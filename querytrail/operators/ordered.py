@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR, MICROSECOND
@@ -20,7 +20,7 @@ from querytrail.operators.lookup import look_up
 Fold = tuple[Callable[[str], Column], Column]
 
 
-def earlier_rows(keys: Sequence[Column | str], *order: Column | str) -> Window:
+def earlier_rows(keys: Sequence[Column | str], *order: Column | str) -> WindowSpec:
     """The window of the rows that come before the current one."""
     return Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
 

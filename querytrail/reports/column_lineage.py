@@ -20,6 +20,7 @@ from querytrail.scratch import materialize, new_folder
 
 _OUTERMOST = 2**31 - 1
 
+# The SQL keywords that begin a clause, and those that can stand in an expression without being a column.
 _CLAUSES = (
     "except from group having insert intersect into join lateral limit matched on order overwrite qualify "
     "select set union update using values where window with"
@@ -30,20 +31,27 @@ _EXPRESSION_WORDS = (
     "unbounded when where"
 ).split()
 
+# A dotted name, possibly ending in a star, or any other single character.
 _TOKEN = r"(?U)(?:\w++\.)*+(?:\w++|\*)|\S"
+# The beginning of a writing statement; the groups are its table and its column list.
 _TARGET = (
     r"(?U)\A(?:with .*?\) ?)?(?:insert (?:into|overwrite)(?: table)?|merge into|update|"
     r"(?:create|replace|create or replace) (?:table|view|materialized view)(?: if not exists)?) ([\w.]++)"
     r"(?: ?\((?!select )([\w, ]++)\))?"
 )
+# Rewrites before cutting: drop words that would end a clause wrongly, and select from a query in brackets.
 _MISLEADING_WORDS = r"\bwhen (?:not )?(?=matched\b)|(?<= distinct) from\b|;"
 _BRACKETED_QUERY = r"\A((?:create|replace) [^(]* as|insert \w++(?: table)? [\w.]++) ?(?=\( ?(?:select|with) )"
+# The items of clauses, with a space between any two tokens: "table [as] alias", "name as #scope",
+# "expression [as] name", "column = expression", and a column or star alone.
 _RELATION = r"(?U)\A(#[0-9]++|[\w.]++)(?! \()(?: (?:as )?(\w++))?"
 _NAMED_SUBQUERY = r"(?U)(\w++)(?: \([^)]*+\))? as (#[0-9]++)"
 _ALIASED = r"(?U)\A(.*[\w)?])(?<! as)(?: as)? (?!(?:end|null|true|false)\z)(\w++)\z"
 _ASSIGNMENT = r"(?U)\A(?:\w++\.)*+(\w++) = (.*)"
 _PLAIN_COLUMN = r"(?U)\A(?:\w++\.)*+(?:\w++|\*)\z"
+# In an expression, a subquery or a name that is no function, type, interval unit or prefix of a literal.
 _MENTION = r"(?U)#[0-9]++|(?<![\w.#]| as | \? )[\w.]++(?! [(?]| from |\*)"
+# In a whole shape, "catalog.schema.table [as] alias" and "alias.column".
 _ALIASED_TABLE = r"\b(?:from|join|using|into|update) (\w++\.\w++\.\w++) (?:as )?(?=(\w++))"
 _QUALIFIED_COLUMN = r"(?<![\w.])\w++\.\w++(?![.(])"
 

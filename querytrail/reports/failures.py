@@ -21,12 +21,12 @@ _CLASS_TAG = r"\A\s*+\[([A-Z0-9_]++)\]"
 _STACK_FRAME = r"\R[ \t]++(?:at [^\r\n]*+|\.\.\. [0-9]++ more)"
 _OBVIOUS_VALUE = "|".join(
     [
-        r"(?<!\w)(?:'[^'\n]*+')++(?!\w)",
-        r'"[^"\n]*+"',
-        r"`[^`\n]*+`(?:\.`[^`\n]*+`)*+",
-        r"(?<![\w/])(?:[a-z0-9]++:/)?/[\w/.=%-]++",
-        r"(?<![\w-])[\w-]++(?:[.@][\w-]++)++",
-        r"(?<![\w\[-])(?=[A-Za-z_-]*+[0-9])[\w-]++",
+        r"(?<!\w)(?:'[^'\n]*+')++(?!\w)",  # quoted text, but no apostrophe in a word
+        r'"[^"\n]*+"',  # text in double quotes
+        r"`[^`\n]*+`(?:\.`[^`\n]*+`)*+",  # a name in backticks
+        r"(?<![\w/])(?:[a-z0-9]++:/)?/[\w/.=%-]++",  # a path or URL
+        r"(?<![\w-])[\w-]++(?:[.@][\w-]++)++",  # a dotted name, host or mail address
+        r"(?<![\w\[-])(?=[A-Za-z_-]*+[0-9])[\w-]++",  # a word with a digit, unless it is a [CLASS]
     ]
 )
 

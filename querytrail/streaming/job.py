@@ -7,6 +7,8 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from querytrail.session import STATE_ON_DISK, by_default
+
 DEFAULT_TRIGGER = {"processingTime": "30 seconds"}
 
 
@@ -26,7 +28,8 @@ class StreamJob(ABC):
         updates = self.transform(stream)
         self.prepare(updates)
         writer = updates.writeStream.foreachBatch(self.apply_batch).outputMode("update")
-        return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
+        with by_default(stream.sparkSession, STATE_ON_DISK):
+            return writer.option("checkpointLocation", checkpoint).trigger(**(trigger or DEFAULT_TRIGGER)).start()
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, with Spark keeping any state."""

@@ -1,7 +1,7 @@
 """Live views of the stream of published records, each kept in a stored table that dashboards can read.
 
 Records can be days late, and by default none is dropped for that. The aggregating monitors then keep a small
-entry per query in Spark's state store for good, so run them with the RocksDB store (see ``querytrail.session``).
+entry per query in Spark's state store for good, which is why that store is RocksDB unless the session names another.
 """
 
 from __future__ import annotations

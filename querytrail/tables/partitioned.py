@@ -18,8 +18,7 @@ import logging
 import time
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable
 from itertools import dropwhile
 from urllib.parse import unquote
 
@@ -28,6 +27,7 @@ from pyspark.sql.types import StructField, StructType
 
 from querytrail.folders import Folder
 from querytrail.functions.quoting import column_definitions, quoted_name, quoted_text
+from querytrail.session import TIME_STATISTICS, by_default
 from querytrail.tables.target import Target
 
 log = logging.getLogger(__name__)
@@ -38,21 +38,6 @@ PENDING_SWITCH = "querytrail.pending_switch"
 READER_GRACE_SECONDS = 3600
 
 
-@contextmanager
-def _time_statistics(spark: SparkSession) -> Iterator[None]:
-    """Write timestamps as microseconds inside the block.
-
-    Spark's default encoding has no minimum and maximum per row group, so no time filter could skip anything.
-    """
-    setting = "spark.sql.parquet.outputTimestampType"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "TIMESTAMP_MICROS")
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, before)
-
-
 class PartitionedTable:
     """An external Parquet table with one partition column. Partitions are named by their values as text.
 
@@ -137,7 +122,7 @@ class PartitionedTable:
         """Make conformed ``rows`` the whole content of their partitions, and drop the other listed partitions."""
         based_on = self._last_complete_write()
         folder = self._location() / f"write-{uuid.uuid4().hex}"
-        with _time_statistics(rows.sparkSession):
+        with by_default(rows.sparkSession, TIME_STATISTICS):
             rows.write.partitionBy(self._partition_field.name).parquet(folder.path)
         if self.before_commit:
             self.before_commit(self.spark.read.schema(rows.schema).parquet(folder.path))

@@ -1,4 +1,4 @@
-"""Where intermediate results go, and when they are removed."""
+"""What the library does to its surroundings: intermediate files and session settings."""
 
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from querytrail.scratch import SHARED_FOLDER_SETTING, shared_folder, staged
+from querytrail.session import by_default
 from tests.builders import values
 
 
@@ -37,3 +38,10 @@ def test_staged_rows_are_frozen_and_removed_afterwards(spark):
         assert values(rows) == values(rows)
         assert files and all(path.exists() for path in files)
     assert not any(path.exists() for path in files)
+
+
+def test_default_settings_yield_to_the_owner_and_do_not_outlast_their_block(spark):
+    unchosen, chosen = "spark.sql.files.maxRecordsPerFile", "spark.sql.shuffle.partitions"
+    with by_default(spark, {unchosen: "5", chosen: "999"}):
+        assert (spark.conf.get(unchosen), spark.conf.get(chosen)) == ("5", "8")
+    assert spark.conf.get(unchosen, None) is None
