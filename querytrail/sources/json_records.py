@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from querytrail.functions.fields import present
+from querytrail.functions.fields import missing_key_reason
 from querytrail.functions.json_text import fitting_fields, is_blank, last_entry_wins, plain_decimals, whole_object
 from querytrail.schema import MAP_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
@@ -14,11 +15,6 @@ _ALL_AS_TEXT = StructType([StructField(name, StringType()) for name in RECORD_FI
 _TYPED_FIELDS = [field.name for field in RECORD_SCHEMA if field.dataType != StringType()]
 
 
-def missing_key_reason(query_id: Column, start: Column) -> Column:
-    """Why a record cannot be stored, or null. Without an id and a start no later state could ever replace it."""
-    return F.when(query_id.isNull(), "no_query_id").when(start.isNull(), "no_start")
-
-
 def parse_records(rows: DataFrame, text_column: str) -> DataFrame:
     """Add the 20 raw fields, ``reason`` and ``bad_field`` to rows that each hold one record as JSON text.
 

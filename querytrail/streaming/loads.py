@@ -10,12 +10,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.functions.fields import present
+from querytrail.functions.fields import missing_key_reason
 from querytrail.loading.imports import REJECTED_LINES, parse_lines
 from querytrail.operators.latest import PUBLICATION_ORDER, greatest_per_query, last_published
 from querytrail.operators.records import to_history_rows
 from querytrail.scratch import staged
 from querytrail.sources.exports import with_line_ids
-from querytrail.sources.json_records import accepted, missing_key_reason, rejected
+from querytrail.sources.json_records import accepted, rejected
 from querytrail.streaming.job import StreamJob
 from querytrail.tables import HistoryTable
 

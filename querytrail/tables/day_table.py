@@ -47,8 +47,8 @@ def _partition_name(day: Day) -> str:
 class DayTable(PartitionedTable):
     """Reads skip the days they do not need, and writes replace only the days they change.
 
-    Rows without a time are kept in a day of their own, ``None``. Sets of days are the only data that this
-    class collects, and the calendar bounds them however many rows there are.
+    Rows without a time are kept in a day of their own, ``None``. Beyond single values this class collects
+    only sets of days, and the calendar bounds those however many rows there are.
     """
 
     def __init__(self, spark: SparkSession, target: Target, time_column: str, day_column: str = "day") -> None:
@@ -82,8 +82,7 @@ class DayTable(PartitionedTable):
 
     def read_days(self, days: Collection[Day]) -> DataFrame:
         """The rows of ``days``. No other day's files are listed or read."""
-        wanted = _is_one_of(F.col(self.day_column), self.days().intersection(days))
-        return self._scan().where(wanted).drop(self.day_column)
+        return self._scan().where(_is_one_of(F.col(self.day_column), days)).drop(self.day_column)
 
     def only_days(self, rows: DataFrame, days: Collection[Day]) -> DataFrame:
         """Those of ``rows`` that belong in one of ``days``."""

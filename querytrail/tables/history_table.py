@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from querytrail.clock import EPOCH, MICROSECOND, utc
-from querytrail.operators.merge import merge_anywhere, merge_bound, merge_history
+from querytrail.functions.fields import missing_key_reason
+from querytrail.functions.quoting import quoted_name
+from querytrail.operators.latest import greatest_per_query, progress_order
+from querytrail.operators.merge import merge_anywhere, merge_bound, merge_history, without_unchanged
 from querytrail.operators.resume import DEFAULT_BACKFILL, lookback_start, resume_at
 from querytrail.schema import HISTORY_SCHEMA
 from querytrail.scratch import staged
@@ -23,6 +26,7 @@ from querytrail.tables.target import Target
 log = logging.getLogger(__name__)
 
 LOADS_PER_COMPACTION = 8
+REJECTED_ROWS = "rejected_rows"
 
 
 class HistoryTable(DayTable):
@@ -59,12 +63,31 @@ class HistoryTable(DayTable):
         offset = self.read_days(recent).agg(F.unix_micros(resume_at(now, backfill_period))).collect()[0][0]
         return EPOCH + min(offset * MICROSECOND, utc(datetime.max) - EPOCH)
 
-    def upsert(self, batch: DataFrame, start_time: datetime) -> None:
-        """Merge the batch of a load that began at ``start_time``, by the rules of ``merge_history``."""
-        self._apply(batch, partial(merge_history, start_time=start_time), since=merge_bound(start_time))
+    def changes_in(self, batch: DataFrame, start_time: datetime, end_time: datetime) -> DataFrame:
+        """Those rows of a load's batch that an upsert would not simply write again as they are.
+
+        A load goes back to the oldest open query, so most of what it fetches is stored already. Leaving that out
+        makes the merge small and spares the days in which nothing happened. Of later days only the ids are read.
+        """
+        self.widen(batch.schema)
+        days = {day for day in self.days() if day and day >= merge_bound(start_time).date()}
+        if not days:
+            return batch
+        later = {day for day in days if day > utc(end_time).date()}
+        later_ids = self.read_days(later).select("query_id")
+        return without_unchanged(batch, self.read_days(days - later).unionByName(later_ids, allowMissingColumns=True))
+
+    def upsert(self, batch: DataFrame, start_time: datetime, screened: bool = False) -> None:
+        """Merge the batch of a load that began at ``start_time``, by the rules of ``merge_history``.
+
+        Rows without an id or a start go to a quarantine, and of several states of a query the most advanced is
+        taken. A batch that is ``screened`` already, as those of a source are, skips both steps.
+        """
+        since, merge = merge_bound(start_time), partial(merge_history, start_time=start_time)
+        self._apply(batch if screened else self._screen(batch), merge, since)
 
     def upsert_anywhere(self, batch: DataFrame, version: Sequence[str] = ()) -> None:
-        """Merge a batch of unknown age by the rules of ``merge_anywhere``. Every day's query_id column is searched."""
+        """Merge a screened batch of unknown age, by the rules of ``merge_anywhere``."""
         self._apply(batch, partial(merge_anywhere, version=version), since=None)
 
     def compact_if_due(self, loads_done: int) -> None:
@@ -72,6 +95,14 @@ class HistoryTable(DayTable):
         if (loads_done + 1) % LOADS_PER_COMPACTION == 0:
             self.compact()
 
+    def _screen(self, batch: DataFrame) -> DataFrame:
+        reason = missing_key_reason(F.col("query_id"), F.col("query_start_time"))
+        if not (keyless := batch.where(reason.isNotNull())).isEmpty():
+            self.side_log(REJECTED_ROWS).put(keyless.withColumn("reason", reason))
+        complete = batch.where(reason.isNull()).unionByName(self.read_days([]), allowMissingColumns=True)
+        order = [*progress_order("query_end_time", "execution_end_time"), F.to_json(F.struct("*"))]
+        return greatest_per_query(complete, order).select(*map(quoted_name, batch.columns))
+
     def _apply(self, batch: DataFrame, merge: Callable[..., DataFrame], since: datetime | None) -> None:
         """Add the batch's new columns to the table, and rewrite only the days that it touches.
 

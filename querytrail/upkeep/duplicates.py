@@ -9,9 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from querytrail.functions.fields import missing_key_reason
 from querytrail.operators.latest import progress_order
 from querytrail.scratch import materialize, temporary_folder
-from querytrail.sources.json_records import missing_key_reason
 from querytrail.tables import HistoryTable
 
 REMOVED_ROWS = "removed_rows"

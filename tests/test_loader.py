@@ -91,17 +91,20 @@ def test_id_filters_as_lists_and_as_dataframes(spark):
     assert fetched(warehouse_ids=frame(spark, "id string", [])) == ""
 
 
-def test_an_open_query_gets_its_final_state_and_a_rerun_changes_nothing(spark, target):
+def test_an_open_query_gets_its_final_state_and_a_rerun_writes_nothing(spark, target):
     log = records(
         spark,
         published("slow", "04-03 20:00", "RUNNING"),
         published("quick", "04-03 21:00"),
         published("slow", "04-03 20:00", seen="04-04 10:00"),
     )
+    files = []
     for now, status in [(at("04-03 22:00"), "RUNNING"), (NOW, "FINISHED"), (NOW, "FINISHED")]:
         loader = loader_for(spark, log, target, now)
         loader.run()
         assert values(loader.table.read(), "query_id", "status") == [("quick", "FINISHED"), ("slow", status)]
+        files.append(loader.table.read().inputFiles())
+    assert files[0] != files[1] == files[2]
 
 
 def test_only_an_overlap_catches_a_query_that_appears_late(spark, target):

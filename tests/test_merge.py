@@ -8,6 +8,7 @@ from querytrail.operators.merge import merge_anywhere, merge_history, replace_by
 from querytrail.plans.common import work_target
 from querytrail.scratch import materialize
 from querytrail.tables import HistoryTable
+from querytrail.tables.history_table import REJECTED_ROWS
 from tests.builders import at, frame, history, in_order, stored, values
 
 START = at("04-02 20:00")
@@ -66,10 +67,32 @@ def test_an_upsert_on_the_table_equals_a_row_by_row_merge(spark, before, batch):
     expected += [(query_id, at(start), "new") for query_id, start in batch.items() if query_id not in matched]
 
     table = HistoryTable.from_rows(history(spark, *[stored(*row, "old") for row in before]), work_target(spark))
-    table.upsert(history(spark, *[stored(*row, "new") for row in batch.items()]), START)
+    table.upsert(history(spark, *[stored(*row, "new") for row in batch.items()]), START, screened=True)
     assert values(table.read(), *STATE) == in_order(expected)
 
 
+def test_an_unscreened_batch_is_reduced_to_one_state_per_query_and_its_keyless_rows_are_quarantined(spark, table):
+    states = [stored("a", "04-02", is_final=True), stored("a", "04-03", "RUNNING", is_final=False)]
+    table.create()
+    for _ in range(2):
+        table.upsert(history(spark, *states, *states, stored(None, "04-02"), stored("b", None)), START)
+        assert values(table.read(), *STATE) == [("a", at("04-02"), "FINISHED")]
+    assert values(table.side_log(REJECTED_ROWS).read(), "reason") == [("no_query_id",)] * 2 + [("no_start",)] * 2
+
+
+def test_a_row_counts_as_unchanged_only_if_it_equals_every_stored_copy(spark, target):
+    def row(query_id, start="04-02", **others):
+        return stored(query_id, start, **{"metrics": {"a": "1"}, **others})
+
+    ids = ["same", "one copy differs", "copy on a later day", "metric changed", "value changed its column"]
+    before = [*[row(query_id, duration=5, load_tag="day") for query_id in ids * 2], row(ids[1]), row(ids[2], "04-09")]
+    table = HistoryTable.from_rows(history(spark, *before), target)
+    batch = [row(query_id, duration=5) for query_id in [*ids[:3], "new"]]
+    batch += [row(ids[3], duration=5, metrics={"a": None}), row(ids[4], rows_produced=5)]
+    changes = table.changes_in(history(spark, *batch), START, at("04-03"))
+    assert values(changes, "query_id") == sorted((query_id,) for query_id in [*ids[1:], "new"])
+
+
 def test_a_batch_too_large_to_broadcast_is_shuffled_only_once(spark, setting):
     setting("spark.sql.autoBroadcastJoinThreshold", "-1")
     before, batch = (materialize(history(spark, stored(query_id, "04-02"))) for query_id in "ab")
