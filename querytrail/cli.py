@@ -63,7 +63,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     else:
         source = PublishedLog(read_published(spark, options.published_log), options.caller_id)
     loader = HistoryLoader(spark, source, settings, clock=lambda: options.as_of or utc_now())
-    with _stages_logged():
+    with stages_logged():
         if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
             log.warning("The session's catalog is in memory, so the table will be unknown to the next application")
         try:
@@ -76,7 +76,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 
 @contextmanager
-def _stages_logged() -> Iterator[None]:
+def stages_logged() -> Iterator[None]:
     """Write the library's progress to standard error, each line with its time."""
     library_log, handler = logging.getLogger("querytrail"), logging.StreamHandler()
     handler.setFormatter(logging.Formatter("%(asctime)s %(levelname)s %(message)s"))

@@ -35,12 +35,15 @@ def work_profiles(history: DataFrame, min_queries: int = 5) -> DataFrame:
     )
 
 
-def cluster_users(history: DataFrame, clusters: int = 4, seed: int = 0) -> DataFrame:
-    """The work profiles, each with the ``cluster_id`` that k-means gives it. Equal profiles share a cluster."""
+def cluster_users(history: DataFrame, clusters: int = 4, attempts: int = 3) -> DataFrame:
+    """The work profiles, each with the ``cluster_id`` that k-means gives it. Equal profiles share a cluster.
+
+    K-means can settle in a poor optimum, so the tightest of several seeded ``attempts`` is kept.
+    """
     profiles = materialize(work_profiles(history))
     clusters = min(clusters, profiles.select(*SHARES).distinct().count())
     if clusters < 2:
         return profiles.withColumn("cluster_id", F.lit(0))
     points = VectorAssembler(inputCols=list(SHARES), outputCol="features").transform(profiles)
-    model = KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points)
-    return model.transform(points).drop("features")
+    models = [KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit(points) for seed in range(attempts)]
+    return min(models, key=lambda model: model.summary.trainingCost).transform(points).drop("features")

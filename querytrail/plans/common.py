@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import importlib
+import inspect
+import pkgutil
 import uuid
+from collections.abc import Callable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,6 +50,17 @@ def with_map_entries(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"read_bytes": metric_text("read_bytes"), "channel_name": F.col("channel_used")["name"]})
 
 
+def all_plans() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every plan by its name: the public functions of the packages beside this module."""
+    packages = [found.name for found in pkgutil.iter_modules([str(Path(__file__).parent)]) if found.ispkg]
+    return {
+        name: function
+        for module in (importlib.import_module(f"querytrail.plans.{package}") for package in packages)
+        for name, function in vars(module).items()
+        if inspect.isfunction(function) and function.__module__ == module.__name__ and not name.startswith("_")
+    }
+
+
 def result_sql(folder: Path = Path(__file__).parent) -> dict[str, str]:
     """By plan name, the DuckDB statement that gives the same rows from views named after the snapshot's tables."""
     return {path.stem: path.read_text(encoding="utf-8") for path in sorted(folder.glob("*/*.sql"))}

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 
@@ -22,6 +22,7 @@ from querytrail.tables.target import Target
 log = logging.getLogger(__name__)
 
 TARGET_FILE_BYTES = 128 * 2**20
+TARGET_FILE_ROWS = 2_000_000
 
 _PARALLEL_LISTINGS = 8
 
@@ -112,27 +113,37 @@ class DayTable(PartitionedTable):
         if days := self.days_touched(batch, keys):
             self.overwrite_days(replace_by_key(self.read_days(days), batch, keys, keep), days)
 
-    def compact(self, file_bytes: int = TARGET_FILE_BYTES) -> set[Day]:
-        """Rewrite fragmented days into files of about ``file_bytes`` with disjoint time ranges; return those days.
+    def compact(self, file_bytes: int = TARGET_FILE_BYTES, file_rows: int = TARGET_FILE_ROWS) -> set[Day]:
+        """Rewrite the fragmented days into files with disjoint time ranges, and return those days.
 
-        A day is fragmented if it has at least twice the files that its size calls for, so compacting again
-        rewrites nothing. A day that fits one file is never cut.
+        A file gets about ``file_bytes``, or ``file_rows`` if repeated rows compress so well that this comes first.
+        A day that fits one file is never cut, and compacting again rewrites nothing.
         """
-        days = list(self.days())
-        with ThreadPoolExecutor(_PARALLEL_LISTINGS) as pool:
-            contents = pool.map(lambda day: self._folder_of(_partition_name(day)).contents(), days)
-        sizes = {
-            day: size for day, (files, size) in zip(days, contents) if files >= 2 * max(1, math.ceil(size / file_bytes))
-        }
-        if small := [day for day, size in sizes.items() if size <= file_bytes]:
+        needs = self._fragmented_days(file_bytes, file_rows)
+        if small := [day for day, files in needs.items() if files <= 1]:
             self._write_sorted(self._with_day(self.read_days(small)).repartition(len(small), self.day_column), small)
-        if large := [day for day, size in sizes.items() if size > file_bytes]:
+        if large := [day for day, files in needs.items() if files > 1]:
             rows = self._with_day(self.read_days(large)).withColumn("_tie_break", F.monotonically_increasing_id())
-            files = math.ceil(sum(sizes[day] for day in large) / file_bytes)
+            files = math.ceil(sum(needs[day] for day in large))
             ranges = rows.repartitionByRange(files, self.day_column, self.time_column, "_tie_break")
             self._write_sorted(ranges.drop("_tie_break"), large)
-        log.info("Compacted %s: %d days rewritten", self.target, len(sizes))
-        return set(sizes)
+        log.info("Compacted %s: %d days rewritten", self.target, len(needs))
+        return set(needs)
+
+    def _fragmented_days(self, file_bytes: int, file_rows: int) -> dict[Day, float]:
+        """The days with at least twice the files that they need, each with that need. Only suspects are counted."""
+        days = list(self.days())
+        with ThreadPoolExecutor(_PARALLEL_LISTINGS) as pool:
+            contents = dict(zip(days, pool.map(lambda day: self._folder_of(_partition_name(day)).contents(), days)))
+
+        def fragmented(row_counts: Iterable[tuple[Day, int]]) -> dict[Day, float]:
+            needs = {day: max(contents[day].size / file_bytes, rows / file_rows) for day, rows in row_counts}
+            return {day: need for day, need in needs.items() if contents[day].files >= 2 * max(1, math.ceil(need))}
+
+        if suspects := fragmented((day, 0) for day in days):
+            rows = self._scan().where(_is_one_of(F.col(self.day_column), suspects))
+            return fragmented(rows.groupBy(self.day_column).count().collect())
+        return {}
 
     def _with_day(self, rows: DataFrame) -> DataFrame:
         return self._conformed(rows.withColumn(self.day_column, _partition_day(F.col(self.time_column))))

@@ -1,11 +1,13 @@
-"""The command line."""
+"""The command lines for loads, upkeep and plans."""
 
 import re
 
 import pytest
 
 from querytrail import HistoryTable, LoadSettings, cli
-from tests.builders import published, records, values
+from querytrail.plans import __main__ as run_plan
+from querytrail.upkeep import __main__ as run_upkeep
+from tests.builders import history, published, records, stored, values
 
 
 @pytest.mark.parametrize(
@@ -50,3 +52,28 @@ def test_a_load_by_named_options_logs_its_stages(spark, target, tmp_path, capsys
     assert all(message.startswith(stage) for stage, message in zip(stages, timed, strict=True))
     assert timed[1].endswith("from 2025-03-01 00:00:00+00:00 to 2025-03-03 00:00:00+00:00")
     assert cli.main([*arguments, "--only-current-user"], spark) == 1
+
+
+def test_the_upkeep_commands_put_a_table_right(spark, target, tmp_path):
+    rows = [stored("stuck", "03-01", "RUNNING"), stored("twice", "03-02"), stored("twice", "03-02")]
+    table = HistoryTable.from_rows(history(spark, *rows), target)
+    log = str(tmp_path / "log")
+    records(spark, published("stuck", "03-01"), published("missed", "03-03")).write.parquet(log)
+    for job, *options in [
+        ["repair-duplicates"],
+        ["refresh-stuck", "--published-log", log],
+        ["catch-up", "--published-log", log, "--start-time", "2025-03-02", "--end-time", "2025-03-04"],
+        ["compact"],
+    ]:
+        run_upkeep.main([job, target.catalog, target.schema, target.table, *options], spark)
+    assert values(table.read(), "query_id", "status") == [(name, "FINISHED") for name in ("missed", "stuck", "twice")]
+    with pytest.raises(SystemExit):
+        run_upkeep.main(["compact", target.catalog, target.schema, "misspelt"], spark)
+
+
+def test_a_plan_can_be_listed_and_run_into_a_folder(spark, snapshots, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        run_plan.main(["--help"])
+    assert "peak_concurrency: Each warehouse's daily peak" in capsys.readouterr().out
+    run_plan.main(["resume_points", str(snapshots["odd"]), "--output", str(tmp_path / "result")], spark)
+    assert spark.read.parquet(str(tmp_path / "result")).count() == 41

@@ -2,24 +2,23 @@
 
 from __future__ import annotations
 
-import importlib
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
-from querytrail import plans
+from querytrail.plans.common import all_plans, result_sql
 from tests.comparing import assert_matches_sql
 
-SQL_FILES = sorted(Path(plans.__file__).parent.glob("*/*.sql"))
+PLANS = all_plans()
+RESULT_SQL = result_sql()
 
 
-def compare(spark, sql_file: Path, data_dir: Path) -> None:
-    plan = getattr(importlib.import_module(f"querytrail.plans.{sql_file.parent.name}"), sql_file.stem)
-    result = plan(spark, str(data_dir))
-    assert_matches_sql(result, sql_file.read_text(encoding="utf-8"), data_dir)
+def compare(spark, name: str, data_dir: Path) -> None:
+    result = PLANS[name](spark, str(data_dir))
+    assert_matches_sql(result, RESULT_SQL[name], data_dir)
     operators = result._jdf.queryExecution().executedPlan().toString()
-    assert not [name for name in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if name in operators]
+    assert not [slow for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if slow in operators]
 
 
 @pytest.fixture(scope="module")
@@ -28,13 +27,13 @@ def comparisons(request, spark, snapshots):
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(4)
     yield {
-        (case["sql_file"], case["snapshot"]): pool.submit(compare, spark, case["sql_file"], snapshots[case["snapshot"]])
+        (case["name"], case["snapshot"]): pool.submit(compare, spark, case["name"], snapshots[case["snapshot"]])
         for case in selected
     }
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("sql_file", SQL_FILES, ids=lambda path: path.stem)
+@pytest.mark.parametrize("name", RESULT_SQL)
 @pytest.mark.parametrize("snapshot", ["given", "odd", "empty"])
-def test_plan_matches_its_sql(comparisons, sql_file, snapshot):
-    comparisons[sql_file, snapshot].result()
+def test_plan_matches_its_sql(comparisons, name, snapshot):
+    comparisons[name, snapshot].result()

@@ -166,6 +166,13 @@ def test_compaction_merges_small_days_and_cuts_large_ones_into_disjoint_ranges(s
     assert table.compact(file_bytes=500_000) == set()
 
 
+def test_compaction_spreads_copies_of_one_row_over_several_files(spark, target):
+    table = HistoryTable.from_rows(history(spark, *[stored("a", "04-01")] * 3000).repartition(9), target, shuffle=False)
+    table.compact(file_rows=1000)
+    assert len(files(table)) == 3 and table.read().count() == 3000
+    assert table.compact(file_rows=1000) == set()
+
+
 def test_a_range_scan_opens_no_other_day_and_files_carry_time_statistics(filled):
     for path, day in files(filled).items():
         if day == "2025-04-02":
