@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.scratch import SPLITTABLE, temporary_folder
+from querytrail.session import by_default
 from querytrail.streaming.job import StreamJob
 
 
@@ -18,6 +19,7 @@ def replay(rows: DataFrame, arrival: str, job: StreamJob, batches: int = 3) -> D
     spark = rows.sparkSession
     cuts = rows.approxQuantile(arrival, [number / batches for number in range(1, batches)], 0.01)
     delivery = sum(((F.col(arrival) > cut).cast("int") for cut in cuts), F.lit(0))
+    one_state_store_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
     with temporary_folder(spark, "replay") as folder:
         waiting, inbox = folder / "waiting", folder / "inbox"
         rows.withColumn("delivery", delivery).write.options(**SPLITTABLE).partitionBy("delivery").parquet(waiting.path)
@@ -26,7 +28,8 @@ def replay(rows: DataFrame, arrival: str, job: StreamJob, batches: int = 3) -> D
         deliveries = sorted(waiting.subfolders(), key=lambda files: (len(files.name), files.name))
         halfway = len(deliveries) // 2
         for part in (deliveries[:halfway], deliveries[halfway:]):
-            query = job.start(stream, (folder / "checkpoint").path, processingTime="0 seconds")
+            with by_default(spark, one_state_store_per_core):
+                query = job.start(stream, (folder / "checkpoint").path, processingTime="0 seconds")
             try:
                 for files in part:
                     files.move_to(inbox / files.name)
