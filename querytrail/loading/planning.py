@@ -13,6 +13,7 @@ from querytrail.functions.fields import present
 from querytrail.functions.times import from_epoch_ms, micros
 from querytrail.operators.lookup import look_up
 from querytrail.operators.ordered import exclusive_end, range_totals
+from querytrail.scratch import materialize
 from querytrail.sources.published import shown_at
 from querytrail.sources.request import page_count
 
@@ -85,7 +86,7 @@ def request_sizes(requests: DataFrame, records: DataFrame, now: datetime) -> Dat
     All requests are answered from one pass over the records. A request is broken into scopes of one user or
     any and one warehouse or any, null standing for any, and each record counts in the four scopes it falls in.
     """
-    checked = validate_requests(requests, now)
+    checked = materialize(validate_requests(requests, now))
     ranges = (
         checked.where(F.col("outcome") == "ok")
         .withColumn("user_id", F.explode(_scopes("user_ids")))

@@ -66,10 +66,12 @@ def peak_concurrency(history: DataFrame) -> DataFrame:
     in_flight = F.coalesce(F.col("started") - F.col("ended"), F.lit(0)) + starts - ends
     return (
         running.where(starts > 0)
-        .groupBy("warehouse_id", utc_day("at").alias("start_day"), in_flight.alias("level"))
-        .agg(F.sum(starts).alias("starts"), F.min("at").alias("at"))
-        .groupBy("warehouse_id", "start_day")
-        .agg(F.sum(starts).alias("started"), F.max("level").alias("peak"), F.max_by("at", "level").alias("peak_at"))
+        .groupBy("warehouse_id", utc_day("at").alias("start_day"))
+        .agg(
+            F.sum(starts).alias("started"),
+            F.max(in_flight).alias("peak"),
+            F.min_by("at", F.struct(-in_flight, "at")).alias("peak_at"),
+        )
     )
 
 

@@ -241,8 +241,14 @@ def _mentions(outputs: DataFrame, relations: DataFrame) -> DataFrame:
 
 def _down_to_tables(links: DataFrame, folder: Folder) -> DataFrame:
     """Follow the outermost links through subqueries, one level per step, until all of them end at tables."""
+
+    def outer(name: str) -> Column:
+        return F.col(f"outer.{name}")
+
+    def inner(name: str) -> Column:
+        return F.col(f"inner.{name}")
+
     in_subquery = F.col("relation").startswith("#")
-    outer, inner = (lambda name: F.col(f"outer.{name}")), (lambda name: F.col(f"inner.{name}"))
     feeds = [
         outer("statement") == inner("statement"),
         outer("relation") == F.concat(F.lit("#"), inner("scope")),

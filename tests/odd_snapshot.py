@@ -126,7 +126,7 @@ class OddRows:
 
     def query_history(self) -> list[dict]:
         scheduled = {"user_id": 2, "warehouse_id": "w0", "status": "FINISHED", "query_text": "OPTIMIZE c.s.t1"}
-        starts = [at("03-28") + run * HOUR + self.pick([0] * 6 + [3, 4]) * MINUTE for run in range(60)]
+        starts = [at("03-28") + run * HOUR + {3: 3, 9: 4}.get(run % 15, 0) * MINUTE for run in range(60)]
         rows = [self.query() | scheduled | {"query_start_time": start} for start in starts]
         return self.repeated(rows + [self.query() for _ in range(500)])
 

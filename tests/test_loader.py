@@ -9,6 +9,7 @@ from querytrail import HistoryLoader, HistoryTable, LoadSettings, PublishedLog,
 from querytrail.clock import HOUR, midnight, parse_period
 from querytrail.loading.loader import UnknownCaller
 from querytrail.sources.request import FetchRequest
+from querytrail.sources.snapshot import Snapshot
 from tests.builders import at, frame, history, published, records, stored, values
 
 NOW = at("04-04 20:00")
@@ -77,6 +78,16 @@ def test_a_fetch_judges_a_query_by_the_state_shown_at_that_time(spark):
     assert values(fetched, "query_id", "status") == [("ends later", "RUNNING"), ("moved in", "FINISHED")]
 
 
+def test_a_fetch_pushes_its_filters_into_the_scan_and_leaves_unwanted_metrics_unread(spark, snapshots, setting):
+    setting("spark.sql.maxMetadataStringLength", "5000")
+    log = PublishedLog(Snapshot(spark, str(snapshots["odd"])).records)
+    request = FetchRequest(at("04-01"), NOW, NOW, user_ids=[1, 2], warehouse_ids=["w0"], include_metrics=False)
+    plan = log.fetch(request)._jdf.queryExecution().executedPlan().toString()
+    for pushed in ["GreaterThanOrEqual(query_start_time_ms", "In(user_id, [1,2])", "EqualTo(warehouse_id,w0)"]:
+        assert pushed in plan
+    assert "metrics:map" not in plan and "channel_used:map" in plan
+
+
 def test_id_filters_as_lists_and_as_dataframes(spark):
     owners = {"a": (1, "w1"), "b": (1, "w2"), "c": (2, "w1"), "d": (None, None)}
     log = records(spark, *[published(q, "04-02", user_id=u, warehouse_id=w) for q, (u, w) in owners.items()])
@@ -107,6 +118,13 @@ def test_an_open_query_gets_its_final_state_and_a_rerun_writes_nothing(spark, ta
     assert files[0] != files[1] == files[2]
 
 
+def test_a_start_beyond_any_calendar_stalls_the_load_with_a_warning_rather_than_a_crash(spark, target, caplog):
+    HistoryTable.from_rows(spark.range(1).select(F.timestamp_seconds(F.lit(10**12)).alias("query_start_time")), target)
+    loader = loader_for(spark, records(spark, published("new", "04-04")), target)
+    loader.run()
+    assert "start in the future" in caplog.text and loader.table.read().count() == 1
+
+
 def test_only_an_overlap_catches_a_query_that_appears_late(spark, target):
     table = HistoryTable.from_rows(history(spark, stored("seen", "04-04 10:00")), target)
     log = records(spark, published("seen", "04-04 10:00"), published("late", "04-04 09:30", seen="04-04 11:00"))

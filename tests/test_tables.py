@@ -11,9 +11,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from querytrail import HistoryLoader, LoadSettings, PublishedLog
 from querytrail.schema import HISTORY_COLUMNS
 from querytrail.tables import BatchLog, HistoryTable, Target, partitioned
-from tests.builders import at, frame, history, stored, values
+from tests.builders import at, frame, history, published, records, stored, values
 
 
 def files(table) -> dict[Path, str]:
@@ -184,6 +185,18 @@ def test_a_range_scan_opens_no_other_day_and_files_carry_time_statistics(filled)
     assert values(filled.read_between(at("04-02"), at("04-02 12:00")), "query_id") == [("b",)]
 
 
+def test_a_load_opens_no_file_from_before_its_lookback(spark, target):
+    rows = [stored("old", "03-01"), stored("no start", None), stored("open", "04-03", "RUNNING")]
+    table = HistoryTable.from_rows(history(spark, *rows), target)
+    for path, day in files(table).items():
+        if day != "2025-04-03":
+            # Corrupted on purpose, so that reading the file would fail.
+            path.write_bytes(b"not parquet")
+    source = PublishedLog(records(spark, published("open", "04-03")))
+    HistoryLoader(spark, source, LoadSettings(target), clock=lambda: at("04-04")).run()
+    assert values(table.read_days([date(2025, 4, 3)]), "status") == [("FINISHED",)]
+
+
 def test_absurd_starts_are_stored_without_a_partition_each(spark, table):
     far = spark.range(1, 4).select(F.timestamp_seconds(F.col("id") * 10**12).alias("query_start_time"))
     table.create()
