@@ -19,7 +19,8 @@ def arrival_lag(records: DataFrame) -> DataFrame:
     """Per warehouse, how long after their start queries first appear, and how many were ``overtaken``.
 
     A query is overtaken if one that started later had appeared before it. A load resuming from the latest start
-    can miss such a query, so these figures say how much ``overlap`` the load needs.
+    can miss such a query, so these figures say how much ``overlap`` the load needs. The latest start seen so far
+    is a running maximum within each hour, and only one row per hour is carried across the whole log.
     """
     first = F.min(F.struct(*PUBLICATION_ORDER, F.col("query_start_time_ms").alias("start"), "warehouse_id"))
     usable = records.where(F.isnotnull("query_id") & (F.col("query_start_time_ms") > 0))

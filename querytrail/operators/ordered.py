@@ -1,8 +1,9 @@
 """Computations along an order within each key, without sorting a whole key in one task.
 
 A window partitioned by warehouse or user alone would hand the busiest one to a single task. These operators
-partition by key and bucket, a bucket being a stretch of the order such as an hour. What must cross from one
-bucket to the next goes through a window over one summary row per bucket, and the calendar bounds those.
+partition by key and bucket, a bucket being a stretch of the order such as a minute. What must cross from one
+bucket to the next goes through a window over one summary row per bucket. The clock bounds both windows however
+many rows there are: a minute has 60,000 milliseconds, and a month has 45,000 minutes.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from querytrail.clock import HOUR, MICROSECOND
+from querytrail.clock import MICROSECOND, MINUTE
 from querytrail.functions.times import floor_to, shifted
 from querytrail.operators.lookup import look_up
 
@@ -136,7 +137,7 @@ def range_totals(ranges: DataFrame, events: DataFrame, keys: Sequence[str], amou
     probes = ranges.select(*keys, F.explode(limits["at"]).alias("at"), F.lit(False).alias("_is_event")).distinct()
     points = instants.unionByName(probes, allowMissingColumns=True).withColumn("_order", F.struct("at", "_is_event"))
     folds = {name: (F.sum, F.col(name)) for name in amounts}
-    running = with_preceding(points, keys, "_order", floor_to("at", HOUR), **folds).where(~F.col("_is_event"))
+    running = with_preceding(points, keys, "_order", floor_to("at", MINUTE), **folds).where(~F.col("_is_event"))
     return (
         look_up(ranges.distinct().select("*", F.inline(limits)), running, [*keys, "at"], "inner")
         .groupBy(*ranges.columns)

@@ -61,7 +61,7 @@ def peak_concurrency(history: DataFrame) -> DataFrame:
     )
     starts, ends = F.col("starts"), F.col("ends")
     running = with_preceding(
-        changes, ["warehouse_id"], "at", floor_to("at", HOUR), started=(F.sum, starts), ended=(F.sum, ends)
+        changes, ["warehouse_id"], "at", floor_to("at", MINUTE), started=(F.sum, starts), ended=(F.sum, ends)
     )
     in_flight = F.coalesce(F.col("started") - F.col("ended"), F.lit(0)) + starts - ends
     return (
@@ -121,7 +121,7 @@ def uptime(history: DataFrame, warehouses: DataFrame) -> DataFrame:
         .agg(F.min("query_start_time").alias("span_start"), F.max(stop).alias("span_end"), F.count("*").alias("rows"))
     )
     return (
-        with_period_start(spans, ["warehouse_id"], HOUR)
+        with_period_start(spans, ["warehouse_id"], MINUTE)
         .groupBy("warehouse_id", F.col("period_start").alias("up_from"))
         .agg(
             F.max("span_end").alias("up_until"),
@@ -144,7 +144,7 @@ def auto_stop_options(history: DataFrame, warehouses: DataFrame, minutes: Sequen
         .agg(F.max(F.greatest("query_start_time", "query_end_time")).alias("end"))
     )
     reach = F.unix_micros("reach")
-    stretches = with_preceding(instants, ["warehouse_id"], "start", floor_to(start, HOUR), reach=(F.max, end)).select(
+    stretches = with_preceding(instants, ["warehouse_id"], "start", floor_to(start, MINUTE), reach=(F.max, end)).select(
         "warehouse_id",
         (F.unix_micros(start) - reach).alias("idle"),
         F.greatest(F.unix_micros(end) - F.greatest(F.unix_micros(start), reach), F.lit(0)).alias("busy"),
