@@ -76,6 +76,8 @@ class ServiceClient:
         while True:
             body, answer = self._get(self.history_url, {**selection, **options})
             token = answer.get("next_page_token")
+            if answer.get("has_next_page") and not token:
+                raise ServiceError("the service announced another page but gave no token for it")
             yield body, bool(token)
             if not token:
                 return

@@ -38,6 +38,30 @@ PENDING_SWITCH = "querytrail.pending_switch"
 READER_GRACE_SECONDS = 3600
 
 
+def _value_in(partition_name: str) -> str:
+    return partition_name.partition("=")[2]
+
+
+class _OwnWrites:
+    """The folders that this run has written. Removing its superseded ones keeps an endless run from filling the disk.
+
+    A folder goes only once none of its partitions has been in use for long enough that readers have finished.
+    """
+
+    def __init__(self) -> None:
+        self._in_use: dict[str, Folder] = {}
+        self._superseded: deque[tuple[float, Folder]] = deque()
+
+    def record(self, folder: Folder, written: set[str], emptied: set[str]) -> None:
+        now, before = time.monotonic(), {folder, *self._in_use.values()}
+        kept = {value: source for value, source in self._in_use.items() if value not in emptied}
+        self._in_use = kept | dict.fromkeys(written, folder)
+        self._superseded.extend((now, unused) for unused in before - set(self._in_use.values()))
+        while self._superseded and now - self._superseded[0][0] >= READER_GRACE_SECONDS:
+            system, path = self._superseded.popleft()[1].hadoop()
+            system.delete(path, True)
+
+
 class PartitionedTable:
     """An external Parquet table with one partition column. Partitions are named by their values as text.
 
@@ -50,8 +74,7 @@ class PartitionedTable:
         self.target = target
         self.before_commit: Callable[[DataFrame], None] | None = None
         self._partition_field = partition_field
-        self._own_folders: dict[str, Folder] = {}
-        self._own_retired_folders: deque[tuple[float, Folder]] = deque()
+        self._own_writes = _OwnWrites()
 
     def create(self, schema: StructType, replace: bool = False) -> None:
         """Make the table ready for writing: create it and its schema if missing, and complete a stopped write.
@@ -109,7 +132,7 @@ class PartitionedTable:
         return self.spark.table(self.target.sql)
 
     def _partitions(self) -> list[str]:
-        return [row[0].partition("=")[2] for row in self.spark.sql(f"SHOW PARTITIONS {self.target.sql}").collect()]
+        return [_value_in(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.target.sql}").collect()]
 
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns, matched by name, in its order and types; absent columns are null."""
@@ -126,23 +149,23 @@ class PartitionedTable:
             rows.write.partitionBy(self._partition_field.name).parquet(folder.path)
         if self.before_commit:
             self.before_commit(self.spark.read.schema(rows.schema).parquet(folder.path))
-        written = {partition.name.partition("=")[2]: partition for partition in folder.subfolders()}
-        emptied = sorted(set(emptied_unless_written) - set(written))
-        pending = {"path": folder.path, "emptied": emptied}
         if self._last_complete_write() != based_on:
             raise RuntimeError(f"{self.target} was changed by another writer during this write")
+
+        written = {_value_in(partition.name) for partition in folder.subfolders()}
+        emptied = set(emptied_unless_written) - written
+        pending = {"path": folder.path, "emptied": sorted(emptied)}
         marker = quoted_text(json.dumps(pending))
         self._alter(f"SET TBLPROPERTIES ('{LAST_WRITE}' = '{folder.name}', '{PENDING_SWITCH}' = {marker})")
         self._switch(**pending)
-        self._retire_own_folders([*written, *emptied])
-        self._own_folders.update(written)
+        self._own_writes.record(folder, written, emptied)
 
     def _switch(self, path: str, emptied: list[str]) -> None:
         """Point the table at the partitions written under ``path``. Repeating it does no harm."""
         existing = set(self._partitions())
         added = []
         for partition in Folder(self.spark, path).subfolders():
-            value = partition.name.partition("=")[2]
+            value = _value_in(partition.name)
             if value in existing:
                 self._alter(f"{self._spec(value)} SET LOCATION {quoted_text(partition.path)}")
             else:
@@ -153,15 +176,6 @@ class PartitionedTable:
             self._alter(f"DROP {', '.join(self._spec(value) for value in dropped)}")
         self._alter(f"UNSET TBLPROPERTIES ('{PENDING_SWITCH}')")
 
-    def _retire_own_folders(self, replaced: list[str]) -> None:
-        """Keep an endless run from filling the disk with the earlier versions of partitions that it wrote itself."""
-        now = time.monotonic()
-        retired = self._own_retired_folders
-        retired.extend((now, self._own_folders.pop(value)) for value in replaced if value in self._own_folders)
-        while retired and now - retired[0][0] >= READER_GRACE_SECONDS:
-            system, path = retired.popleft()[1].hadoop()
-            system.delete(path, True)
-
     def _properties(self) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.target.sql}").collect())
 

@@ -1,6 +1,7 @@
 """The live service, with a function in place of the network. The token and the addresses are made up for the tests."""
 
 import json
+from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.parse import parse_qs, urlsplit
 
@@ -34,7 +35,7 @@ def scripted(*answers):
 @pytest.fixture
 def pauses(monkeypatch):
     taken = []
-    monkeypatch.setattr("time.sleep", taken.append)
+    monkeypatch.setattr("querytrail.sources.service_client.time", SimpleNamespace(sleep=taken.append))
     return taken
 
 
@@ -54,8 +55,8 @@ def test_passing_failures_are_retried_with_growing_pauses(pauses):
     assert pauses[0] == 7 and pauses[1] <= pauses[2] <= pauses[3]
 
 
-@pytest.mark.parametrize("answers", [[401], [503] * 5, ['{"next_page_token":"t"}'] * 2])
-def test_a_refusal_lasting_failure_or_token_loop_is_an_error_rather_than_a_short_result(answers, pauses):
+@pytest.mark.parametrize("answers", [[401], [503] * 5, ['{"next_page_token":"t"}'] * 2, ['{"has_next_page":true}']])
+def test_a_refusal_lasting_failure_or_broken_chain_is_an_error_rather_than_a_short_result(answers, pauses):
     client, requests = scripted(*answers)
     with pytest.raises(ServiceError):
         list(client.pages({}, {}))

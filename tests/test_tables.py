@@ -145,8 +145,10 @@ def test_a_run_deletes_only_superseded_folders_that_it_wrote_itself(spark, fille
     later_run.upsert(history(spark, stored("a", "04-01")), at("04-01"))
     (own,) = set(files(later_run)) - set(inherited)
     later_run.upsert(history(spark, stored("a", "04-01", "FAILED")), at("04-01"))
-    assert all(path.exists() for path in inherited) and not own.exists()
-    assert later_run.read().count() == 4
+    assert all(path.exists() for path in inherited) and not own.parent.parent.exists()
+    later_run.upsert(history(spark, stored("a", "04-01"), stored("b", "04-02")), at("04-01"))
+    later_run.upsert(history(spark, stored("a", "04-01", "FAILED")), at("04-01"))
+    assert values(later_run.read(), "status") == [("FAILED",), *[("FINISHED",)] * 3]
 
 
 def test_compaction_merges_small_days_and_cuts_large_ones_into_disjoint_ranges(spark, target):
