@@ -1,6 +1,6 @@
 """HTTP access to the history service.
 
-This is the only code of the library that runs in executors' Python workers. It imports nothing from the library
+This module runs in the executors' Python workers. It imports nothing from the rest of the library
 and is sent along with the task, so the executors need no installation.
 """
 

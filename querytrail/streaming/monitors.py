@@ -6,9 +6,10 @@ entry per query in Spark's state store for good, which is why that store is Rock
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from datetime import timedelta
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +27,20 @@ from querytrail.tables import DayTable, Target
 MONITORED_FIELDS = ("record_id", "seen_at", "query_id", "status", "warehouse_id", "query_end_time_ms")
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies within each task's Arrow batches.
+
+    Unlike an aggregate, a stream's ``dropDuplicates`` has no step before its shuffle,
+    so a record that is sent a million times would otherwise send a million rows to one task.
+    """
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 class Monitor(StreamJob):
     """Each batch brings the new rows of the ``keys`` that changed, and only the days holding those are rewritten."""
 
@@ -63,7 +78,7 @@ class EndingsMonitor(Monitor):
     def endings(self, records: DataFrame) -> DataFrame:
         ended_at = from_epoch_ms("query_end_time_ms")
         ended = records.where(has_ended() & F.isnotnull("query_id") & ended_at.isNotNull())
-        endings = ended.select("query_id", "warehouse_id", ended_at.alias("ended_at"), "status")
+        endings = _thin_out_copies(ended.select("query_id", "warehouse_id", ended_at.alias("ended_at"), "status"))
         if self.max_lateness is not None:
             endings = endings.withWatermark("ended_at", f"{self.max_lateness.total_seconds():.0f} seconds")
         return endings.dropDuplicates()
