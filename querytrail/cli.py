@@ -114,6 +114,7 @@ def _parser() -> _Parser:
     load.add_argument("--start-time", type=utc, metavar="TIME", help="with --end-time: reload this range")
     load.add_argument("--end-time", type=utc, metavar="TIME")
     load.add_argument("--overlap-minutes", type=float, default=0, help="resume this much earlier, for late arrivals")
+    load.add_argument("--commit-hours", type=float, help="load a long range in steps of this many hours")
     load.add_argument("--user-id", type=int, action="append", help="load only this user; may be repeated")
     load.add_argument("--warehouse-id", action="append", help="load only this warehouse; may be repeated")
     load.add_argument("--only-current-user", action="store_true", help="load only the caller's own queries")
@@ -135,6 +136,7 @@ def _settings(options: argparse.Namespace) -> LoadSettings:
         start_time=options.start_time,
         end_time=options.end_time,
         overlap=timedelta(minutes=options.overlap_minutes),
+        commit_every=timedelta(hours=options.commit_hours) if options.commit_hours else None,
         user_ids=options.user_id,
         warehouse_ids=options.warehouse_id,
         only_current_user=options.only_current_user,

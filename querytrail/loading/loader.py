@@ -76,9 +76,10 @@ class HistoryLoader:
     def load(self, now: datetime) -> None:
         """Fetch what is due at ``now`` and merge it into the table."""
         request = self.next_request(now)
-        with temporary_folder(self.table.spark, "fetch") as folder:
-            changes = self.table.changes_in(self.fetch(request, folder), request.start, request.end)
-            self.table.upsert(changes, request.start, screened=True)
+        for part in request.in_steps(self.settings.commit_every):
+            with temporary_folder(self.table.spark, "fetch") as folder:
+                changes = self.table.changes_in(self.fetch(part, folder), request.start, (part.start, part.end))
+                self.table.upsert(changes, request.start, screened=True)
 
     def next_request(self, now: datetime) -> FetchRequest:
         """What a load at ``now`` asks for. The resume point is that of the whole table, whatever the filters."""

@@ -27,6 +27,8 @@ class LoadSettings:
         backfill_period: How far before today's UTC midnight an incremental load of an empty table begins.
         overlap: How far before its resume point an incremental load begins, to catch queries that appear late.
         start_time, end_time: The range of query starts, both inclusive, of a load that is not incremental.
+        commit_every: Load a long range in steps of this length, oldest first. Each is a smaller job and
+            a point to resume from, and a large backfill should set it.
         user_ids, warehouse_ids: Load only these; a list, or a one-column DataFrame.
         only_current_user: Load only the queries of the account that accesses the source, whatever ``user_ids`` says.
         include_metrics: Without it, ``metrics`` is neither fetched nor kept in the rows that the load writes.
@@ -42,6 +44,7 @@ class LoadSettings:
     overlap: timedelta = timedelta(0)
     start_time: datetime | None = None
     end_time: datetime | None = None
+    commit_every: timedelta | None = None
     user_ids: IdFilter = None
     warehouse_ids: IdFilter = None
     only_current_user: bool = False
@@ -54,8 +57,8 @@ class LoadSettings:
             raise ValueError(f"the mode must be {' or '.join(MODES)}, not {self.mode!r}")
         if not isinstance(self.reset, bool):
             raise ValueError(f"reset must be True or False, not {self.reset!r}; from_text reads 'yes' and 'no'")
-        if min(self.overlap, self.poll_interval) < timedelta(0):
-            raise ValueError("overlap and poll_interval must not be negative")
+        if min(self.overlap, self.poll_interval, self.commit_every or timedelta(0)) < timedelta(0):
+            raise ValueError("overlap, poll_interval and commit_every must not be negative")
         if self.incremental:
             parse_period(self.backfill_period)
         elif self.start_time is None or self.end_time is None:

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass, replace
+from datetime import datetime, timedelta
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.clock import EPOCH, MILLISECOND, utc
+from querytrail.clock import EPOCH, MICROSECOND, MILLISECOND, utc
 from querytrail.folders import Folder
 from querytrail.schema import RECORD_FIELDS, TEXT_MAP
 
@@ -47,6 +47,14 @@ class FetchRequest:
     def last_ms(self) -> int:
         return (utc(self.end) - EPOCH) // MILLISECOND
 
+    def in_steps(self, step: timedelta | None) -> Iterator[FetchRequest]:
+        """The same request as consecutive ones, oldest first, none spanning more than ``step``."""
+        start = utc(self.start)
+        while step and utc(self.end) - start > step:
+            yield replace(self, start=start, end=start + step - MICROSECOND)
+            start += step
+        yield replace(self, start=start)
+
     def listed_ids(self) -> dict[str, list]:
         """The filters given as lists, by the field they apply to."""
         return {field: list(ids) for field, ids in self._filters() if not isinstance(ids, DataFrame) and ids}

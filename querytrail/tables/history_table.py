@@ -63,19 +63,20 @@ class HistoryTable(DayTable):
         offset = self.read_days(recent).agg(F.unix_micros(resume_at(now, backfill_period))).collect()[0][0]
         return EPOCH + min(offset * MICROSECOND, utc(datetime.max) - EPOCH)
 
-    def changes_in(self, batch: DataFrame, start_time: datetime, end_time: datetime) -> DataFrame:
-        """Those rows of a load's batch that an upsert would not simply write again as they are.
+    def changes_in(self, batch: DataFrame, start_time: datetime, covers: tuple[datetime, datetime]) -> DataFrame:
+        """Those rows of a batch that ``upsert(batch, start_time)`` would not simply write again as they are.
 
         A load goes back to the oldest open query, so most of what it fetches is stored already. Leaving that out
-        makes the merge small and spares the days in which nothing happened. Of later days only the ids are read.
+        makes the merge small and spares the days in which nothing happened. A stored row outside the range of
+        starts that the batch ``covers`` differs in any case, so only its id is read.
         """
         self.widen(batch.schema)
         days = {day for day in self.days() if day and day >= merge_bound(start_time).date()}
         if not days:
             return batch
-        later = {day for day in days if day > utc(end_time).date()}
-        later_ids = self.read_days(later).select("query_id")
-        return without_unchanged(batch, self.read_days(days - later).unionByName(later_ids, allowMissingColumns=True))
+        covered = {day for day in days if utc(covers[0]).date() <= day <= utc(covers[1]).date()}
+        other_ids = self.read_days(days - covered).select("query_id")
+        return without_unchanged(batch, self.read_days(covered).unionByName(other_ids, allowMissingColumns=True))
 
     def upsert(self, batch: DataFrame, start_time: datetime, screened: bool = False) -> None:
         """Merge the batch of a load that began at ``start_time``, by the rules of ``merge_history``.

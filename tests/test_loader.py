@@ -6,11 +6,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from querytrail import HistoryLoader, HistoryTable, LoadSettings, PublishedLog, Target
-from querytrail.clock import HOUR, midnight, parse_period
+from querytrail.clock import DAY, HOUR, midnight, parse_period
 from querytrail.loading.loader import UnknownCaller
+from querytrail.plans.common import MAIN_COLUMNS, result_sql, working_copy
 from querytrail.sources.request import FetchRequest
 from querytrail.sources.snapshot import Snapshot
 from tests.builders import at, frame, history, published, records, stored, values
+from tests.comparing import assert_matches_sql
 
 NOW = at("04-04 20:00")
 ANY_TARGET = Target("catalog", "schema", "table")
@@ -36,6 +38,7 @@ def test_a_backfill_counts_from_midnight(period, expected):
         {"backfill_period": "a week"},
         {"backfill_period": "1 day; DROP TABLE t"},
         {"overlap": -HOUR},
+        {"commit_every": -HOUR},
         {"incremental": False, "start_time": NOW},
         {"incremental": False, "end_time": NOW},
         {"incremental": False, "start_time": NOW, "end_time": NOW - HOUR},
@@ -125,6 +128,31 @@ def test_a_start_beyond_any_calendar_stalls_the_load_with_a_warning_rather_than_
     assert "start in the future" in caplog.text and loader.table.read().count() == 1
 
 
+def test_a_backfill_in_steps_continues_after_a_stop_from_its_last_commit(spark, target):
+    starts = ["03-28", "03-30 23:59:59.999", "03-31", "04-02", "04-04 20:00"]
+    log = records(spark, *[published(start, start) for start in starts])
+    stopped, restarted = (loader_for(spark, log, target, commit_every=3 * DAY) for _ in range(2))
+
+    def stop_at_the_second_commit(written):
+        if stopped.table.days():
+            raise InterruptedError
+
+    stopped.table.before_commit = stop_at_the_second_commit
+    with pytest.raises(InterruptedError):
+        stopped.run()
+    assert restarted.next_request(NOW).start == at(starts[1])
+    restarted.run()
+    assert values(restarted.table.read(), "query_id") == [(start,) for start in starts]
+
+
+def test_a_load_in_steps_gives_the_same_table_as_one_in_a_single_step(spark, snapshots):
+    data = Snapshot(spark, str(snapshots["odd"]))
+    table = working_copy(data)
+    loader_for(spark, data.records, table.target, at("04-04 12:00"), overlap=4 * DAY, commit_every=2 * DAY).run()
+    rows = table.read().select(*MAIN_COLUMNS, "load_tag")
+    assert_matches_sql(rows, result_sql()["overlapping_load"], snapshots["odd"])
+
+
 def test_only_an_overlap_catches_a_query_that_appears_late(spark, target):
     table = HistoryTable.from_rows(history(spark, stored("seen", "04-04 10:00")), target)
     log = records(spark, published("seen", "04-04 10:00"), published("late", "04-04 09:30", seen="04-04 11:00"))

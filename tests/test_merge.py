@@ -89,7 +89,7 @@ def test_a_row_counts_as_unchanged_only_if_it_equals_every_stored_copy(spark, ta
     table = HistoryTable.from_rows(history(spark, *before), target)
     batch = [row(query_id, duration=5) for query_id in [*ids[:3], "new"]]
     batch += [row(ids[3], duration=5, metrics={"a": None}), row(ids[4], rows_produced=5)]
-    changes = table.changes_in(history(spark, *batch), START, at("04-03"))
+    changes = table.changes_in(history(spark, *batch), START, covers=(START, at("04-03")))
     assert values(changes, "query_id") == sorted((query_id,) for query_id in [*ids[1:], "new"])
 
 
