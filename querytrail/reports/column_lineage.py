@@ -45,7 +45,7 @@ _BRACKETED_QUERY = r"\A((?:create|replace) [^(]* as|insert \w++(?: table)? [\w.]
 # The items of clauses, with a space between any two tokens: "table [as] alias", "name as #scope",
 # "expression [as] name", "column = expression", and a column or star alone.
 _RELATION = r"(?U)\A(#[0-9]++|[\w.]++)(?! \()(?: (?:as )?(\w++))?"
-_NAMED_SUBQUERY = r"(?U)(\w++)(?: \([^)]*+\))? as (#[0-9]++)"
+_NAMED_SUBQUERY = r"(?U)\A(?:recursive )?(\w++)(?: \([^)]*+\))? as (#[0-9]++)"
 _ALIASED = r"(?U)\A(.*[\w)?])(?<! as)(?: as)? (?!(?:end|null|true|false)\z)(\w++)\z"
 _ASSIGNMENT = r"(?U)\A(?:\w++\.)*+(\w++) = (.*)"
 _PLAIN_COLUMN = r"(?U)\A(?:\w++\.)*+(?:\w++|\*)\z"
@@ -227,7 +227,7 @@ def _mentions(outputs: DataFrame, relations: DataFrame) -> DataFrame:
     mentions = outputs.withColumn("mention", F.explode(F.array_except(found, F.lit(_EXPRESSION_WORDS)))).withColumns(
         {
             "derivation": F.when(~is_plain, 2).when(expression.endswith("*"), 0).otherwise(1),
-            "qualifier": F.regexp_extract(mention, r"(.*)\.", 1),
+            "qualifier": F.regexp_extract(mention, r"\A(.*)\.", 1),
             "column": F.substring_index(mention, ".", -1),
         }
     )

@@ -111,6 +111,12 @@ def test_column_lineage(column_links, number, text):
     assert all(link[5:] == (2, at("04-02")) for link in links)
 
 
+def test_column_lineage_reads_very_long_names_and_lists_whole(spark):
+    names = ["x" * 150_000, *[f"c{number}" for number in range(5000)]]
+    row = stored("q", "04-01", query_text=f"INSERT INTO c.s.t SELECT {', '.join(names)} FROM c.s.r")
+    assert values(trace_columns(history(spark, row)), "source_column") == sorted((name,) for name in names)
+
+
 def test_column_lineage_agrees_with_table_lineage_on_a_snapshot(spark, snapshots):
     well_typed = Snapshot(spark, str(snapshots["given"])).history.where(F.col("statement_type").isin("INSERT", "MERGE"))
     column_level = set(values(trace_columns(well_typed), "source_table", "target_table"))
