@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.llm import decontamination, jaccard_join, packing, quality, sharding
+from querytrail.llm import decontamination, jaccard_join, katz, licenses, packing, quality, sharding, top_k, url_filter
 from querytrail.llm.frames import text_key, texts_of
+from querytrail.llm.license_templates import FAMILY_NAMES
 from querytrail.llm.tokenizer import tokenizer_file
+from querytrail.llm.url_filter import ALLOW, BLOCK, Rule
 
 SEQUENCE_TOKENS = 4096
 PACKING_TOKENIZER = "word_bpe_49k.json"
@@ -15,6 +17,12 @@ END_OF_DOCUMENT = 1
 PASSING_SCORE = 0.3
 SHARDS = 24
 ROW_OVERHEAD_BYTES = 8
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -51,6 +59,12 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack_pieces(pieces.drop("token_ids"), SEQUENCE_TOKENS)
 
 
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every hundredth embedding, the ten others with the highest inner product, in steps of 1/1024."""
+    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.quantize("embedding", 1024).alias("vector"))
+    return top_k.top_k(vectors, queries=vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each document holds a benchmark item, as it is or with other numbers, names and units."""
     docs, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -70,6 +84,43 @@ def shard_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether to allow or block each page: by the longest fitting rule, or else by its host's reputation."""
+    return url_filter.judge_urls(read_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document names a licence family, all licences found in it, and the coverage of its best match."""
+
+    def names_family(match: Column) -> Column:
+        return match.template < len(FAMILY_NAMES)
+
+    def listed(matches: Column) -> Column:
+        return F.array_join(F.array_sort(F.array_distinct(matches.label)), ",")
+
+    families = F.filter("matches", names_family)
+    return licenses.scan_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(families).cast("long").alias("n_base"),
+        F.array_min(families.first_word).alias("first_word"),
+        F.array_max(families.first_word).alias("last_word"),
+        listed(families).alias("base_labels"),
+        listed(F.filter("matches", lambda match: names_family(match) | ~match.outweighed)).alias("labels"),
+        F.coalesce(F.array_max("matches.coverage"), F.lit(0.0)).alias("score"),
+    )
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz bigram model of the corpus, a seventh of which is held out."""
+    docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
+    model = katz.train_katz(docs.where(~held_out), order=2)
+    train_tokens = F.lit(model.estimates.train_tokens).cast("long").alias("train_tokens")
+    return katz.score_texts(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
+    )
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """Whether the checksum of ``doc_id`` puts a row into that one of so many folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % of).eqNullSafe(fold)
