@@ -109,6 +109,7 @@ class _Join:
         self.folder = folder
         self.nodes = stored(_nodes(self.texts, self.width, self.threshold), folder)
         self.members = stored(self._members(), folder)
+        self._fetched: DataFrame | None = None
 
     def compare(self, members: DataFrame, method: Callable[[Tile, int], Iterable[tuple]], columns: str) -> DataFrame:
         """Apply ``method`` to the tiles that each band's first ``probing`` blocks form with all its ``blocks``."""
@@ -126,9 +127,7 @@ class _Join:
         suspects = stored(map_groups(signed, _TILE, ["block"], screen, _PLACE), self.folder)
         if suspects.isEmpty():
             return small_table(members.sparkSession, [], columns)
-        texts = self.texts.withColumn("text", F.col("text").cast("binary"))
-        suspects = look_up(suspects, self.nodes.drop("rarest"), ["node"], "inner")
-        fetched = look_up(suspects, texts, ["doc_id", "text_key"], "inner").drop("doc_id", "text_key")
+        fetched = look_up(suspects, self._with_texts(suspects), ["node"], "inner")
         found = map_groups(fetched, _TILE, ["block"], lambda rows: method(Tile(rows, threshold), width), columns)
         return stored(found, self.folder)
 
@@ -155,6 +154,15 @@ class _Join:
             {"block": block.otherwise(F.pmod(scatter, "probing")), "blocks": F.col("probing") + F.col("settled")}
         )
 
+    def _with_texts(self, suspects: DataFrame) -> DataFrame:
+        """The nodes that this or a later comparison can need, with their texts. The corpus is joined only once."""
+        if self._fetched is None:
+            needed = suspects.select("node").union(self.members.where("block > 0").select("node")).distinct()
+            nodes = stored(self.nodes.drop("rarest").join(needed, "node", "left_semi"), self.folder)
+            fetched = look_up(self.texts, nodes, ["doc_id", "text_key"], "inner")
+            self._fetched = stored(fetched.select("node", "size", "bitmap", F.col("text").cast("binary")), self.folder)
+        return self._fetched
+
     def _members(self) -> DataFrame:
         """Each node in each band where it has company, with its ``block`` among the band's ``blocks``.
 
