@@ -15,12 +15,14 @@ from tokenizers import Tokenizer
 ID_BYTES = 4
 
 # The characters with Unicode's White_Space property.
-_SPACE = r"\t-\r \x85\xa0  -     　"
-_SEGMENT = re.compile(rf"[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+_LATIN = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PLAIN_WORD = re.compile(f" ?[{_LATIN}]++")
+_SEGMENT = re.compile(rf"{_PLAIN_WORD.pattern}(?=[ .,;:!?#$%&*)])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
 
 _CACHED_SEGMENTS = 600_000
 _LONGEST_CACHED = 48
-_PROBE = "It's  a probe:\n\n 12 words,\tcafé ́ and more.  "
+_PROBE = "It's  a probe:\n\n 12 words,\tcafé \N{COMBINING ACUTE ACCENT} and more.  "
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -37,24 +39,36 @@ def packed_ids(ids: list[int]) -> bytes:
 
 
 def segments(text: str) -> list[str]:
-    """Cut wherever white space follows something else. No pre-token spans such a place or depends on its other side."""
+    """Cut where white space begins, and between a plain word and its punctuation.
+
+    No pre-token spans such a place or depends on its other side.
+    """
     return _SEGMENT.findall(text)
 
 
 class Encoder(dict):
-    """The packed ids of each segment, computed on first use. It forgets everything when it is full."""
+    """The packed ids of each segment, computed on first use.
+
+    When it is full it forgets its latest entries, because the common words are among the first that it met.
+    """
 
     def __init__(self, definition: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        self._merge = self.tokenizer.model.tokenize
+        self._spelling = _plain_spelling(self.tokenizer)
 
     def __missing__(self, segment: str) -> bytes:
-        ids = packed_ids(self.tokenizer.encode(segment, add_special_tokens=False).ids)
+        if self._spelling and _PLAIN_WORD.fullmatch(segment):
+            ids = packed_ids([token.id for token in self._merge(segment.translate(self._spelling))])
+        else:
+            ids = packed_ids(self.tokenizer.encode(segment, add_special_tokens=False).ids)
         if len(segment) <= _LONGEST_CACHED:
             if len(self) >= _CACHED_SEGMENTS:
-                self.clear()
+                for _ in range(_CACHED_SEGMENTS // 4):
+                    self.popitem()
             self[segment] = ids
         return ids
 
@@ -73,8 +87,9 @@ class SharedTokenizer:
         """Read a file of the ``tokenizers`` library. One that joins words across white space is refused."""
         definition = Path(path).read_text(encoding="utf-8")
         encoder = Encoder(definition)
-        if encoder.encode(segments(_PROBE)) != encoder[_PROBE]:
-            raise ValueError(f"{path} does not end its pre-tokens where white space begins")
+        probe = " ".join([*_added_tokens(encoder.tokenizer), _PROBE])
+        if encoder.encode(segments(probe)) != encoder[probe]:
+            raise ValueError(f"{path} does not end its pre-tokens where words end")
         return cls(spark.sparkContext.broadcast({"definition": definition}))
 
     def encoder(self) -> Encoder:
@@ -83,3 +98,25 @@ class SharedTokenizer:
         if "encoder" not in state:
             state["encoder"] = Encoder(state["definition"])
         return state["encoder"]
+
+
+def _added_tokens(tokenizer: Tokenizer) -> list[str]:
+    return [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+
+
+def _plain_spelling(tokenizer: Tokenizer) -> dict[int, str] | None:
+    """How the tokenizer's model spells each character of a plain word, if it always gets such a word as one pre-token.
+
+    That lets most new words skip the normalizer and the pre-tokenizer, which cost twice as much as the merging.
+    """
+
+    def pre_tokens(text: str) -> list[str]:
+        normalized = tokenizer.normalizer.normalize_str(text) if tokenizer.normalizer else text
+        return [pre_token for pre_token, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalized)]
+
+    if not tokenizer.pre_tokenizer or any(map(_PLAIN_WORD.fullmatch, _added_tokens(tokenizer))):
+        return None
+    spelling = {ord(letter): "".join(pre_tokens(letter)) for letter in _LATIN}
+    spelling[ord(" ")] = "".join(pre_tokens(" a")).removesuffix(spelling[ord("a")])
+    probes = _LATIN, f" {_LATIN}{_LATIN[::-1]}"
+    return spelling if all(pre_tokens(word) == [word.translate(spelling)] for word in probes) else None
