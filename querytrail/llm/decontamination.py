@@ -3,7 +3,7 @@
 Texts become templates with typed placeholders, and the hashes of the templates' windows are joined. Windows that meet
 an item at the same shift form one alignment, whose slots must be filled consistently. Only built-in functions are used.
 
-Punctuation and spacing never matter, nor does lower- or upper-casing a whole passage. Texts are read whole. A null text,
+Punctuation and spacing never matter, and case only in that a capital letter can mark a name. Texts are read whole. A null text,
 or one without words, matches nothing; one shorter than a window matches only a text that is as short. Null ids are ids
 like any other, a repeated item counts once, and columns other than the id and ``text`` are ignored.
 """
@@ -102,11 +102,8 @@ def _alignments(docs: DataFrame, benchmark: DataFrame, window: int, min_words: i
 
 
 def _item_windows(benchmark: DataFrame, window: int) -> DataFrame:
-    """The windows of each item as it is written, and as it reads when no capital letter marks a name."""
-    items = benchmark.select("item_id", text_key().alias("item_key"), _words().alias("written"))
-    spellings = F.explode(F.array("written", F.transform("written", F.lower))).alias("words")
-    spelled = items.select("item_id", "item_key", F.size("written").alias("item_words"), spellings)
-    windows = _with_content(_windows(spelled, window), window)
+    items = benchmark.select("item_id", text_key().alias("item_key"), _words().alias("words"))
+    windows = _with_content(_windows(items.withColumn("item_words", F.size("words")), window), window)
     return windows.withColumnsRenamed({"place": "item_place", "words": "asked"}).distinct()
 
 
@@ -114,21 +111,24 @@ def _words() -> Column:
     return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), 0)
 
 
-def _template(words: Column) -> Column:
-    """The words in lower case, with <number>, <name> or <unit> in place of those that a variant may change."""
+def _templates(words: Column) -> Column:
+    """Two readings of a text, both in lower case and with <number> and <unit> for the words that a variant may change.
+
+    The second also has <name> for capitalized words. The first keeps them, so that a change of case hides nothing.
+    """
     text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
-    text = F.regexp_replace(text, rf" (?=\p{{Lu}}\p{{Ll}})(?!(?i){_any_of(_OPENERS, _NUMBER_WORDS)} )[^ ]++", " <name>")
-    text = F.regexp_replace(F.lower(text), rf" (?:\p{{N}}[^ ]*+|{_any_of(_NUMBER_WORDS)}(?= ))", " <number>")
-    text = F.regexp_replace(text, rf" (<number>|many|much|per) {_any_of(_UNITS)}s?(?= )", " $1 <unit>")
-    return F.split(F.trim(text), " ")
+    text = F.regexp_replace(text, rf"(?i) (?:\p{{N}}[^ ]*+|{_any_of(_NUMBER_WORDS)}(?= ))", " <number>")
+    text = F.regexp_replace(text, rf"(?i) (<number>|many|much|per) {_any_of(_UNITS)}s?(?= )", " $1 <unit>")
+    named = F.regexp_replace(text, rf" (?=\p{{Lu}}\p{{Ll}})(?!(?i){_any_of(_OPENERS)} )[^ ]++", " <name>")
+    return F.array(*[F.split(F.trim(F.lower(reading)), " ") for reading in (text, named)])
 
 
 def _windows(texts: DataFrame, window: int) -> DataFrame:
-    """One row per window, with its ``place`` and its template's ``hash``. The arrays are still those of the whole text."""
+    """One row per window of each reading, with its ``place`` and ``hash``. The arrays are still the whole text's."""
     last = F.greatest(F.size("template") - window, F.lit(0))
     places = F.explode(F.when(F.size("words") > 0, F.sequence(F.lit(0), last)))
     in_window = [F.get("template", F.col("place") + step) for step in range(window)]
-    templated = texts.withColumn("template", _template(F.col("words")))
+    templated = texts.withColumn("template", F.explode(_templates(F.col("words"))))
     return templated.withColumn("place", places).withColumn("hash", F.xxhash64(*in_window))
 
 

@@ -97,12 +97,16 @@ class _Postings:
         slack = len(words) // _WORDS_PER_SHIFT if template.key_phrases else 0
         return cls(template.label, entries, weights, by_rarity[: dispensable + 1], phrases, slack)
 
-    def intersect(self, positions: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-        """The starts that a rare word suggests and all key phrases confirm, and the coverage at each."""
+    def intersect(self, positions: list[np.ndarray]) -> list[tuple[int, float, float]]:
+        """The starts that a rare word suggests and all key phrases confirm, with the coverage with and without slack."""
 
         def implied_starts(place: int) -> np.ndarray:
             return positions[self.entries[place]] - place
 
+        def coverage(slack: int) -> np.ndarray:
+            missing = [~_has_near(positions[entry], starts + place, slack) for place, entry in enumerate(self.entries)]
+            return 1 - self.weights @ np.array(missing) / self.weights.sum()
+
         starts = sorted_distinct(np.concatenate([implied_starts(place) for place in self.rarest]))
         for phrase in self.key_phrases:
             if not len(starts):
@@ -112,10 +116,7 @@ class _Postings:
             for place in others:
                 exact = exact[_has_near(positions[self.entries[place]], exact + place, 0)]
             starts = starts[_has_near(exact, starts, self.slack)]
-        if not len(starts):
-            return starts, np.empty(0)
-        missing = [~_has_near(positions[entry], starts + place, self.slack) for place, entry in enumerate(self.entries)]
-        return starts, 1 - self.weights @ np.array(missing) / self.weights.sum()
+        return list(zip(starts, coverage(self.slack), coverage(0))) if len(starts) else []
 
 
 class _Index:
@@ -136,15 +137,15 @@ class _Index:
         positions = np.split(np.sort(spaced) & (2**40 - 1), ends)
 
         found = [
-            (-coverage * template.weights.sum(), number, start, coverage)
+            (-coverage * template.weights.sum(), number, -in_place, start, coverage)
             for number, template in enumerate(self.templates)
-            for start, coverage in zip(*template.intersect(positions))
+            for start, coverage, in_place in template.intersect(positions)
             if coverage >= self.min_coverage
         ]
         matches = [[] for _ in words.counts]
         claims: dict[int, set[int]] = {}
         claimed: set[int] = set()
-        for _, number, start, coverage in sorted(found):
+        for _, number, _, start, coverage in sorted(found):
             template = self.templates[number]
             span = range(start, start + len(template.entries))
             if 2 * len(claims.setdefault(number, set()).intersection(span)) > len(span) and template.slack:
