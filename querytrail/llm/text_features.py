@@ -32,13 +32,16 @@ _KIND_OF_BYTE = bytes(next((k for k, kind in enumerate(_BYTE_KINDS, 1) if byte i
 _WORD_LENGTH_LIMITS = np.array([2, 4, 9, 21])
 _LENGTH_CLASSES = len(_WORD_LENGTH_LIMITS) + 1
 
-SHAPE_FEATURES = _KINDS + _LENGTH_CLASSES + 4
+SHAPE_FEATURES = _KINDS + _LENGTH_CLASSES + 3
 WORD_FEATURES = 256
 FEATURES = SHAPE_FEATURES + WORD_FEATURES
 
 
 def features_of(texts: pa.Array) -> np.ndarray:
-    """One row per text: the shape features, then the square roots of the shares of hashed words. Null is empty."""
+    """One row per text: the shape features, then the shares of hashed words. Null is empty.
+
+    All are square roots of shares. That lets a little of something rare count, and keeps a text's length out of it.
+    """
     data, offsets = utf8(texts)
     kinds = np.frombuffer(data.translate(_KIND_OF_BYTE), np.uint8)
     byte_counts = np.array([np.bincount(text, minlength=_KINDS) for text in np.split(kinds, offsets[1:-1])])
@@ -56,14 +59,12 @@ def features_of(texts: pa.Array) -> np.ndarray:
 
     lengths = pc.binary_length(words.vocabulary).to_numpy()
     distinct = np.bincount(sorted_distinct(owners << 32 | codes) >> 32, minlength=len(texts))
-    return np.column_stack(
-        [
-            byte_counts / np.maximum(np.diff(offsets), 1)[:, None],
-            shares(np.searchsorted(_WORD_LENGTH_LIMITS, lengths, side="right"), _LENGTH_CLASSES),
-            echoes(1),
-            echoes(2),
-            np.log1p(distinct) / np.log1p(word_total),
-            np.log1p(words.counts) / 10,
-            np.sqrt(shares((words.hashes() % WORD_FEATURES).astype(np.int64), WORD_FEATURES)),
-        ]
-    )
+    all_shares = [
+        byte_counts / np.maximum(np.diff(offsets), 1)[:, None],
+        shares(np.searchsorted(_WORD_LENGTH_LIMITS, lengths, side="right"), _LENGTH_CLASSES),
+        echoes(1),
+        echoes(2),
+        np.log1p(distinct) / np.log1p(word_total),
+        shares((words.hashes() % WORD_FEATURES).astype(np.int64), WORD_FEATURES),
+    ]
+    return np.sqrt(np.column_stack(all_shares))
