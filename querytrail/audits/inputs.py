@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from querytrail.functions.fields import present
-from querytrail.functions.json_text import field_types, fitting_fields, last_entry_wins, plain_decimals, whole_object
+from querytrail.functions.json_text import field_types, fitting_fields, text_map, whole_object
 from querytrail.operators.chains import follow_chains
 from querytrail.operators.lookup import look_up
 from querytrail.schema import MAP_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
@@ -20,12 +20,11 @@ def map_entries(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     is_object = whole_object(text, StructType().add("query_id", StringType())).isNotNull()
     maps = fitting_fields(text, StructType([RECORD_SCHEMA[name] for name in MAP_FIELDS]))
-    entries = plain_decimals(last_entry_wins(F.col("entries")), text)
     return (
         lines.where(is_object)
-        .select("line_id", text, F.inline(F.array(maps)))
-        .unpivot(["line_id", "line_text"], list(MAP_FIELDS), "map_name", "entries")
-        .select("line_id", "map_name", F.explode(entries).alias("entry_key", "entry_value"))
+        .select("line_id", F.inline(F.array(maps)))
+        .unpivot(["line_id"], list(MAP_FIELDS), "map_name", "entries")
+        .select("line_id", "map_name", F.explode(text_map(F.col("entries"))).alias("entry_key", "entry_value"))
     )
 
 

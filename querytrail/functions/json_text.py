@@ -1,12 +1,14 @@
 """Strict reading of JSON text.
 
-``from_json`` alone is forgiving: it takes single quotes, ignores whatever follows the first value,
-keeps both entries of a repeated key and cannot tell ``"17"`` from ``17`` once it has made text of them.
-These expressions close those gaps.
+``from_json`` alone is forgiving: it takes single quotes, ignores whatever follows the first value, keeps both entries
+of a repeated key, rounds fractions to doubles and cannot tell ``"17"`` from ``17`` once it has made text of them.
+These expressions close those gaps, each in time that is about linear in the text.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, MapType, StringType, StructType
@@ -16,52 +18,68 @@ from querytrail.schema import TEXT_MAP
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "_error"}
 _PLAIN_DECIMAL_FORMAT = "0.0" + "#" * 339
 
+# Drawn anew in each run, so that no input can contain it.
+_MARK = f"~{uuid.uuid4().hex}"
+_BOOKEND = f'{{"{_MARK}":""}}'
+
+# The next number that parsing would round or refuse is group 2. Group 1 is all that lies before it since the last one.
+_UP_TO_FRAGILE_NUMBER = (
+    r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+"|-?+[0-9]{1,99}+(?![0-9.eE]))*+)'
+    r"(-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+)(?=\s*+[,\]}])"
+)
+_TRAILING_ZEROS = r"\A(-?+[0-9]++\.(?:[0-9]*[1-9]|0))0*+\z"
+_EXACT_AS_DOUBLE = r"\A-?+[0-9.]{1,15}+[eE][+-]?+[0-9]{1,2}+\z"
+
 
 def is_blank(text: Column) -> Column:
     return text.isNull() | text.rlike(r"\A\s*+\z")
 
 
 def fitting_fields(text: Column, schema: StructType) -> Column:
-    """The fields of a JSON object under ``schema``; a value that does not fit its type becomes null."""
-    return F.from_json(text, schema, _STRICT)
+    """The fields of a JSON object under ``schema``; a value that does not fit its type becomes null.
+
+    Here and in ``whole_object``, a text that comes out must go through ``as_written``, and a map through ``text_map``.
+    """
+    return F.from_json(_with_numbers_marked(text), schema, _STRICT)
 
 
 def whole_object(text: Column, shape: StructType | MapType) -> Column:
     """Parse ``text`` if it is exactly one JSON object, white space aside, and fits ``shape``; otherwise null.
 
-    Any value fits a string. The text is parsed as the first of two array elements,
-    so a cut-off text or one with a tail breaks the array instead of passing unnoticed.
+    Any value fits a string. The text is parsed as an array element between two that no text can forge.
+    A text that is cut off, has a tail or closes the array itself keeps one of them from its place.
     """
-    framed = F.concat(F.lit('{"_frame":['), text, F.lit(",null]}"))
-    frame = StructType().add("_frame", ArrayType(shape)).add("_error", StringType())
-    intact = F.filter(
-        F.array(F.from_json(framed, frame, _STRICT)),
-        lambda parsed: parsed["_error"].isNull() & (F.size(parsed["_frame"]) == 2),
-    )
-    return F.get(F.get(intact, 0)["_frame"], 0)
+    is_map = isinstance(shape, MapType)
+    element = shape if is_map else StructType(list(shape)).add(_MARK, StringType())
+    framed = F.concat(F.lit(f'{{"_frame":[{_BOOKEND},'), text, F.lit(f",{_BOOKEND}]}}"))
+
+    def only_object(parsed: Column) -> Column:
+        before, content, after = (F.get(parsed["_frame"], place) for place in range(3))
+        intact = parsed["_error"].isNull() & before[_MARK].isNotNull() & after[_MARK].isNotNull()
+        return F.when(intact, content if is_map else content.dropFields(f"`{_MARK}`"))
+
+    frame = StructType().add("_frame", ArrayType(element)).add("_error", StringType())
+    return F.transform(F.array(fitting_fields(framed, frame)), only_object)[0]
+
 
+def as_written(value: Column) -> Column:
+    """A value that was parsed as text, with the numbers in it exactly as its source wrote them."""
+    return F.when(value.contains(_MARK), F.regexp_replace(value, f'"?{_MARK}([^"]*+)"?', "$1")).otherwise(value)
 
-def last_entry_wins(entries: Column) -> Column:
-    """A parsed map in which only the last value of a repeated key is left."""
-    keys = F.map_keys(entries)
-    last_of_each = F.filter(
-        F.map_entries(entries),
-        lambda entry, position: ~F.array_contains(F.slice(keys, position + 2, F.size(keys)), entry["key"]),
-    )
-    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), F.map_from_entries(last_of_each)).otherwise(entries)
 
+def text_map(entries: Column) -> Column:
+    """A parsed map as loads store it: the last value of each key, a fraction in its shortest decimal form.
 
-def plain_decimals(entries: Column, text: Column) -> Column:
-    """Undo the scientific notation that parsing ``text`` gave to very large or small fractions in a map."""
+    No digit is lost. A number with an exponent is written out only where that is exact and at most 115 digits long.
+    """
 
-    def plain(_key: Column, value: Column) -> Column:
-        scientific = value.rlike(r"\A-?[0-9]\.[0-9]+E-?[0-9]+\z")
-        was_quoted = text.contains(F.concat(F.lit('"'), value, F.lit('"')))
-        written_out = F.call_function("format_number", value.cast("double"), F.lit(_PLAIN_DECIMAL_FORMAT))
-        return F.when(scientific & ~was_quoted, written_out).otherwise(value)
+    def shortest(_key: Column, value: Column) -> Column:
+        number = F.substr(value, F.lit(len(_MARK) + 1))
+        written_out = F.call_function("format_number", number.cast("double"), F.lit(_PLAIN_DECIMAL_FORMAT))
+        plain = F.when(number.rlike(_EXACT_AS_DOUBLE), written_out).otherwise(F.regexp_replace(number, _TRAILING_ZEROS, "$1"))
+        return F.when(value.startswith(_MARK), plain).otherwise(as_written(value))
 
-    has_exponent = F.array_join(F.map_values(entries), " ").rlike("[0-9]E")
-    return F.when(has_exponent, F.transform_values(entries, plain)).otherwise(entries)
+    return F.transform_values(_last_entry_wins(entries), shortest)
 
 
 def field_types(text: Column) -> Column:
@@ -78,10 +96,29 @@ def field_types(text: Column) -> Column:
             .when(value.startswith("{"), "object")
             .when(value.startswith("["), "array")
             .when(value.isin("true", "false"), "boolean")
-            .when(value.rlike(r"\A-?[0-9]+\z"), "integer")
+            .when(value.rlike(rf"\A(?:{_MARK})?-?[0-9]++\z"), "integer")
             .otherwise("fraction")
         )
 
     spaced = whole_object(F.replace(text, F.lit('"'), F.lit('" ')), TEXT_MAP)
-    types = F.transform(F.array(spaced), lambda fields: F.transform_values(last_entry_wins(fields), type_name))[0]
+    types = F.transform(F.array(spaced), lambda fields: F.transform_values(_last_entry_wins(fields), type_name))[0]
     return F.transform_keys(types, lambda key, _: F.replace(F.substr(key, F.lit(2)), F.lit('" '), F.lit('"')))
+
+
+def _with_numbers_marked(text: Column) -> Column:
+    """Turn fractions and very long integers into marked strings, which the parser hands on untouched."""
+    return F.regexp_replace(text, _UP_TO_FRAGILE_NUMBER, f'$1"{_MARK}$2"')
+
+
+def _last_entry_wins(entries: Column) -> Column:
+    """Leave only the last value of a repeated key, by sorting the entries and comparing neighbours."""
+
+    def numbered(entry: Column, place: Column) -> Column:
+        return F.struct(entry["key"].alias("key"), place.alias("place"), entry.alias("entry"))
+
+    def last_of_each(ordered: Column) -> Column:
+        return F.filter(ordered, lambda own, place: ~own["key"].eqNullSafe(F.get(ordered, place + 1)["key"]))["entry"]
+
+    keys, ordered = F.map_keys(entries), F.sort_array(F.transform(F.map_entries(entries), numbered))
+    distinct = F.map_from_entries(F.transform(F.array(ordered), last_of_each)[0])
+    return F.when(F.size(F.array_distinct(keys)) < F.size(keys), distinct).otherwise(entries)

@@ -12,12 +12,12 @@ import string
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_LITERAL_OR_COMMENT = (
-    r"(?s)['/-]"
-    r"(?:(?<=('))[^']*+'(?:'[^']*+')*+"  # the rest of a literal, which '' continues; group 1 is its quote
-    r"|(?<=-)-[^\n]*+"  # the rest of a line comment
-    r"|(?<=/)\*.*?\*/)"  # the rest of a block comment
-)
+_REST_OF_LITERAL = r"(?<=('))[^']*+'(?:'[^']*+')*+"  # '' continues a literal; group 1 is its quote
+_REST_OF_LINE_COMMENT = r"(?<=-)-[^\n]*+"
+_REST_OF_BLOCK_COMMENT = r"(?<=/)\*.*?\*/"
+_LITERAL_OR_LINE_COMMENT = rf"['-](?:{_REST_OF_LITERAL}|{_REST_OF_LINE_COMMENT})"
+_LITERAL_OR_COMMENT = rf"(?s)['/-](?:{_REST_OF_LITERAL}|{_REST_OF_LINE_COMMENT}|{_REST_OF_BLOCK_COMMENT})"
+_BEFORE_UNCLOSED_COMMENT = rf"\A(?:[^'/-]++|{_LITERAL_OR_COMMENT}|(?!/\*).)*+"
 _NUMBER = r"[0-9](?<![a-z0-9_].)[0-9]*+(?:\.[0-9]++)?"
 _QUOTED_OR_DIGITS = r"['0-9](?:(?<=')[^']*+'|(?<!')[0-9]*+)"
 _UNTIDY_SPACE = r"\s(?:\s++|(?<! ))"
@@ -45,8 +45,18 @@ def ascii_lower(text: Column) -> Column:
 
 
 def without_literals(text: Column | str) -> Column:
-    """Turn each quoted literal into ``?`` and delete comments, in one scan so that neither starts inside the other."""
-    emptied = F.regexp_replace(text, _LITERAL_OR_COMMENT, "$1$1")
+    """Turn each quoted literal into ``?`` and delete comments, in one scan so that neither starts inside the other.
+
+    Once a block comment proves unclosed, so are all later ones. Not trying those keeps the time linear.
+    """
+    text = F.col(text) if isinstance(text, str) else text
+
+    def around_unclosed(head: Column) -> Column:
+        tail = F.regexp_replace(F.substr(text, F.length(head) + 1), _LITERAL_OR_LINE_COMMENT, "$1$1")
+        return F.concat(F.regexp_replace(head, _LITERAL_OR_COMMENT, "$1$1"), tail)
+
+    head = F.when(text.contains("/*"), F.regexp_extract(text, _BEFORE_UNCLOSED_COMMENT, 0)).otherwise(text)
+    emptied = F.transform(F.array(head), around_unclosed)[0]
     return F.replace(emptied, F.lit("''"), F.lit("?"))
 
 

@@ -6,9 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from querytrail.functions.fields import present
-from querytrail.functions.fields import missing_key_reason
-from querytrail.functions.json_text import fitting_fields, is_blank, last_entry_wins, plain_decimals, whole_object
+from querytrail.functions.fields import missing_key_reason, present
+from querytrail.functions.json_text import as_written, fitting_fields, is_blank, text_map, whole_object
 from querytrail.schema import MAP_FIELDS, RECORD_FIELDS, RECORD_SCHEMA
 
 _ALL_AS_TEXT = StructType([StructField(name, StringType()) for name in RECORD_FIELDS])
@@ -33,7 +32,9 @@ def parse_records(rows: DataFrame, text_column: str) -> DataFrame:
         return F.when(as_text[name].isNotNull() & lost, name)
 
     def value(name: str) -> Column:
-        return (plain_decimals(last_entry_wins(typed[name]), text) if name in MAP_FIELDS else typed[name]).alias(name)
+        if name in MAP_FIELDS:
+            return text_map(typed[name]).alias(name)
+        return (typed[name] if name in _TYPED_FIELDS else as_written(typed[name])).alias(name)
 
     reason = (
         F.when(sound.isNull() & as_text.isNull(), F.when(is_blank(text), "blank").otherwise("malformed"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructType
 
-from querytrail.functions.json_text import fitting_fields, whole_object
+from querytrail.functions.json_text import as_written, fitting_fields, whole_object
 from querytrail.operators.latest import greatest_per_query
 from querytrail.schema import RECORD_FIELDS
 from querytrail.sources.json_records import accepted, parse_records, without_accepted_text
@@ -23,8 +23,8 @@ def open_pages(pages: DataFrame) -> DataFrame:
     return pages.withColumn("_envelope", F.explode(F.array(envelope))).select(
         *pages.columns,
         problem.alias("problem"),
-        "_envelope.next_page_token",
-        F.when(problem.isNull(), F.coalesce(records, F.array())).alias("res"),
+        as_written(F.col("_envelope.next_page_token")).alias("next_page_token"),
+        F.when(problem.isNull(), F.coalesce(F.transform(records, as_written), F.array())).alias("res"),
     )
 
 

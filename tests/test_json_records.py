@@ -2,18 +2,29 @@
 
 import json
 import random
+import time
 
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, MapType
 
-from querytrail.audits.inputs import map_entries
+from querytrail.audits.inputs import map_entries, page_chains, schema_drift
 from querytrail.functions.json_text import field_types
 from querytrail.schema import RECORD_SCHEMA
 from querytrail.sources.json_records import parse_records
+from querytrail.sources.pages import parse_pages
+from querytrail.sources.snapshot import PAGES_SCHEMA
 from tests.builders import frame, values
 
 KEYS = '"query_id":"a","query_start_time_ms":5'
+TAILS = [
+    f"{{{KEYS}}}",
+    f',{{{KEYS}}}],"has_next_page":false}}',
+    ',{"x":1}]}',
+    ",null]} junk",
+    ',{}],"x":[1',
+    f'],"_frame":[{{}},{{{KEYS}}}',
+]
 PYTHON_TYPES = {LongType: int, BooleanType: bool, MapType: dict}
 
 
@@ -46,6 +57,8 @@ def test_each_fault_gets_the_first_reason_that_applies(spark):
         f'{{{KEYS},"duration":17.0}}': ("bad_type", "duration"),
         f'{{{KEYS},"duration":1e3}}': ("bad_type", "duration"),
         f'{{{KEYS},"duration":9223372036854775808}}': ("bad_type", "duration"),
+        f'{{{KEYS},"duration":{"9" * 1200}}}': ("bad_type", "duration"),
+        f"{{{KEYS},1.5:1}}": ("malformed", None),
         f'{{{KEYS},"duration":1,"duration":"slow"}}': ("bad_type", "duration"),
         f'{{{KEYS},"duration":"slow","duration":1}}': (None, None),
         '{"is_final":"true","metrics":"{}"}': ("bad_type", "metrics"),
@@ -77,7 +90,7 @@ def test_randomly_damaged_lines_are_judged_like_a_plain_json_parser_would(spark)
     chance = random.Random(1)
 
     def damaged():
-        text = sound
+        text = sound + chance.choice(["", "", *TAILS])
         for _ in range(chance.randint(1, 2)):
             cut = chance.randrange(len(text))
             text = text[:cut] + chance.choice(["", *'{}[]",:\\ \t09.e-']) + text[cut + chance.randrange(3) :]
@@ -87,6 +100,47 @@ def test_randomly_damaged_lines_are_judged_like_a_plain_json_parser_would(spark)
     assert verdicts(spark, texts) == {text: verdict_in_python(text) for text in texts}
 
 
+def test_no_reader_takes_an_object_with_a_glued_record_or_the_tail_of_a_page(spark):
+    texts = [f'{{{KEYS},"metrics":{{"a":1}},"res":[{{{KEYS}}}]}}{tail}' for tail in TAILS]
+    assert set(verdicts(spark, texts).values()) == {("malformed", None)}
+    landed = lines(spark, *texts).withColumn("landed_at", F.lit(0))
+    assert map_entries(landed).isEmpty() and schema_drift(landed).isEmpty()
+    pages = frame(spark, PAGES_SCHEMA, [(number, None, 200, None, text) for number, text in enumerate(texts)])
+    assert values(parse_pages(pages), "reason") == [("malformed_page",)] * len(texts) and page_chains(pages).isEmpty()
+
+
+@pytest.mark.parametrize("reader", ["report", "line", "page"])
+def test_no_digit_of_a_number_is_lost(spark, reader):
+    expected = {
+        "0.0001": "0.0001",
+        '"1.0E-4"': "1.0E-4",
+        "[0.0001, 12345678.5]": "[0.0001,12345678.5]",
+        '{"x": "a 1.50 \\"", "y": 1e999}': '{"x":"a 1.50 \\"","y":1e999}',
+        "12345678901234567.5": "12345678901234567.5",
+        "1e999": "1e999",
+        "-1e-05": "-0.00001",
+        "2.000": "2.0",
+        "9" * 1200: "9" * 1200,
+    }
+    text = f'{{{KEYS},"metrics":{{' + ",".join(f'"{key}":{value}' for key, value in enumerate(expected)) + "}}"
+    if reader == "report":
+        entries = map_entries(lines(spark, text)).select("entry_key", "entry_value")
+    elif reader == "line":
+        entries = parse_records(lines(spark, text), "line_text").select(F.explode("metrics"))
+    else:
+        page = frame(spark, PAGES_SCHEMA, [(1, None, 200, None, f'{{"res":[{text}]}}')])
+        entries = parse_pages(page).select(F.explode("metrics"))
+    assert [value for _, value in values(entries)] == list(expected.values())
+
+
+def test_a_map_with_very_many_keys_and_a_repeated_one_does_not_stall_its_task(spark):
+    text = '{"metrics":{' + "".join(f'"k{number}":0.5,' for number in range(40_000)) + '"k7":1}}'
+    began = time.monotonic()
+    entries = dict(values(map_entries(lines(spark, text)), "entry_key", "entry_value"))
+    assert (len(entries), entries["k7"], entries["k39999"]) == (40_000, "1", "0.5")
+    assert time.monotonic() - began < 20
+
+
 def test_string_fields_take_any_value_as_text(spark):
     text = '{"query_id":17,"query_start_time_ms":5,"status":true,"query_text":{"b": [1, "é"]},"user_name":"\\u00e9\\n"}'
     parsed = parse_records(lines(spark, text), "line_text")
