@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -32,6 +34,9 @@ RECOMMENDED_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_defaults_in_use: Counter[tuple[SparkSession, str]] = Counter()
+_defaults_lock = threading.Lock()
+
 
 def session_builder() -> SparkSession.Builder:
     """A builder with the recommended settings. The master and the resources are left to ``spark-submit``."""
@@ -40,12 +45,22 @@ def session_builder() -> SparkSession.Builder:
 
 @contextmanager
 def by_default(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Inside the block, apply those of ``settings`` that the session's owner has not chosen."""
-    unset = {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
+    """Inside the block, apply those of ``settings`` that the session's owner has not chosen.
+
+    Jobs in several threads may share a session. A setting stays until the last block that asked for it has ended.
+    """
+    with _defaults_lock:
+        for name, value in settings.items():
+            if spark.conf.get(name, None) is None:
+                spark.conf.set(name, value)
+                _defaults_in_use.setdefault((spark, name), 0)
+        held = [(spark, name) for name in settings if (spark, name) in _defaults_in_use]
+        _defaults_in_use.update(held)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _defaults_lock:
+            _defaults_in_use.subtract(held)
+            for _, name in (key for key in held if not _defaults_in_use[key]):
+                del _defaults_in_use[spark, name]
+                spark.conf.unset(name)

@@ -1,5 +1,6 @@
 """What the library does to its surroundings: intermediate files and session settings."""
 
+from contextlib import ExitStack
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -45,3 +46,13 @@ def test_default_settings_yield_to_the_owner_and_do_not_outlast_their_block(spar
     with by_default(spark, {unchosen: "5", chosen: "999"}):
         assert (spark.conf.get(unchosen), spark.conf.get(chosen)) == ("5", "8")
     assert spark.conf.get(unchosen, None) is None
+
+
+def test_a_default_stays_until_the_last_of_two_overlapping_jobs_ends(spark):
+    name = "spark.sql.files.maxRecordsPerFile"
+    first_job = ExitStack()
+    first_job.enter_context(by_default(spark, {name: "5"}))
+    with by_default(spark, {name: "5"}):
+        first_job.close()
+        assert spark.conf.get(name) == "5"
+    assert spark.conf.get(name, None) is None
