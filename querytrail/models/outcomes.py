@@ -25,9 +25,9 @@ from querytrail.scratch import staged
 
 HASHED_FEATURES = 2**16
 MAX_ITERATIONS = 20
+LONGEST_PREDICTION_MS = 1e13
 
 _CLAUSE_WORDS = r"(?i)\s(distinct|group|limit|order|over|union|where)\s"
-_LONGEST_LOG_MS = 30.0
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ class QueryFeatures:
             "statement_type",
             "user_id",
             "warehouse_id",
-            table_count=F.least(F.size(tables), F.lit(8)),
+            table_count=F.size(tables),
             text_size=F.floor(F.log2(F.octet_length("query_text") + 1)),
             shape=F.xxhash64(masked_shape(text)),
             hour=utc_hour("query_start_time"),
@@ -79,26 +79,29 @@ class OutcomeModel:
         return scored.select(*queries.columns, self.estimate.alias("estimate"))
 
 
-def fit_durations(history: DataFrame, features: QueryFeatures) -> OutcomeModel:
-    """Ridge regression of ln(1 + duration) over the finished queries."""
+def fit_durations(history: DataFrame, features: QueryFeatures, max_iterations: int = MAX_ITERATIONS) -> OutcomeModel:
+    """Ridge regression of ln(1 + duration) over all finished queries, in at most ``max_iterations`` L-BFGS steps."""
 
     def learner(rows: int) -> Estimator:
-        return LinearRegression(regParam=60 / rows, standardization=False, solver="l-bfgs", maxIter=MAX_ITERATIONS)
+        return LinearRegression(regParam=60 / rows, standardization=False, solver="l-bfgs", maxIter=max_iterations)
 
     return _fit(history.withColumn("label", F.log1p(_finished_duration())), features, learner, F.col("prediction"))
 
 
-def predict_durations(model: OutcomeModel, queries: DataFrame) -> DataFrame:
-    """Each query's ``predicted_ms``, beside its ``actual_ms`` if it has finished."""
-    predicted = F.expm1(F.least(F.greatest("estimate", F.lit(0.0)), F.lit(_LONGEST_LOG_MS))).alias("predicted_ms")
+def predict_durations(model: OutcomeModel, queries: DataFrame, longest_ms: float = LONGEST_PREDICTION_MS) -> DataFrame:
+    """Each query's ``predicted_ms``, beside its ``actual_ms`` if it has finished.
+
+    The effects of a query's terms multiply. ``longest_ms`` keeps the product finite for one with very many terms.
+    """
+    predicted = F.least(F.expm1(F.greatest("estimate", F.lit(0.0))), F.lit(float(longest_ms))).alias("predicted_ms")
     return model.score(queries).select("query_id", _finished_duration().alias("actual_ms"), predicted)
 
 
-def fit_failures(history: DataFrame, features: QueryFeatures) -> OutcomeModel:
-    """Logistic regression of failed against finished queries."""
+def fit_failures(history: DataFrame, features: QueryFeatures, max_iterations: int = MAX_ITERATIONS) -> OutcomeModel:
+    """Logistic regression of all failed against all finished queries, in at most ``max_iterations`` L-BFGS steps."""
 
     def learner(rows: int) -> Estimator:
-        return LogisticRegression(regParam=10 / rows, standardization=False, maxIter=MAX_ITERATIONS)
+        return LogisticRegression(regParam=10 / rows, standardization=False, maxIter=max_iterations)
 
     risk = vector_to_array(F.col("probability"))[1]
     return _fit(history.withColumn("label", _failed().cast("double")), features, learner, risk)
