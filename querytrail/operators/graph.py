@@ -20,21 +20,26 @@ _STEPS_PER_WRITE = 4
 def shortest_hops(links: DataFrame) -> DataFrame:
     """Every pair of different nodes with a path from ``src`` to ``dst``, and its fewest ``hops``.
 
-    The known depth doubles with each step: a shortest path of up to twice that depth begins with a shortest path
-    of exactly that depth. Extending only those keeps the join close to the size of the result.
+    A breadth-first search from all nodes at once. Only the pairs that were just found are extended, by one link at
+    a time, so the joins yield about a row per pair and outgoing link, and no stored pair is written again.
+    Pairs that were known before are weeded out at every fourth link.
     """
-    folder = new_folder(links.sparkSession, "paths")
-    paths, depth = materialize(links.select("src", "dst", F.lit(1).alias("hops")), folder), 1
-    while not (longest := paths.where(F.col("hops") == depth)).isEmpty():
-        extended = (
-            longest.select("src", F.col("dst").alias("via"))
-            .join(paths.withColumnRenamed("src", "via"), "via")
-            .where(F.col("src") != F.col("dst"))
-            .select("src", "dst", (F.col("hops") + depth).alias("hops"))
-        )
-        paths = materialize(paths.unionByName(extended).groupBy("src", "dst").agg(F.min("hops").alias("hops")), folder)
-        depth *= 2
-    return paths
+    spark = links.sparkSession
+    folder = new_folder(spark, "paths")
+    links = materialize(links.select("src", "dst"), folder)
+    frontier = links.withColumn("hops", F.lit(1))
+    found, depth, known = [frontier], 1, frontier.limit(0)
+    while True:
+        for _ in range(_STEPS_PER_WRITE):
+            frontier = _one_link_further(frontier, links).distinct()
+            found.append(frontier)
+        depth += _STEPS_PER_WRITE
+        nearest = reduce(DataFrame.union, found).groupBy("src", "dst").agg(F.min("hops").alias("hops"))
+        new = materialize(nearest.join(known, ["src", "dst"], "left_anti"), folder / "known")
+        known = spark.read.schema(new.schema).parquet((folder / "known").path, recursiveFileLookup=True)
+        found, frontier = [], new.where(F.col("hops") == depth)
+        if frontier.isEmpty():
+            return known
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -86,6 +91,11 @@ def page_rank(links: DataFrame, iterations: int, damping: float) -> DataFrame:
     return reaches.groupBy("node").agg(F.sum(F.lit(amounts)[F.col("step")] * F.col("reach")).alias("score"))
 
 
+def _one_link_further(paths: DataFrame, links: DataFrame) -> DataFrame:
+    joined = paths.withColumnRenamed("dst", "via").join(links.withColumnRenamed("src", "via"), "via")
+    return joined.where(F.col("src") != F.col("dst")).select("src", "dst", (F.col("hops") + 1).alias("hops"))
+
+
 def _smallest_neighbour(edges: DataFrame, node_as: str) -> DataFrame:
     return edges.groupBy(F.col("larger").alias(node_as)).agg(F.min("smaller").alias("smallest"))
 
