@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from querytrail.reports import lineage
+from querytrail.reports.clustering_keys import advise_clustering_keys
 from querytrail.reports.column_lineage import trace_columns
 from querytrail.sources.snapshot import Snapshot
 
@@ -32,3 +33,9 @@ def table_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The source columns that feed each written column."""
     return trace_columns(Snapshot(spark, data_dir).history)
+
+
+def clustering_key_advice(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each table, the four columns that the most time-consuming queries and job statements filter or join on."""
+    data = Snapshot(spark, data_dir)
+    return advise_clustering_keys(data.history.unionByName(data.job_statements, allowMissingColumns=True), data.catalog)

@@ -1,56 +1,26 @@
 """Which source columns feed each written column, from the text of the statements alone.
 
-Runs are first reduced to distinct statement shapes. Windows over a shape's tokens cut it into the items of its
-clauses, and joins then resolve aliases, named subqueries and nested ones down to tables. This covers INSERT ...
-SELECT, CREATE ... AS SELECT, MERGE and UPDATE, with joins, unions, subqueries and WITH.
-
+Joins over the items of a statement's clauses resolve aliases, named subqueries and nested ones down to tables.
 No catalog is consulted, which sets the limits. An INSERT without a column list is taken to fill columns of the
 same names, and an unqualified column is attributed to every table it could come from.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.folders import Folder
 from querytrail.functions.fields import has_status, present
-from querytrail.functions.sql_text import normalized_shape
+from querytrail.operators import clauses
+from querytrail.operators.clauses import OUTERMOST, after_qualifier, is_plain, mentions_in, written_name
 from querytrail.scratch import materialize, new_folder
 
-_OUTERMOST = 2**31 - 1
+_DERIVATIONS = ["star", "copied", "computed", "unresolved"]
+_STAR, _COPIED, _COMPUTED, _UNRESOLVED = range(4)
 
-# The SQL keywords that begin a clause, and those that can stand in an expression without being a column.
-_CLAUSES = (
-    "except from group having insert intersect into join lateral limit matched on order overwrite qualify "
-    "select set union update using values where window with"
-).split()
-_EXPRESSION_WORDS = (
-    "all and as asc between by case current current_date current_timestamp desc distinct else end false following "
-    "from ilike in interval is like not null nulls or order over partition preceding range rlike row rows then true "
-    "unbounded when where"
-).split()
+_BRANCH = ["statement", "scope", "branch"]
 
-# A dotted name, possibly ending in a star, or any other single character.
-_TOKEN = r"(?U)(?:\w++\.)*+(?:\w++|\*)|\S"
-# The beginning of a writing statement; the groups are its table and its column list.
-_TARGET = (
-    r"(?U)\A(?:with .*?\) ?)?(?:insert (?:into|overwrite)(?: table)?|merge into|update|"
-    r"(?:create|replace|create or replace) (?:table|view|materialized view)(?: if not exists)?) ([\w.]++)"
-    r"(?: ?\((?!select )([\w, ]++)\))?"
-)
-# Rewrites before cutting: drop words that would end a clause wrongly, and select from a query in brackets.
-_MISLEADING_WORDS = r"\bwhen (?:not )?(?=matched\b)|(?<= distinct) from\b|;"
-_BRACKETED_QUERY = r"\A((?:create|replace) [^(]* as|insert \w++(?: table)? [\w.]++) ?(?=\( ?(?:select|with) )"
-# The items of clauses, with a space between any two tokens: "table [as] alias", "name as #scope",
-# "expression [as] name", "column = expression", and a column or star alone.
-_RELATION = r"(?U)\A(#[0-9]++|[\w.]++)(?! \()(?: (?:as )?(\w++))?"
-_NAMED_SUBQUERY = r"(?U)\A(?:recursive )?(\w++)(?: \([^)]*+\))? as (#[0-9]++)"
-_ALIASED = r"(?U)\A(.*[\w)?])(?<! as)(?: as)? (?!(?:end|null|true|false)\z)(\w++)\z"
-_ASSIGNMENT = r"(?U)\A(?:\w++\.)*+(\w++) = (.*)"
-_PLAIN_COLUMN = r"(?U)\A(?:\w++\.)*+(?:\w++|\*)\z"
-# In an expression, a subquery or a name that is no function, type, interval unit or prefix of a literal.
-_MENTION = r"(?U)#[0-9]++|(?<![\w.#]| as | \? )[\w.]++(?! [(?]| from |\*)"
 # In a whole shape, "catalog.schema.table [as] alias" and "alias.column".
 _ALIASED_TABLE = r"\b(?:from|join|using|into|update) (\w++\.\w++\.\w++) (?:as )?(?=(\w++))"
 _QUALIFIED_COLUMN = r"(?<![\w.])\w++\.\w++(?![.(])"
@@ -62,37 +32,38 @@ def trace_columns(history: DataFrame, known_columns: DataFrame | None = None) ->
     ``derivation`` is ``computed`` if some statement passes the source through an expression, else ``copied``,
     or ``star`` if only a ``*`` carries it. A star gives a row from ``*`` to ``*`` and one for each column of its
     table in ``known_columns`` (table_name, column_name), by default the columns that any statement mentions.
+    A column made of constants has no row. One that cannot be traced has a row without a source, as ``unresolved``.
     """
     folder = new_folder(history.sparkSession, "columns")
     shapes = materialize(
         history.where(has_status("FINISHED") & F.isnotnull("query_text"))
-        .groupBy(F.replace(normalized_shape("query_text"), F.lit("`")).alias("shape"))
+        .groupBy(clauses.statement_shape("query_text").alias("shape"))
         .agg(F.count("*").alias("queries"), F.max("query_start_time").alias("last_written")),
         folder,
     )
-    statements = shapes.where(F.col("shape").rlike(_TARGET)).withColumns(
-        {
-            "statement": F.xxhash64("shape"),
-            "target_table": F.regexp_extract("shape", _TARGET, 1),
-            "column_list": F.regexp_extract_all(F.regexp_extract("shape", _TARGET, 2), F.lit(r"(?U)(\w+)[^,]*")),
-        }
-    )
-    items = materialize(_clause_items(statements), folder)
-    links = _down_to_tables(materialize(_mentions(_outputs(items, statements), _relations(items)), folder), folder)
+    statements = clauses.with_targets(shapes).where(present("target_table"))
+    items = materialize(clauses.clause_items(statements), folder)
+    column_lists = clauses.column_lists_of(items).union(statements.select("statement", F.lit(OUTERMOST), "column_list"))
+    outputs = materialize(clauses.outputs_of(items, column_lists), folder)
+    mentions = _through_lateral_views(_mentions(outputs), clauses.lateral_views_of(items), folder)
+    links = _down_to_tables(materialize(_links(mentions, clauses.relations_of(items)), folder), folder)
 
     known = (mentioned_columns(shapes) if known_columns is None else known_columns).toDF("relation", "known")
     stars = links.where((F.col("name") == "*") & (F.col("column") == "*"))
     expanded = stars.join(known, "relation").withColumns({"name": F.col("known"), "column": F.col("known")})
-    link = ["target_table", "target_column", "source_table", "source_column"]
+    written = outputs.where((F.col("scope") == OUTERMOST) & (F.col("name") != "*")).select("statement", "name")
+    unresolved = written.join(links, written.columns, "left_anti").withColumn("derivation", F.lit(_UNRESOLVED))
+    link = {"target_table": "target_table", "name": "target_column", "relation": "source_table", "column": "source_column"}
     return (
-        links.unionByName(expanded.drop("known"))
+        links.where(present("relation"))
+        .unionByName(expanded.drop("known"))
+        .unionByName(unresolved, allowMissingColumns=True)
         .groupBy("statement", "name", "relation", "column")
         .agg(F.max("derivation").alias("derivation"))
         .join(statements, "statement")
-        .withColumnsRenamed({"name": "target_column", "relation": "source_table", "column": "source_column"})
-        .groupBy(*link)
+        .groupBy(*[written_name(name).alias(alias) for name, alias in link.items()])
         .agg(
-            F.lit(["star", "copied", "computed"])[F.max("derivation")].alias("derivation"),
+            F.lit(_DERIVATIONS)[F.max("derivation")].alias("derivation"),
             F.sum("queries").alias("queries"),
             F.max("last_written").alias("last_written"),
         )
@@ -116,127 +87,49 @@ def mentioned_columns(shapes: DataFrame) -> DataFrame:
     )
 
 
-def _scoped_tokens(statements: DataFrame) -> DataFrame:
-    """Each token with the ``scope``, or subquery, that it is in and its ``nesting`` in brackets there.
-
-    A scope is numbered by the position of its closing bracket, and stands in its parent as the token ``#number``.
-    Whatever a scope reads from thus has a smaller number than the scope itself.
-    """
-    token, in_order = F.col("token"), Window.partitionBy("statement").orderBy("position")
-    opens, closes = token == "(", token == ")"
-    opens_scope, closes_scope = opens & F.col("holds_query"), closes & F.col("holds_query")
-
-    def depth(opening: Column, closing: Column) -> Column:
-        return F.count_if(opening).over(in_order) - F.count_if(closing).over(in_order) + closing.cast("int")
-
-    def from_opening(opening: Column, value: Column, level: str) -> Column:
-        return F.last(F.when(opening, value), True).over(Window.partitionBy("statement", level).orderBy("position"))
+def _mentions(outputs: DataFrame) -> DataFrame:
+    """Each ``mention`` in the expression of an output, or null for a constant. ``derivation`` is a rank."""
+    expression = F.col("expression")
+    derivation = F.when(~is_plain(expression), _COMPUTED).when(expression.endswith("*"), _STAR).otherwise(_COPIED)
+    mention = F.explode_outer(mentions_in(expression)).alias("mention")
+    return outputs.select(*_BRANCH, "name", derivation.alias("derivation"), mention)
 
-    text = F.regexp_replace(F.regexp_replace("shape", _MISLEADING_WORDS, ""), _BRACKETED_QUERY, "$1 select * from ")
-    closing_position = F.max("position").over(Window.partitionBy("statement", "bracket"))
-    return (
-        statements.repartition("statement")
-        .select("statement", F.posexplode(F.regexp_extract_all(text, F.lit(_TOKEN), 0)).alias("position", "token"))
-        .withColumns({"depth": depth(opens, closes), "next": F.lead(token).over(in_order)})
-        .withColumn("holds_query", from_opening(opens, F.col("next").isin("select", "with"), "depth").eqNullSafe(True))
-        .withColumn("level", depth(opens_scope, closes_scope))
-        .withColumn("bracket", from_opening(opens_scope, F.struct("position", "depth"), "level"))
-        .withColumn("scope", F.when(F.isnull("bracket"), _OUTERMOST).otherwise(closing_position))
-        .where(~closes_scope)
-        .select(
-            "statement",
-            "position",
-            F.when(opens_scope, F.lag("scope").over(in_order)).otherwise(F.col("scope")).alias("scope"),
-            F.when(opens_scope, F.concat(F.lit("#"), "scope")).otherwise(token).alias("token"),
-            (F.col("depth") - F.coalesce("bracket.depth", F.lit(0))).alias("nesting"),
-        )
-    )
 
+def _through_lateral_views(mentions: DataFrame, views: DataFrame, folder: Folder) -> DataFrame:
+    """Replace the mentions of generated columns by those in the generator, which can only use the views before it."""
+    mention = F.col("mention")
+    column = F.substring_index(F.coalesce(after_qualifier(mention, "qualifiers"), mention), ".", 1)
+    generates = [F.col(name) == F.col(f"view_{name}") for name in _BRANCH]
+    generates += [F.array_contains("columns", column), F.col("item") < F.col("before")]
+    views = views.withColumnsRenamed({name: f"view_{name}" for name in _BRANCH})
+    mentions = mentions.withColumn("before", F.lit(OUTERMOST).cast("long"))
+    while not (generated := mentions.join(views, generates)).isEmpty():
+        sources = F.explode_outer(mentions_in(F.col("expression")))
+        replaced = generated.select(*_BRANCH, "name", F.lit(_COMPUTED), sources, "item")
+        mentions = materialize(mentions.join(views, generates, "left_anti").union(replaced).distinct(), folder)
+    return mentions
 
-def _clause_items(statements: DataFrame) -> DataFrame:
-    """The ``text`` of each comma-separated item of each ``clause``. ``branch`` numbers the SELECTs of a union."""
-    token, nesting = F.col("token"), F.col("nesting")
-    in_scope = Window.partitionBy("statement", "scope").orderBy("position")
-    begins_clause = (nesting == 0) & token.isin(_CLAUSES)
-    in_row_list = F.col("clause").isin("insert", "values") & (nesting == 1)
-    separates = begins_clause | ((token == ",") & (nesting == 0)) | (token.isin("(", ",", ")") & in_row_list)
-    words = F.sort_array(F.collect_list(F.struct("position", token)))["token"]
-    return (
-        _scoped_tokens(statements)
-        .withColumn("clause", F.last(F.when(begins_clause, token), True).over(in_scope))
-        .withColumn("branch", F.count_if(begins_clause & (token == "select")).over(in_scope))
-        .withColumn("item", F.count_if(separates).over(in_scope))
-        .where(~separates)
-        .groupBy("statement", "scope", "branch", "item", "clause")
-        .agg(F.array_join(words, " ").alias("text"))
-    )
 
+def _links(mentions: DataFrame, relations: DataFrame) -> DataFrame:
+    """Links within one scope: an output ``name`` uses a ``column`` of a ``relation``, which is null for a constant.
 
-def _relations(items: DataFrame) -> DataFrame:
-    """What each branch reads, a table or a ``#scope``, with the names that qualify its columns."""
-    name = F.regexp_extract("text", _RELATION, 1)
-    named = items.where(F.col("clause") == "with").select(
-        "statement",
-        F.regexp_extract("text", _NAMED_SUBQUERY, 1).alias("relation"),
-        F.regexp_extract("text", _NAMED_SUBQUERY, 2).alias("subquery"),
-    )
-    qualifiers = F.array(F.regexp_extract("text", _RELATION, 2), name, F.substring_index(name, ".", -1))
-    return (
-        items.where(F.col("clause").isin("from", "join", "using", "into", "update") & (name != ""))
-        .withColumns({"relation": name, "qualifiers": qualifiers, "is_target": F.col("clause").isin("into", "update")})
-        .join(named, ["statement", "relation"], "left")
-        .withColumn("relation", F.coalesce("subquery", "relation"))
-        .select("statement", "scope", "branch", "relation", "qualifiers", "is_target")
-    )
-
-
-def _outputs(items: DataFrame, statements: DataFrame) -> DataFrame:
-    """The ``name`` and ``expression`` of every column that a branch selects, sets or inserts."""
-    clause, is_star = F.col("clause"), F.col("text") == "*"
-    text = F.regexp_replace("text", r"\A(?:distinct|all) ", "")
-
-    def part(pattern: str, group: int) -> Column:
-        return F.nullif(F.regexp_extract(text, pattern, group), F.lit(""))
-
-    own_name = F.when(text.rlike(_PLAIN_COLUMN), F.substring_index(text, ".", -1))
-    name = F.coalesce(part(_ALIASED, 2), own_name, F.concat(F.lit("_c"), "place"))
-    in_clause = Window.partitionBy("statement", "scope", "branch", clause).orderBy("item")
-    # The first branch of a union names the columns of the others, and a MERGE's column list names its values.
-    same_place = Window.partitionBy("statement", "scope", clause == "select", clause == "set", "place").orderBy("item")
-    first_name = F.first(F.nullif("name", F.lit("*")), True).over(same_place)
-    named_by_place = (clause != "set") & (F.col("name") != "*")
-    listed_name = F.when(F.col("scope") == _OUTERMOST, F.get("column_list", F.col("place").cast("int")))
-    return (
-        items.where(clause.isin("select", "set", "insert", "values"))
-        .join(statements.select("statement", "column_list"), "statement")
-        .withColumn("place", F.count_if((clause == "select") | ~is_star).over(in_clause) - 1)
-        .withColumn("name", F.when((clause == "set") & ~is_star, part(_ASSIGNMENT, 1)).otherwise(name))
-        .withColumn("expression", F.coalesce(F.when(clause == "set", part(_ASSIGNMENT, 2)), part(_ALIASED, 1), text))
-        .withColumn("given_name", F.when(named_by_place, F.coalesce(listed_name, first_name)))
-        .where((clause != "insert") | is_star)
-        .select("statement", "scope", "branch", F.coalesce("given_name", "name").alias("name"), "expression")
-        .where(present("name"))
-    )
-
-
-def _mentions(outputs: DataFrame, relations: DataFrame) -> DataFrame:
-    """Links within one scope: an output ``name`` uses a ``column`` of a ``relation``. ``derivation`` is a rank."""
-    expression, mention = F.col("expression"), F.col("mention")
-    is_plain = expression.rlike(_PLAIN_COLUMN)
-    found = F.when(is_plain, F.array(expression)).otherwise(F.regexp_extract_all(expression, F.lit(_MENTION), 0))
-    mentions = outputs.withColumn("mention", F.explode(F.array_except(found, F.lit(_EXPRESSION_WORDS)))).withColumns(
-        {
-            "derivation": F.when(~is_plain, 2).when(expression.endswith("*"), 0).otherwise(1),
-            "qualifier": F.regexp_extract(mention, r"\A(.*)\.", 1),
-            "column": F.substring_index(mention, ".", -1),
-        }
+    A dotted name that begins with no qualifier of the statement is a field of a struct column.
+    """
+    mention, path = F.col("mention"), F.col("path")
+    in_use = relations.groupBy("statement").agg(F.flatten(F.collect_set("qualifiers")).alias("all_qualifiers"))
+    unqualified = after_qualifier(mention, "all_qualifiers").isNull() & ~(F.col("is_target") & (mention == "*"))
+    of_relations = (
+        mentions.where(~mention.startswith("#"))
+        .join(relations, _BRANCH)
+        .join(in_use, "statement")
+        .withColumn("path", F.coalesce(after_qualifier(mention, "qualifiers"), F.when(unqualified, mention)))
+        .where(present("path"))
+        .withColumn("column", F.substring_index(path, ".", 1))
+        .withColumn("derivation", F.when(path.contains("."), _COMPUTED).otherwise(F.col("derivation")))
     )
-    unqualified = (F.col("qualifier") == "") & ~(F.col("is_target") & (mention == "*"))
-    qualified = (F.col("qualifier") != "") & F.array_contains("qualifiers", F.col("qualifier"))
-    of_relations = mentions.where(~mention.startswith("#")).join(relations, ["statement", "scope", "branch"])
-    of_subqueries = mentions.where(mention.startswith("#")).withColumns({"relation": mention, "column": F.lit("*")})
+    others = mentions.where(mention.isNull() | mention.startswith("#"))
     link = ["statement", "scope", "name", "relation", "column", "derivation"]
-    return of_relations.where(unqualified | qualified).select(*link).unionByName(of_subqueries.select(*link))
+    return of_relations.select(*link).union(others.withColumns({"relation": mention, "column": F.lit("*")}).select(*link))
 
 
 def _down_to_tables(links: DataFrame, folder: Folder) -> DataFrame:
@@ -248,14 +141,14 @@ def _down_to_tables(links: DataFrame, folder: Folder) -> DataFrame:
     def inner(name: str) -> Column:
         return F.col(f"inner.{name}")
 
-    in_subquery = F.col("relation").startswith("#")
+    in_subquery = F.col("relation").startswith("#").eqNullSafe(True)
     feeds = [
         outer("statement") == inner("statement"),
         outer("relation") == F.concat(F.lit("#"), inner("scope")),
         inner("scope") < outer("scope"),
         (outer("column") == inner("name")) | (outer("column") == "*") | (inner("name") == "*"),
     ]
-    current = links.where(F.col("scope") == _OUTERMOST)
+    current = links.where(F.col("scope") == OUTERMOST)
     while not current.where(in_subquery).isEmpty():
         deeper = current.alias("outer").join(links.alias("inner"), feeds)
         deeper = deeper.select(

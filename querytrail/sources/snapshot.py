@@ -22,6 +22,8 @@ REQUESTS_SCHEMA = (
     "backfill_period string, start_time timestamp_ltz, end_time timestamp_ltz, user_ids array<long>, "
     "warehouse_ids array<string>, only_current_user boolean, caller_id long"
 )
+CATALOG_SCHEMA = "table_id long, table_name string, column_names array<string>"
+JOB_STATEMENTS_SCHEMA = "statement_id long, query_start_time timestamp_ltz, status string, duration long, query_text string"
 
 
 @dataclass(frozen=True)
@@ -72,5 +74,15 @@ class Snapshot:
         """Load settings that people submitted, not yet validated."""
         return self._read("load_requests", REQUESTS_SCHEMA)
 
+    @property
+    def catalog(self) -> DataFrame:
+        """The columns of the tables that statements name. Of two rows for one name, the greater id is current."""
+        return self._read("table_columns", CATALOG_SCHEMA)
+
+    @property
+    def job_statements(self) -> DataFrame:
+        """The runs of the statements of transformation jobs."""
+        return self._read("job_statements", JOB_STATEMENTS_SCHEMA)
+
     def _read(self, name: str, schema: StructType | str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self.path(name))

@@ -1,6 +1,7 @@
 """What is read out of statements and error messages. All of the texts are made up for the tests."""
 
 import itertools
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -24,6 +25,8 @@ def test_normalized_shapes(spark):
         "x IN (1, 2.5 ,'a','b') AND t0.c_1 > .5": "x in (?) and t0.c_1 > .?",
         "'a'/**/'b' 'open": "?? 'open",
         "É İ /* open": "É İ /* open",
+        "/*/ 'a' /**/ */* 'b' -- c": "*/* ?",
+        "'/*' /* x */ /*/ 'a' /* -- c": "? /*/ ? /*",
         "a-1/2": "a-?/?",
         " -- only a comment": "",
     }
@@ -46,6 +49,12 @@ def test_very_long_texts_are_read_to_their_end(spark):
     assert applied(spark, table_names, [text])[text] == ["a.b.c"]
 
 
+def test_very_many_unclosed_comments_do_not_stall_a_task(spark):
+    text, began = "/**/" + "/* " * 100_000 + "'last' -- gone", time.monotonic()
+    assert applied(spark, normalized_shape, [text])[text] == "/* " * 100_000 + "?"
+    assert time.monotonic() - began < 20
+
+
 COLUMN_CASES = {
     "INSERT INTO {} SELECT p.a, sum(q.b) AS total, count(*) n FROM c.s.p p JOIN c.s.q AS q ON p.k = q.k GROUP BY 1": {
         "a < p.a copied",
@@ -89,6 +98,31 @@ COLUMN_CASES = {
         "b < q.b star",
         "k < q.k star",
     },
+    "INSERT INTO {} SELECT s.addr.city AS city, addr.zip FROM c.s.r s": {
+        "city < r.addr computed",
+        "zip < r.addr computed",
+    },
+    "INSERT INTO {} SELECT `Order id` AS oid, r.`from` `it's` FROM c.s.r": {
+        "oid < r.order id copied",
+        "it's < r.from copied",
+    },
+    "INSERT INTO {} SELECT substring(name FROM 2 FOR k) AS n, tags[0] t FROM c.s.r": {
+        "n < r.name computed",
+        "n < r.k computed",
+        "t < r.tags computed",
+    },
+    "INSERT INTO {} SELECT x AS y FROM c.s.r LATERAL VIEW explode(tags) v AS x": {"y < r.tags computed"},
+    "INSERT INTO {} SELECT w.z FROM c.s.r LATERAL VIEW posexplode(r.m) v AS p, m LATERAL VIEW explode(m) w AS z": {
+        "z < r.m computed"
+    },
+    "INSERT INTO {} SELECT transform(arr, e -> e + 1) x, zip_with(a, a, (p, q) -> p.f * q) y FROM c.s.r": {
+        "x < r.arr computed",
+        "y < r.a computed",
+    },
+    'INSERT INTO {} SELECT "hello" AS g, k FROM (SELECT "it\'s" AS k FROM c.s.r)': set(),
+    "INSERT INTO {} PARTITION (d) (k, v) SELECT a, b FROM c.s.r": {"k < r.a copied", "v < r.b copied"},
+    "INSERT INTO {} WITH w (x, y) AS (SELECT a AS y, b FROM c.s.r) SELECT y FROM w": {"y < r.b copied"},
+    "INSERT INTO {} SELECT i.lost FROM (SELECT a FROM c.s.r) i": {"lost < .None unresolved"},
     "INSERT INTO {} VALUES (1, 'a')": set(),
     "SELECT a FROM {}": set(),
     "INSERT INTO {} SELECT )) ((": set(),
@@ -106,7 +140,7 @@ def column_links(spark):
 @pytest.mark.parametrize(("number", "text"), list(enumerate(COLUMN_CASES)))
 def test_column_lineage(column_links, number, text):
     links = [link for link in column_links if link[0] == f"c.s.t{number}"]
-    described = {f"{name} < {table[4:]}.{column} {how}" for _, name, table, column, how, *_ in links}
+    described = {f"{name} < {(table or '')[4:]}.{column} {how}" for _, name, table, column, how, *_ in links}
     assert described == {link.replace("SELF", f"t{number}") for link in COLUMN_CASES[text]}
     assert all(link[5:] == (2, at("04-02")) for link in links)
 
