@@ -12,13 +12,19 @@ from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType, StructField, StructType, VariantType
 
 from querytrail.clock import midnight
 from querytrail.functions.fields import present
 from querytrail.functions.quoting import quoted_name
+from querytrail.functions.sql_text import fingerprint
 from querytrail.operators.lookup import look_up
-from querytrail.schema import TEXT_MAP
+
+_LOSSLESS_JSON = {
+    "ignoreNullFields": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
 
 
 def merge_bound(start_time: datetime | None) -> datetime:
@@ -75,20 +81,14 @@ def overwrite_matches(stored: DataFrame, batch: DataFrame, version: Sequence[str
 def without_unchanged(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch less the rows that equal every stored row with their query_id, and so would change nothing.
 
-    ``stored`` needs all of the batch's columns. Only a 64-bit digest per id is shuffled for it, and the digests are
-    compared by order rather than as join keys, so a batch that is partitioned by id is not shuffled again.
+    ``stored`` needs all of the batch's columns. Only a digest per id is shuffled for it: the SHA-256 of the row as JSON,
+    which keeps every null in its place. Digests are compared by order rather than as join keys, so a batch that is
+    partitioned by id is not shuffled again.
     """
-
-    def hashable(field: StructField) -> Column:
-        value = F.col(quoted_name(field.name))
-        if field.dataType == TEXT_MAP:
-            return F.map_entries(value)
-        return F.to_json(value) if isinstance(field.dataType, (ArrayType, MapType, StructType, VariantType)) else value
-
-    # A hash passes over nulls, so their places have to be part of it.
-    digest = F.xxhash64(*map(hashable, batch.schema), *[F.isnull(quoted_name(name)) for name in batch.columns])
-    by_id = stored.groupBy(F.col("query_id").alias("_id"))
-    digests = by_id.agg(F.min(digest).alias("_low"), F.max(digest).alias("_high"))
+    row = F.struct(*[F.col(quoted_name(name)).alias(str(place)) for place, name in enumerate(batch.columns)])
+    digest = fingerprint(F.to_json(row, _LOSSLESS_JSON))
+    by_id = stored.select(F.col("query_id").alias("_id"), digest.alias("_digest")).groupBy("_id")
+    digests = by_id.agg(F.min("_digest").alias("_low"), F.max("_digest").alias("_high"))
     same = [F.col("query_id") == F.col("_id"), F.col("_digest") <= F.col("_low"), F.col("_digest") >= F.col("_high")]
     return batch.withColumn("_digest", digest).join(digests, same, "left_anti").drop("_digest")
 
