@@ -20,8 +20,9 @@ from querytrail.session import session_builder
 from querytrail.sources.published import PublishedLog, read_published
 from querytrail.sources.request import HistorySource
 from querytrail.sources.service import LiveService
-from querytrail.sources.service_client import ServiceClient
+from querytrail.sources.service_client import ServiceClient, token_from_file
 from querytrail.tables import BatchLog
+from querytrail.tables.time_table import PARTITION_WIDTHS
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +53,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = parser.parse_intermixed_args(arguments)
     try:
         settings = _settings(options)
+        settings.target.check_catalog()
         client = None if options.published_log else _client(options)
     except ValueError as error:
         parser.error(str(error))
@@ -103,6 +105,7 @@ def _parser() -> _Parser:
         default=os.environ.get(SERVICE_URL_VARIABLE),
         help=f"listing endpoint (default: ${SERVICE_URL_VARIABLE}); the access token is read from ${TOKEN_VARIABLE}",
     )
+    source.add_argument("--token-file", metavar="PATH", help="read the token here, on every machine and anew on expiry")
     source.add_argument("--identity-url", help="endpoint that describes the token's owner, for --only-current-user")
     source.add_argument("--connections", type=int, default=8, help="requests in flight at a time (default: 8)")
     source.add_argument("--published-log", metavar="PATH", help="read a published log in Parquet, not the service")
@@ -111,6 +114,7 @@ def _parser() -> _Parser:
 
     load = parser.add_argument_group("further settings")
     load.add_argument("--location", metavar="PATH", help="folder for the schema, if it has to be created")
+    load.add_argument("--partition-by", choices=PARTITION_WIDTHS, help="for a new table (default: by the mode)")
     load.add_argument("--start-time", type=utc, metavar="TIME", help="with --end-time: reload this range")
     load.add_argument("--end-time", type=utc, metavar="TIME")
     load.add_argument("--overlap-minutes", type=float, default=0, help="resume this much earlier, for late arrivals")
@@ -143,10 +147,12 @@ def _settings(options: argparse.Namespace) -> LoadSettings:
         include_metrics=not options.no_metrics,
         extra_columns=options.column or (),
         poll_interval=timedelta(seconds=options.poll_seconds),
+        partition_width=PARTITION_WIDTHS.get(options.partition_by),
     )
 
 
 def _client(options: argparse.Namespace) -> ServiceClient:
     if not options.service_url:
         raise ValueError(f"name a source with --service-url, ${SERVICE_URL_VARIABLE} or --published-log")
-    return ServiceClient(options.service_url, os.environ.get(TOKEN_VARIABLE, ""), options.identity_url)
+    token = token_from_file(options.token_file) if options.token_file else os.environ.get(TOKEN_VARIABLE, "")
+    return ServiceClient(options.service_url, token, options.identity_url)

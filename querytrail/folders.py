@@ -3,18 +3,10 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
-class Contents(NamedTuple):
-    """The number of files in a folder, and their size in bytes."""
-
-    files: int
-    size: int
-
-
 @dataclass(frozen=True)
 class Folder:
     """A folder addressed by path or URI. It need not exist."""
@@ -48,8 +40,3 @@ class Folder:
         entries = system.listStatus(path) if system.exists(path) else []
         names = [entry.getPath().getName() for entry in entries if entry.isDirectory()]
         return [self / name for name in names if not name.startswith(("_", "."))]
-
-    def contents(self) -> Contents:
-        system, path = self.hadoop()
-        summary = system.getContentSummary(path)
-        return Contents(summary.getFileCount(), summary.getLength())

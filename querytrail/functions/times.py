@@ -16,9 +16,14 @@ def micros(length: timedelta) -> int:
     return length // MICROSECOND
 
 
+def is_impossible_ms(field: str) -> Column:
+    """Whether epoch milliseconds lie beyond the 292,000 years around 1970 that a timestamp can hold."""
+    return (F.col(field) < -_LARGEST_EPOCH_MS) | (F.col(field) > _LARGEST_EPOCH_MS)
+
+
 def from_epoch_ms(field: str) -> Column:
-    """Epoch milliseconds as an exact timestamp; null for a number that no timestamp can hold."""
-    return F.when(F.col(field).between(-_LARGEST_EPOCH_MS, _LARGEST_EPOCH_MS), F.timestamp_millis(field))
+    """Epoch milliseconds as an exact timestamp; null for an impossible number."""
+    return F.when(~is_impossible_ms(field), F.timestamp_millis(field))
 
 
 def shifted(time: Column | str, by: timedelta) -> Column:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.operators.latest import greatest_per_query
-from querytrail.operators.records import to_history_rows
+from querytrail.operators.records import report_impossible_times, to_history_rows
 from querytrail.scratch import staged
 from querytrail.sources.json_records import accepted, parse_records, rejected, without_accepted_text
 from querytrail.sources.pages import last_fetched, parse_pages
@@ -58,6 +58,7 @@ def import_pages(pages: DataFrame, table: HistoryTable) -> Tally:
 
 def _store(parsed: DataFrame, latest: DataFrame, table: HistoryTable, quarantine: BatchLog) -> Tally:
     quarantine.put(rejected(parsed))
+    report_impossible_times(accepted(parsed))
     table.upsert_anywhere(to_history_rows(latest))
     tally = Tally(*parsed.agg(F.count_if(F.isnull("reason")), F.count("reason")).collect()[0])
     log.info("Accepted %d and rejected %d; the rejects are in %s", *tally, quarantine.target)

@@ -42,7 +42,7 @@ class HistoryLoader:
     ) -> None:
         self.source = source
         self.settings = settings
-        self.table = HistoryTable(spark, settings.target)
+        self.table = HistoryTable(spark, settings.target, settings.new_table_width)
         self._clock = clock
         self._stopped = threading.Event()
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 
-from querytrail.clock import parse_period, utc
+from querytrail.clock import DAY, HOUR, parse_period, utc
 from querytrail.operators.records import ExtraColumns
 from querytrail.operators.resume import DEFAULT_BACKFILL
 from querytrail.sources.request import IdFilter
@@ -34,6 +34,8 @@ class LoadSettings:
         include_metrics: Without it, ``metrics`` is neither fetched nor kept in the rows that the load writes.
         extra_columns: Names and SQL expressions, applied in order to the typed records. New names widen the table.
         poll_interval: The pause between two loads in continuous mode.
+        partition_width: A day or an hour, for a table that the load creates. A commit rewrites the partitions in which
+            a row changed, so the default is an hour in continuous mode, and otherwise a day.
     """
 
     target: Target
@@ -51,6 +53,7 @@ class LoadSettings:
     include_metrics: bool = True
     extra_columns: ExtraColumns = ()
     poll_interval: timedelta = timedelta(seconds=30)
+    partition_width: timedelta | None = None
 
     def __post_init__(self) -> None:
         if self.mode not in MODES:
@@ -66,6 +69,10 @@ class LoadSettings:
         elif utc(self.start_time) > utc(self.end_time):
             raise ValueError("start_time is after end_time")
 
+    @property
+    def new_table_width(self) -> timedelta:
+        return self.partition_width or (HOUR if self.mode == "continuous" else DAY)
+
     @classmethod
     def from_text(
         cls,

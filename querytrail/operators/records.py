@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Iterable, Mapping
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from querytrail.functions.quoting import quoted_name
-from querytrail.functions.times import from_epoch_ms
+from querytrail.functions.times import from_epoch_ms, is_impossible_ms
 from querytrail.schema import TIME_COLUMNS
 
+log = logging.getLogger(__name__)
+
 ExtraColumns = Mapping[str, str] | Iterable[tuple[str, str]]
 
 
@@ -22,6 +27,18 @@ def to_history_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def report_impossible_times(records: DataFrame) -> None:
+    """Log how many values of each time field no timestamp can hold, since typing turns them into null.
+
+    On Parquet the statistics of the files answer this without reading their rows, unless there is such a value.
+    """
+    fields = [f"{name}_ms" for name in TIME_COLUMNS if f"{name}_ms" in records.columns]
+    tests = list(map(is_impossible_ms, fields))
+    for field, count in zip(fields, records.where(reduce(or_, tests)).agg(*map(F.count_if, tests)).first()):
+        if count:
+            log.warning("%d records have a %s that no timestamp can hold; it is taken as null", count, field)
+
+
 def with_extra_columns(rows: DataFrame, definitions: ExtraColumns) -> DataFrame:
     """Add or replace columns given as SQL expressions. Each expression sees the results of those before it."""
     for name, expression in definitions.items() if isinstance(definitions, Mapping) else definitions:

@@ -7,12 +7,13 @@ import inspect
 import pkgutil
 import uuid
 from collections.abc import Callable
+from datetime import timedelta
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.clock import utc
+from querytrail.clock import DAY, utc
 from querytrail.functions.fields import metric_text
 from querytrail.schema import HISTORY_COLUMNS, MAP_FIELDS
 from querytrail.scratch import new_folder
@@ -35,14 +36,14 @@ def work_target(spark: SparkSession, table: str = "query_history") -> Target:
     return Target("spark_catalog", schema, table, location=new_folder(spark, "schema").path)
 
 
-def new_history(spark: SparkSession) -> HistoryTable:
+def new_history(spark: SparkSession, width: timedelta = DAY) -> HistoryTable:
     """A history table that has not been created yet."""
-    return HistoryTable(spark, work_target(spark))
+    return HistoryTable(spark, work_target(spark), width)
 
 
-def working_copy(data: Snapshot) -> HistoryTable:
+def working_copy(data: Snapshot, width: timedelta = DAY) -> HistoryTable:
     """The snapshot's history as a stored table that a job may change."""
-    return HistoryTable.from_rows(data.history_with_extra_columns, work_target(data.spark))
+    return HistoryTable.from_rows(data.history_with_extra_columns, work_target(data.spark), width)
 
 
 def with_map_entries(rows: DataFrame) -> DataFrame:

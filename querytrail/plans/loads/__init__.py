@@ -55,7 +55,7 @@ def overlapping_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def continuous_polling_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Continuous mode: nine loads, six hours apart, in which open queries come to their final state."""
     data = Snapshot(spark, data_dir)
-    settings = LoadSettings(working_copy(data).target, mode="continuous")
+    settings = LoadSettings(working_copy(data, HOUR).target, mode="continuous")
     loader = HistoryLoader(spark, PublishedLog(data.records), settings)
     loader.prepare()
     loader.poll(LAST_LOAD + load * 6 * HOUR for load in range(1, 10))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from querytrail.clock import HOUR
 from querytrail.plans.common import MAIN_COLUMNS, new_history, work_target
 from querytrail.sources.snapshot import Snapshot
 from querytrail.streaming.loads import ExportStreamLoad, RecordStreamLoad
@@ -21,14 +22,14 @@ from querytrail.tables.history_table import LOADS_PER_COMPACTION
 
 def stream_upsert_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the history table from the stream of records, in enough batches to reach a compaction."""
-    job = RecordStreamLoad(new_history(spark))
+    job = RecordStreamLoad(new_history(spark, HOUR))
     rows = replay(Snapshot(spark, data_dir).records, "record_id", job, batches=LOADS_PER_COMPACTION)
     return rows.select(*MAIN_COLUMNS, "record_id", "is_final", "error_message")
 
 
 def stream_landed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest export lines as they land, each exactly once, and report what every file contributed."""
-    return replay(Snapshot(spark, data_dir).lines, "line_id", ExportStreamLoad(new_history(spark)))
+    return replay(Snapshot(spark, data_dir).lines, "line_id", ExportStreamLoad(new_history(spark, HOUR)))
 
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:

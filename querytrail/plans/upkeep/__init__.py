@@ -17,6 +17,8 @@ from querytrail.tables import HistoryTable
 from querytrail.upkeep import stuck
 from querytrail.upkeep.catch_up import catch_up
 from querytrail.upkeep.duplicates import repair_duplicates
+from querytrail.upkeep.erasure import erase_departed
+from querytrail.upkeep.retention import archive_before, archive_of
 from querytrail.upkeep.rollup import DailyRollup
 
 
@@ -64,6 +66,29 @@ def reconciliation_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     return table.read().select(*MAIN_COLUMNS, "is_final", "load_tag")
 
 
+def history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Move the rows from before March 8, and then those from before noon on March 14, to an archive table."""
+    table = working_copy(Snapshot(spark, data_dir))
+    for cutoff in ("2025-03-08", "2025-03-14 12:00"):
+        archive_before(table, utc(cutoff))
+    live, archived = (
+        with_map_entries(stored.read()).select(F.lit(name).alias("stored_in"), *MAIN_COLUMNS, "read_bytes", "load_tag")
+        for name, stored in (("live", table), ("archive", archive_of(table)))
+    )
+    return live.union(archived)
+
+
+def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the identities and statement texts of departed accounts from the table and from its files."""
+    data = Snapshot(spark, data_dir)
+    table = working_copy(data)
+    erase_departed(table, data.users)
+    return with_map_entries(table.read()).select(
+        *("query_id", "status", "query_text", "query_start_time", "user_id", "user_name", "spark_ui_url", "warehouse_id"),
+        *("error_message", "duration", "executed_as_user_id", "executed_as_user_name", "read_bytes", "load_tag"),
+    )
+
+
 def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a daily summary, then apply everything published since the last load to both table and summary."""
     data = Snapshot(spark, data_dir)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from querytrail.clock import DAY
 from querytrail.functions.fields import has_status, present, sum_or_zero
 from querytrail.functions.times import floor_to, utc_day, week_start
-from querytrail.tables import DayTable, Target
+from querytrail.tables import Target, TimeTable
 
 # Quantile sketches are off by about 0.3% in rank, and distinct counts have a standard error of 0.8%.
 KLL_K = 1024
@@ -23,14 +23,14 @@ class DailySketches:
     """A stored table with one mergeable summary per warehouse and day, made by ``summarize``."""
 
     def __init__(self, spark: SparkSession, target: Target, summarize: Callable[[DataFrame], DataFrame]) -> None:
-        self.table = DayTable(spark, target, "day_start")
+        self.table = TimeTable(spark, target, "day_start")
         self._summarize = summarize
 
     def update(self, history: DataFrame) -> None:
         """Replace the summaries of the days that occur in ``history``, which must hold those days whole."""
         summaries = self._summarize(history)
         self.table.create(summaries.schema)
-        self.table.overwrite_days(summaries)
+        self.table.overwrite_periods(summaries)
 
     def read(self) -> DataFrame:
         return self.table.read()

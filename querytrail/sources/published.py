@@ -11,8 +11,9 @@ from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from querytrail.clock import utc
 from querytrail.folders import Folder
-from querytrail.operators.latest import PUBLICATION_ORDER, last_published
+from querytrail.operators.latest import PUBLICATION_ORDER, greatest_per_query, last_published
 from querytrail.operators.lookup import look_up
+from querytrail.operators.records import report_impossible_times
 from querytrail.schema import RECORD_FIELDS, RECORD_SCHEMA
 from querytrail.scratch import materialize
 from querytrail.sources.request import FetchRequest
@@ -46,17 +47,19 @@ class PublishedLog:
         """The shown records that match the request.
 
         A later state may correct a query's start, user or warehouse and so take it out of the request. Matching
-        records are therefore read whole, and the others only as markers of three columns that can outrank them.
-        A marker published before the first match outranks nothing, which lets the scan skip the older log.
+        records are therefore read whole, and all records as narrow markers that can outrank them. A marker published
+        before the first match outranks nothing, which lets the scan skip the older log.
         """
+        request = request.with_stored_ids(folder)
         visible = self.records.where(F.col("seen_at") <= utc(request.as_of))
         if not request.include_metrics:
             visible = visible.drop("metrics")
-        matching = visible.where(request.condition())
-        markers = visible.where(
-            ~request.condition().eqNullSafe(True) & (F.col("seen_at") >= matching.agg(F.min("seen_at")).scalar())
-        ).select("query_id", *PUBLICATION_ORDER)
-        return request.select_from(last_published(matching.unionByName(markers, allowMissingColumns=True)))
+        matching = request.matching(visible).withColumn("matches", F.lit(True))
+        report_impossible_times(matching)
+        may_outrank = F.col("seen_at") >= visible.where(request.condition()).agg(F.min("seen_at")).scalar()
+        markers = visible.where(may_outrank).select("query_id", *PUBLICATION_ORDER)
+        contenders = matching.unionByName(markers, allowMissingColumns=True)
+        return request.raw_fields(greatest_per_query(contenders, [*PUBLICATION_ORDER, "matches"]).where("matches"))
 
     def fetch_queries(self, query_ids: DataFrame, as_of: datetime) -> DataFrame:
         """The shown records of the queries in a one-column DataFrame, whenever they started.

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from querytrail.clock import EPOCH, MICROSECOND, MILLISECOND, utc
 from querytrail.folders import Folder
 from querytrail.schema import RECORD_FIELDS, TEXT_MAP
+from querytrail.scratch import materialize
 
 PAGE_SIZE = 1000
 
@@ -59,6 +60,15 @@ class FetchRequest:
         """The filters given as lists, by the field they apply to."""
         return {field: list(ids) for field, ids in self._filters() if not isinstance(ids, DataFrame) and ids}
 
+    def tabled_ids(self) -> dict[str, DataFrame]:
+        """The filters given as DataFrames, by the field they apply to, which is also the name of their column."""
+        return {field: ids.toDF(field) for field, ids in self._filters() if isinstance(ids, DataFrame)}
+
+    def with_stored_ids(self, folder: Folder | None) -> FetchRequest:
+        """The same request with its DataFrames of ids stored. If they prove small, Spark then broadcasts them."""
+        stored = {f"{field}s": materialize(ids.dropna().distinct(), folder) for field, ids in self.tabled_ids().items()}
+        return replace(self, **stored)
+
     def condition(self) -> Column:
         """The time range and the listed ids as one predicate that a file scan can skip data by."""
         wanted = F.col("query_start_time_ms").between(self.first_ms, self.last_ms)
@@ -66,12 +76,15 @@ class FetchRequest:
             wanted &= F.col(field).isin(ids)
         return wanted
 
-    def select_from(self, records: DataFrame) -> DataFrame:
-        """The 20 raw fields of the wanted records."""
+    def matching(self, records: DataFrame) -> DataFrame:
+        """The records that pass all filters."""
         records = records.where(self.condition())
-        for field, ids in self._filters():
-            if isinstance(ids, DataFrame):
-                records = records.join(ids.toDF(field), field, "left_semi")
+        for field, ids in self.tabled_ids().items():
+            records = records.join(ids, field, "left_semi")
+        return records
+
+    def raw_fields(self, records: DataFrame) -> DataFrame:
+        """The 20 raw fields, with null for metrics that were not asked for."""
         if not self.include_metrics:
             records = records.withColumn("metrics", F.lit(None).cast(TEXT_MAP))
         return records.select(*RECORD_FIELDS)

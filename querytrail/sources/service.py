@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+import math
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from querytrail.folders import Folder
+from querytrail.operators.records import report_impossible_times
 from querytrail.scratch import materialize, new_folder
 from querytrail.sources import service_client
-from querytrail.sources.json_records import rejected
+from querytrail.sources.json_records import accepted, rejected
 from querytrail.sources.pages import last_fetched, parse_pages
 from querytrail.sources.request import PAGE_SIZE, FetchRequest
 from querytrail.tables import BatchLog
@@ -23,24 +25,24 @@ log = logging.getLogger(__name__)
 
 cloudpickle.register_pickle_by_value(service_client)
 
-SPLIT_FACTOR = 16
+IDS_PER_LISTING = 100
 
 
 @dataclass(frozen=True)
 class LiveService:
-    """Cuts a request's time range into slices and pages through ``connections`` of them at a time.
+    """Cuts a request into many listings and pages through ``connections`` of them at a time.
 
-    One listing can only be read page after page, so a busy stretch would keep a single task going. A slice that
-    turns out longer than ``pages_per_slice`` is cut up and fetched again in the next wave, until all are complete.
-    Records that fail the schema check go to ``quarantine``. The service always shows the present state,
-    so a request's ``as_of`` has no effect.
+    One listing can only be read page after page. So the time range is cut finely from the start, and neighbouring
+    slices go to different connections, which thus share any busy stretch. No page is asked for twice. Set
+    ``connections`` to what the service's rate limit allows. Records that fail the schema check go to ``quarantine``.
+    The service always shows the present state, so a request's ``as_of`` has no effect.
     """
 
     spark: SparkSession
     client: service_client.ServiceClient
     quarantine: BatchLog
     connections: int = 8
-    pages_per_slice: int = 50
+    listings_per_connection: int = 16
 
     def current_user_id(self) -> int | None:
         return self.client.current_user_id()
@@ -48,39 +50,42 @@ class LiveService:
     def fetch(self, request: FetchRequest, folder: Folder | None = None) -> DataFrame:
         """The requested records. The answers are stored in ``folder`` first, so no later step calls the service."""
         folder = folder or new_folder(self.spark, "fetch")
+        request = request.with_stored_ids(folder)
         parsed = materialize(parse_pages(self._download(request, folder)), folder)
         self.quarantine.put(rejected(parsed))
-        return request.select_from(last_fetched(parsed))
+        report_impossible_times(accepted(parsed))
+        return request.raw_fields(request.matching(last_fetched(parsed)))
 
     def _download(self, request: FetchRequest, folder: Folder) -> DataFrame:
         fetch = partial(
-            service_client.fetch_slices,
+            service_client.fetch_listings,
             client=self.client,
             filters={f"{field}s": ids for field, ids in request.listed_ids().items()},
             options={"max_results": PAGE_SIZE, "include_metrics": str(request.include_metrics).lower()},
-            pages_per_slice=self.pages_per_slice,
         )
-        limits = F.lit(request.first_ms).cast("long"), F.lit(request.last_ms).cast("long")
-        whole_range = self.spark.range(1, numPartitions=1).select(*limits).toDF("first_ms", "last_ms")
-        slices = _cut(whole_range, self.connections)
-        page_schema = from_arrow_schema(service_client.FETCHED_PAGE)
-        waves = []
-        while True:
-            pages = materialize(slices.repartition(self.connections).mapInArrow(fetch, page_schema), folder)
-            crowded = pages.where("abandoned").select("first_ms", "last_ms")
-            if crowded.isEmpty():
-                waves.append(pages)
-                break
-            waves.append(pages.join(materialize(crowded, folder), crowded.columns, "left_anti"))
-            slices = _cut(crowded, SPLIT_FACTOR)
-        log.info("Fetched %s to %s in %d waves", request.start, request.end, len(waves))
-        page_id = F.struct("first_ms", "last_ms", "page_no")
-        return reduce(DataFrame.unionByName, waves).withColumns({"page_id": page_id, "http_status": F.lit(200)})
-
-
-def _cut(ranges: DataFrame, pieces: int) -> DataFrame:
-    """Cut inclusive ranges of milliseconds into up to ``pieces`` each, without gap or overlap."""
-    first, last = F.col("first_ms"), F.col("last_ms")
-    width = F.ceil((last - first + 1) / pieces)
-    starts = ranges.where(first <= last).withColumn("piece", F.explode(F.sequence(first, last, width)))
-    return starts.select(F.col("piece").alias("first_ms"), F.least(F.col("piece") + width - 1, last).alias("last_ms"))
+        dealt = self._listings(request).repartitionById(self.connections, (F.col("listing") % self.connections).cast("int"))
+        pages = materialize(dealt.mapInArrow(fetch, from_arrow_schema(service_client.FETCHED_PAGE)), folder)
+        log.info("Fetched %s to %s", request.start, request.end)
+        return pages.withColumns({"page_id": F.struct("listing", "page_no"), "http_status": F.lit(200)})
+
+    def _listings(self, request: FetchRequest) -> DataFrame:
+        """Numbered listings that cover the request without overlap, each with a time slice and a group of any tabled ids.
+
+        A listing's number spells out, in mixed radix, which slice and which groups it has.
+        """
+        tabled = request.tabled_ids()
+        groups = {field: max(1, math.ceil(ids.count() / IDS_PER_LISTING)) for field, ids in tabled.items()}
+        combinations = math.prod(groups.values())
+        span = max(request.last_ms - request.first_ms + 1, 0)
+        width = max(1, min(span, math.ceil(span * combinations / (self.connections * self.listings_per_connection))))
+
+        first = F.lit(request.first_ms).cast("long") + F.floor(F.col("listing") / combinations) * width
+        listings = self.spark.range(math.ceil(span / width) * combinations).toDF("listing")
+        listings = listings.withColumns({"first_ms": first, "last_ms": F.least(first + width - 1, F.lit(request.last_ms))})
+        radix = 1
+        for field, count in groups.items():
+            grouped = tabled[field].groupBy(F.pmod(F.xxhash64(field), F.lit(count)).alias("group"))
+            listings = listings.withColumn("group", F.floor(F.col("listing") / radix) % count)
+            listings = listings.join(grouped.agg(F.collect_list(field).alias(f"{field}s")), "group").drop("group")
+            radix *= count
+        return listings

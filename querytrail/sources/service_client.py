@@ -12,7 +12,9 @@ import time
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
+from http import HTTPStatus
 from http.client import HTTPException
+from pathlib import Path
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
@@ -23,12 +25,10 @@ PASSING_ERRORS = frozenset({408, 429, 500, 502, 503, 504})
 
 FETCHED_PAGE = pa.schema(
     {
-        "first_ms": pa.int64(),
-        "last_ms": pa.int64(),
+        "listing": pa.int64(),
         "page_no": pa.int64(),
         "fetched_at": pa.timestamp("us", "UTC"),
         "body": pa.string(),
-        "abandoned": pa.bool_(),
     }
 )
 
@@ -42,21 +42,28 @@ def send_over_http(request: Request, timeout_seconds: float) -> bytes:
         return answer.read()
 
 
-@dataclass(frozen=True)
+def token_from_file(path: str) -> Callable[[], str]:
+    """A token provider for a file that is kept current on every machine, such as a mounted secret."""
+    return lambda: Path(path).read_text(encoding="utf-8").strip()
+
+
+@dataclass
 class ServiceClient:
     """Authenticated requests, repeated with growing pauses after overload, time-outs and cut-off answers.
 
     ``history_url`` lists queries and ``identity_url`` describes the token's owner. ``send`` performs one request
-    and can be replaced to go through another HTTP stack.
+    and can be replaced to go through another HTTP stack. ``token`` is a text, or a function that gives a valid one.
+    Every task calls that function before its first request, and again when the service stops accepting the token.
     """
 
     history_url: str
-    token: str = field(repr=False)
+    token: str | Callable[[], str] = field(repr=False)
     identity_url: str | None = None
     attempts: int = 6
     first_pause_seconds: float = 1.0
     timeout_seconds: float = 60.0
     send: Callable[[Request, float], bytes] = send_over_http
+    _current_token: str | None = field(default=None, init=False, repr=False)
 
     def __post_init__(self) -> None:
         if not self.token:
@@ -69,8 +76,8 @@ class ServiceClient:
         user_id = self._get(self.identity_url, {})[1].get("id") if self.identity_url else None
         return int(user_id) if user_id else None
 
-    def pages(self, filters: Mapping[str, object], options: Mapping[str, object]) -> Iterator[tuple[str, bool]]:
-        """The body of each page of one listing, and whether another follows. A page token stands for the filters."""
+    def pages(self, filters: Mapping[str, object], options: Mapping[str, object]) -> Iterator[str]:
+        """The body of each page of one listing. A page token stands for the filters."""
         selection = {f"filter_by.{name}": value for name, value in filters.items()}
         tokens_seen = set()
         while True:
@@ -78,7 +85,7 @@ class ServiceClient:
             token = answer.get("next_page_token")
             if answer.get("has_next_page") and not token:
                 raise ServiceError("the service announced another page but gave no token for it")
-            yield body, bool(token)
+            yield body
             if not token:
                 return
             if token in tokens_seen:
@@ -87,9 +94,13 @@ class ServiceClient:
             selection = {"page_token": token}
 
     def _get(self, url: str, parameters: Mapping[str, object]) -> tuple[str, dict]:
-        request = Request(f"{url}?{urlencode(parameters, doseq=True)}" if parameters else url)
-        request.add_unredirected_header("Authorization", f"Bearer {self.token}")
+        address = f"{url}?{urlencode(parameters, doseq=True)}" if parameters else url
         for attempt in range(self.attempts):
+            is_new_token = self._current_token is None
+            if is_new_token:
+                self._current_token = self.token() if callable(self.token) else self.token
+            request = Request(address)
+            request.add_unredirected_header("Authorization", f"Bearer {self._current_token}")
             pause = self.first_pause_seconds * 2**attempt * random.uniform(0.5, 1.0)
             try:
                 body = self.send(request, self.timeout_seconds).decode()
@@ -98,6 +109,9 @@ class ServiceClient:
                 failure = "an answer that is no JSON object"
             except HTTPError as error:
                 failure = f"status {error.code}"
+                if error.code == HTTPStatus.UNAUTHORIZED and callable(self.token) and not is_new_token:
+                    self._current_token = None
+                    continue
                 if error.code not in PASSING_ERRORS:
                     raise ServiceError(f"{url} refused the request with {failure}") from error
                 asked_for = (error.headers or {}).get("Retry-After", "")
@@ -109,27 +123,19 @@ class ServiceClient:
         raise ServiceError(f"{url} failed {self.attempts} times, last with {failure}")
 
 
-def fetch_slices(
-    slices: Iterator[pa.RecordBatch],
+def fetch_listings(
+    listings: Iterator[pa.RecordBatch],
     client: ServiceClient,
     filters: Mapping[str, object],
     options: Mapping[str, object],
-    pages_per_slice: int,
 ) -> Iterator[pa.RecordBatch]:
-    """Page through time slices, holding one page at a time.
-
-    A slice with more than ``pages_per_slice`` pages is marked as abandoned, to be cut up and fetched in parallel.
-    A slice of one millisecond cannot be cut and is followed to its end.
-    """
-    for time_slice in (row for batch in slices for row in batch.to_pylist()):
+    """Follow each listing to its last page, holding one page at a time. A listing's other columns are filters too."""
+    for listing in (row for batch in listings for row in batch.to_pylist()):
+        number = listing.pop("listing")
         time_range = {
-            "query_start_time_range.start_time_ms": time_slice["first_ms"],
-            "query_start_time_range.end_time_ms": time_slice["last_ms"],
+            "query_start_time_range.start_time_ms": listing.pop("first_ms"),
+            "query_start_time_range.end_time_ms": listing.pop("last_ms"),
         }
-        divisible = time_slice["first_ms"] < time_slice["last_ms"]
-        for page_no, (body, has_more) in enumerate(client.pages({**filters, **time_range}, options), start=1):
-            abandoned = has_more and divisible and page_no >= pages_per_slice
-            page = {"page_no": page_no, "fetched_at": datetime.now(timezone.utc), "body": body, "abandoned": abandoned}
-            yield pa.RecordBatch.from_pylist([time_slice | page], FETCHED_PAGE)
-            if abandoned:
-                break
+        for page_no, body in enumerate(client.pages({**filters, **listing, **time_range}, options), start=1):
+            page = {"listing": number, "page_no": page_no, "fetched_at": datetime.now(timezone.utc), "body": body}
+            yield pa.RecordBatch.from_pylist([page], FETCHED_PAGE)

@@ -2,6 +2,7 @@
 
 These jobs set no watermark: it would drop late final states, the very records that the table is waiting for.
 Each stored row carries the version it came from instead, and only a greater version replaces it.
+A batch rewrites the partitions that it touches, so give these jobs a table with hourly ones.
 """
 
 from __future__ import annotations
@@ -9,11 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.functions.fields import present
-from querytrail.functions.fields import missing_key_reason
+from querytrail.functions.fields import missing_key_reason, present
 from querytrail.loading.imports import REJECTED_LINES, parse_lines
 from querytrail.operators.latest import PUBLICATION_ORDER, greatest_per_query, last_published
-from querytrail.operators.records import to_history_rows
+from querytrail.operators.records import report_impossible_times, to_history_rows
 from querytrail.scratch import staged
 from querytrail.sources.exports import with_line_ids
 from querytrail.sources.json_records import accepted, rejected
@@ -36,6 +36,7 @@ class RecordStreamLoad(StreamJob):
         self.table.compact_if_due(batch_id)
         reason = missing_key_reason(F.col("query_id"), F.col("query_start_time_ms"))
         self.quarantine.put(batch.withColumn("reason", reason).where(present("reason")), batch_id)
+        report_impossible_times(batch)
         self.table.upsert_anywhere(to_history_rows(last_published(batch.where(reason.isNull()))), PUBLICATION_ORDER)
 
     def result(self) -> DataFrame:
@@ -59,6 +60,7 @@ class ExportStreamLoad(StreamJob):
         self.table.compact_if_due(batch_id)
         with staged(parse_lines(with_line_ids(batch))) as parsed:
             self.quarantine.put(rejected(parsed), batch_id)
+            report_impossible_times(accepted(parsed))
             latest = greatest_per_query(accepted(parsed, "line_id", "file_name"), ["line_id"])
             self.table.upsert_anywhere(to_history_rows(latest), ["line_id"])
             self.ledger.put(_file_tallies(parsed), batch_id)

@@ -1,141 +1,143 @@
 """Live views of the stream of published records, each kept in a stored table that dashboards can read.
 
-Records can be days late, and by default none is dropped for that. The aggregating monitors then keep a small
-entry per query in Spark's state store for good, which is why that store is RocksDB unless the session names another.
+Records can be days late, and by default none is dropped for that. A batch rewrites only the partitions that it touches,
+which are an hour wide unless batches are so rare and large that a day suits them better.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from datetime import timedelta
+from abc import abstractmethod
+from collections.abc import Sequence
+from datetime import datetime, timedelta
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from querytrail.clock import DAY, MINUTE
+from querytrail.clock import DAY, HOUR, MINUTE
 from querytrail.functions.fields import has_ended, has_status, is_open, present
-from querytrail.functions.times import from_epoch_ms, shifted
+from querytrail.functions.times import floor_to, from_epoch_ms, shifted
 from querytrail.operators.latest import PUBLICATION_ORDER
 from querytrail.operators.lookup import look_up
 from querytrail.operators.ordered import with_next_event
+from querytrail.operators.records import report_impossible_times
 from querytrail.operators.resume import LOOKBACK_DAYS
 from querytrail.scratch import staged
 from querytrail.streaming.job import StreamJob
-from querytrail.tables import DayTable, Target
+from querytrail.tables import Target, TimeTable
 
 MONITORED_FIELDS = ("record_id", "seen_at", "query_id", "status", "warehouse_id", "query_end_time_ms")
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies within each task's Arrow batches.
-
-    Unlike an aggregate, a stream's ``dropDuplicates`` has no step before its shuffle,
-    so a record that is sent a million times would otherwise send a million rows to one task.
-    """
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
-
-
 class Monitor(StreamJob):
-    """Each batch brings the new rows of the ``keys`` that changed, and only the days holding those are rewritten."""
+    """A job whose result is one stored table, clustered by ``time_column``."""
 
-    keys: Sequence[str]
     time_column: str
 
-    def __init__(self, spark: SparkSession, target: Target) -> None:
-        self.table = DayTable(spark, target, self.time_column)
-
-    def worth_keeping(self) -> Column | None:
-        """Which updated rows belong in the table. The others only remove their key from it."""
-        return None
-
-    def prepare(self, updates: DataFrame) -> None:
-        self.table.create(updates.schema)
-
-    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
-        with staged(batch, self.table.spark) as updates:
-            self.table.replace_rows(updates, self.keys, self.worth_keeping())
+    def __init__(self, spark: SparkSession, target: Target, width: timedelta = HOUR) -> None:
+        self.table = TimeTable(spark, target, self.time_column, width)
 
     def result(self) -> DataFrame:
         return self.table.read()
 
+    def _around(self, periods: set[datetime], offsets: Sequence[int]) -> set[datetime]:
+        return {period + offset * self.table.width for period in periods for offset in offsets}
+
 
 class EndingsMonitor(Monitor):
     """Counts ended queries by the time of their end. A record that is sent again counts once.
 
-    With ``max_lateness``, endings older than that behind the newest are ignored and their state is released.
+    The distinct endings are kept in a second table, and each batch has the windows that it touches counted anew.
+    With ``max_lateness``, endings older than that behind the newest stored one are ignored, so old partitions rest.
     """
 
-    def __init__(self, spark: SparkSession, target: Target, max_lateness: timedelta | None = None) -> None:
-        super().__init__(spark, target)
+    # How many periods before its own an ending's windows can begin in.
+    reach = 0
+
+    def __init__(
+        self, spark: SparkSession, target: Target, width: timedelta = HOUR, max_lateness: timedelta | None = None
+    ) -> None:
+        super().__init__(spark, target, width)
+        self.endings = TimeTable(spark, target.companion("endings"), "ended_at", self.table.width)
         self.max_lateness = max_lateness
 
-    def endings(self, records: DataFrame) -> DataFrame:
-        ended_at = from_epoch_ms("query_end_time_ms")
-        ended = records.where(has_ended() & F.isnotnull("query_id") & ended_at.isNotNull())
-        endings = _thin_out_copies(ended.select("query_id", "warehouse_id", ended_at.alias("ended_at"), "status"))
-        if self.max_lateness is not None:
-            endings = endings.withWatermark("ended_at", f"{self.max_lateness.total_seconds():.0f} seconds")
-        return endings.dropDuplicates()
+    @abstractmethod
+    def count(self, endings: DataFrame) -> DataFrame:
+        """The table's rows for some distinct endings."""
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        ended = stream.where(has_ended() & present("query_id", "query_end_time_ms"))
+        return ended.select("query_id", "warehouse_id", "query_end_time_ms", "status")
+
+    def prepare(self, updates: DataFrame) -> None:
+        self.endings.create(_timed(updates).schema)
+        self.table.create(self.count(self.endings.read()).schema)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """The counts are written first: if the run stops in between, a replay finds the endings as they were."""
+        report_impossible_times(batch)
+        fresh = self._in_time(_timed(batch))
+        if periods := self.endings.periods_of(fresh):
+            recounted = self._around(periods, range(-self.reach, 1))
+            counted = self.endings.read_periods(self._around(recounted, range(self.reach + 1))).unionByName(fresh)
+            self.table.overwrite_periods(self.table.only_periods(self.count(counted.distinct()), recounted), recounted)
+            self.endings.overwrite_periods(self.endings.read_periods(periods).unionByName(fresh).distinct())
+
+    def _in_time(self, endings: DataFrame) -> DataFrame:
+        if self.max_lateness is None or not (periods := self.endings.periods()):
+            return endings
+        newest = self.endings.read_periods([max(periods)]).agg(F.max(F.unix_micros("ended_at"))).first()[0]
+        return endings.where(F.unix_micros(shifted("ended_at", self.max_lateness)) >= newest)
+
+
+def _timed(ended: DataFrame) -> DataFrame:
+    ended_at = from_epoch_ms("query_end_time_ms").alias("ended_at")
+    return ended.select("query_id", "warehouse_id", ended_at, "status").where(present("ended_at"))
 
 
 class HourlyThroughput(EndingsMonitor):
     """Finished, failed and canceled queries per warehouse and hour."""
 
-    keys = ("warehouse_id", "hour_start")
     time_column = "hour_start"
 
-    def transform(self, stream: DataFrame) -> DataFrame:
-        outcomes = ("finished", "failed", "canceled")
-        return (
-            self.endings(stream)
-            .groupBy("warehouse_id", F.window("ended_at", "1 hour"))
-            .agg(*[F.count_if(has_status(name.upper())).alias(name) for name in outcomes])
-            .select("warehouse_id", F.col("window.start").alias("hour_start"), *outcomes)
-        )
+    def count(self, endings: DataFrame) -> DataFrame:
+        outcomes = [F.count_if(has_status(name.upper())).alias(name) for name in ("finished", "failed", "canceled")]
+        return endings.groupBy("warehouse_id", floor_to("ended_at", HOUR).alias("hour_start")).agg(*outcomes)
 
 
 class FailureAlerts(EndingsMonitor):
     """Sliding hours in which many of a warehouse's queries failed. An alert that late records disprove is withdrawn."""
 
-    keys = ("warehouse_id", "window_start")
     time_column = "window_start"
+    reach = 1
     min_failed = 2
     min_failed_share = 0.25
 
     def transform(self, stream: DataFrame) -> DataFrame:
+        return super().transform(stream.where(present("warehouse_id")))
+
+    def count(self, endings: DataFrame) -> DataFrame:
         limits = F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end")
         return (
-            self.endings(stream.where(present("warehouse_id")))
-            .groupBy("warehouse_id", F.window("ended_at", "60 minutes", "15 minutes"))
+            endings.groupBy("warehouse_id", F.window("ended_at", "60 minutes", "15 minutes"))
             .agg(F.count("*").alias("ended"), F.count_if(has_status("FAILED")).alias("failed"))
+            .where((F.col("failed") >= self.min_failed) & (F.col("failed") >= self.min_failed_share * F.col("ended")))
             .select("warehouse_id", *limits, "ended", "failed")
         )
 
-    def worth_keeping(self) -> Column:
-        return (F.col("failed") >= self.min_failed) & (F.col("failed") >= self.min_failed_share * F.col("ended"))
-
 
 class OpenQueries(Monitor):
     """The queries whose latest record is open, flagged if they have ended before or have not been heard of for long.
 
-    Every record also counts towards a null query_id. That row's ``last_seen`` is the stream's own clock,
-    which silence is measured against.
+    Spark's state store, RocksDB unless the session names another, keeps a small entry for every query. The table has
+    one more row, without an id, whose ``last_seen`` is the greatest of all batches: the clock for measuring silence.
     """
 
-    keys = ("query_id",)
     time_column = "first_seen"
     silence = LOOKBACK_DAYS * DAY
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            stream.withColumn("query_id", F.explode(F.array("query_id", F.lit(None))))
-            .groupBy("query_id")
+            stream.groupBy("query_id")
             .agg(
                 F.max(F.struct(*PUBLICATION_ORDER, "status", "warehouse_id")).alias("latest"),
                 F.min("seen_at").alias("first_seen"),
@@ -145,24 +147,28 @@ class OpenQueries(Monitor):
             .select("query_id", "latest.status", "latest.warehouse_id", "first_seen", "last_seen", "reopened")
         )
 
-    def worth_keeping(self) -> Column:
-        return is_open() | F.isnull("query_id")
+    def prepare(self, updates: DataFrame) -> None:
+        self.table.create(updates.schema)
+
+    def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with staged(batch, self.table.spark) as updates:
+            clock = updates.unionByName(self.table.read_periods([None])).agg(F.max("last_seen").alias("last_seen"))
+            rows = updates.where(present("query_id")).unionByName(clock, allowMissingColumns=True)
+            self.table.replace_rows(rows, ["query_id"], keep=is_open() | F.isnull("query_id"))
 
     def result(self) -> DataFrame:
-        stored = self.table.read()
-        silent = shifted("last_seen", self.silence) < stored.agg(F.max("last_seen")).scalar()
-        return stored.where(present("query_id")).withColumn("silent", silent)
+        silent = shifted("last_seen", self.silence) < self.table.read_periods([None]).agg(F.max("last_seen")).scalar()
+        return self.table.read().where(present("query_id")).withColumn("silent", silent)
 
 
 class QueueToEnd(Monitor):
     """Each queued record with the first ending of its query that was published within ten minutes of it.
 
     A stream-to-stream join would pair every queued record of a query with every ending, and would need a watermark
-    to report the unmatched. Instead both kinds of record are stored by day, and each batch matches its own queries
-    again, within the days next to its records.
+    to report the unmatched. Instead both kinds of record are stored by time, and each batch matches its own queries
+    again, within the periods next to its records.
     """
 
-    keys = ("record_id", "seen_at")
     time_column = "seen_at"
     within = 10 * MINUTE
 
@@ -171,14 +177,14 @@ class QueueToEnd(Monitor):
         return wanted.select("record_id", "query_id", "warehouse_id", "seen_at", "status")
 
     def prepare(self, updates: DataFrame) -> None:
-        super().prepare(updates.withColumns({"ended_at": F.col("seen_at"), "end_status": F.col("status")}))
+        self.table.create(updates.withColumns({"ended_at": F.col("seen_at"), "end_status": F.col("status")}).schema)
 
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         with staged(batch.distinct(), self.table.spark) as fresh:
-            days = self.table.days_of(fresh)
+            periods = self.table.periods_of(fresh)
 
-            def known(kind: Column, *day_offsets: int) -> DataFrame:
-                stored = self.table.read_days({day + offset * DAY for day in days for offset in day_offsets})
+            def known(kind: Column, *offsets: int) -> DataFrame:
+                stored = self.table.read_periods(self._around(periods, offsets))
                 related = look_up(stored, fresh.select("query_id").distinct(), ["query_id"], "left_semi")
                 return related.select(*fresh.columns).unionByName(fresh).where(kind)
 
@@ -187,7 +193,8 @@ class QueueToEnd(Monitor):
             matched = with_next_event(queued, endings, ["query_id"], "seen_at", self.within, strictly_later=False)
             match = {"ended_at": F.col("next_event.seen_at"), "end_status": F.col("next_event.status")}
             updates = matched.withColumns(match).drop("next_event")
-            super().apply_batch(updates.unionByName(fresh.where(has_ended()), allowMissingColumns=True), batch_id)
+            with staged(updates.unionByName(fresh.where(has_ended()), allowMissingColumns=True)) as rows:
+                self.table.replace_rows(rows, ["record_id", "seen_at"])
 
     def result(self) -> DataFrame:
         queued = self.table.read().where(has_status("QUEUED"))

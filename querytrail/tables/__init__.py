@@ -1,8 +1,8 @@
 """The stored tables: ordinary partitioned Parquet tables in the session's catalog."""
 
 from querytrail.tables.batch_log import BatchLog
-from querytrail.tables.day_table import DayTable
 from querytrail.tables.history_table import HistoryTable
 from querytrail.tables.target import Target
+from querytrail.tables.time_table import TimeTable
 
-__all__ = ["BatchLog", "DayTable", "HistoryTable", "Target"]
+__all__ = ["BatchLog", "HistoryTable", "Target", "TimeTable"]

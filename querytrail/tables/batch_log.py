@@ -4,20 +4,32 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField
+from pyspark.sql.types import StringType, StructField, StructType
 
 from querytrail.clock import utc_now
 from querytrail.tables.partitioned import PartitionedTable
-from querytrail.tables.target import Target
+
+FOLD_EVERY = 16
 
 
 class BatchLog(PartitionedTable):
-    """One partition per batch. Writing a batch again replaces it, so a replay never doubles a row."""
+    """Each row is stored with the ``batch_label`` of its batch. Writing the latest batch again replaces it.
+
+    Partitions are named after the running number and the label of their last batch. Every 16th batch takes in the 15
+    before it, every 256th the 255 before it, and so on, so an endless stream leaves a logarithmic number of them.
+    """
+
+    _partition_field = StructField("batch", StringType())
+
+    def create(self, schema: StructType, replace: bool = False) -> None:
+        labelled = StructType([*schema.fields, StructField("batch_label", StringType())])
+        super().create(labelled, replace)
+        self.widen(labelled)
 
-    def __init__(self, spark: SparkSession, target: Target) -> None:
-        super().__init__(spark, target, StructField("batch", StringType()))
+    def read(self) -> DataFrame:
+        return super().read().drop("batch_label")
 
     def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Store ``rows`` as a stream's batch or, without an id, as a new batch named after the current time.
@@ -26,5 +38,16 @@ class BatchLog(PartitionedTable):
         """
         label = f"{utc_now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}" if batch_id is None else str(batch_id)
         self.create(rows.schema)
-        self.widen(rows.schema)
-        self._replace_partitions(self._conformed(rows.withColumn("batch", F.lit(label))).hint("rebalance"), [label])
+        names = {int(name.partition("_")[0]): name for name in self._partitions() if "_" in name}
+        latest = max(names, default=0)
+        number = latest if names.get(latest) == f"{latest}_{label}" else latest + 1
+        span = 1
+        while number % (span * FOLD_EVERY) == 0:
+            span *= FOLD_EVERY
+
+        content = rows.withColumn("batch_label", F.lit(label))
+        if folded := [name for earlier, name in names.items() if earlier > number - span]:
+            kept = self._scan().where(F.col("batch").isin(folded) & (F.col("batch_label") != label))
+            content = kept.unionByName(content, allowMissingColumns=True)
+        content = self._conformed(content.withColumn("batch", F.lit(f"{number}_{label}")))
+        self._replace_partitions(content.hint("rebalance"), folded)

@@ -4,14 +4,14 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from querytrail.clock import EPOCH, MICROSECOND, utc
+from querytrail.clock import DAY, EPOCH, MICROSECOND, utc
 from querytrail.functions.fields import missing_key_reason
 from querytrail.functions.quoting import quoted_name
 from querytrail.operators.latest import greatest_per_query, progress_order
@@ -20,8 +20,8 @@ from querytrail.operators.resume import DEFAULT_BACKFILL, lookback_start, resume
 from querytrail.schema import HISTORY_SCHEMA
 from querytrail.scratch import staged
 from querytrail.tables.batch_log import BatchLog
-from querytrail.tables.day_table import DayTable
 from querytrail.tables.target import Target
+from querytrail.tables.time_table import TimeTable
 
 log = logging.getLogger(__name__)
 
@@ -29,24 +29,24 @@ LOADS_PER_COMPACTION = 8
 REJECTED_ROWS = "rejected_rows"
 
 
-class HistoryTable(DayTable):
-    """The 20 history columns, any that loads have added, and the partition column ``query_start_date``."""
+class HistoryTable(TimeTable):
+    """The 20 history columns and any that loads have added, by ``query_start_date`` or by ``query_start_hour``."""
 
-    def __init__(self, spark: SparkSession, target: Target) -> None:
-        super().__init__(spark, target, time_column="query_start_time", day_column="query_start_date")
+    def __init__(self, spark: SparkSession, target: Target, width: timedelta = DAY) -> None:
+        super().__init__(spark, target, "query_start_time", width, ("query_start_date", "query_start_hour"))
 
     @classmethod
-    def from_rows(cls, rows: DataFrame, target: Target, shuffle: bool = True) -> HistoryTable:
+    def from_rows(cls, rows: DataFrame, target: Target, width: timedelta = DAY, shuffle: bool = True) -> HistoryTable:
         """Start a table from history kept elsewhere. Every row and column is taken over as it is.
 
         Rows that already come roughly in order of time need no ``shuffle``.
         """
-        table = cls(rows.sparkSession, target)
+        table = cls(rows.sparkSession, target, width)
         table.create()
-        if table.days():
+        if table.periods():
             raise ValueError(f"{target} already holds rows")
         table.widen(rows.schema)
-        table.overwrite_days(rows, shuffle=shuffle)
+        table.overwrite_periods(rows, shuffle=shuffle)
         return table
 
     def create(self, schema: StructType = HISTORY_SCHEMA, replace: bool = False) -> None:
@@ -57,26 +57,26 @@ class HistoryTable(DayTable):
         return BatchLog(self.spark, self.target.companion(suffix))
 
     def resume_point(self, now: datetime, backfill_period: str = DEFAULT_BACKFILL) -> datetime:
-        """Where an incremental load starts. Reads two columns of the lookback days, or else of the newest day."""
-        days = self.days() - {None}
-        recent = [day for day in days if day >= lookback_start(now).date()] or sorted(days)[-1:]
-        offset = self.read_days(recent).agg(F.unix_micros(resume_at(now, backfill_period))).collect()[0][0]
+        """Where an incremental load starts. Reads two columns of the lookback days, or else the newest period."""
+        recent = self.periods_from(lookback_start(now)) or sorted(self.periods() - {None})[-1:]
+        offset = self.read_periods(recent).agg(F.unix_micros(resume_at(now, backfill_period))).collect()[0][0]
         return EPOCH + min(offset * MICROSECOND, utc(datetime.max) - EPOCH)
 
     def changes_in(self, batch: DataFrame, start_time: datetime, covers: tuple[datetime, datetime]) -> DataFrame:
         """Those rows of a batch that ``upsert(batch, start_time)`` would not simply write again as they are.
 
         A load goes back to the oldest open query, so most of what it fetches is stored already. Leaving that out
-        makes the merge small and spares the days in which nothing happened. A stored row outside the range of
+        makes the merge small and spares the periods in which nothing happened. A stored row outside the range of
         starts that the batch ``covers`` differs in any case, so only its id is read.
         """
         self.widen(batch.schema)
-        days = {day for day in self.days() if day and day >= merge_bound(start_time).date()}
-        if not days:
+        periods = self.periods_from(merge_bound(start_time))
+        if not periods:
             return batch
-        covered = {day for day in days if utc(covers[0]).date() <= day <= utc(covers[1]).date()}
-        other_ids = self.read_days(days - covered).select("query_id")
-        return without_unchanged(batch, self.read_days(covered).unionByName(other_ids, allowMissingColumns=True))
+        first, last = map(self.period_at, covers)
+        covered = {period for period in periods if first <= period <= last}
+        other_ids = self.read_periods(periods - covered).select("query_id")
+        return without_unchanged(batch, self.read_periods(covered).unionByName(other_ids, allowMissingColumns=True))
 
     def upsert(self, batch: DataFrame, start_time: datetime, screened: bool = False) -> None:
         """Merge the batch of a load that began at ``start_time``, by the rules of ``merge_history``.
@@ -100,21 +100,21 @@ class HistoryTable(DayTable):
         reason = missing_key_reason(F.col("query_id"), F.col("query_start_time"))
         if not (keyless := batch.where(reason.isNotNull())).isEmpty():
             self.side_log(REJECTED_ROWS).put(keyless.withColumn("reason", reason))
-        complete = batch.where(reason.isNull()).unionByName(self.read_days([]), allowMissingColumns=True)
+        complete = batch.where(reason.isNull()).unionByName(self.read_periods([]), allowMissingColumns=True)
         order = [*progress_order("query_end_time", "execution_end_time"), F.to_json(F.struct("*"))]
         return greatest_per_query(complete, order).select(*map(quoted_name, batch.columns))
 
     def _apply(self, batch: DataFrame, merge: Callable[..., DataFrame], since: datetime | None) -> None:
-        """Add the batch's new columns to the table, and rewrite only the days that it touches.
+        """Add the batch's new columns to the table, and rewrite only the periods that it touches.
 
-        Finding those days and merging both read the batch, so it is staged to make sure they see the same rows.
+        Finding those periods and merging both read the batch, so it is staged to make sure they see the same rows.
         """
         self.widen(batch.schema)
-        if not self.days():
-            self.overwrite_days(batch)
+        if not self.periods():
+            self.overwrite_periods(batch)
             log.info("Wrote the first batch to %s", self.target)
             return
         with staged(batch) as frozen:
-            if days := self.days_touched(frozen, ["query_id"], since):
-                self.overwrite_days(merge(self.read_days(days), frozen).drop("merge_action"), days)
-        log.info("Merged a batch into %s: %d days rewritten", self.target, len(days))
+            if periods := self.periods_touched(frozen, ["query_id"], since):
+                self.overwrite_periods(merge(self.read_periods(periods), frozen).drop("merge_action"), periods)
+        log.info("Merged a batch into %s: %d periods rewritten", self.target, len(periods))

@@ -18,7 +18,7 @@ import logging
 import time
 import uuid
 from collections import deque
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Mapping
 from itertools import dropwhile
 from urllib.parse import unquote
 
@@ -35,8 +35,11 @@ log = logging.getLogger(__name__)
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 LAST_WRITE = "querytrail.last_write"
 PENDING_SWITCH = "querytrail.pending_switch"
+UNCHANGED_BEFORE = "querytrail.unchanged_before"
 READER_GRACE_SECONDS = 3600
 
+_AFTER_EVERY_NAME = "~"
+
 
 def _value_in(partition_name: str) -> str:
     return partition_name.partition("=")[2]
@@ -58,8 +61,20 @@ class _OwnWrites:
         self._in_use = kept | dict.fromkeys(written, folder)
         self._superseded.extend((now, unused) for unused in before - set(self._in_use.values()))
         while self._superseded and now - self._superseded[0][0] >= READER_GRACE_SECONDS:
-            system, path = self._superseded.popleft()[1].hadoop()
-            system.delete(path, True)
+            self._delete(self._superseded.popleft()[1])
+
+    def delete_superseded(self) -> None:
+        while self._superseded:
+            self._delete(self._superseded.popleft()[1])
+        for folder in set(self._in_use.values()):
+            for partition in folder.subfolders():
+                if self._in_use.get(_value_in(partition.name)) != folder:
+                    self._delete(partition)
+
+    @staticmethod
+    def _delete(folder: Folder) -> None:
+        system, path = folder.hadoop()
+        system.delete(path, True)
 
 
 class PartitionedTable:
@@ -69,22 +84,27 @@ class PartitionedTable:
     If it raises, the write is abandoned and the table stays as it was.
     """
 
-    def __init__(self, spark: SparkSession, target: Target, partition_field: StructField) -> None:
+    _partition_field: StructField
+
+    def __init__(self, spark: SparkSession, target: Target) -> None:
         self.spark = spark
         self.target = target
         self.before_commit: Callable[[DataFrame], None] | None = None
-        self._partition_field = partition_field
         self._own_writes = _OwnWrites()
 
+    def exists(self) -> bool:
+        self.target.check_catalog()
+        return self.spark.catalog.tableExists(self.target.sql)
+
     def create(self, schema: StructType, replace: bool = False) -> None:
         """Make the table ready for writing: create it and its schema if missing, and complete a stopped write.
 
         With ``replace`` an existing table gives way to an empty one. Its files are left where they are.
         """
-        if self.spark.catalog.tableExists(self.target.sql) and not replace:
+        if self.exists() and not replace:
             if self._partition_field.name not in self._scan().columns:
                 raise ValueError(f"{self.target} exists but is not partitioned by {self._partition_field.name}")
-            if pending := self._properties().get(PENDING_SWITCH):
+            if pending := self.properties().get(PENDING_SWITCH):
                 log.warning("Completing a write to %s that an earlier run left unfinished", self.target)
                 self._switch(**json.loads(pending))
             return
@@ -114,12 +134,23 @@ class PartitionedTable:
             self._alter(f"ADD COLUMNS ({column_definitions(added)})")
             log.info("Added columns to %s: %s", self.target, ", ".join(added.names))
 
+    def properties(self) -> dict[str, str]:
+        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.target.sql}").collect())
+
+    def incarnation(self) -> str:
+        """A name that stays the same until the table is replaced."""
+        return self._location().name
+
+    def delete_own_superseded_files(self) -> None:
+        """Delete what this run has written and replaced again, without the usual grace for readers."""
+        self._own_writes.delete_superseded()
+
     def superseded_folders(self) -> list[str]:
         """Folders of the table that no partition points at any more, for whoever manages the storage to expire.
 
         Ask while no write is under way: the folder of a running write is not yet referred to either.
         """
-        self._last_complete_write()
+        self._settled_properties()
         prefix = f"{self._partition_field.name}="
         stored = [
             partition.path
@@ -134,6 +165,14 @@ class PartitionedTable:
     def _partitions(self) -> list[str]:
         return [_value_in(row[0]) for row in self.spark.sql(f"SHOW PARTITIONS {self.target.sql}").collect()]
 
+    def _changed_partitions(self) -> list[str]:
+        """The partitions from the first one, by name, that was written since ``_mark_unchanged``."""
+        first = self.properties().get(UNCHANGED_BEFORE, "")
+        return [name for name in self._partitions() if name >= first]
+
+    def _mark_unchanged(self) -> None:
+        self._set_properties({UNCHANGED_BEFORE: _AFTER_EVERY_NAME})
+
     def _conformed(self, rows: DataFrame) -> DataFrame:
         """``rows`` with the table's columns, matched by name, in its order and types; absent columns are null."""
         schema = self._scan().schema
@@ -141,22 +180,31 @@ class PartitionedTable:
             raise ValueError(f"{self.target} has no columns named {sorted(unknown)}")
         return rows.to(schema)
 
-    def _replace_partitions(self, rows: DataFrame, emptied_unless_written: Iterable[str] = ()) -> None:
+    def _replace_partitions(
+        self,
+        rows: DataFrame,
+        emptied_unless_written: Iterable[str] = (),
+        properties: Mapping[str, str] | None = None,
+        rows_per_file: int = 0,
+    ) -> None:
         """Make conformed ``rows`` the whole content of their partitions, and drop the other listed partitions."""
-        based_on = self._last_complete_write()
+        based_on = self._settled_properties().get(LAST_WRITE)
         folder = self._location() / f"write-{uuid.uuid4().hex}"
         with by_default(rows.sparkSession, TIME_STATISTICS):
-            rows.write.partitionBy(self._partition_field.name).parquet(folder.path)
+            writer = rows.write.option("maxRecordsPerFile", rows_per_file)
+            writer.partitionBy(self._partition_field.name).parquet(folder.path)
         if self.before_commit:
             self.before_commit(self.spark.read.schema(rows.schema).parquet(folder.path))
-        if self._last_complete_write() != based_on:
+        current = self._settled_properties()
+        if current.get(LAST_WRITE) != based_on:
             raise RuntimeError(f"{self.target} was changed by another writer during this write")
 
         written = {_value_in(partition.name) for partition in folder.subfolders()}
         emptied = set(emptied_unless_written) - written
         pending = {"path": folder.path, "emptied": sorted(emptied)}
-        marker = quoted_text(json.dumps(pending))
-        self._alter(f"SET TBLPROPERTIES ('{LAST_WRITE}' = '{folder.name}', '{PENDING_SWITCH}' = {marker})")
+        first_changed = min({current.get(UNCHANGED_BEFORE, ""), *written})
+        markers = {LAST_WRITE: folder.name, PENDING_SWITCH: json.dumps(pending), UNCHANGED_BEFORE: first_changed}
+        self._set_properties(markers | dict(properties or {}))
         self._switch(**pending)
         self._own_writes.record(folder, written, emptied)
 
@@ -176,15 +224,16 @@ class PartitionedTable:
             self._alter(f"DROP {', '.join(self._spec(value) for value in dropped)}")
         self._alter(f"UNSET TBLPROPERTIES ('{PENDING_SWITCH}')")
 
-    def _properties(self) -> dict[str, str]:
-        return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.target.sql}").collect())
+    def _set_properties(self, properties: Mapping[str, str]) -> None:
+        pairs = ", ".join(f"{quoted_text(name)} = {quoted_text(value)}" for name, value in properties.items())
+        self._alter(f"SET TBLPROPERTIES ({pairs})")
 
-    def _last_complete_write(self) -> str | None:
-        """The name of the write that the table shows. Raises if a switch of partitions is unfinished."""
-        properties = self._properties()
+    def _settled_properties(self) -> dict[str, str]:
+        """The table's properties. Raises if a switch of partitions is unfinished."""
+        properties = self.properties()
         if PENDING_SWITCH in properties:
             raise RuntimeError(f"a write to {self.target} is unfinished; call create() once its run has ended")
-        return properties.get(LAST_WRITE)
+        return properties
 
     def _folder_of(self, value: str) -> Folder:
         return self._location(self._spec(value))

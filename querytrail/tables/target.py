@@ -6,6 +6,8 @@ from dataclasses import dataclass, replace
 
 from querytrail.functions.quoting import quoted_name
 
+SESSION_CATALOG = "spark_catalog"
+
 
 @dataclass(frozen=True)
 class Target:
@@ -36,6 +38,11 @@ class Target:
     def sql(self) -> str:
         return f"{self.schema_sql}.{quoted_name(self.table)}"
 
+    def check_catalog(self) -> None:
+        """Refuse any catalog but the session's, the only one whose partitions can be pointed at new files."""
+        if self.catalog.lower() != SESSION_CATALOG:
+            raise ValueError(f"tables can only be kept in the catalog {SESSION_CATALOG}, not in {self.catalog}")
+
     def companion(self, suffix: str) -> Target:
         """A table that belongs to this one, such as its quarantine, in the same schema."""
         return replace(self, table=f"{self.table}_{suffix}")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
@@ -14,32 +15,42 @@ from querytrail.sources.published import PublishedLog, read_published
 from querytrail.tables import HistoryTable, Target
 from querytrail.upkeep.catch_up import catch_up
 from querytrail.upkeep.duplicates import repair_duplicates
+from querytrail.upkeep.erasure import erase_departed
+from querytrail.upkeep.retention import archive_before
 from querytrail.upkeep.stuck import refresh_stuck
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+    """Run a job and return its exit status: 1 if an erasure leaves folders that the storage has yet to expire."""
     parser = _parser()
     options = parser.parse_args(arguments)
     spark = spark or session_builder().getOrCreate()
     table = HistoryTable(spark, Target(options.catalog, options.schema, options.table))
-    if not spark.catalog.tableExists(table.target.sql):
+    if not table.exists():
         parser.error(f"there is no table {table.target}")
     source = PublishedLog(read_published(spark, options.published_log)) if "published_log" in options else None
 
     with stages_logged():
         if options.job == "list-superseded":
             print(*table.superseded_folders(), sep="\n")
-            return
+            return 0
         table.create()
         match options.job:
             case "compact":
-                table.compact()
+                table.compact(recheck=True)
             case "repair-duplicates":
                 repair_duplicates(table)
             case "refresh-stuck":
                 refresh_stuck(table, source, utc_now())
             case "catch-up":
                 catch_up(table, source, options.start_time, options.end_time, utc_now())
+            case "archive":
+                archive_before(table, options.cutoff)
+            case "erase-departed":
+                if remaining := erase_departed(table, spark.read.parquet(options.users)):
+                    print(*remaining, sep="\n")
+                    return 1
+    return 0
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -52,13 +63,17 @@ def _parser() -> argparse.ArgumentParser:
 
     parser = argparse.ArgumentParser(prog="python -m querytrail.upkeep", description=__doc__)
     jobs = parser.add_subparsers(dest="job", required=True)
-    jobs.add_parser("compact", parents=[table], help="rewrite fragmented days into few, sorted files")
+    jobs.add_parser("compact", parents=[table], help="rewrite overlapping or splintered files into sorted ones")
     jobs.add_parser("repair-duplicates", parents=[table], help="keep one row per query and quarantine the others")
     jobs.add_parser("refresh-stuck", parents=[table, source], help="end the queries that loads have given up on")
     jobs.add_parser("catch-up", parents=[table, source, period], help="fetch the missing and stale queries of a range")
+    archive = jobs.add_parser("archive", parents=[table], help="move old rows to the table's archive")
+    archive.add_argument("--cutoff", required=True, type=utc, metavar="TIME", help="rows that start before it are moved")
+    erase = jobs.add_parser("erase-departed", parents=[table], help="blank the names and texts of departed accounts")
+    erase.add_argument("--users", required=True, metavar="PATH", help="Parquet table with user_id and is_active")
     jobs.add_parser("list-superseded", parents=[table], help="print the folders that the table no longer uses")
     return parser
 
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

@@ -16,7 +16,7 @@ from querytrail.tables import HistoryTable
 def catch_up(table: HistoryTable, source: PublishedLog, start: datetime, end: datetime, now: datetime) -> None:
     """Upsert the queries that a reconciliation from ``start`` to ``end`` finds missing or stale as of ``now``.
 
-    Unlike a reload of the range, it reads whole records only for those queries and rewrites only their days.
+    Unlike a reload of the range, it reads whole records only for those queries and rewrites only their periods.
     """
     findings = reconcile(table.read(), source.records.where(F.col("seen_at") <= utc(now)), start, end)
     wanted = findings.where(F.col("finding").isin("missing", "stale")).select("query_id")

@@ -21,7 +21,7 @@ def repair_duplicates(table: HistoryTable) -> DataFrame:
     """Keep each query's most advanced row, and move the other rows, and those without a key, to a quarantine.
 
     Returns the repaired table with the number of ``copies`` that each row was chosen from. Only ids are shuffled
-    to find the faults, and only the days that lose a row are rewritten. Equal rows are told apart by their
+    to find the faults, and only the periods that lose a row are rewritten. Equal rows are told apart by their
     place in their file. The quarantine is written first, so a stop at any point loses nothing.
     """
     fault = missing_key_reason(F.col("query_id"), F.col("query_start_time"))
@@ -35,10 +35,10 @@ def repair_duplicates(table: HistoryTable) -> DataFrame:
         winners = copies.groupBy("query_id").agg(F.max_by("_address", F.struct(*order)).alias("_address"))
         losers = copies.join(winners, "_address", "left_anti").unionByName(stored.where(fault.isNotNull()))
         removed = materialize(losers.withColumn("reason", F.coalesce(fault, F.lit("duplicate"))), folder)
-        if days := table.days_of(removed):
+        if periods := table.periods_of(removed):
             table.side_log(REMOVED_ROWS).put(removed.drop("_address"))
-            remaining = _with_address(table.read_days(days)).join(removed, "_address", "left_anti")
-            table.overwrite_days(remaining.drop("_address"), days)
+            remaining = _with_address(table.read_periods(periods)).join(removed, "_address", "left_anti")
+            table.overwrite_periods(remaining.drop("_address"), periods)
 
     return table.read().join(doubled, "query_id", "left").fillna({"copies": 1})
 

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.clock import DAY
+from querytrail.clock import DAY, midnight
 from querytrail.functions.fields import present, sum_or_zero
 from querytrail.functions.times import floor_to, utc_day
 from querytrail.operators.merge import replace_by_key
 from querytrail.scratch import staged
-from querytrail.tables import DayTable, HistoryTable
+from querytrail.tables import HistoryTable, TimeTable
 
 
 def summarize(history: DataFrame) -> DataFrame:
@@ -31,13 +31,13 @@ class DailyRollup:
 
     def __init__(self, history: HistoryTable) -> None:
         self.history = history
-        self.summary = DayTable(history.spark, history.target.companion("daily"), "day_start")
+        self.summary = TimeTable(history.spark, history.target.companion("daily"), "day_start")
 
     def rebuild(self) -> None:
         """Summarize the whole history table."""
         totals = summarize(self.history.read())
         self.summary.create(totals.schema)
-        self.summary.overwrite_days(totals, self.summary.days())
+        self.summary.overwrite_periods(totals, self.summary.periods())
 
     def apply(self, batch: DataFrame) -> None:
         """Replace all stored rows of each query in ``batch`` by its one row there, and bring the summary along.
@@ -46,10 +46,12 @@ class DailyRollup:
         to the same days, including those that a query moved away from.
         """
         with staged(batch) as frozen:
-            if days := self.history.days_touched(frozen, ["query_id"]):
-                merged = replace_by_key(self.history.read_days(days), frozen, ["query_id"])
-                self.summary.overwrite_days(summarize(merged), days)
-                self.history.overwrite_days(merged, days)
+            if periods := self.history.periods_touched(frozen, ["query_id"]):
+                days = set(map(midnight, filter(None, periods)))
+                whole_days = {period for period in self.history.periods() if period and midnight(period) in days}
+                merged = replace_by_key(self.history.read_periods(whole_days | periods), frozen, ["query_id"])
+                self.summary.overwrite_periods(summarize(merged), days)
+                self.history.overwrite_periods(self.history.only_periods(merged, periods), periods)
 
     def read(self) -> DataFrame:
         day = utc_day("day_start").alias("start_day")

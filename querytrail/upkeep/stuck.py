@@ -36,7 +36,7 @@ def open_queries(history: DataFrame, now: datetime) -> DataFrame:
 def refresh_stuck(table: HistoryTable, source: PublishedLog, now: datetime) -> DataFrame:
     """Overwrite each row that is open beyond the lookback with its ended state, if the source has one.
 
-    Nothing is inserted, and only the days of the refreshed rows are rewritten. Returns every such row
+    Nothing is inserted, and only the periods of the refreshed rows are rewritten. Returns every such row
     as it is afterwards, with its ``old_status`` and whether it was ``refreshed``.
     """
     start = F.col("query_start_time")
@@ -47,7 +47,8 @@ def refresh_stuck(table: HistoryTable, source: PublishedLog, now: datetime) -> D
     outcome = outcome.withColumn("refreshed", F.col("merge_action") == "updated")
 
     starts = outcome.where("refreshed").select(F.explode(F.array("old_start", start)).alias("query_start_time"))
-    if days := table.days_of(starts):
-        others = table.read_days(days).where(~is_stuck)
-        table.overwrite_days(others.unionByName(table.only_days(outcome, days).select(*others.columns)), days)
+    if periods := table.periods_of(starts):
+        others = table.read_periods(periods).where(~is_stuck)
+        refreshed = table.only_periods(outcome, periods).select(*others.columns)
+        table.overwrite_periods(others.unionByName(refreshed), periods)
     return outcome.drop("old_start", "merge_action")

@@ -15,7 +15,7 @@ import pytest
 from querytrail.plans.common import work_target
 from querytrail.session import session_builder
 from querytrail.tables import HistoryTable
-from tests.odd_snapshot import write_empty_snapshot, write_odd_snapshot
+from tests.odd_snapshot import write_odd_snapshot, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -40,10 +40,12 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def snapshots(spark, tmp_path_factory) -> dict[str, Path]:
     """A snapshot from the folder that TEST_DATA_DIR names, an awkward one and one without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return {
         "given": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
         "odd": write_odd_snapshot(tmp_path_factory.mktemp("odd")),
-        "empty": write_empty_snapshot(tmp_path_factory.mktemp("empty")),
+        "empty": write_snapshot(tmp_path_factory.mktemp("empty")),
     }
 
 

@@ -201,7 +201,8 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> Path:
     return folder
 
 
-def write_empty_snapshot(folder: Path) -> Path:
+def write_snapshot(folder: Path, **rows: list) -> Path:
+    """A snapshot with the given rows by table name. The other tables are empty."""
     for name, schema in SCHEMAS.items():
-        pq.write_table(arrow_table(schema, []), folder / f"{name}.parquet")
+        pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
     return folder

@@ -14,12 +14,13 @@ from tests.builders import history, published, records, stored, values
     "arguments",
     [
         [],
-        ["catalog", "schema", "table", "triggered", "7 days", "--published-log", "log"],
-        ["catalog", "", "table", "triggered", "7 days", "no", "--published-log", "log"],
-        ["catalog", "schema", "table", "triggered", "7 days", "maybe", "--published-log", "log"],
-        ["--catalog", "catalog", "--table", "table", "--published-log", "log"],
-        ["catalog", "schema", "table", "triggered", "7 days", "no"],
-        ["catalog", "schema", "table", "triggered", "7 days", "no", "--service-url", "https://history.example"],
+        ["spark_catalog", "schema", "table", "triggered", "7 days", "--published-log", "log"],
+        ["spark_catalog", "", "table", "triggered", "7 days", "no", "--published-log", "log"],
+        ["spark_catalog", "schema", "table", "triggered", "7 days", "maybe", "--published-log", "log"],
+        ["--catalog", "spark_catalog", "--table", "table", "--published-log", "log"],
+        ["other_catalog", "schema", "table", "triggered", "7 days", "no", "--published-log", "log"],
+        ["spark_catalog", "schema", "table", "triggered", "7 days", "no"],
+        ["spark_catalog", "schema", "table", "triggered", "7 days", "no", "--service-url", "https://history.example"],
     ],
 )
 def test_missing_or_bad_arguments_print_the_usage_and_exit_1(arguments, capsys, monkeypatch):

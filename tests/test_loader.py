@@ -9,6 +9,7 @@ from querytrail import HistoryLoader, HistoryTable, LoadSettings, PublishedLog,
 from querytrail.clock import DAY, HOUR, midnight, parse_period
 from querytrail.loading.loader import UnknownCaller
 from querytrail.plans.common import MAIN_COLUMNS, result_sql, working_copy
+from querytrail.scratch import materialize
 from querytrail.sources.request import FetchRequest
 from querytrail.sources.snapshot import Snapshot
 from tests.builders import at, frame, history, published, records, stored, values
@@ -105,6 +106,33 @@ def test_id_filters_as_lists_and_as_dataframes(spark):
     assert fetched(warehouse_ids=frame(spark, "id string", [])) == ""
 
 
+def test_ids_from_a_dataframe_are_applied_before_whole_records_are_shuffled(spark):
+    changes_user = [published("b", "04-02", user_id=1), published("b", "04-02", seen="04-03", user_id=2)]
+    log = materialize(records(spark, published("a", "04-02", user_id=1), *changes_user))
+    fetched = PublishedLog(log).fetch(FetchRequest(at("04-01"), NOW, NOW, user_ids=frame(spark, "id long", [(1,)])))
+    above, _, below = fetched._jdf.queryExecution().executedPlan().toString().partition("Union")
+    assert "Exchange hashpartitioning" in above and "LeftSemi" not in above
+    assert "BroadcastHashJoin [user_id" in below and "Exchange hashpartitioning" not in below
+    assert values(fetched, "query_id") == [("a",)]
+
+
+@pytest.mark.parametrize(
+    ("before", "after"),
+    [({"a": None, "b": "c"}, {"a": "b", "c": None}), ({"a": None}, {}), ({}, None), ({"a": "null"}, {"a": None})],
+)
+def test_a_load_notices_when_only_a_null_in_a_map_has_moved(spark, target, before, after):
+    table = HistoryTable.from_rows(history(spark, stored("a", "04-03", metrics=before)), target)
+    loader_for(spark, records(spark, published("a", "04-03", metrics=after)), target).run()
+    assert table.read().first().metrics == after
+
+
+def test_a_time_that_no_timestamp_holds_is_counted_in_the_log(spark, target, caplog):
+    loader = loader_for(spark, records(spark, published("a", "04-03", query_end_time_ms=2**63 - 1)), target)
+    loader.run()
+    assert "1 records have a query_end_time_ms that no timestamp can hold" in caplog.text
+    assert values(loader.table.read(), "query_id", "query_end_time") == [("a", None)]
+
+
 def test_an_open_query_gets_its_final_state_and_a_rerun_writes_nothing(spark, target):
     log = records(
         spark,
@@ -134,7 +162,7 @@ def test_a_backfill_in_steps_continues_after_a_stop_from_its_last_commit(spark,
     stopped, restarted = (loader_for(spark, log, target, commit_every=3 * DAY) for _ in range(2))
 
     def stop_at_the_second_commit(written):
-        if stopped.table.days():
+        if stopped.table.periods():
             raise InterruptedError
 
     stopped.table.before_commit = stop_at_the_second_commit

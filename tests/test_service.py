@@ -7,16 +7,16 @@ from urllib.parse import parse_qs, urlsplit
 
 import pytest
 
-from querytrail import BatchLog, LiveService, ServiceClient
+from querytrail import BatchLog, HistoryLoader, HistoryTable, LiveService, LoadSettings, ServiceClient
 from querytrail.sources.request import FetchRequest
-from querytrail.sources.service_client import ServiceError
-from tests.builders import at, ms, values
+from querytrail.sources.service_client import ServiceError, token_from_file
+from tests.builders import at, frame, history, ms, stored, values
 
 URL = "https://history.example/queries"
 TOKEN = "made-up-token"
 
 
-def scripted(*answers):
+def scripted(*answers, token=TOKEN):
     """A client whose requests get these answers in turn, and the list of its requests."""
     requests, remaining = [], iter(answers)
 
@@ -29,7 +29,7 @@ def scripted(*answers):
             raise answer
         return answer.encode()
 
-    return ServiceClient(URL, TOKEN, "https://history.example/me", attempts=5, send=send), requests
+    return ServiceClient(URL, token, "https://history.example/me", attempts=5, send=send), requests
 
 
 @pytest.fixture
@@ -41,7 +41,7 @@ def pauses(monkeypatch):
 
 def test_paging_sends_the_filters_once_and_then_the_token():
     client, requests = scripted('{"next_page_token":"t"}', "{}")
-    assert [more for _, more in client.pages({"user_ids": [1, 2]}, {"max_results": 1000})] == [True, False]
+    assert list(client.pages({"user_ids": [1, 2]}, {"max_results": 1000})) == ['{"next_page_token":"t"}', "{}"]
     assert [urlsplit(request.full_url).query for request in requests] == [
         "filter_by.user_ids=1&filter_by.user_ids=2&max_results=1000",
         "page_token=t&max_results=1000",
@@ -69,28 +69,70 @@ def test_the_token_is_neither_shown_nor_sent_in_the_clear():
         ServiceClient("http://history.example", TOKEN)
 
 
-def test_a_busy_stretch_is_cut_up_until_every_record_is_fetched(spark, target, caplog):
-    first, last = ms("04-01"), ms("04-01 00:00:01")
-    starts = [first - 1, first, last, last + 1, *[first + 500] * 2100, *[first + 510 + n % 100 for n in range(1500)]]
-    listed = [{"query_id": f"q{n}", "query_start_time_ms": start, "user_id": 1} for n, start in enumerate(starts)]
-    listed.append({"query_id": "bad", "query_start_time_ms": first, "duration": "slow"})
+def test_an_expired_token_is_renewed_but_a_fresh_one_that_is_refused_ends_the_run(tmp_path):
+    secret = tmp_path / "token"
+    client, requests = scripted("{}", 401, "{}", 401, 401, token=token_from_file(str(secret)))
+    for token in ("first\n", "second\n"):
+        secret.write_text(token)
+        list(client.pages({}, {}))
+    assert [request.get_header("Authorization")[7:] for request in requests] == ["first", "first", "second"]
+    with pytest.raises(ServiceError, match="401"):
+        list(client.pages({}, {}))
+
+
+def serving(listed, journal):
+    """A service that holds these records, and notes in the file ``journal`` each id that it hands out."""
 
     def serve(request, timeout_seconds):
-        parameters = parse_qs(urlsplit(request.full_url).query)
-        asked = {name.rpartition(".")[2]: value for name, (value,) in parameters.items()}
-        asked |= json.loads(asked.pop("page_token", '{"offset": 0}'))
-        if (asked["max_results"], asked["include_metrics"], asked["user_ids"]) != ("1000", "false", "1"):
+        asked = {name.rpartition(".")[2]: value for name, value in parse_qs(urlsplit(request.full_url).query).items()}
+        asked |= json.loads(*asked.pop("page_token", ['{"offset": 0}']))
+        if (asked["max_results"], asked["include_metrics"]) != (["1000"], ["false"]) or len(request.full_url) > 8000:
             raise HTTPError(request.full_url, 400, "", {}, None)
-        span = range(int(asked["start_time_ms"]), int(asked["end_time_ms"]) + 1)
-        rest = [record for record in listed if record["query_start_time_ms"] in span][asked["offset"] :]
+        span = range(int(*asked["start_time_ms"]), int(*asked["end_time_ms"]) + 1)
+        rest = [
+            record
+            for record in listed
+            if record["query_start_time_ms"] in span
+            and all(str(record[field]) in asked[f"{field}s"] for field in ("user_id", "warehouse_id") if field in record)
+        ][asked["offset"] :]
+        with journal.open("a") as notes:
+            notes.write("".join(f"{record['query_id']}\n" for record in rest[:1000]))
         token = json.dumps(asked | {"offset": asked["offset"] + 1000}) if len(rest) > 1000 else None
         return json.dumps({"res": rest[:1000], "next_page_token": token}).encode()
 
+    return ServiceClient(URL, TOKEN, send=serve)
+
+
+def test_a_busy_stretch_is_fetched_whole_and_no_record_twice(spark, target, tmp_path):
+    first, last = ms("04-01"), ms("04-01 00:00:01")
+    starts = [first - 1, first, last, last + 1, *[first + 500] * 2100, *[first + 510 + n % 100 for n in range(1500)]]
+    listed = [{"query_id": f"q{n}", "query_start_time_ms": start, "user_id": 1} for n, start in enumerate(starts)]
+    listed.append({"query_id": "bad", "query_start_time_ms": first, "duration": "slow"})
+
     quarantine = BatchLog(spark, target)
-    service = LiveService(spark, ServiceClient(URL, TOKEN, send=serve), quarantine, connections=3, pages_per_slice=1)
+    service = LiveService(spark, serving(listed, tmp_path / "journal"), quarantine, connections=3)
     request = FetchRequest(at("04-01"), at("04-01 00:00:01"), at("04-02"), user_ids=[1], include_metrics=False)
-    with caplog.at_level("INFO", "querytrail"):
-        fetched = values(service.fetch(request), "query_id")
-    assert fetched == sorted((f"q{n}",) for n, start in enumerate(starts) if first <= start <= last)
+    wanted = sorted(f"q{n}" for n, start in enumerate(starts) if first <= start <= last)
+    assert values(service.fetch(request), "query_id") == [(query_id,) for query_id in wanted]
     assert values(quarantine.read(), "reason", "bad_field") == [("bad_type", "duration")]
-    assert "in 4 waves" in caplog.text
+    assert sorted((tmp_path / "journal").read_text().split()) == ["bad", *wanted]
+
+
+@pytest.mark.parametrize("users", [0, 250])
+def test_ids_from_dataframes_are_sent_to_the_service_in_groups(spark, target, tmp_path, users):
+    owners = [{"query_id": f"{n:03}", "user_id": n, "warehouse_id": f"w{n % 200}"} for n in range(400)]
+    client = serving([owner | {"query_start_time_ms": ms("04-01") + owner["user_id"]} for owner in owners], tmp_path / "j")
+    (tmp_path / "j").touch()
+    warehouses = frame(spark, "id string", [(f"w{n}",) for n in range(150)])
+    request = FetchRequest(at("04-01"), at("04-01 00:00:01"), at("04-02"), spark.range(users), warehouses, False)
+    fetched = LiveService(spark, client, BatchLog(spark, target), connections=2).fetch(request)
+    wanted = [f"{n:03}" for n in range(users) if n % 200 < 150]
+    assert [query_id for query_id, in values(fetched, "query_id")] == wanted == sorted((tmp_path / "j").read_text().split())
+
+
+def test_a_fetch_that_fails_leaves_the_stored_rows_as_they_were(spark, target, tmp_path):
+    table = HistoryTable.from_rows(history(spark, stored("a", "04-01", "RUNNING")), target)
+    refusing = LiveService(spark, serving([], tmp_path / "journal"), table.side_log("rejected_fetches"), connections=1)
+    with pytest.raises(Exception, match="status 400"):
+        HistoryLoader(spark, refusing, LoadSettings(target, include_metrics=True), clock=lambda: at("04-02")).run()
+    assert values(table.read(), "query_id", "status") == [("a", "RUNNING")]

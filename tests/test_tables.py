@@ -1,7 +1,6 @@
 """The stored tables: creation, layout, what a write touches, and what a stopped write leaves."""
 
 import dataclasses
-from datetime import date
 from pathlib import Path
 from urllib.parse import unquote, urlsplit
 
@@ -12,21 +11,36 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from querytrail import HistoryLoader, LoadSettings, PublishedLog
+from querytrail.clock import DAY, HOUR
 from querytrail.schema import HISTORY_COLUMNS
-from querytrail.tables import BatchLog, HistoryTable, Target, partitioned
+from querytrail.tables import BatchLog, HistoryTable, Target, batch_log, partitioned
 from tests.builders import at, frame, history, published, records, stored, values
 
 
 def files(table) -> dict[Path, str]:
-    """The table's data files, each with the name of its day."""
+    """The table's data files, each with the name of its partition."""
     paths = [Path(unquote(urlsplit(uri).path)) for uri in table.read().inputFiles()]
     return {path: path.parent.name.partition("=")[2] for path in paths}
 
 
+def starts_in_file_order(paths) -> list:
+    return sum(sorted(pq.ParquetFile(path).read()["query_start_time"].to_pylist() for path in paths), [])
+
+
+def one_busy_day(spark, rows: int):
+    start = F.timestamp_seconds(F.unix_seconds(F.lit(at("04-01"))) + F.col("id") * 7919 % 86_400)
+    return spark.range(rows).select(F.col("id").cast("string").alias("query_id"), start.alias("query_start_time"))
+
+
 @pytest.fixture
-def filled(spark, target):
+def width():
+    return DAY
+
+
+@pytest.fixture
+def filled(spark, target, width):
     rows = [stored("a", "04-01", "RUNNING"), stored("b", "04-02", "RUNNING"), stored("c", "04-03"), stored("d", None)]
-    return HistoryTable.from_rows(history(spark, *rows), target)
+    return HistoryTable.from_rows(history(spark, *rows), target, width)
 
 
 @pytest.mark.parametrize("names", [("", "s", "t"), ("c", None, "t"), ("c", "s", "")])
@@ -35,6 +49,12 @@ def test_an_incomplete_name_is_refused(names):
         Target(*names)
 
 
+def test_another_catalog_is_refused_before_anything_is_created(spark):
+    with pytest.raises(ValueError, match="not in elsewhere"):
+        HistoryTable(spark, Target("elsewhere", "never_made", "history")).create()
+    assert not spark.catalog.databaseExists("never_made")
+
+
 def test_a_new_table_has_the_commented_columns_in_a_new_schema(spark):
     target = Target("spark_catalog", "made_on_demand", "select")
     HistoryTable(spark, target).create()
@@ -66,6 +86,30 @@ def test_an_upsert_rewrites_only_the_days_it_touches(spark, filled):
     assert [Path(folder).name for folder in filled.superseded_folders()] == ["query_start_date=2025-04-02"]
 
 
+@pytest.mark.parametrize("by_stream", [False, True])
+def test_changing_one_row_of_an_hourly_table_rewrites_only_its_hour(spark, target, by_stream):
+    starts = [f"04-03 {hour:02}:{minute}" for hour in range(24) for minute in (10, 50)]
+    open_start = "04-03 07:10"
+    rows = [stored(start, start, "RUNNING" if start == open_start else "FINISHED") for start in starts]
+    before = files(HistoryTable.from_rows(history(spark, *rows), target, HOUR))
+    source = PublishedLog(records(spark, *[published(start, start) for start in starts]))
+    loader = HistoryLoader(spark, source, LoadSettings(target), clock=lambda: at("04-04"))
+    if by_stream:
+        loader.table.upsert_anywhere(history(spark, stored(open_start, open_start)))
+    else:
+        loader.run()
+    assert [hour for path, hour in files(loader.table).items() if path not in before] == ["2025-04-03T07"]
+    assert values(loader.table.read(), "status") == [("FINISHED",)] * 48
+    in_range = loader.table.read_between(at("04-03 07:30"), at("04-03 08:30"))
+    assert values(in_range, "query_id") == [("04-03 07:50",), ("04-03 08:10",)] and len(in_range.inputFiles()) == 2
+
+
+def test_a_continuous_load_creates_an_hourly_table_but_keeps_an_existing_layout(spark, filled):
+    for reset, width in [(False, DAY), (True, HOUR)]:
+        HistoryLoader(spark, None, LoadSettings(filled.target, mode="continuous", reset=reset)).prepare()
+        assert HistoryTable(spark, filled.target).width == width
+
+
 def test_a_location_with_unusual_characters_is_used_as_given(spark, target, tmp_path):
     location = tmp_path / "it's 100% größe"
     rows = history(spark, stored("a", "04-01"), stored("b", "04-02"))
@@ -79,7 +123,7 @@ def test_a_location_with_unusual_characters_is_used_as_given(spark, target, tmp_
 
 def test_a_day_that_loses_its_last_row_disappears(spark, filled):
     filled.upsert(history(spark, stored("b", "04-05")), at("04-01"))
-    assert filled.days() == {date(2025, 4, 1), date(2025, 4, 3), date(2025, 4, 5), None}
+    assert filled.periods() == {at("04-01"), at("04-03"), at("04-05"), None}
     assert filled.read().count() == 4
 
 
@@ -99,10 +143,11 @@ def test_a_write_that_fails_leaves_the_table_as_it_was(filled):
     before = values(filled.read(), "query_id", "status")
     failing = F.when(F.col("query_id") == "c", F.raise_error("made-up failure")).otherwise("lost")
     with pytest.raises(PySparkException, match="made-up failure"):
-        filled.overwrite_days(filled.read().withColumn("status", failing), filled.days())
+        filled.overwrite_periods(filled.read().withColumn("status", failing), filled.periods())
     assert values(filled.read(), "query_id", "status") == before
 
 
+@pytest.mark.parametrize("width", [DAY, HOUR])
 @pytest.mark.parametrize("statements_done", range(5))
 def test_a_stop_between_any_two_catalog_changes_is_all_or_nothing(spark, filled, monkeypatch, statements_done):
     before = values(filled.read(), "query_id", "query_start_time", "status")
@@ -128,7 +173,7 @@ def test_a_write_that_overlaps_another_is_refused_rather_than_undoing_it(spark,
     filled.before_commit = lambda written: other_run.upsert(history(spark, stored("other", "04-01")), at("04-01"))
     with pytest.raises(RuntimeError, match="another writer"):
         filled.upsert(history(spark, stored("own", "04-01")), at("04-01"))
-    assert values(filled.read_days([date(2025, 4, 1)]), "query_id") == [("a",), ("other",)]
+    assert values(filled.read_periods([at("04-01")]), "query_id") == [("a",), ("other",)]
 
 
 def test_times_stay_instants_in_a_session_that_prefers_local_timestamps(table, setting):
@@ -159,21 +204,41 @@ def test_compaction_merges_small_days_and_cuts_large_ones_into_disjoint_ranges(s
         F.timestamp_seconds(first + seconds).alias("query_start_time"),
     )
     table = HistoryTable.from_rows(rows.repartition(12), target, shuffle=False)
-    assert table.compact(file_bytes=500_000) == {date(2025, 4, 1), date(2025, 4, 2), None}
+    assert table.compact(file_bytes=500_000) == {at("04-01"), at("04-02"), None}
 
     assert values(table.read(), *rows.columns) == values(rows)
     large_day = [path for path, day in files(table).items() if day == "2025-04-01"]
     assert 1 < len(large_day) <= 6 and len(files(table)) == len(large_day) + 2
-    in_file_order = sum(sorted(pq.ParquetFile(path).read()["query_start_time"].to_pylist() for path in large_day), [])
+    in_file_order = starts_in_file_order(large_day)
     assert in_file_order == sorted(in_file_order)
-    assert table.compact(file_bytes=500_000) == set()
+    assert table.compact(file_bytes=500_000, recheck=True) == set()
+
+
+@pytest.mark.parametrize("overlapping_files", [4, 7])
+def test_overlapping_files_are_clustered_however_few_they_are(spark, target, overlapping_files):
+    table = HistoryTable.from_rows(one_busy_day(spark, 4000).repartition(overlapping_files), target, shuffle=False)
+    assert table.compact(file_rows=1000) == {at("04-01")}
+    starts = starts_in_file_order(files(table))
+    assert len(files(table)) == 4 and len(starts) == 4000 and starts == sorted(starts)
+    assert table.compact(file_rows=1000, recheck=True) == set()
+
+
+def test_a_write_of_several_files_is_clustered_at_once_and_checked_only_once(spark, target, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    table = HistoryTable.from_rows(one_busy_day(spark, 8000), target)
+    assert len(files(table)) == 8 and table.compact(file_rows=1000) == set()
+    for path in files(table):
+        # Corrupted on purpose, so that reading the file would fail.
+        path.write_bytes(b"not parquet")
+    table.upsert(history(spark, stored("later", "04-02")), at("04-02"))
+    assert table.compact() == set()
 
 
 def test_compaction_spreads_copies_of_one_row_over_several_files(spark, target):
     table = HistoryTable.from_rows(history(spark, *[stored("a", "04-01")] * 3000).repartition(9), target, shuffle=False)
     table.compact(file_rows=1000)
     assert len(files(table)) == 3 and table.read().count() == 3000
-    assert table.compact(file_rows=1000) == set()
+    assert table.compact(file_rows=1000, recheck=True) == set()
 
 
 def test_a_range_scan_opens_no_other_day_and_files_carry_time_statistics(filled):
@@ -196,14 +261,14 @@ def test_a_load_opens_no_file_from_before_its_lookback(spark, target):
             path.write_bytes(b"not parquet")
     source = PublishedLog(records(spark, published("open", "04-03")))
     HistoryLoader(spark, source, LoadSettings(target), clock=lambda: at("04-04")).run()
-    assert values(table.read_days([date(2025, 4, 3)]), "status") == [("FINISHED",)]
+    assert values(table.read_periods([at("04-03")]), "status") == [("FINISHED",)]
 
 
 def test_absurd_starts_are_stored_without_a_partition_each(spark, table):
     far = spark.range(1, 4).select(F.timestamp_seconds(F.col("id") * 10**12).alias("query_start_time"))
     table.create()
-    table.overwrite_days(far)
-    assert len(table.days()) == 1
+    table.overwrite_periods(far)
+    assert len(table.periods()) == 1
     assert values(table.read(), F.unix_seconds("query_start_time")) == [(10**12,), (2 * 10**12,), (3 * 10**12,)]
 
 
@@ -212,3 +277,14 @@ def test_a_batch_log_replaces_a_repeated_batch_and_adds_unnamed_ones(spark, targ
     for value, batch_id in [(1, 0), (2, 0), (3, 1), (4, None), (4, None)]:
         log.put(frame(spark, "value int", [(value,)]), batch_id)
     assert values(log.read()) == [(2,), (3,), (4,), (4,)]
+
+
+def test_a_batch_log_folds_its_partitions_and_still_takes_replays(spark, target, monkeypatch):
+    monkeypatch.setattr(batch_log, "FOLD_EVERY", 2)
+    log = BatchLog(spark, target)
+    batches = [[] if number in (1, 4) else [(number,)] for number in range(9)]
+    for batch_id, rows in enumerate(batches):
+        for _ in range(2):
+            log.put(frame(spark, "value int", rows), batch_id)
+    assert values(log.read()) == sum(batches, [])
+    assert spark.sql(f"SHOW PARTITIONS {target.sql}").count() <= 2

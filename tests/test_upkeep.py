@@ -1,12 +1,19 @@
 """What the upkeep jobs leave in the stored tables, beyond the results that they return."""
 
+from pathlib import Path
+from urllib.parse import urlsplit
+
+import pyarrow.parquet as pq
 import pytest
 
 from querytrail import HistoryTable, PublishedLog
+from querytrail.clock import DAY, HOUR
 from querytrail.upkeep.duplicates import REMOVED_ROWS, repair_duplicates
+from querytrail.upkeep.erasure import erase_departed
+from querytrail.upkeep.retention import archive_before, archive_of
 from querytrail.upkeep.rollup import DailyRollup, summarize
 from querytrail.upkeep.stuck import refresh_stuck
-from tests.builders import at, history, published, records, stored, values
+from tests.builders import at, frame, history, published, records, stored, values
 
 
 def test_a_refresh_overwrites_only_stuck_rows_even_when_they_change_their_day(spark, target):
@@ -51,9 +58,10 @@ def test_a_repair_quarantines_every_removed_row_and_a_second_one_rewrites_nothin
     ]
 
 
-def test_the_rollup_equals_a_fresh_summary_after_a_stop_and_after_a_repeat(spark, target):
+@pytest.mark.parametrize("width", [DAY, HOUR])
+def test_the_rollup_equals_a_fresh_summary_after_a_stop_and_after_a_repeat(spark, target, width):
     rows = [stored("a", "04-01", "RUNNING"), stored("a", "04-01", "QUEUED"), stored("b", "04-03", duration=5)]
-    table = HistoryTable.from_rows(history(spark, *rows), target)
+    table = HistoryTable.from_rows(history(spark, *rows), target, width)
     rollup, batch = DailyRollup(table), history(spark, stored("a", "04-02", duration=7))
     rollup.rebuild()
 
@@ -69,3 +77,57 @@ def test_the_rollup_equals_a_fresh_summary_after_a_stop_and_after_a_repeat(spark
         rollup.apply(batch)
         expected = [(at("04-02"), None, "FINISHED", 1, 7), (at("04-03"), None, "FINISHED", 1, 5)]
         assert values(rollup.summary.read()) == values(summarize(table.read())) == expected
+
+
+def test_a_rollup_of_an_hourly_table_keeps_the_other_hours_of_a_touched_day(spark, target):
+    rollup = DailyRollup(HistoryTable.from_rows(history(spark, stored("a", "04-01 03:00", duration=5)), target, HOUR))
+    rollup.rebuild()
+    rollup.apply(history(spark, stored("b", "04-01 09:00", duration=7)))
+    assert values(rollup.read(), "queries", "total_duration") == [(2, 12)]
+
+
+def test_archiving_neither_loses_nor_doubles_rows_across_a_stop_a_load_and_a_reset(spark, target):
+    rows = [*[stored("twice", "03-01")] * 2, stored(None, "03-02 11:59"), stored("at cutoff", "03-02 12:00")]
+    table = HistoryTable.from_rows(history(spark, *rows, stored("young", "03-04"), stored("no start", None)), target)
+
+    def stop(_written):
+        raise InterruptedError
+
+    table.before_commit = stop
+    with pytest.raises(InterruptedError):
+        archive_before(table, at("03-05"))
+    table.before_commit = None
+    table.upsert(history(spark, stored("late", "03-01", load_tag="day")), at("03-01"))
+    archived = [(None, None), ("late", "day"), ("twice", None), ("twice", None)]
+    for _ in range(2):
+        archive_before(table, at("03-02 12:00"))
+        assert values(table.read(), "query_id") == [("at cutoff",), ("no start",), ("young",)]
+        assert values(archive_of(table).read(), "query_id", "load_tag") == archived
+
+    table.create(replace=True)
+    table.upsert(history(spark, stored("twice", "03-01")), at("03-01"))
+    archive_before(table, at("03-02"))
+    assert values(archive_of(table).read(), "query_id", "load_tag") == [*archived, ("twice", None)]
+
+
+@pytest.mark.parametrize("same_run", [True, False])
+def test_an_erasure_deletes_its_own_old_files_and_names_those_of_earlier_runs(spark, target, same_run):
+    def row(start, user, run_as):
+        names = {"user_name": f"u{user}", "executed_as_user_name": f"u{run_as}"}
+        return stored("q", start, user_id=user, executed_as_user_id=run_as, load_tag="day", **names)
+
+    rows = [row("04-01", 1, 3), row(None, 4, 2), row("04-02", 2, 1), row("04-02", None, None)]
+    table = HistoryTable.from_rows(history(spark, *rows), target)
+    users = frame(spark, "user_id long, is_active boolean", [(1, True), (2, None), (3, False)])
+    remaining = erase_departed(table if same_run else HistoryTable(spark, target), users)
+
+    assert values(table.read(), "user_name", "executed_as_user_name", "load_tag") == [
+        (None, "u2", "day"),
+        ("u1", None, "day"),
+        ("u2", "u1", "day"),
+        ("uNone", "uNone", "day"),
+    ]
+    all_files = Path(urlsplit(target.location).path).rglob("*.parquet")
+    contents = {path.parent: str(pq.ParquetFile(path).read().to_pylist()) for path in all_files}
+    revealing = {folder for folder, text in contents.items() if "u3" in text or "u4" in text}
+    assert revealing == {Path(urlsplit(folder).path) for folder in remaining} and len(remaining) == (0 if same_run else 2)
