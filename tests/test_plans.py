@@ -6,25 +6,31 @@ from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from querytrail.plans.common import all_plans, result_sql
 from tests.comparing import assert_matches_sql
 
 PLANS = all_plans()
 RESULT_SQL = result_sql()
+SLOW_OPERATORS = ("CartesianProduct", "NestedLoopJoin", "EvalPython", "InArrow", "InPandas")
+
+
+def slow_operators(rows: DataFrame) -> list[str]:
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    return [name for name in SLOW_OPERATORS if name in plan]
 
 
 def compare(spark, name: str, data_dir: Path) -> None:
     result = PLANS[name](spark, str(data_dir))
     assert_matches_sql(result, RESULT_SQL[name], data_dir)
-    operators = result._jdf.queryExecution().executedPlan().toString()
-    assert not [slow for slow in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if slow in operators]
+    assert not slow_operators(result)
 
 
 @pytest.fixture(scope="module")
 def comparisons(request, spark, snapshots):
     """The selected comparisons, a few running at a time: on small data one plan leaves most cores idle."""
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(4)
     yield {
         (case["name"], case["snapshot"]): pool.submit(compare, spark, case["name"], snapshots[case["snapshot"]])
@@ -37,3 +43,16 @@ def comparisons(request, spark, snapshots):
 @pytest.mark.parametrize("snapshot", ["given", "odd", "empty"])
 def test_plan_matches_its_sql(comparisons, name, snapshot):
     comparisons[name, snapshot].result()
+
+
+@pytest.mark.parametrize("plan", ["filtered_load", "landed_files_load", "stream_failure_alerts", "user_erasure"])
+def test_no_write_on_the_way_to_a_result_has_a_slow_operator(spark, snapshots, monkeypatch, plan):
+    found, write = [], DataFrameWriter.parquet
+
+    def inspecting(writer, *arguments, **options):
+        found.append(slow_operators(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", inspecting)
+    PLANS[plan](spark, str(snapshots["odd"]))
+    assert len(found) > 1 and not any(found)
