@@ -13,12 +13,13 @@ are ignored. A model trained on no rows knows no token, so every text has probab
 from __future__ import annotations
 
 import json
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import asdict, astuple, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from querytrail.folders import Folder
@@ -29,6 +30,7 @@ from querytrail.llm.sharded_tables import (
     ShardedTable,
     add_up,
     consult,
+    distinct,
     pack,
     pack_vectors,
     sum_by_key,
@@ -39,7 +41,7 @@ from querytrail.scratch import temporary_folder
 
 PART_BYTES = 6 * 2**20
 
-_END, _FIRST_WORD = 1, 2
+_UNKNOWN, _END, _FIRST_WORD = 0, 1, 2
 
 # Freed counts and probabilities are summed as whole multiples of these, so that no sum depends on its order.
 _COUNT_UNIT = 2.0**-20
@@ -96,25 +98,9 @@ class KatzModel:
 
 
 def train_katz(docs: DataFrame, order: int = 2, trusted_above: int = 5, part_bytes: int = PART_BYTES) -> KatzModel:
-    """Count all n-grams of ``docs`` up to ``order``. Tasks hold ``part_bytes`` of text, or a shard of like size, at a time."""
-    if order < 1:
-        raise ValueError("order must be positive")
+    """Count all n-grams of ``docs`` up to ``order``. A task holds ``part_bytes`` of text, or a shard of like size."""
     with temporary_folder(docs.sparkSession, "katz") as folder:
-        with temporary_folder(docs.sparkSession, "words") as word_folder:
-            words = _split(docs, part_bytes, word_folder)
-            shards = 1 + (words.agg(F.sum("text_bytes")).first()[0] or 0) // part_bytes
-            vocabulary = _vocabulary(words, shards)
-            tokens = _numbered(words, vocabulary, folder)
-        counts = [_counts(tokens, Layout(shards, n, 1)) for n in range(1, order + 1)]
-
-    spectra = [_spectrum(table, trusted_above + 1) for table in counts]
-    freed = [good_turing(spectrum, trusted_above) for _, _, spectrum in spectra]
-    train_tokens, distinct_tokens, word_spectrum = spectra[0]
-    estimates = Estimates(train_tokens, distinct_tokens, float(np.dot(freed[0], word_spectrum)), freed)
-    tables = counts[:1]
-    for table in counts[1:]:
-        tables = [*tables, _contexts(table, tables, estimates), table]
-    return KatzModel(estimates, vocabulary, tables)
+        return _train(*_with_own_vocabulary(docs, F.lit(True), part_bytes, folder), order, trusted_above)
 
 
 def score_texts(docs: DataFrame, model: KatzModel, part_bytes: int = PART_BYTES) -> DataFrame:
@@ -122,25 +108,20 @@ def score_texts(docs: DataFrame, model: KatzModel, part_bytes: int = PART_BYTES)
 
     ``base_score`` is the log10 probability by single words with add-one smoothing, as a yardstick.
     """
-    estimates = model.estimates
-
-    def keys_of(payload: bytes) -> list[np.ndarray]:
-        return _keys(_ngrams(payload, len(estimates.freed)))
+    with temporary_folder(docs.sparkSession, "katz") as folder:
+        with temporary_folder(docs.sparkSession, "words") as word_folder:
+            tokens = _numbered(_split(docs, F.lit(False), part_bytes, word_folder), model.vocabulary, folder)
+        return _score(tokens, model)
 
-    def total(part: tuple, found: list[np.ndarray]) -> Iterator[tuple]:
-        ids, has_id, lengths, _ = unpack_vectors(part.payload)
-        counts = found[0][0]
-        base = np.log10((counts + 1) / (estimates.train_tokens + estimates.distinct_tokens + 1))
-        per_token = np.sign(counts), base, np.log10(estimates.probabilities(found))
-        sums = [np.add.reduceat(values, bounds_of(lengths)[:-1]).tolist() for values in per_token]
-        return zip(np.where(has_id, ids, None).tolist(), lengths.tolist(), *sums)
 
+def score_corpus(
+    docs: DataFrame, training: Column, order: int = 2, trusted_above: int = 5, part_bytes: int = PART_BYTES
+) -> tuple[DataFrame, KatzModel]:
+    """Train on the rows for which ``training`` is true and score all rows, splitting the texts only once."""
     with temporary_folder(docs.sparkSession, "katz") as folder:
-        with temporary_folder(docs.sparkSession, "words") as word_folder:
-            tokens = _numbered(_split(docs, part_bytes, word_folder), model.vocabulary, folder)
-        columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
-        scores = stored(consult(tokens, model.tables, keys_of, total, columns))
-    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+        tokens, vocabulary = _with_own_vocabulary(docs, training, part_bytes, folder)
+        model = _train(tokens, vocabulary, order, trusted_above)
+        return _score(tokens, model), model
 
 
 def good_turing(spectrum: list[int], trusted_above: int) -> list[float]:
@@ -159,26 +140,102 @@ def good_turing(spectrum: list[int], trusted_above: int) -> list[float]:
     return freed
 
 
-def _split(docs: DataFrame, part_bytes: int, folder: Folder) -> DataFrame:
-    """Parts of whole texts: their ids and word counts, the hashes of their distinct words, and which of them stands where."""
+class _Part(NamedTuple):
+    """Whole texts of these ``lengths``, one after another in ``codes``, which are places in the part's own ``entries``.
+
+    At first the entries are hashes of words. Once numbered they are sorted token numbers, and texts have end tokens.
+    """
+
+    entries: np.ndarray
+    ids: np.ndarray
+    has_id: np.ndarray
+    trains: np.ndarray
+    lengths: np.ndarray
+    codes: np.ndarray
+
+    @classmethod
+    def of(cls, payload: bytes) -> _Part:
+        return cls(*unpack_vectors(payload))
+
+    def training_codes(self) -> np.ndarray:
+        return self.codes[np.repeat(self.trains > 0, self.lengths)]
+
+    def ngrams(self, codes: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct n-grams that end with the tokens in ``codes``, and which of them ends with each."""
+        ngrams = np.full((order, len(codes)), _END)
+        ngrams[-1] = codes
+        for field in reversed(range(order - 1)):
+            np.copyto(ngrams[field, 1:], ngrams[field + 1, :-1], where=codes[:-1] != _END)
+        ngrams, places = distinct(ngrams)
+        return self.entries.take(ngrams), places
+
 
+def _with_own_vocabulary(
+    docs: DataFrame, training: Column, part_bytes: int, folder: Folder
+) -> tuple[DataFrame, ShardedTable]:
+    """The texts as numbered parts, and the vocabulary of those among them that are for training."""
+    with temporary_folder(docs.sparkSession, "words") as word_folder:
+        words = _split(docs, training, part_bytes, word_folder)
+        vocabulary = _vocabulary(words, shards=1 + (words.agg(F.sum("text_bytes")).first()[0] or 0) // part_bytes)
+        return _numbered(words, vocabulary, folder), vocabulary
+
+
+def _train(tokens: DataFrame, vocabulary: ShardedTable, order: int, trusted_above: int) -> KatzModel:
+    if order < 1:
+        raise ValueError("order must be positive")
+    counts = [_counts(tokens, Layout(vocabulary.layout.shards, n, 1)) for n in range(1, order + 1)]
+    spectra = [_spectrum(table, trusted_above + 1) for table in counts]
+    freed = [good_turing(spectrum, trusted_above) for _, _, spectrum in spectra]
+    train_tokens, distinct_tokens, word_spectrum = spectra[0]
+    estimates = Estimates(train_tokens, distinct_tokens, float(np.dot(freed[0], word_spectrum)), freed)
+    tables = counts[:1]
+    for table in counts[1:]:
+        tables = [*tables, _contexts(table, tables, estimates), table]
+    return KatzModel(estimates, vocabulary, tables)
+
+
+def _score(tokens: DataFrame, model: KatzModel) -> DataFrame:
+    estimates, order = model.estimates, len(model.estimates.freed)
+
+    def keys_of(payload: bytes) -> list[np.ndarray]:
+        part = _Part.of(payload)
+        return _keys(part.ngrams(part.codes, order)[0])
+
+    def total(row: tuple, values_of: Callable) -> Iterator[tuple]:
+        part = _Part.of(row.payload)
+        ngrams, of_token = part.ngrams(part.codes, order)
+        found = values_of(_keys(ngrams))
+        counts = found[0][0]
+        base = np.log10((counts + 1) / (estimates.train_tokens + estimates.distinct_tokens + 1))
+        per_ngram = np.sign(counts), base, np.log10(estimates.probabilities(found))
+        sums = [np.add.reduceat(values[of_token], bounds_of(part.lengths)[:-1]).tolist() for values in per_ngram]
+        return zip(np.where(part.has_id, part.ids, None).tolist(), part.lengths.tolist(), *sums)
+
+    columns = "doc_id long, n_tokens long, n_known long, base_score double, score double"
+    scores = stored(consult(tokens, model.tables, keys_of, total, columns))
+    return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
+
+
+def _split(docs: DataFrame, training: Column, part_bytes: int, folder: Folder) -> DataFrame:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, part_bytes):
             words, ids = Words.of(batch["text"]), batch["doc_id"]
-            texts = ids.fill_null(0).to_numpy(), ids.is_valid().to_numpy(zero_copy_only=False), words.counts
-            payload = pack_vectors(*texts, words.hashes().view(np.int64), words.codes)
-            yield pa.record_batch({"text_bytes": [batch["text"].nbytes], "payload": [payload]})
+            flags = np.asarray(ids.is_valid()), np.asarray(batch["trains"].fill_null(False))
+            part = _Part(words.hashes().view(np.int64), ids.fill_null(0).to_numpy(), *flags, words.counts, words.codes)
+            yield pa.record_batch({"text_bytes": [batch["text"].nbytes], "payload": [pack_vectors(*part)]})
 
-    parts = texts_of(docs).mapInArrow(split, "text_bytes long, payload binary")
+    texts = docs.select(F.col("doc_id").cast("long"), "text", training.alias("trains"))
+    parts = texts.mapInArrow(split, "text_bytes long, payload binary")
     return stored(parts.withColumn("part", F.monotonically_increasing_id()), folder)
 
 
 def _vocabulary(words: DataFrame, shards: int) -> ShardedTable:
-    """A number for each word's hash. Each shard hands out its own, the smallest to its most common words."""
+    """A number for each training word's hash. Each shard hands out its own, the smallest to its most common words."""
 
     def counts_of(payload: bytes) -> np.ndarray:
-        *_, hashes, codes = unpack_vectors(payload)
-        return np.array([hashes, np.bincount(codes, minlength=len(hashes))])
+        part = _Part.of(payload)
+        counts = np.bincount(part.training_codes(), minlength=len(part.entries))
+        return np.array([part.entries, counts]).compress(counts > 0, axis=1)
 
     def numbers(shard: int, counts: np.ndarray) -> np.ndarray:
         return _FIRST_WORD + np.argsort(np.argsort(-counts, kind="stable")) * shards + shard
@@ -187,27 +244,16 @@ def _vocabulary(words: DataFrame, shards: int) -> ShardedTable:
 
 
 def _numbered(words: DataFrame, vocabulary: ShardedTable, folder: Folder) -> DataFrame:
-    """The same parts with the texts as token numbers, end tokens included. An unknown word is 0."""
-
-    def renumber(part: tuple, found: list[np.ndarray]) -> Iterator[tuple]:
-        ids, has_id, word_counts, _, codes = unpack_vectors(part.payload)
-        tokens = np.insert(found[0][0][codes], np.cumsum(word_counts), _END)
-        yield part.part, pack_vectors(ids, has_id, word_counts + 1, tokens)
-
     def hashes_of(payload: bytes) -> list[np.ndarray]:
-        return [unpack_vectors(payload)[-2][None]]
-
-    return stored(consult(words, [vocabulary], hashes_of, renumber, "part long, payload binary"), folder)
+        return [next(unpack_vectors(payload))[None]]
 
+    def renumber(row: tuple, values_of: Callable) -> Iterator[tuple]:
+        part = _Part.of(row.payload)
+        (numbers,), places = distinct(np.hstack([[[_UNKNOWN, _END]], *values_of([part.entries[None]])]))
+        codes = np.insert(places[_FIRST_WORD:][part.codes], np.cumsum(part.lengths), _END)
+        yield row.part, pack_vectors(*part._replace(entries=numbers, lengths=part.lengths + 1, codes=codes))
 
-def _ngrams(payload: bytes, order: int) -> np.ndarray:
-    """For each token of a part, the n-gram that ends with it."""
-    tokens = unpack_vectors(payload)[-1]
-    ngrams = np.full((order, len(tokens)), _END)
-    ngrams[-1] = tokens
-    for field in reversed(range(order - 1)):
-        ngrams[field, 1:] = np.where(tokens[:-1] == _END, _END, ngrams[field + 1, :-1])
-    return ngrams
+    return stored(consult(words, [vocabulary], hashes_of, renumber, "part long, payload binary"), folder)
 
 
 def _keys(ngrams: np.ndarray) -> list[np.ndarray]:
@@ -217,7 +263,9 @@ def _keys(ngrams: np.ndarray) -> list[np.ndarray]:
 
 def _counts(tokens: DataFrame, layout: Layout) -> ShardedTable:
     def occurrences(payload: bytes) -> np.ndarray:
-        return np.pad(_ngrams(payload, layout.key_fields), ((0, 1), (0, 0)), constant_values=1)
+        part = _Part.of(payload)
+        ngrams, of_token = part.ngrams(part.training_codes(), layout.key_fields)
+        return np.vstack([ngrams, np.bincount(of_token)])
 
     return add_up(tokens, occurrences, layout)
 
@@ -243,10 +291,10 @@ def _contexts(counts: ShardedTable, lower_tables: list[ShardedTable], estimates:
     def suffix_keys(payload: bytes) -> list[np.ndarray]:
         return _keys(unpack(payload, order + 1)[1:-1])
 
-    def masses(shard: tuple, found: list[np.ndarray]) -> Iterator[tuple]:
-        *context, _, count = unpack(shard.payload, order + 1)
+    def masses(shard: tuple, values_of: Callable) -> Iterator[tuple]:
+        *context, _, count = ngrams = unpack(shard.payload, order + 1)
         freed = estimates.freed_from(order, count) / _COUNT_UNIT
-        covered = np.rint(estimates.probabilities(found) / _PROBABILITY_UNIT)
+        covered = np.rint(estimates.probabilities(values_of(_keys(ngrams[1:-1]))) / _PROBABILITY_UNIT)
         records = np.array([*context, count, freed.astype(np.int64), covered.astype(np.int64)])
         yield shard.part, *pack(sum_by_key(records, order - 1))
 

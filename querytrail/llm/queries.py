@@ -114,9 +114,9 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability under a Katz bigram model of the corpus, a seventh of which is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, of=7)
-    model = katz.train_katz(docs.where(~held_out), order=2)
+    scores, model = katz.score_corpus(docs, training=~held_out, order=2)
     train_tokens = F.lit(model.estimates.train_tokens).cast("long").alias("train_tokens")
-    return katz.score_texts(docs, model).select(
+    return scores.select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity"
     )
 

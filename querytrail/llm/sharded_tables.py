@@ -1,26 +1,28 @@
 """Counting and looking up whole-number keys in bulk, for work in which one Spark row per token would cost too much.
 
 A *part* is a row that holds a few megabytes of input. It reduces its keys to the distinct ones and sends them to the
-shards that their hashes name, in one packed row per shard. However common a key is, its shard hears of it once per part,
-so no shard is hot. Records are int64 matrices with one line per field, the key's fields first.
+shards that their hashes name, in one packed row per shard. However common a key is, its shard hears of it once per
+part, so no shard is hot. Records are int64 matrices with one line per field, the key's fields first.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import groupby
+from itertools import groupby, pairwise
 from operator import attrgetter
 
 import numpy as np
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.llm.batches import SLICE_BYTES, bounds_of, hash_rows
+from querytrail.llm.batches import SLICE_BYTES, bounds_of
 from querytrail.llm.frames import map_groups, map_rows, stored
 
 _PARCEL = "table int, shard long, part long, payload binary"
-_NUMBERS_AT_ONCE = 2**16
+_PARCELS_AT_ONCE = 2**16
+_GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -34,7 +36,7 @@ class Layout:
 
 @dataclass(frozen=True)
 class ShardedTable:
-    """``rows`` has one row per shard, with the shard's number as ``part`` and its records, sorted by key, as ``payload``."""
+    """``rows`` has one row per shard: its number as ``part``, and its records, sorted by key, as ``payload``."""
 
     rows: DataFrame
     layout: Layout
@@ -53,12 +55,12 @@ def add_up(
     def send(part: tuple) -> Iterator[tuple]:
         sums = sum_by_key(records_of(part.payload), keys)
         order, shards, bounds = _routes(sums[:keys], layout.shards)
-        return zip(shards, pack(sums[:, order], bounds))
+        return zip(shards, pack(sums.take(order, axis=1), bounds))
 
     def receive(parcels: Iterator[tuple]) -> Iterator[tuple]:
         sums = np.empty((keys + summed_fields, 0), np.int64)
         for load in _loads(parcels):
-            sums = sum_by_key(np.hstack([sums, _contents(load, len(sums))]), keys)
+            sums = sum_by_key(np.hstack([sums, _contents(load, len(sums))[0]]), keys)
         shard = load[0].shard
         yield shard, *pack(np.vstack([sums[:keys], finish(shard, sums[keys:])]))
 
@@ -70,44 +72,46 @@ def consult(
     parts: DataFrame,
     tables: Sequence[ShardedTable],
     keys_of: Callable[[bytes], Iterable[np.ndarray]],
-    finish: Callable[[tuple, list[np.ndarray]], Iterable[tuple]],
+    finish: Callable[[tuple, Callable[[Iterable[np.ndarray]], list[np.ndarray]]], Iterable[tuple]],
     columns: str,
 ) -> DataFrame:
-    """Look up each part's keys, one matrix per table, and ``finish`` the part with their values. Absent keys give 0."""
+    """Look up each part's keys, one matrix per table, and then ``finish`` the part.
+
+    That step gets a function which turns the same matrices of keys into those of their values. Absent keys give 0.
+    """
     layouts = [table.layout for table in tables]
 
     def ask(part: tuple) -> Iterator[tuple]:
         for number, (keys, layout) in enumerate(zip(keys_of(part.payload), layouts)):
-            order, is_first = _runs(keys)
-            distinct = keys[:, order[is_first]]
-            order, shards, bounds = _routes(distinct, layout.shards)
-            for shard, payload in zip(shards, pack(distinct[:, order], bounds)):
+            keys, _ = distinct(keys)
+            order, shards, bounds = _routes(keys, layout.shards)
+            for shard, payload in zip(shards, pack(keys.take(order, axis=1), bounds)):
                 yield number, shard, part.part, payload
 
     def answer(parcels: Iterator[tuple]) -> Iterator[tuple]:
-        held = b""
+        held = []
         for is_request, run in groupby(parcels, lambda parcel: parcel.part is not None):
             if not is_request:
-                held = next(run).payload
+                held = list(run)
                 continue
             for load in _loads(run):
                 layout = layouts[load[0].table]
-                records = unpack(held, layout.key_fields + layout.value_fields)
-                values = _values(records, _contents(load, layout.key_fields))
-                for request, payload in zip(load, pack(values, _record_bounds(load, layout.key_fields))):
+                records, _ = _contents(held, layout.key_fields + layout.value_fields)
+                keys, bounds = _contents(load, layout.key_fields)
+                for request, payload in zip(load, pack(_values(records, keys), bounds)):
                     yield request.table, request.shard, request.part, payload
 
     def conclude(parcels: Iterator[tuple]) -> Iterable[tuple]:
         part = next(parcels)
         answers = {number: list(run) for number, run in groupby(parcels, attrgetter("table"))}
-        found = []
-        for number, (keys, layout) in enumerate(zip(keys_of(part.payload), layouts)):
-            order, is_first = _runs(keys)
-            sent = _routes(keys[:, order[is_first]], layout.shards)[0]
-            answer_of = np.empty_like(order)
-            answer_of[order] = _inverse(sent)[np.cumsum(is_first) - 1]
-            found.append(_contents(answers.pop(number, []), layout.value_fields)[:, answer_of])
-        return finish(part, found)
+
+        def values_in(number: int, keys: np.ndarray) -> np.ndarray:
+            keys, places = distinct(keys)
+            answer_of = np.empty(keys.shape[1], np.int64)
+            answer_of[_routes(keys, layouts[number].shards)[0]] = np.arange(len(answer_of))
+            return _contents(answers.get(number, []), layouts[number].value_fields)[0].take(answer_of[places], axis=1)
+
+        return finish(part, lambda all_keys: [values_in(number, keys) for number, keys in enumerate(all_keys)])
 
     parcels = map_rows(parts, ask, _PARCEL)
     for number, table in enumerate(tables):
@@ -117,69 +121,75 @@ def consult(
     return map_groups(returned, ["part"], [F.asc_nulls_first("table"), "shard"], conclude, columns)
 
 
+def distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the place of each given key among them."""
+    order, is_first = _runs(keys)
+    places = np.empty_like(order)
+    places[order] = np.cumsum(is_first) - 1
+    return keys.take(order.compress(is_first), axis=1), places
+
+
 def sum_by_key(records: np.ndarray, key_fields: int) -> np.ndarray:
     """One record per distinct key, in the keys' order, with the sums of the other fields."""
     order, is_first = _runs(records[:key_fields])
     firsts = np.flatnonzero(is_first)
-    return np.vstack([records[:key_fields, order[firsts]], np.add.reduceat(records[key_fields:, order], firsts, axis=1)])
+    sums = np.add.reduceat(records[key_fields:].take(order, axis=1), firsts, axis=1)
+    return np.vstack([records[:key_fields].take(order[firsts], axis=1), sums])
 
 
-def pack(records: np.ndarray, bounds: np.ndarray | None = None) -> list[bytes]:
-    """The records between each two ``bounds``, by default all, as LEB128 numbers: the smaller, the fewer bytes."""
-    numbers = records.T.reshape(-1).view(np.uint64)
-    coded = [_leb128(numbers[at : at + _NUMBERS_AT_ONCE]) for at in range(0, len(numbers), _NUMBERS_AT_ONCE)]
-    data = b"".join(coded)
-    if bounds is None:
-        return [data]
-    ends = np.concatenate([[0], np.flatnonzero(np.frombuffer(data, np.uint8) < 128)[len(records) - 1 :: len(records)] + 1])
-    cuts = ends[bounds].tolist()
-    return [data[start:end] for start, end in zip(cuts, cuts[1:])]
+def pack(records: np.ndarray, bounds: Sequence[int] | None = None) -> list[bytes]:
+    """The records between each two ``bounds``, by default all, as compressed payloads.
+
+    A payload lists the fields' widths in bytes, and then the first bytes of all values of a field, their second bytes
+    and so on. Sorted or small numbers then form long runs.
+    """
+    widths = [-(-int(field.view(np.uint64).max(initial=1)).bit_length() // 8) for field in records]
+    planes = np.array([plane for field, width in zip(records, widths) for plane in _planes(field)[:width]])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    cuts = pairwise([0, records.shape[1]] if bounds is None else bounds)
+    return [compress(bytes(widths) + planes[:, start:end].tobytes()) for start, end in cuts]
 
 
 def unpack(payload: bytes, fields: int) -> np.ndarray:
-    data = np.frombuffer(b"\0" + payload, np.uint8)
-    last = np.flatnonzero(data < 128)[1:]
-    numbers = data[last].astype(np.int64)
-    longer = np.flatnonzero(data[last - 1] >= 128)
-    at = last[longer] - 1
-    while len(longer):
-        numbers[longer] = numbers[longer] << 7 | data[at] & 127
-        goes_on = np.flatnonzero(data[at - 1] >= 128)
-        longer, at = longer[goes_on], at[goes_on] - 1
-    return numbers.reshape(-1, fields).T
+    return _unpack_all([payload], fields)[0]
 
 
 def pack_vectors(*vectors: np.ndarray) -> bytes:
-    """Vectors of any lengths as one payload."""
-    numbers = np.concatenate([[len(vectors), *map(len, vectors)], *vectors], dtype=np.int64)
-    return pack(numbers[None])[0]
+    """Vectors of any lengths as one payload, each after its size in bytes."""
+    payloads = [pack(vector.astype(np.int64, copy=False)[None])[0] for vector in vectors]
+    return b"".join(len(payload).to_bytes(8) + payload for payload in payloads)
 
 
-def unpack_vectors(payload: bytes) -> list[np.ndarray]:
-    numbers = unpack(payload, 1)[0]
-    header = 1 + numbers[0]
-    return np.split(numbers[header:], np.cumsum(numbers[1 : header - 1]))
+def unpack_vectors(payload: bytes) -> Iterator[np.ndarray]:
+    end = 0
+    while end < len(payload):
+        start, end = end + 8, end + 8 + int.from_bytes(payload[end : end + 8])
+        yield unpack(payload[start:end], 1)[0]
 
 
-def _leb128(numbers: np.ndarray) -> bytes:
-    """Seven bits per byte, the lowest first. The top bit says that another byte follows."""
-    width = max(1, -(-int(numbers.max()).bit_length() // 7))
-    digits, needed = np.empty((len(numbers), width), np.uint8), np.ones((len(numbers), width + 1), bool)
-    for place in range(width):
-        needed[:, place + 1] = goes_on = numbers > 127
-        digits[:, place] = numbers.astype(np.uint8) & 127 | goes_on.view(np.uint8) << 7
-        numbers = numbers >> np.uint64(7)
-    return digits.reshape(-1).compress(needed[:, :-1].reshape(-1)).tobytes()
+def _planes(field: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(field, "<i8").view(np.uint8).reshape(-1, 8).T
 
 
-def _contents(parcels: Iterable[tuple], fields: int) -> np.ndarray:
-    return unpack(b"".join(parcel.payload for parcel in parcels), fields)
+def _unpack_all(payloads: Iterable[bytes], fields: int) -> tuple[np.ndarray, list[int]]:
+    """The records of all payloads, and the bounds between them."""
+    contents = list(map(zstandard.ZstdDecompressor().decompress, payloads))
+    bounds = bounds_of([(len(content) - fields) // sum(content[:fields]) for content in contents]).tolist()
+    planes, widths = np.zeros((fields, 8, bounds[-1]), np.uint8), [0] * fields
+    for content, (start, end) in zip(contents, pairwise(bounds)):
+        rest = np.frombuffer(content, np.uint8, offset=fields).reshape(sum(content[:fields]), end - start)
+        for field, width in enumerate(content[:fields]):
+            planes[field, :width, start:end], rest = rest[:width], rest[width:]
+            widths[field] = max(widths[field], width)
+    records = np.zeros((fields, bounds[-1]), "<i8")
+    for field, width in enumerate(widths):
+        for place in range(width):
+            _planes(records[field])[place] = planes[field, place]
+    return records, bounds
 
 
-def _record_bounds(parcels: list[tuple], fields: int) -> np.ndarray:
-    data = np.frombuffer(b"".join(parcel.payload for parcel in parcels), np.uint8)
-    byte_bounds = bounds_of([len(parcel.payload) for parcel in parcels])
-    return np.searchsorted(np.flatnonzero(data < 128), byte_bounds) // fields
+def _contents(parcels: Iterable[tuple], fields: int) -> tuple[np.ndarray, list[int]]:
+    return _unpack_all((parcel.payload for parcel in parcels), fields)
 
 
 def _loads(parcels: Iterable[tuple]) -> Iterator[list[tuple]]:
@@ -188,7 +198,7 @@ def _loads(parcels: Iterable[tuple]) -> Iterator[list[tuple]]:
     for parcel in parcels:
         load.append(parcel)
         size += len(parcel.payload)
-        if size >= SLICE_BYTES or len(load) == _NUMBERS_AT_ONCE:
+        if size >= SLICE_BYTES or len(load) == _PARCELS_AT_ONCE:
             yield load
             load, size = [], 0
     if load:
@@ -201,31 +211,39 @@ def _codes(keys: np.ndarray) -> np.ndarray:
     for field in keys[1:]:
         span = int(field.max(initial=0)) + 1
         if (int(codes.max(initial=0)) + 1) * span >= 2**63:
-            codes = np.unique(codes, return_inverse=True)[1]
+            codes = distinct(codes[None])[1]
         codes = codes * span + field
     return codes
 
 
 def _runs(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order that sorts the keys, and where in that order a new key begins."""
-    codes = _codes(keys)
-    order = np.argsort(codes)
-    ordered = codes[order]
-    return order, np.concatenate([np.ones(min(len(order), 1), bool), ordered[1:] != ordered[:-1]])
-
-
-def _routes(keys: np.ndarray, shards: int) -> tuple[np.ndarray, list[int], np.ndarray]:
+    """The order that sorts the keys, and where in that order a new key begins.
+
+    Where a key and its place fit one number, sorting those numbers is several times faster than an indirect sort.
+    """
+    codes, order = _codes(keys), np.arange(keys.shape[1])
+    if (codes[1:] < codes[:-1]).any():
+        bits = len(order).bit_length()
+        if int(codes.view(np.uint64).max()).bit_length() + bits < 64:
+            both = np.sort(codes << bits | order)
+            codes, order = both >> bits, both & (2**bits - 1)
+        else:
+            order = np.argsort(codes)
+            codes = codes[order]
+    return order, np.concatenate([np.ones(min(len(order), 1), bool), codes[1:] != codes[:-1]])
+
+
+def _routes(keys: np.ndarray, shards: int) -> tuple[np.ndarray, list[int], list[int]]:
     """An order that groups the keys by shard, the shards that occur, and their bounds in that order."""
-    shard = (hash_rows(keys) % np.uint64(shards)).astype(np.min_scalar_type(shards))
+    mixed = np.zeros(keys.shape[1], np.uint64)
+    for field in keys:
+        mixed ^= field.view(np.uint64)
+        mixed *= _GOLDEN_RATIO
+    shard = ((mixed >> 32) * shards >> 32).astype(np.min_scalar_type(shards))
     order = np.argsort(shard, kind="stable")
-    firsts = np.flatnonzero(np.diff(shard[order].astype(np.int64), prepend=-1))
-    return order, shard[order[firsts]].tolist(), np.append(firsts, len(order))
-
-
-def _inverse(order: np.ndarray) -> np.ndarray:
-    inverse = np.empty_like(order)
-    inverse[order] = np.arange(len(order))
-    return inverse
+    _, is_first = _runs(shard[order][None])
+    firsts = np.flatnonzero(is_first)
+    return order, shard[order[firsts]].tolist(), [*firsts.tolist(), len(order)]
 
 
 def _values(records: np.ndarray, keys: np.ndarray) -> np.ndarray:
@@ -234,4 +252,4 @@ def _values(records: np.ndarray, keys: np.ndarray) -> np.ndarray:
         return np.zeros((len(records) - len(keys), keys.shape[1]), np.int64)
     held, wanted = np.split(_codes(np.hstack([records[: len(keys)], keys])), [records.shape[1]])
     at = np.minimum(np.searchsorted(held, wanted), len(held) - 1)
-    return records[len(keys) :, at] * (held[at] == wanted)
+    return records[len(keys) :].take(at, axis=1) * (held[at] == wanted)

@@ -7,9 +7,10 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from querytrail.llm import queries
-from querytrail.llm.katz import KatzModel, good_turing, score_texts, train_katz
+from querytrail.llm.katz import KatzModel, good_turing, score_corpus, score_texts, train_katz
 from querytrail.llm.sharded_tables import pack, sum_by_key, unpack
 from tests.builders import in_order, values
 from tests.llm.corpus import ODD_DOCUMENTS, documents, words_of
@@ -75,11 +76,24 @@ def test_scores_follow_the_recursion_over_many_parts_and_shards(spark, order):
     assert_scores_as(Textbook(training, order), spark, model, training[:50] + zipf_texts(1, 100))
 
 
-def test_the_recursion_that_the_model_follows_is_exactly_normalised():
-    textbook = Textbook(zipf_texts(0, 300), 3)
-    words = [*textbook.followers[()], "never seen"]
-    for context in [(), ("w1",), ("w1", "w2"), (END, END), ("never seen", "w1"), ("w9", "w9")]:
-        assert sum(textbook.probability(context, word) for word in words) == pytest.approx(1, abs=1e-12)
+def test_the_stored_weights_make_every_context_add_up_to_one(spark):
+    model = train_katz(documents(spark, zipf_texts(0, 300)), order=3)
+    tables = []
+    for table in model.tables:
+        keys = table.layout.key_fields
+        records = unpack(bytes(table.rows.first().payload), keys + table.layout.value_fields)
+        tables.append({tuple(record[:keys]): record[keys:] for record in records.T.tolist()})
+    words = [0, *(word for (word,) in tables[0])]
+    for u, v in [*list(tables[3])[::40], (0, 0), (0, 2), (2, 0)]:
+        keys = [[(w,), (v,), (v, w), (u, v), (u, v, w)] for w in words]
+        found = [[table.get(own[n], [0] * (1 + n % 2)) for own in keys] for n, table in enumerate(tables)]
+        assert model.estimates.probabilities(list(map(np.transpose, found))).sum() == pytest.approx(1, abs=1e-12)
+
+
+def test_scoring_a_corpus_by_a_part_of_itself_equals_training_on_that_part(spark):
+    docs, training = documents(spark, zipf_texts(0, 200) + ODD_DOCUMENTS[:-1]), F.col("doc_id") < 250
+    scores, _ = score_corpus(docs, training, part_bytes=3000)
+    assert values(scores) == values(score_texts(docs, train_katz(docs.where(training))))
 
 
 def test_discounts_free_as_much_as_the_single_occurrences_amount_to():
@@ -110,7 +124,7 @@ def test_records_of_any_size_survive_packing_in_any_cuts():
     records = np.array([[0, 127, 128, 2**14, -1, 2**63 - 1, -(2**63)], [1, 0, 2**35, 5, 6, 0, 300]])
     parcels = pack(records, np.array([0, 2, 2, 7]))
     assert [unpack(parcel, 2).shape[1] for parcel in parcels] == [2, 0, 5]
-    assert np.array_equal(unpack(b"".join(parcels), 2), records)
+    assert np.array_equal(np.hstack([unpack(parcel, 2) for parcel in parcels]), records)
 
 
 def test_keys_too_wide_for_one_number_are_still_told_apart():
