@@ -3,9 +3,9 @@
 Texts become templates with typed placeholders, and the hashes of the templates' windows are joined. Windows that meet
 an item at the same shift form one alignment, whose slots must be filled consistently. Only built-in functions are used.
 
-Punctuation and spacing never matter, and case only in that a capital letter can mark a name. Texts are read whole. A null text,
-or one without words, matches nothing; one shorter than a window matches only a text that is as short. Null ids are ids
-like any other, a repeated item counts once, and columns other than the id and ``text`` are ignored.
+Punctuation and spacing never matter, and case only in that a capital letter can mark a name. Texts are read whole.
+A null text, or one without words, matches nothing; one shorter than a window matches only a text that is as short.
+Null ids are ids like any other, a repeated item counts once, and columns other than the id and ``text`` are ignored.
 """
 
 from __future__ import annotations
@@ -22,10 +22,10 @@ _NUMBER_WORDS = """zero one two three four five six seven eight nine ten eleven
 seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion"""
 
 # Units of length, weight, volume, time, money and others, in the singular unless the plural is irregular.
-_UNITS = """mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch inches ft foot feet
-yard mile mg g kg milligram gram kilogram ton tonne oz ounce lb pound ml l milliliter liter millilitre litre cup pint
-quart gallon sec second min minute h hr hour day week month year cent dollar euro yen rupee usd eur gbp percent degree
-mph kph watt kw kwh volt joule calorie kb mb gb tb"""
+_UNITS = """mm cm m km millimeter centimeter meter kilometer millimetre centimetre metre kilometre inch inches ft foot
+feet yard mile mg g kg milligram gram kilogram ton tonne oz ounce lb pound ml l milliliter liter millilitre litre cup
+pint quart gallon sec second min minute h hr hour day week month year cent dollar euro yen rupee usd eur gbp percent
+degree mph kph watt kw kwh volt joule calorie kb mb gb tb"""
 
 # English words that are capitalized because they begin a sentence, not because they are names.
 _OPENERS = """The An This That These Those There It He She They We You His Her Their Each Every All Some How What When
@@ -136,7 +136,8 @@ def _sieve(windows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop most windows that no item has before any shuffle, through a bit set of at most ``_SIEVE_WORDS`` rows."""
     cell, bit = F.pmod(F.shiftright("hash", 6), F.lit(_SIEVE_WORDS)), F.expr("shiftleft(1L, int(hash & 63))")
     sieve = wanted.groupBy(cell.alias("cell")).agg(F.bit_or(bit).alias("bits"))
-    return windows.join(F.broadcast(sieve), cell.eqNullSafe(sieve.cell) & (sieve.bits.bitwiseAND(bit) != 0), "left_semi")
+    is_set = cell.eqNullSafe(sieve.cell) & (sieve.bits.bitwiseAND(bit) != 0)
+    return windows.join(F.broadcast(sieve), is_set, "left_semi")
 
 
 def _with_content(windows: DataFrame, window: int) -> DataFrame:

@@ -217,7 +217,7 @@ def _nodes(texts: DataFrame, width: int, threshold: Fraction) -> DataFrame:
 
 
 def _commonness(texts: DataFrame, width: int) -> np.ndarray:
-    """Count all shingles in a fixed number of counters, and rank these. The ranks affect the speed, never the result."""
+    """Count all shingles in a fixed number of counters, and rank these. Ranks affect the speed, never the result."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(COUNTERS, np.int64)

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from querytrail.folders import Folder
 from querytrail.llm.batches import Words, bounds_of, slices
-from querytrail.llm.frames import map_rows, small_table, stored, texts_of
+from querytrail.llm.frames import map_rows, small_table, stored
 from querytrail.llm.sharded_tables import (
     Layout,
     ShardedTable,
@@ -73,7 +73,7 @@ class Estimates:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``vocabulary`` numbers the words. ``tables`` has their counts, then the contexts and counts of each higher order."""
+    """``vocabulary`` numbers the words. ``tables`` has their counts, then each higher order's contexts and counts."""
 
     estimates: Estimates
     vocabulary: ShardedTable
@@ -125,7 +125,7 @@ def score_corpus(
 
 
 def good_turing(spectrum: list[int], trusted_above: int) -> list[float]:
-    """What Katz's discount takes from each count up to ``trusted_above`` + 1, where ``spectrum[c]`` n-grams occur c times.
+    """What Katz's discount takes from each count up to ``trusted_above`` + 1, if ``spectrum[c]`` n-grams occur c times.
 
     Small or repetitive corpora can give a ratio that is not between 0 and 1. Such a count is left as it is.
     """
@@ -258,7 +258,8 @@ def _numbered(words: DataFrame, vocabulary: ShardedTable, folder: Folder) -> Dat
 
 def _keys(ngrams: np.ndarray) -> list[np.ndarray]:
     """What to look up for the n-grams, in the order of a model's tables."""
-    return [ngrams[-1:], *(keys for order in range(2, len(ngrams) + 1) for keys in (ngrams[-order:-1], ngrams[-order:]))]
+    higher_orders = [(ngrams[-order:-1], ngrams[-order:]) for order in range(2, len(ngrams) + 1)]
+    return [ngrams[-1:], *(keys for context_and_ngram in higher_orders for keys in context_and_ngram)]
 
 
 def _counts(tokens: DataFrame, layout: Layout) -> ShardedTable:

@@ -41,7 +41,8 @@ SPECIFIC_NAMES = (
     *(Template(f"cc-{terms}-4.0", f"CC {terms} 4.0") for terms in "by by-sa by-nd by-nc by-nc-sa by-nc-nd".split()),
     *(
         Template(tag, f"SPDX-License-Identifier: {tag}")
-        for tag in "mit isc apache-2.0 bsd-2-clause bsd-3-clause gpl-2.0 gpl-3.0 lgpl-2.1 lgpl-3.0 agpl-3.0 mpl-2.0".split()
+        for tag in ("mit", "isc", "apache-2.0", "bsd-2-clause", "bsd-3-clause", "mpl-2.0")
+        + ("gpl-2.0", "gpl-3.0", "lgpl-2.1", "lgpl-3.0", "agpl-3.0")
     ),
 )
 
@@ -69,16 +70,18 @@ NOTICES = (
     ),
     Template(
         "isc",
-        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby
-        granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+        """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
+        hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
         ("with or without fee is hereby granted", "appear in all copies"),
     ),
     Template("bsd-2-clause", _BSD_CONDITIONS, ("are permitted provided", "must retain", "must reproduce")),
-    Template("bsd-3-clause", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}", ("are permitted provided", "endorse or promote")),
+    Template(
+        "bsd-3-clause", f"{_BSD_CONDITIONS} {_BSD_NO_ENDORSEMENT}", ("are permitted provided", "endorse or promote")
+    ),
     Template(
         "apache-2.0",
-        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance
-        with the License. You may obtain a copy of the License at""",
+        """Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+        compliance with the License. You may obtain a copy of the License at""",
         ("apache", "except in compliance"),
     ),
     Template(

@@ -28,19 +28,19 @@ _SEPARATORS_TO_SPACE = bytes(byte if byte > 127 or chr(byte).isalnum() else 32 f
 _WORDS_PER_SHIFT = 8
 
 _COLUMNS = (
-    "doc_id long, n_words long, "
-    "matches array<struct<first_word long, end_word long, template int, label string, coverage double, outweighed boolean>>"
+    "doc_id long, n_words long, matches array<"
+    "struct<first_word long, end_word long, template int, label string, coverage double, outweighed boolean>>"
 )
 
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """For each row, ``doc_id``, ``n_words`` and all its ``matches`` in order of place.
 
-    Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased. A match has its span of
-    words (from 0, the end excluded), the number and ``label`` of its ``template``, and its ``coverage``: the share of the
-    template's weight that was found. It is ``outweighed`` if most of it lies in heavier matches, as a licence's name does
-    in its notice; of two equally heavy ones the earlier template prevails. A null text is empty, a long one is read
-    whole, rows with a null or repeated id are scanned like any other, and other columns are ignored.
+    Words are runs of ASCII letters and digits and of non-ASCII characters, with A-Z lower-cased. A match has its span
+    of words (from 0, the end excluded), the number and ``label`` of its ``template``, and its ``coverage``: the share
+    of the template's weight that was found. It is ``outweighed`` if most of it lies in heavier matches, as a licence's
+    name does in its notice; of two equally heavy ones the earlier template prevails. A null text is empty, a long one
+    is read whole, rows with a null or repeated id are scanned like any other, and other columns are ignored.
     """
     if not 0 < min_coverage <= 1:
         raise ValueError("min_coverage must be above 0 and at most 1")
@@ -77,7 +77,7 @@ def _inverse_frequencies(texts: DataFrame, lexicon: list[bytes]) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Postings:
-    """A template by position: its words' ``entries`` in the lexicon and ``weights``, and the places that matter most."""
+    """A template by position: its words' ``entries`` in the lexicon, their ``weights``, and the places that matter."""
 
     label: str
     entries: list[int]
@@ -98,7 +98,7 @@ class _Postings:
         return cls(template.label, entries, weights, by_rarity[: dispensable + 1], phrases, slack)
 
     def intersect(self, positions: list[np.ndarray]) -> list[tuple[int, float, float]]:
-        """The starts that a rare word suggests and all key phrases confirm, with the coverage with and without slack."""
+        """The starts that a rare word suggests and all key phrases confirm, and the coverage with and without slack."""
 
         def implied_starts(place: int) -> np.ndarray:
             return positions[self.entries[place]] - place

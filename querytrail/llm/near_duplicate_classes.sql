@@ -1,13 +1,15 @@
 WITH RECURSIVE split AS MATERIALIZED (
     SELECT row_number() OVER () AS node, doc_id,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+'
         ) AS words
     FROM documents
 ), placed AS (
     SELECT node, len(words) AS n_words, generate_subscripts(words, 1) AS place, unnest(words) AS word FROM split
 ), shingles AS (
-    SELECT DISTINCT node, concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
+    SELECT DISTINCT node,
+        concat_ws(' ', word, lead(word, 1) OVER w, lead(word, 2) OVER w, lead(word, 3) OVER w) AS shingle
     FROM placed
     WINDOW w AS (PARTITION BY node ORDER BY place)
     QUALIFY place <= greatest(n_words - 3, 1)

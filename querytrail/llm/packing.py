@@ -32,7 +32,7 @@ class Slots(NamedTuple):
 
 
 def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int) -> DataFrame:
-    """Encode each document, append ``end_id``, and cut only what is longer than ``capacity`` into full pieces and a rest.
+    """Encode each document, append ``end_id``, and cut only what exceeds ``capacity`` into full pieces and a rest.
 
     A piece has ``doc_id``, its number ``piece``, the ``start`` and ``length`` of its tokens in the document, and
     ``token_ids`` as little-endian unsigned 32-bit numbers. A null or empty text is the end token alone, and a long one

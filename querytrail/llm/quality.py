@@ -51,7 +51,7 @@ class Ranker:
 
 @dataclass(frozen=True)
 class Quantiles:
-    """The exact distribution of strengths: ``shares[i]`` of the documents lie below ``cuts[i]``, in a gap of ``gaps[i]``."""
+    """The exact distribution of strengths: ``shares[i]`` of all lie below ``cuts[i]``, in a gap of ``gaps[i]``."""
 
     shares: np.ndarray
     cuts: np.ndarray
@@ -92,7 +92,7 @@ def fit_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_SAMPL
     known = labels.select(F.col("doc_id").cast("long"), F.col("quality").cast("int")).where("quality IN (0, 1)")
     present = known.distinct().join(docs.select("doc_id"), "doc_id", "left_semi")
     by_chance = F.xxhash64("doc_id"), "doc_id", "quality"
-    chosen = texts_of(docs).join(F.broadcast(present.orderBy(*by_chance).limit(max_labelled)), "doc_id")
+    chosen = texts_of(docs).join(F.broadcast(stored(present.orderBy(*by_chance).limit(max_labelled))), "doc_id")
     described = chosen.select("doc_id", "quality", _features("text").alias("features"))
     sample = described.orderBy(*by_chance, "features").limit(max_labelled).toArrow()
     features, is_good = _matrix(sample["features"]), sample["quality"].to_numpy() == 1
@@ -110,7 +110,7 @@ def score_quality(
     """For each row, ``doc_id``, ``strength``, a ``score`` from 0 to 1, and whether it is ``accepted``.
 
     The weakest ``reject_share`` of the documents are rejected; by default, the share that suits the training texts
-    best. The score's odds are those of beating a text at that cutoff, scaled so that such a text gets ``passing_score``.
+    best. The score's odds are those of beating a text at that cutoff, scaled to give such a text ``passing_score``.
     """
     strengths = stored(texts_of(docs).select("doc_id", ranker.strength(F.col("text")).alias("strength")))
     lead = F.col("strength") - _cutoff(strengths, ranker, reject_share)
@@ -130,7 +130,7 @@ def _cutoff(strengths: DataFrame, ranker: Ranker, reject_share: float | None) ->
 
 
 def _fit(better: np.ndarray, worse: np.ndarray, differences: np.ndarray) -> Ranker:
-    """Minimize the penalized logistic loss of the feature differences by Newton's method, halving steps that overshoot."""
+    """Minimize the penalized logistic loss of the differences by Newton's method, halving steps that overshoot."""
 
     def loss(candidate: np.ndarray) -> float:
         return np.logaddexp(0, -(differences @ candidate)).sum() + _PENALTY @ candidate**2 / 2

@@ -1,4 +1,4 @@
-"""The operators with production settings, over a folder that holds one Parquet table ``<name>.parquet`` for each input."""
+"""The operators with production settings, over a folder with a Parquet table ``<name>.parquet`` for each input."""
 
 from __future__ import annotations
 
@@ -61,7 +61,8 @@ def packing_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every hundredth embedding, the ten others with the highest inner product, in steps of 1/1024."""
-    vectors = read_table(spark, data_dir, "embeddings").select("vec_id", top_k.quantize("embedding", 1024).alias("vector"))
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", top_k.quantize("embedding", 1024).alias("vector"))
     return top_k.top_k(vectors, queries=vectors.where(F.col("vec_id") % 100 == 0), k=10)
 
 

@@ -96,7 +96,7 @@ def _combine(first: list[Bin], second: list[Bin], shards: int) -> list[Bin]:
 
 
 def _place_groups(groups: DataFrame, shards: int) -> DataFrame:
-    """The ``shard`` of each ``group``. A heavy group has more than 1/400,000 of all bytes, which bounds their number."""
+    """The ``shard`` of each ``group``. A heavy group has over 1/400,000 of all bytes, which bounds their number."""
     count, total = groups.agg(F.count("*"), F.coalesce(F.sum("size"), F.lit(0))).first()
     lanes = max(1, min(count // (shards * _GROUPS_PER_LANE_AND_SHARD), _MOST_LANE_SHARDS // shards))
     is_heavy = F.col("size") > total // (lanes * shards * _HEAVY_PER_LANE_AND_SHARD)

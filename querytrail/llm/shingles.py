@@ -15,7 +15,7 @@ _LEAST_BITMAP_BITS = 256
 
 
 def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
-    """Each text's distinct runs of ``width`` words, as sorted 64-bit hashes. Fewer words make one shingle, none none."""
+    """Each text's distinct runs of ``width`` words, or its fewer words as one run, as sorted 64-bit hashes."""
     words = Words.of(texts)
     padding = width - 1
     starts = words.bounds + padding * np.arange(len(words.bounds))
@@ -92,7 +92,7 @@ class Tile:
                     yield *sorted((self.rows[own].node, self.rows[other].node)), overlap / (both_sizes - overlap)
 
     def merges(self, width: int) -> set[tuple[int, int]]:
-        """Each label with the smallest that similar pairs connect it to. Pairs that are connected already are skipped."""
+        """Each label with the smallest that similar pairs connect it to. Pairs already connected are skipped."""
         sets = self._sets(width)
         labels = np.array([row.label for row in self.rows])
         for own, partners in self.candidates():

@@ -168,7 +168,7 @@ def _tiles(batches: Iterator[pa.RecordBatch], query_ids: np.ndarray, asked: np.n
 
 
 def _matrix(vectors: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
-    """The vectors as rows, padded with zeros. Components beyond ``dimensions`` would only meet zeros and are left out."""
+    """The vectors as rows, padded with zeros. Components beyond ``dimensions`` would only be multiplied by zeros."""
     vectors = pc.list_slice(vectors, 0, dimensions)
     matrix = np.zeros((len(vectors), dimensions), np.int64)
     matrix[np.arange(dimensions) < pc.list_value_length(vectors).to_numpy()[:, None]] = pc.list_flatten(vectors)

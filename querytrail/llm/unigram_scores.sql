@@ -1,13 +1,16 @@
 -- DuckDB has no CRC-32, so it is folded over the bits of the id's digits, lowest first, with the polynomial 0xEDB88320.
 WITH bits AS (
-    SELECT *, flatten([[(ascii(digit) >> place & 1)::BIGINT FOR place IN range(8)] FOR digit IN split(doc_id::VARCHAR, '')]) AS bits
+    SELECT *, flatten(
+        [[(ascii(digit) >> place & 1)::BIGINT FOR place IN range(8)] FOR digit IN split(doc_id::VARCHAR, '')]
+    ) AS bits
     FROM documents
 ), split AS MATERIALIZED (
     SELECT row_number() OVER () AS row_no, doc_id,
         list_reduce(bits, lambda crc, b: xor(crc >> 1, (xor(crc, b) & 1) * 3988292384), 4294967295::BIGINT) AS crc,
         coalesce(xor(crc, 4294967295) % 7 = 2, false) AS held_out,
         regexp_extract_all(
-            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+            translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+            '[^\x20\x09-\x0D]+'
         ) AS words
     FROM bits
 ), tokens AS (

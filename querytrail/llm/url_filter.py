@@ -45,7 +45,7 @@ def judge_urls(
     damping: float = 0.85,
     iterations: int = 20,
 ) -> DataFrame:
-    """For each page, ``page_id``, ``host``, ``path``, the fitting ``rule``, the ``verdict``, ``trust`` and ``distrust``.
+    """For each page, ``page_id``, ``host``, ``path``, the fitting ``rule``, ``verdict``, ``trust`` and ``distrust``.
 
     The longest fitting rule decides; of two equally long ones, the one that blocks. A host seeds each side with the
     share of its pages that rules put there. Long host lists belong in ``seeds`` (``host``, ``side``, ``weight``).
@@ -59,7 +59,8 @@ def judge_urls(
     parsed = stored(pages.select("page_id", host, path, linked).withColumn("ruling", _ruling(rules)))
 
     hosted = parsed.where("host != ''")
-    shares = [F.struct(F.lit(side), F.avg(F.col("ruling.verdict").eqNullSafe(side).cast("int"))) for side in (ALLOW, BLOCK)]
+    ruled_as = F.col("ruling.verdict").eqNullSafe
+    shares = [F.struct(F.lit(side), F.avg(ruled_as(side).cast("int"))) for side in (ALLOW, BLOCK)]
     ruled = hosted.groupBy("host").agg(F.array(*shares).alias("shares")).select("host", F.inline("shares"))
     all_seeds = ruled.toDF("host", "side", "weight")
     if seeds is not None:
@@ -76,7 +77,7 @@ def host_reputations(edges: DataFrame, seeds: DataFrame, damping: float = 0.85,
     """Each ``host`` of ``edges`` (``src``, ``dst``) or ``seeds`` with its ``trust`` and ``distrust``.
 
     A walk restarts at a seed of its side, chosen by weight, with probability 1 - ``damping`` and wherever no edge leads
-    on. Scores cover walks of up to ``iterations`` edges and average 1 over the hosts, or are 0 for a side without seeds.
+    on. Scores cover walks of up to ``iterations`` edges. They average 1 over the hosts, or 0 for a side without seeds.
     """
     forward = F.struct(F.lit(ALLOW).alias("side"), F.col("src").alias("host"), F.col("dst").alias("next"))
     backward = F.struct(F.lit(BLOCK).alias("side"), F.col("dst").alias("host"), F.col("src").alias("next"))

@@ -19,8 +19,9 @@ WORDS = ["".join(parts) for parts in product(["b", "dr", "k", "l", "ñ", "s", "t
 
 # Names that the operators use for their own columns.
 CLASHING_NAMES = (
-    "document row text_key size node label leader score strength accepted rank length piece offset sequence_id shard slot "
-    "group host path rule verdict trust words template hash place item_id matches edits n_tokens part payload count"
+    "document row text_key size node label leader score strength accepted rank length piece offset sequence_id shard "
+    "slot group host path rule verdict trust words template hash place item_id matches edits n_tokens part payload "
+    "count"
 ).split()
 
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)

@@ -40,7 +40,7 @@ def items(spark, *rows):
 
 @pytest.fixture(scope="module")
 def verdicts(spark):
-    rows = [(number, f"{prose(number, 30)} {text} {prose(-number, 9)}") for number, (text, _) in enumerate(CASES.values())]
+    rows = [(n, f"{prose(n, 30)} {text} {prose(-n, 9)}") for n, (text, _) in enumerate(CASES.values())]
     report = contamination_report(documents(spark, rows), items(spark, (1, QUESTION), (2, SHORT_QUESTION), (3, TABLE)))
     return dict(zip(CASES, values(report, "doc_id", "contaminated")))
 
@@ -76,7 +76,7 @@ def test_the_given_corpus_agrees_with_a_search_for_shared_runs_of_thirteen_words
 
 
 def test_odd_rows_on_both_sides(spark):
-    leaking = [(20, f"{prose(0, 60_000)} {QUESTION}"), (None, QUESTION), (8, QUESTION), (8, QUESTION), (21, "So be it!")]
+    leaking = [(20, f"{prose(0, 60_000)} {QUESTION}"), (None, QUESTION), *[(8, QUESTION)] * 2, (21, "So be it!")]
     docs = documents(spark, [*ODD_DOCUMENTS, *leaking, (22, f"so be it {prose(0, 20)}")])
     benchmark = items(spark, (None, QUESTION), (None, QUESTION), (1, None), (2, ""), (3, "?!"), (4, "so be it"))
     report = contamination_report(docs, benchmark)

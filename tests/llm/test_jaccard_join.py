@@ -69,11 +69,12 @@ def test_no_link_between_different_texts_is_lost(spark, block_sets):
 
 
 def test_exactly_the_threshold_links_and_one_shingle_less_does_not(spark):
-    rows = [(1, " ".join(WORDS[:23])), (2, " ".join(WORDS[:20])), (3, " ".join(WORDS[30:53])), (4, " ".join(WORDS[30:49]))]
-    assert values(similarity_classes(documents(spark, rows), 4, 0.85)) == [(1, 20, 1), (2, 17, 1), (3, 20, 3), (4, 16, 4)]
+    rows = list(enumerate(map(" ".join, [WORDS[:23], WORDS[:20], WORDS[30:53], WORDS[30:49]]), 1))
+    found = similarity_classes(documents(spark, rows), 4, 0.85)
+    assert values(found) == [(1, 20, 1), (2, 17, 1), (3, 20, 3), (4, 16, 4)]
 
 
-@pytest.mark.parametrize("rows", [ODD_DOCUMENTS + [(12, prose(11, 59_000)), (13, prose(10, 30))], []], ids=["odd", "none"])
+@pytest.mark.parametrize("rows", [[*ODD_DOCUMENTS, (12, prose(11, 59_000)), (13, prose(10, 30))], []])
 def test_odd_rows_get_a_class_each(spark, rows):
     assert values(similarity_classes(documents(spark, rows))) == all_classes(rows, 5, 0.8)
 

@@ -80,7 +80,8 @@ def test_assembled_sequences_give_back_the_ids_of_odd_documents(spark, tokenizer
         for row in assemble_sequences(packed).collect()
         for doc_id, start, end in zip(row.doc_ids, row.offsets, [*row.offsets[1:], 100])
     ]
-    assert in_order(recovered) == in_order((piece[0], piece[4]) for piece in pieces_of(ODD_DOCUMENTS, tokenizer_path, 100))
+    expected = [(doc_id, ids) for doc_id, *_, ids in pieces_of(ODD_DOCUMENTS, tokenizer_path, 100)]
+    assert in_order(recovered) == in_order(expected)
 
 
 def test_a_document_of_exactly_the_capacity_is_not_cut(spark, tokenizer_path):

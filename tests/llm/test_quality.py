@@ -2,12 +2,11 @@
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from querytrail.llm import queries
 from querytrail.llm.quality import drop_low_quality, fit_labels, fit_preferences, score_quality
 from tests.builders import frame, in_order, values
-from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashes, write_tables
+from tests.llm.corpus import DOCUMENTS, ODD_DOCUMENTS, documents, prose, with_clashes, write_tables
 
 LABELS = "doc_id long, quality int"
 GOOD = [(number, prose(number, 50 + number)) for number in range(100, 160)]
@@ -27,7 +26,8 @@ def ranker(spark):
 def test_held_out_documents_are_classified_as_their_labels_say(spark, corpora):
     scored = queries.quality_scores(spark, corpora["given"])
     assert scored.where("NOT score BETWEEN 0 AND 1 OR predicted != int(score >= 0.3)").isEmpty()
-    judged = values(scored.where("held_out").join(queries.read_table(spark, corpora["given"], "labels"), "doc_id"), "quality", "predicted")
+    labels = queries.read_table(spark, corpora["given"], "labels")
+    judged = values(scored.where("held_out").join(labels, "doc_id"), "quality", "predicted")
     for label, least in [(0, 0.9), (1, 0.98)]:
         assert np.mean([predicted == label for quality, predicted in judged if quality == label]) >= least
 
@@ -37,7 +37,7 @@ def test_held_out_labels_have_no_effect(spark, corpora, tmp_path):
     held_out = {doc_id for doc_id, is_held_out, *_ in scored if is_held_out}
     docs, labels = (values(queries.read_table(spark, corpora["odd"], name)) for name in ("documents", "labels"))
     flipped = [(doc_id, int(not quality) if doc_id in held_out else quality) for doc_id, quality in labels]
-    folder = write_tables(tmp_path, documents=("doc_id long, text string", [row[:2] for row in docs]), labels=(LABELS, flipped))
+    folder = write_tables(tmp_path, documents=(DOCUMENTS, [row[:2] for row in docs]), labels=(LABELS, flipped))
     assert flipped != labels and values(queries.quality_scores(spark, folder)) == scored
 
 
@@ -72,7 +72,8 @@ def test_every_odd_row_gets_a_score_that_depends_on_its_text_alone(spark, ranker
 
 def test_the_end_of_a_long_text_counts(spark, ranker):
     long = prose(1, 60_000)
-    (_, plain), (_, spoilt) = values(score_quality(documents(spark, [(0, long), (1, long + " ###" * 9000)]), ranker), "doc_id", "strength")
+    scored = score_quality(documents(spark, [(0, long), (1, long + " ###" * 9000)]), ranker)
+    (_, plain), (_, spoilt) = values(scored, "doc_id", "strength")
     assert spoilt < plain
 
 

@@ -52,7 +52,8 @@ def test_counts_stay_exact_through_stored_generations_of_random_edits(spark, tmp
             texts[number] = texts[number][:start] + replacement + texts[number][end:]
             rows.append((number, step, start, end, replacement))
         chance.shuffle(rows)
-        apply_edits(with_edits(counted, edits(spark, rows)), path, leaf_words=2).write.parquet(f"{tmp_path}/{generation}")
+        edited = apply_edits(with_edits(counted, edits(spark, rows)), path, leaf_words=2)
+        edited.write.parquet(f"{tmp_path}/{generation}")
         counted = spark.read.parquet(f"{tmp_path}/{generation}")
         assert values(counted, "doc_id", "text", "n_tokens") == [(n, text, count(text)) for n, text in texts.items()]
 
@@ -86,6 +87,7 @@ def test_odd_rows_are_counted_and_can_be_written_into(spark, rows):
 
 def test_a_tokenizer_that_treats_each_call_as_a_new_text_is_refused(spark, tmp_path):
     definition = json.loads(Tokenizer.from_file(tokenizer_file(TOKENIZERS[0])).to_str())
-    (tmp_path / "prefixing.json").write_text(json.dumps(definition | {"normalizer": {"type": "Prepend", "prepend": "_"}}))
+    definition["normalizer"] = {"type": "Prepend", "prepend": "_"}
+    (tmp_path / "prefixing.json").write_text(json.dumps(definition))
     with pytest.raises(ValueError, match="pre-tokens"):
         SharedTokenizer.from_file(spark, str(tmp_path / "prefixing.json"))

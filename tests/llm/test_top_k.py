@@ -16,7 +16,7 @@ def vectors(spark, rows):
 def brute_force(rows, asked, k):
     found = []
     for query_id, query in sorted(asked):
-        scores = sorted((-sum(map(int.__mul__, query, vector)), vec_id) for vec_id, vector in rows if vec_id != query_id)
+        scores = sorted((-sum(map(int.__mul__, query, row)), vec_id) for vec_id, row in rows if vec_id != query_id)
         found += [(query_id, rank, vec_id, -score) for rank, (score, vec_id) in enumerate(scores[:k], 1)]
     return found
 

@@ -54,7 +54,8 @@ def test_linking_to_a_blocked_host_blocks_unless_trust_outweighs_it(spark):
 
 def test_distrust_reaches_the_other_hosts_of_a_site(spark):
     rows = [(1, "http://a.farm.test/", None), (2, "http://b.farm.test/", None), (3, "http://b.other.test/", None)]
-    distrust = dict(values(judge_urls(pages(spark, rows), [Rule(BLOCK, "a.farm.test")], iterations=2), "page_id", "distrust"))
+    judged = judge_urls(pages(spark, rows), [Rule(BLOCK, "a.farm.test")], iterations=2)
+    distrust = dict(values(judged, "page_id", "distrust"))
     assert distrust[1] > distrust[2] > distrust[3] == 0
 
 
