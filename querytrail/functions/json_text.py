@@ -76,7 +76,8 @@ def text_map(entries: Column) -> Column:
     def shortest(_key: Column, value: Column) -> Column:
         number = F.substr(value, F.lit(len(_MARK) + 1))
         written_out = F.call_function("format_number", number.cast("double"), F.lit(_PLAIN_DECIMAL_FORMAT))
-        plain = F.when(number.rlike(_EXACT_AS_DOUBLE), written_out).otherwise(F.regexp_replace(number, _TRAILING_ZEROS, "$1"))
+        trimmed = F.regexp_replace(number, _TRAILING_ZEROS, "$1")
+        plain = F.when(number.rlike(_EXACT_AS_DOUBLE), written_out).otherwise(trimmed)
         return F.when(value.startswith(_MARK), plain).otherwise(as_written(value))
 
     return F.transform_values(_last_entry_wins(entries), shortest)

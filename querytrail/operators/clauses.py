@@ -118,11 +118,11 @@ def clause_items(statements: DataFrame) -> DataFrame:
 def relations_of(items: DataFrame) -> DataFrame:
     """What each branch reads, a table or a ``#scope``, with the names that qualify its columns.
 
-    The name of a WITH subquery holds from its definition to the end of the scope that defines it, the latest one winning.
+    The name of a WITH subquery holds from its definition to the end of the scope that defines it. The latest one wins.
     """
     name = F.regexp_extract("text", _RELATION, 1)
-    definition = F.struct("subquery", F.col("scope").alias("until"))
-    named = _named_subqueries(items).groupBy("statement", "relation").agg(F.collect_list(definition).alias("definitions"))
+    definitions = F.collect_list(F.struct("subquery", F.col("scope").alias("until"))).alias("definitions")
+    named = _named_subqueries(items).groupBy("statement", "relation").agg(definitions)
     in_force = F.filter("definitions", lambda defined: F.col("scope").between(defined.subquery, defined.until))
     qualifiers = F.array(name, F.regexp_extract("text", _RELATION, 2), F.substring_index(name, ".", -1))
     return (
@@ -138,8 +138,8 @@ def lateral_views_of(items: DataFrame) -> DataFrame:
     """The generating ``expression`` of each lateral view, its ``columns`` and the names that qualify them."""
     expression, alias, columns = (F.regexp_extract("text", _LATERAL_VIEW, group) for group in (1, 2, 3))
     views = items.where((F.col("clause") == "lateral") & (expression != ""))
-    views = views.withColumns({"expression": expression, "qualifiers": F.array(alias), "columns": _listed_names(columns)})
-    return views.drop("clause", "text")
+    parts = {"expression": expression, "qualifiers": F.array(alias), "columns": _listed_names(columns)}
+    return views.withColumns(parts).drop("clause", "text")
 
 
 def column_lists_of(items: DataFrame) -> DataFrame:
@@ -184,7 +184,8 @@ def is_plain(expression: Column) -> Column:
 
 def mentions_in(expression: Column) -> Column:
     """The distinct dotted names and ``#scope`` subqueries in an expression, without the parameters of its lambdas."""
-    found = F.when(is_plain(expression), F.array(expression)).otherwise(F.regexp_extract_all(expression, F.lit(_MENTION), 0))
+    within = F.regexp_extract_all(expression, F.lit(_MENTION), 0)
+    found = F.when(is_plain(expression), F.array(expression)).otherwise(within)
 
     def other_than(parameters: Column) -> Column:
         names = F.array_except(found, F.lit(_EXPRESSION_WORDS))

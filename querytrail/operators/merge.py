@@ -81,9 +81,9 @@ def overwrite_matches(stored: DataFrame, batch: DataFrame, version: Sequence[str
 def without_unchanged(batch: DataFrame, stored: DataFrame) -> DataFrame:
     """The batch less the rows that equal every stored row with their query_id, and so would change nothing.
 
-    ``stored`` needs all of the batch's columns. Only a digest per id is shuffled for it: the SHA-256 of the row as JSON,
-    which keeps every null in its place. Digests are compared by order rather than as join keys, so a batch that is
-    partitioned by id is not shuffled again.
+    ``stored`` needs all of the batch's columns. Only a digest per id is shuffled for it: the SHA-256 of the row as
+    JSON, which keeps every null in its place. Digests are compared by order rather than as join keys, so a batch that
+    is partitioned by id is not shuffled again.
     """
     row = F.struct(*[F.col(quoted_name(name)).alias(str(place)) for place, name in enumerate(batch.columns)])
     digest = fingerprint(F.to_json(row, _LOSSLESS_JSON))

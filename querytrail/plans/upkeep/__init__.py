@@ -83,10 +83,9 @@ def user_erasure(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Snapshot(spark, data_dir)
     table = working_copy(data)
     erase_departed(table, data.users)
-    return with_map_entries(table.read()).select(
-        *("query_id", "status", "query_text", "query_start_time", "user_id", "user_name", "spark_ui_url", "warehouse_id"),
-        *("error_message", "duration", "executed_as_user_id", "executed_as_user_name", "read_bytes", "load_tag"),
-    )
+    shown = ["query_id", "status", "query_text", "query_start_time", "user_id", "user_name", "spark_ui_url"]
+    shown += ["warehouse_id", "error_message", "duration", "executed_as_user_id", "executed_as_user_name"]
+    return with_map_entries(table.read()).select(*shown, "read_bytes", "load_tag")
 
 
 def daily_rollup_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

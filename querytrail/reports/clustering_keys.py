@@ -21,8 +21,8 @@ _UNFINISHED = "|".join(
     [
         r"""[`'"]""",
         r"(?:[-+/<>=,.!]|(?<!select |distinct |, |\.)\*)\z",
-        r" (?:and|or|not|is|in|like|between|on|using|where|group|order|by|having|union|all|join|left|right|full|inner)\z",
-        r" (?:select|from|outer|lateral|view|when|then|matched|update|set|insert|values)\z",
+        r" (?:and|or|not|is|in|like|between|on|using|where|group|order|by|having|union|all|select|from)\z",
+        r" (?:join|left|right|full|inner|outer|lateral|view|when|then|matched|update|set|insert|values)\z",
         r" between [^ ]++\z",
         r"\A(?:merge|update) (?>.* set )(?:.*, )?[\w.]++\z",
         r"\Amerge (?!(?>.* when (?:not )?matched\b).* then (?:delete|update set .|insert \*|insert ?\(.*\) ?values))",
@@ -34,7 +34,7 @@ def advise_clustering_keys(runs: DataFrame, catalog: DataFrame, keys_per_table:
     """Each table's best columns by ``key_rank``, with the finished ``statements`` that use them and their duration.
 
     A statement uses a column if one of its WHERE or ON conditions names it. A name is looked for in the relations of
-    its own query and then in those around it. It does not count if it is unknown, ambiguous or the output of a subquery.
+    its own query and then in those around it. It does not count if it is unknown, ambiguous or a subquery's output.
     Statements are skipped if they are cut off, or name a table for which ``catalog`` has no columns.
     """
     folder = new_folder(runs.sparkSession, "keys")
@@ -44,16 +44,19 @@ def advise_clustering_keys(runs: DataFrame, catalog: DataFrame, keys_per_table:
         .agg(F.count("*").alias("statements"), sum_or_zero(valid_duration()).alias("total_duration")),
         folder,
     )
-    statements = clauses.with_targets(shapes.where(F.col("shape").rlike(r"\b(?:where|on)\b") & is_complete(F.col("shape"))))
+    shape = F.col("shape")
+    statements = clauses.with_targets(shapes.where(shape.rlike(r"\b(?:where|on)\b") & is_complete(shape)))
     items = materialize(clauses.clause_items(statements), folder)
     relations = materialize(clauses.relations_of(items), folder)
     tables = _current_columns(catalog)
 
     named = relations.select("statement", "relation").union(statements.select("statement", "target_table"))
     unlisted = look_up(named.where(~_is_subquery()), tables, ["relation"], "left_anti")
-    has_main_query = items.where((F.col("scope") == clauses.OUTERMOST) & F.col("clause").isin("select", "where", "on", "set"))
-    conditions = items.where(F.col("clause").isin("where", "on")).join(has_main_query, "statement", "left_semi")
-    mentions = conditions.join(unlisted, "statement", "left_anti").withColumn("mention", F.explode(mentions_in(F.col("text"))))
+    clause = F.col("clause")
+    main_query = items.where((F.col("scope") == clauses.OUTERMOST) & clause.isin("select", "where", "on", "set"))
+    conditions = items.where(clause.isin("where", "on")).join(main_query, "statement", "left_semi")
+    conditions = conditions.join(unlisted, "statement", "left_anti")
+    mentions = conditions.withColumn("mention", F.explode(mentions_in(F.col("text"))))
 
     uses = _resolved(mentions.select(*_BRANCH, "mention"), _offers(items, relations, tables, folder), items, folder)
     totals = uses.join(statements, "statement").groupBy("table_name", "column_name")
@@ -83,7 +86,7 @@ def _is_subquery() -> Column:
 
 
 def _offers(items: DataFrame, relations: DataFrame, tables: DataFrame, folder: Folder) -> DataFrame:
-    """The ``columns`` that each branch can name, with their ``qualifiers`` and, unless a query made them, ``table_name``.
+    """The ``columns`` that each branch can name, with their ``qualifiers`` and, for those of a table, ``table_name``.
 
     A subquery's stars are followed one level per step, and add a row for each relation that they stand for.
     """
@@ -92,7 +95,7 @@ def _offers(items: DataFrame, relations: DataFrame, tables: DataFrame, folder: F
     outputs = materialize(outputs.join(lists, ["statement", "scope"], "left_anti"), folder)
     own_name = F.concat(F.lit("#"), "scope")
     named = outputs.groupBy("statement", "scope").agg(F.collect_list("name").alias("column_list")).unionByName(lists)
-    named = named.select("statement", own_name.alias("relation"), F.transform("column_list", written_name).alias("columns"))
+    named = named.withColumns({"relation": own_name, "columns": F.transform("column_list", written_name)}).drop("scope")
     covers = (F.col("expression") == "*") | after_qualifier(F.col("expression"), "qualifiers").isNotNull()
     stars = outputs.where("name = '*'").join(relations, _BRANCH).where(covers & (F.col("relation") != own_name))
     stars = stars.select("statement", F.col("relation").alias("source"), own_name.alias("relation"))

@@ -53,7 +53,7 @@ def trace_columns(history: DataFrame, known_columns: DataFrame | None = None) ->
     expanded = stars.join(known, "relation").withColumns({"name": F.col("known"), "column": F.col("known")})
     written = outputs.where((F.col("scope") == OUTERMOST) & (F.col("name") != "*")).select("statement", "name")
     unresolved = written.join(links, written.columns, "left_anti").withColumn("derivation", F.lit(_UNRESOLVED))
-    link = {"target_table": "target_table", "name": "target_column", "relation": "source_table", "column": "source_column"}
+    link = dict(target_table="target_table", name="target_column", relation="source_table", column="source_column")
     return (
         links.where(present("relation"))
         .unionByName(expanded.drop("known"))
@@ -128,8 +128,9 @@ def _links(mentions: DataFrame, relations: DataFrame) -> DataFrame:
         .withColumn("derivation", F.when(path.contains("."), _COMPUTED).otherwise(F.col("derivation")))
     )
     others = mentions.where(mention.isNull() | mention.startswith("#"))
+    others = others.withColumns({"relation": mention, "column": F.lit("*")})
     link = ["statement", "scope", "name", "relation", "column", "derivation"]
-    return of_relations.select(*link).union(others.withColumns({"relation": mention, "column": F.lit("*")}).select(*link))
+    return of_relations.select(*link).union(others.select(*link))
 
 
 def _down_to_tables(links: DataFrame, folder: Folder) -> DataFrame:

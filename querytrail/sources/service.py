@@ -63,13 +63,14 @@ class LiveService:
             filters={f"{field}s": ids for field, ids in request.listed_ids().items()},
             options={"max_results": PAGE_SIZE, "include_metrics": str(request.include_metrics).lower()},
         )
-        dealt = self._listings(request).repartitionById(self.connections, (F.col("listing") % self.connections).cast("int"))
+        connection = (F.col("listing") % self.connections).cast("int")
+        dealt = self._listings(request).repartitionById(self.connections, connection)
         pages = materialize(dealt.mapInArrow(fetch, from_arrow_schema(service_client.FETCHED_PAGE)), folder)
         log.info("Fetched %s to %s", request.start, request.end)
         return pages.withColumns({"page_id": F.struct("listing", "page_no"), "http_status": F.lit(200)})
 
     def _listings(self, request: FetchRequest) -> DataFrame:
-        """Numbered listings that cover the request without overlap, each with a time slice and a group of any tabled ids.
+        """Numbered listings that cover the request without overlap, each with a time slice and groups of tabled ids.
 
         A listing's number spells out, in mixed radix, which slice and which groups it has.
         """
@@ -80,8 +81,8 @@ class LiveService:
         width = max(1, min(span, math.ceil(span * combinations / (self.connections * self.listings_per_connection))))
 
         first = F.lit(request.first_ms).cast("long") + F.floor(F.col("listing") / combinations) * width
-        listings = self.spark.range(math.ceil(span / width) * combinations).toDF("listing")
-        listings = listings.withColumns({"first_ms": first, "last_ms": F.least(first + width - 1, F.lit(request.last_ms))})
+        limits = {"first_ms": first, "last_ms": F.least(first + width - 1, F.lit(request.last_ms))}
+        listings = self.spark.range(math.ceil(span / width) * combinations).toDF("listing").withColumns(limits)
         radix = 1
         for field, count in groups.items():
             grouped = tabled[field].groupBy(F.pmod(F.xxhash64(field), F.lit(count)).alias("group"))

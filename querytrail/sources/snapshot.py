@@ -23,7 +23,9 @@ REQUESTS_SCHEMA = (
     "warehouse_ids array<string>, only_current_user boolean, caller_id long"
 )
 CATALOG_SCHEMA = "table_id long, table_name string, column_names array<string>"
-JOB_STATEMENTS_SCHEMA = "statement_id long, query_start_time timestamp_ltz, status string, duration long, query_text string"
+JOB_STATEMENTS_SCHEMA = (
+    "statement_id long, query_start_time timestamp_ltz, status string, duration long, query_text string"
+)
 
 
 @dataclass(frozen=True)

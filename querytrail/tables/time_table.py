@@ -212,7 +212,7 @@ class TimeTable(PartitionedTable):
         return rows.withColumn(self._partition_field.name, self._partition_value(F.col(self.time_column)))
 
     def _in_time_ranges(self, rows: DataFrame, tie_break: Column, count: int | None = None) -> DataFrame:
-        """Deal rows out by time. ``tie_break`` spreads a crowded instant, and must not change when a task is repeated."""
+        """Deal rows out by time. ``tie_break`` spreads a crowded instant, and must not change if a task is repeated."""
         order = (self.time_column, "_tie_break")
         ranges = rows.withColumn("_tie_break", tie_break).repartitionByRange(*((count, *order) if count else order))
         return ranges.drop("_tie_break")

@@ -68,7 +68,7 @@ def _parser() -> argparse.ArgumentParser:
     jobs.add_parser("refresh-stuck", parents=[table, source], help="end the queries that loads have given up on")
     jobs.add_parser("catch-up", parents=[table, source, period], help="fetch the missing and stale queries of a range")
     archive = jobs.add_parser("archive", parents=[table], help="move old rows to the table's archive")
-    archive.add_argument("--cutoff", required=True, type=utc, metavar="TIME", help="rows that start before it are moved")
+    archive.add_argument("--cutoff", required=True, type=utc, metavar="TIME", help="rows that start earlier are moved")
     erase = jobs.add_parser("erase-departed", parents=[table], help="blank the names and texts of departed accounts")
     erase.add_argument("--users", required=True, metavar="PATH", help="Parquet table with user_id and is_active")
     jobs.add_parser("list-superseded", parents=[table], help="print the folders that the table no longer uses")

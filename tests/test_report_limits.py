@@ -27,7 +27,8 @@ def waited(queue_ms, start=NOON, **others):
 def run(spark, tmp_path):
     def result(plan, *history, log=(), **tables):
         numbered = [{"record_id": number, **record} for number, record in enumerate(log)]
-        return values(plan(spark, str(write_snapshot(tmp_path, query_history=history, history_records=numbered, **tables))))
+        snapshot = write_snapshot(tmp_path, query_history=history, history_records=numbered, **tables)
+        return values(plan(spark, str(snapshot)))
 
     return result
 
@@ -62,12 +63,16 @@ def test_subtotals_are_told_from_real_nulls(run):
 def test_an_hour_is_charged_once_and_shared_by_duration(run):
     rows = [row(duration=1), row("03-10 12:59:59", duration=3, user_id=2), row("03-10 13:00", duration=9)]
     uncharged = [row("03-11", duration=0), row("04-01", duration=5)]
-    tables = {"warehouses": [{"warehouse_id": "w", "units_per_hour": 8.0}], "workspace_users": [{"user_id": 1, "team": "a"}]}
+    tables = {
+        "warehouses": [{"warehouse_id": "w", "units_per_hour": 8.0}],
+        "workspace_users": [{"user_id": 1, "team": "a"}],
+    }
     assert run(usage.team_chargeback, *rows, *uncharged, **tables) == [(None, "w", 1, 3, 6.0), ("a", "w", 2, 10, 10.0)]
 
 
 def test_percentiles_take_the_value_at_the_ceiling_of_their_position(run):
-    assert run(usage.latency_percentiles, *[row(duration=ms) for ms in range(-1, 20)]) == [("w", None, 20, 9, 18, 19, 19)]
+    rows = [row(duration=ms) for ms in range(-1, 20)]
+    assert run(usage.latency_percentiles, *rows) == [("w", None, 20, 9, 18, 19, 19)]
 
 
 def test_the_fifth_slowest_query_is_chosen_by_id_and_shares_are_of_the_whole_day(run):
@@ -129,7 +134,8 @@ def test_an_idle_gap_equal_to_a_setting_is_no_cold_start(run):
 def test_neighbours_start_from_a_long_querys_start_until_just_before_its_end(run):
     end = NOON + 10 * MINUTE
     others = [waited(1000, user_id=2), waited(999, end - MICROSECOND, user_id=2), waited(5000, end, user_id=2)]
-    found = run(capacity.noisy_neighbours, row(lasts=10 * MINUTE), waited(7000, lasts=10 * MINUTE - MICROSECOND), *others)
+    own_and_shorter = waited(7000, lasts=10 * MINUTE - MICROSECOND)
+    found = run(capacity.noisy_neighbours, row(lasts=10 * MINUTE), own_and_shorter, *others)
     assert found == [("q", "w", 1, NOON, end, 2, 1, 1000)]
 
 
@@ -147,7 +153,7 @@ def test_a_pause_of_exactly_thirty_minutes_stays_in_the_session_across_midnight(
 
 
 def test_credentials_without_a_flag_are_inactive_and_unlisted_ones_have_no_team(run):
-    rows = [row(executed_as_user_id=owner, statement_type=kind) for owner, kind in [(1, "DROP"), (2, "DROP"), (3, "drop")]]
+    rows = [row(executed_as_user_id=n, statement_type=kind) for n, kind in enumerate(["DROP", "DROP", "drop"], 1)]
     assert run(users.run_as_audit, *rows, workspace_users=[{"user_id": user, "team": "a"} for user in (1, 2)]) == [
         (1, 2, 1, 1, NOON, NOON, "inactive", True),
         (1, 3, 1, 0, NOON, NOON, "unlisted", None),
@@ -169,7 +175,10 @@ def test_exactly_one_and_a_half_times_the_lower_median_is_no_regression(run):
         for version, times in zip(("7.3", "7.4"), both)
         for ms in times
     ]
-    assert run(statements.version_regressions, *rows) == [("w", "a ?", 4, 3, 10, 15, False), ("w", "b ?", 4, 3, 10, 16, True)]
+    assert run(statements.version_regressions, *rows) == [
+        ("w", "a ?", 4, 3, 10, 15, False),
+        ("w", "b ?", 4, 3, 10, 16, True),
+    ]
 
 
 def test_a_read_is_a_rerun_up_to_exactly_an_hour_after_an_earlier_one(run):
@@ -180,7 +189,7 @@ def test_a_read_is_a_rerun_up_to_exactly_an_hour_after_an_earlier_one(run):
 
 def test_a_schedule_allows_five_percent_of_drift_in_three_quarters_of_its_gaps(run):
     regular = [570, 630, *[600] * 7]
-    gaps = {"on time": [*regular, 5, 631, 9000], "one more stray": [*regular, 5, 569, 631, 9000], "too fast": [599] * 12}
+    gaps = {"on time": [*regular, 5, 631, 9000], "more strays": [*regular, 5, 569, 631, 9000], "too fast": [599] * 12}
     starts = [(text, sum(seconds[:count])) for text, seconds in gaps.items() for count in range(len(seconds) + 1)]
     rows = [row(NOON + timedelta(seconds=offset), query_text=text) for text, offset in starts]
     assert run(statements.scheduled_workloads, *rows) == [(1, "on time", 13, 600, 9)]
@@ -198,7 +207,8 @@ def test_only_leading_brackets_give_an_error_its_class(run):
 def test_a_recovery_starts_strictly_later_by_at_most_an_hour(run):
     failures = [row(start, "FAILED") for start in (NOON - HOUR - MICROSECOND, NOON - HOUR, NOON)]
     rows = [query | {"query_text": "x"} for query in [*failures, row(query_id="b"), row(query_id="a")]]
-    assert [result[3:] for result in run(statements.failure_recovery, *rows)] == [(None, None), ("a", NOON), (None, None)]
+    found = run(statements.failure_recovery, *rows)
+    assert [result[3:] for result in found] == [(None, None), ("a", NOON), (None, None)]
 
 
 def test_a_statement_can_both_write_and_read_its_first_table(run):
@@ -213,7 +223,8 @@ def test_requests_count_both_bounds_and_get_their_first_fault(run):
     log = [published("a", "04-03", user_id=1), published("b", "04-04 12:00"), published("c", "04-02 23:59:59.999")]
     valid = {"catalog_name": "c", "schema_name": "s", "table_name": "t", "backfill_period": "24 hours"}
     changes = [{}, {"user_ids": [None, 1]}, {"table_name": "", "only_current_user": True}, {"only_current_user": True}]
-    requests = [valid | change | {"request_id": n} for n, change in enumerate([*changes, {"backfill_period": "1 week"}])]
+    changes.append({"backfill_period": "1 week"})
+    requests = [valid | change | {"request_id": number} for number, change in enumerate(changes)]
     assert [result[1:] for result in run(records.requested_loads, log=log, load_requests=requests)] == [
         ("ok", 2, 1),
         ("ok", 1, 1),
@@ -234,12 +245,14 @@ def test_a_slice_excludes_its_end_unless_it_is_the_last_and_pages_hold_a_thousan
 
 def test_a_query_is_overtaken_only_by_one_seen_strictly_earlier_that_starts_strictly_later(run):
     times = {"fast": (2, 3), "same sight": (1, 3), "same start": (2, 6), "overtaken": (1, 4)}
-    log = [published(name, f"04-01 00:00:0{start}", seen=f"04-01 00:00:0{seen}") for name, (start, seen) in times.items()]
+    second = "04-01 00:00:0{}".format
+    log = [published(name, second(start), seen=second(seen)) for name, (start, seen) in times.items()]
     assert run(audits.late_arrival_lag, log=log) == [(None, 4, 1, 2000, 4000, 4000)]
 
 
 def test_an_end_equal_to_the_start_and_two_null_ids_break_no_further_rule(run):
-    rows = [row(lasts=0 * HOUR, is_final=True), row(lasts=-MICROSECOND), stored(None, None, None), stored(None, NOON, "RUNNING")]
+    rows = [row(lasts=0 * HOUR, is_final=True), row(lasts=-MICROSECOND)]
+    rows += [stored(None, None, None), stored(None, NOON, "RUNNING")]
     found = run(audits.history_quality_rules, *rows, workspace_users=[{"user_id": 1}])
     assert {rule: violations for rule, violations, _ in found if violations} == {
         **dict.fromkeys(["no_start", "unknown_status", "end_before_start", "ended_not_final"], 1),

@@ -93,7 +93,7 @@ def serving(listed, journal):
             record
             for record in listed
             if record["query_start_time_ms"] in span
-            and all(str(record[field]) in asked[f"{field}s"] for field in ("user_id", "warehouse_id") if field in record)
+            and all(str(record[field]) in asked[f"{field}s"] for field in record.keys() & {"user_id", "warehouse_id"})
         ][asked["offset"] :]
         with journal.open("a") as notes:
             notes.write("".join(f"{record['query_id']}\n" for record in rest[:1000]))
@@ -121,13 +121,14 @@ def test_a_busy_stretch_is_fetched_whole_and_no_record_twice(spark, target, tmp_
 @pytest.mark.parametrize("users", [0, 250])
 def test_ids_from_dataframes_are_sent_to_the_service_in_groups(spark, target, tmp_path, users):
     owners = [{"query_id": f"{n:03}", "user_id": n, "warehouse_id": f"w{n % 200}"} for n in range(400)]
-    client = serving([owner | {"query_start_time_ms": ms("04-01") + owner["user_id"]} for owner in owners], tmp_path / "j")
-    (tmp_path / "j").touch()
+    journal = tmp_path / "journal"
+    journal.touch()
+    client = serving([owner | {"query_start_time_ms": ms("04-01") + owner["user_id"]} for owner in owners], journal)
     warehouses = frame(spark, "id string", [(f"w{n}",) for n in range(150)])
     request = FetchRequest(at("04-01"), at("04-01 00:00:01"), at("04-02"), spark.range(users), warehouses, False)
     fetched = LiveService(spark, client, BatchLog(spark, target), connections=2).fetch(request)
     wanted = [f"{n:03}" for n in range(users) if n % 200 < 150]
-    assert [query_id for query_id, in values(fetched, "query_id")] == wanted == sorted((tmp_path / "j").read_text().split())
+    assert [query_id for (query_id,) in values(fetched, "query_id")] == wanted == sorted(journal.read_text().split())
 
 
 def test_a_fetch_that_fails_leaves_the_stored_rows_as_they_were(spark, target, tmp_path):

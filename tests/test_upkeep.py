@@ -130,4 +130,5 @@ def test_an_erasure_deletes_its_own_old_files_and_names_those_of_earlier_runs(sp
     all_files = Path(urlsplit(target.location).path).rglob("*.parquet")
     contents = {path.parent: str(pq.ParquetFile(path).read().to_pylist()) for path in all_files}
     revealing = {folder for folder, text in contents.items() if "u3" in text or "u4" in text}
-    assert revealing == {Path(urlsplit(folder).path) for folder in remaining} and len(remaining) == (0 if same_run else 2)
+    assert revealing == {Path(urlsplit(folder).path) for folder in remaining}
+    assert len(remaining) == (0 if same_run else 2)
