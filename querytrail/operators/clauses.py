@@ -41,7 +41,7 @@ _TARGET = (
 )
 # Rewrites before cutting: drop words that would end a clause wrongly, and select from a query in brackets.
 _MISLEADING_WORDS = r"\bwhen (?:not )?(?=matched\b)|(?<= distinct) from\b|;"
-_BRACKETED_QUERY = r"\A((?:create|replace) [^(]* as|insert \w++(?: table)? [\w.]++) ?(?=\( ?(?:select|with) )"
+_BRACKETED_QUERY = r"\A((?:create|replace) (?>[^(]*? as\b)|insert \w++(?: table)? [\w.]++) ?(?=\( ?(?:select|with) )"
 # The items of clauses, with a space between any two tokens: "table [as] alias", "name as #scope",
 # "expression [as] name", "column = expression", and a column or star alone.
 _RELATION = r"(?U)\A(#[0-9]++|[\w.]++)(?! \()(?: (?:as )?(\w++))?"

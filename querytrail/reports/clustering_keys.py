@@ -20,7 +20,7 @@ _BRANCH = ["statement", "scope", "branch"]
 _UNFINISHED = "|".join(
     [
         r"""[`'"]""",
-        r"(?:[-+/<>=,.!]|(?<!select |distinct |, |\.)\*)\z",
+        r"[-+*/<>=,.!]\z(?<!(?:select |distinct |set |insert |, |\.)\*)",
         r" (?:and|or|not|is|in|like|between|on|using|where|group|order|by|having|union|all|select|from)\z",
         r" (?:join|left|right|full|inner|outer|lateral|view|when|then|matched|update|set|insert|values)\z",
         r" between [^ ]++\z",
@@ -45,7 +45,8 @@ def advise_clustering_keys(runs: DataFrame, catalog: DataFrame, keys_per_table:
         folder,
     )
     shape = F.col("shape")
-    statements = clauses.with_targets(shapes.where(shape.rlike(r"\b(?:where|on)\b") & is_complete(shape)))
+    with_conditions = shapes.where(shape.rlike(r"\b(?:where|on)\b") & is_complete(shape))
+    statements = materialize(clauses.with_targets(with_conditions), folder)
     items = materialize(clauses.clause_items(statements), folder)
     relations = materialize(clauses.relations_of(items), folder)
     tables = _current_columns(catalog)

@@ -73,6 +73,7 @@ def test_without_runs_there_is_no_advice(spark):
         "AND CASE WHEN a THEN b END GROUP BY a HAVING n > 1 UNION ALL SELECT * FROM w",
         "MERGE INTO t USING s ON t.k = s.k WHEN MATCHED AND s.a IS NULL THEN DELETE WHEN MATCHED THEN UPDATE SET "
         "t.a = s.a, b = 2 WHEN NOT MATCHED THEN INSERT (k, a) VALUES (s.k, s.a)",
+        "MERGE INTO t USING s ON t.k = s.k WHEN MATCHED THEN UPDATE SET * WHEN NOT MATCHED THEN INSERT *",
     ],
 )
 def test_a_statement_cut_off_after_a_condition_is_complete_only_if_spark_parses_it(spark, whole):
@@ -85,7 +86,8 @@ def test_a_statement_cut_off_after_a_condition_is_complete_only_if_spark_parses_
     cuts = [(whole[: word.end()],) for word in re.finditer(r"\S+", whole) if word.end() > whole.index(" ON ") + 3]
     judged = values(frame(spark, "text string", cuts), "text", is_complete(statement_shape("text")))
     assert [text for text, complete in judged if complete and not parses(text)] == []
-    assert sum(parses(text) and not complete for text, complete in judged) <= 1
+    refused = [text for text, complete in judged if parses(text) and not complete]
+    assert whole not in refused and len(refused) <= 1
 
 
 def test_advice_on_a_snapshot_names_columns_of_the_catalog(spark, snapshots):

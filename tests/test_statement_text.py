@@ -75,6 +75,7 @@ COLUMN_CASES = {
         "x < u.b copied",
     },
     "CREATE TABLE {} AS (SELECT a FROM c.s.r)": {"a < r.a copied"},
+    "CREATE TABLE {} AS WITH w AS (SELECT a AS x FROM c.s.r) SELECT x AS y FROM w": {"y < r.a copied"},
     "INSERT INTO {} SELECT o.x FROM (SELECT i.y * 2 AS x, i.z FROM (SELECT a AS y, b AS z FROM c.s.r) i) o": {
         "x < r.a computed"
     },
