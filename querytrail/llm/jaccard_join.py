@@ -31,7 +31,8 @@ from querytrail.operators.graph import connected_components
 from querytrail.operators.lookup import look_up
 from querytrail.scratch import temporary_folder
 
-BLOCK_SETS = 128
+BLOCK_SETS = 256
+_FIRST_PASS_SETS = 24
 _BLOCK_SHINGLES = 2**19
 _BANDS_PER_DOUBLING = 2
 _COUNTER_CHUNKS = 256
@@ -81,16 +82,17 @@ def similar_pairs(
 def _classes(docs: DataFrame, shingle_words: int, threshold: float, block_sets: int) -> DataFrame:
     """For each distinct text with words, its ``text_key``, its ``size`` and the key of its class's ``leader``.
 
-    Classes need no link between nodes that are connected anyway. So each band's first block meets all its blocks,
-    which connects a crowd of near copies in linear time. Only nodes outside that crowd go on to meet the others.
+    Classes need no link between nodes that are connected anyway. So one small block of each band meets all its
+    nodes first, which connects a crowd of near copies in linear time. Only nodes outside that crowd meet the others.
     """
     with temporary_folder(docs.sparkSession, "jaccard") as folder:
-        join = _Join(docs, shingle_words, threshold, block_sets, folder)
+        join = _Join(docs, shingle_words, threshold, min(block_sets, _FIRST_PASS_SETS), folder)
         nodes = join.nodes.select("node", "text_key", "doc_id", "size", F.col("node").alias("label"))
         nodes = join.relabel(nodes, join.members.withColumns({"label": F.col("node"), "probing": F.lit(1)}))
         waiting = join.members.where("block > 0")
         if not waiting.isEmpty():
-            nodes = join.relabel(nodes, join.unsettled(look_up(waiting, nodes.select("node", "label"), ["node"])))
+            labelled = look_up(waiting, nodes.select("node", "label"), ["node"])
+            nodes = join.relabel(nodes, join.unsettled(labelled, block_sets))
         document = F.struct("doc_id", "text_key")
         leaders = nodes.groupBy("label").agg(F.min_by(document, F.struct(F.isnull("doc_id"), document)).alias("leader"))
         return stored(look_up(nodes, leaders, ["label"], "inner").select("text_key", "size", "leader"))
@@ -105,10 +107,9 @@ class _Join:
         self.texts = texts_of(docs).withColumn("text_key", text_key())
         self.width = shingle_words
         self.threshold = Fraction(threshold).limit_denominator(10**6)
-        self.block_sets = block_sets
         self.folder = folder
         self.nodes = stored(_nodes(self.texts, self.width, self.threshold), folder)
-        self.members = stored(self._members(), folder)
+        self.members = stored(self._members(block_sets), folder)
         self._fetched: DataFrame | None = None
 
     def compare(self, members: DataFrame, method: Callable[[Tile, int], Iterable[tuple]], columns: str) -> DataFrame:
@@ -139,14 +140,14 @@ class _Join:
         merged = look_up(nodes, connected_components(merges.distinct()).withColumnRenamed("node", "label"), ["label"])
         return stored(merged.withColumn("label", F.coalesce("component", "label")).drop("component"), self.folder)
 
-    def unsettled(self, members: DataFrame) -> DataFrame:
+    def unsettled(self, members: DataFrame, block_sets: int) -> DataFrame:
         """New blocks for labelled members: those outside their band's largest class come first, and only they probe."""
         members = stored(members, self.folder)
         per_class = members.groupBy(*_BAND, "label").count()
         per_band = per_class.groupBy(*_BAND).agg(
             F.max(F.struct("count", "label"))["label"].alias("largest"),
-            self._blocks_for(F.max("count")).alias("settled"),
-            self._blocks_for(F.sum("count") - F.max("count")).alias("probing"),
+            _blocks_for(F.max("count"), block_sets).alias("settled"),
+            _blocks_for(F.sum("count") - F.max("count"), block_sets).alias("probing"),
         )
         scatter = F.xxhash64("node", "block")
         block = F.when(F.col("label") == F.col("largest"), F.col("probing") + F.pmod(scatter, "settled"))
@@ -163,7 +164,7 @@ class _Join:
             self._fetched = stored(fetched.select("node", "size", "bitmap", F.col("text").cast("binary")), self.folder)
         return self._fetched
 
-    def _members(self) -> DataFrame:
+    def _members(self, block_sets: int) -> DataFrame:
         """Each node in each band where it has company, with its ``block`` among the band's ``blocks``.
 
         A shingle leads to the neighbourhood of the smallest node that has it, the ``pivot``, so the many shingles of
@@ -179,13 +180,15 @@ class _Join:
         banded = neighbours.withColumn("band", F.explode(F.sequence(_band_of(smallest), home)))
         banded = stored(banded.select(*_BAND, "node", (F.col("band") == home).alias("at_home")), self.folder)
         bands = banded.groupBy(*_BAND).agg(F.count("*").alias("nodes"), F.max("at_home").alias("inhabited"))
-        bands = bands.where("nodes > 1 AND inhabited").select(*_BAND, self._blocks_for(F.col("nodes")).alias("blocks"))
+        blocks = _blocks_for(F.col("nodes"), block_sets).alias("blocks")
+        bands = bands.where("nodes > 1 AND inhabited").select(*_BAND, blocks)
         return look_up(banded, bands, _BAND, "inner").withColumn("block", F.pmod(F.xxhash64("node", *_BAND), "blocks"))
 
-    def _blocks_for(self, nodes: Column) -> Column:
-        """The blocks that so many nodes of a band need. Long texts get smaller blocks, to bound a tile's memory."""
-        fitting = F.ceil(_BLOCK_SHINGLES / F.pow(2.0, (F.col("band") + 1) / _BANDS_PER_DOUBLING))
-        return F.ceil(nodes / F.least(fitting, F.lit(self.block_sets)))
+
+def _blocks_for(nodes: Column, block_sets: int) -> Column:
+    """The blocks that so many nodes of a band need. Long texts get smaller blocks, to bound a tile's memory."""
+    fitting = F.ceil(_BLOCK_SHINGLES / F.pow(2.0, (F.col("band") + 1) / _BANDS_PER_DOUBLING))
+    return F.ceil(nodes / F.least(fitting, F.lit(block_sets)))
 
 
 def _band_of(size: Column) -> Column:
