@@ -11,13 +11,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2 * 2**20
 LOWER_CASE = bytes(range(256)).lower()
 
 
 def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Runs of rows with at most ``max_bytes`` of ``text``, which bounds a task's memory. A longer text stands alone."""
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         offsets = bounds_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())
         first = 0
         while first < batch.num_rows:
@@ -28,7 +28,7 @@ def slices(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> I
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     """The rows as named tuples, converted about a slice's worth of bytes at a time."""
-    for batch in batches:
+    for batch in _releasing_memory(batches):
         row = namedtuple("Row", batch.schema.names)
         step = max(1, batch.num_rows * SLICE_BYTES // max(batch.nbytes, 1))
         for first in range(0, batch.num_rows, step):
@@ -111,3 +111,9 @@ class Words:
         """A 64-bit hash for each entry of the vocabulary."""
         entries = self.vocabulary.to_numpy(zero_copy_only=False)
         return np.fromiter(map(xxhash.xxh3_64_intdigest, entries), np.uint64, len(entries))
+
+
+def _releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Workers outlive their tasks, so what Arrow's allocator has set aside is given back after the last batch."""
+    yield from batches
+    pa.default_memory_pool().release_unused()

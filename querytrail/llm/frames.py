@@ -18,8 +18,11 @@ from querytrail.operators.ordered import earlier_rows
 from querytrail.scratch import materialize
 from querytrail.session import by_default
 
-# Once a step's result is stored, nothing reads its shuffle files again.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Once a step's result is stored, nothing reads its shuffle files again. Small Arrow batches spare memory off the heap.
+_STEP_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "10m",
+}
 
 _RANK_BUCKETS = 2**16
 _LEAST_RANK_BUCKET = 64
@@ -27,7 +30,7 @@ _LEAST_RANK_BUCKET = 64
 
 def stored(rows: DataFrame, folder: Folder | None = None) -> DataFrame:
     """Write a step's result to the shared folder, give back the disk space of its shuffles, and read it again."""
-    with by_default(rows.sparkSession, _FREE_SHUFFLES):
+    with by_default(rows.sparkSession, _STEP_SETTINGS):
         return materialize(rows, folder)
 
 
@@ -91,7 +94,8 @@ def map_groups(
 
 def histogram(rows: DataFrame, key: str) -> dict[int, int]:
     """The number of rows for each value of ``key``, which must have a bounded number of values."""
-    return dict(rows.groupBy(key).count().collect())
+    with by_default(rows.sparkSession, _STEP_SETTINGS):
+        return dict(rows.groupBy(key).count().collect())
 
 
 def with_rank(rows: DataFrame, key: str, counts: Mapping[int, int], order: str) -> DataFrame:

@@ -17,11 +17,12 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.llm.batches import SLICE_BYTES, bounds_of
+from querytrail.llm.batches import bounds_of
 from querytrail.llm.frames import map_groups, map_rows, stored
 
 _PARCEL = "table int, shard long, part long, payload binary"
 _PARCELS_AT_ONCE = 2**16
+_BYTES_AT_ONCE = 4 * 2**20
 _GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -198,7 +199,7 @@ def _loads(parcels: Iterable[tuple]) -> Iterator[list[tuple]]:
     for parcel in parcels:
         load.append(parcel)
         size += len(parcel.payload)
-        if size >= SLICE_BYTES or len(load) == _PARCELS_AT_ONCE:
+        if size >= _BYTES_AT_ONCE or len(load) == _PARCELS_AT_ONCE:
             yield load
             load, size = [], 0
     if load:
