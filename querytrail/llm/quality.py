@@ -25,6 +25,7 @@ MAX_SAMPLE = 10_000
 _OPPONENTS = 4
 _PENALTY = np.repeat([0.01, 10.0], [SHAPE_FEATURES, WORD_FEATURES])
 _MOST_NEWTON_STEPS = 100
+_PAIRS_AT_ONCE = 2048
 
 # Strengths are whole multiples of this step. As features are bounded, their exact distribution is a small histogram.
 _STEP = 1 / 256
@@ -80,7 +81,7 @@ def fit_preferences(pairs: DataFrame, max_pairs: int = MAX_SAMPLE) -> Ranker:
     sample = pairs.select("better", "worse").orderBy(F.xxhash64("better", "worse")).limit(max_pairs)
     features = sample.select(_features("better"), _features("worse")).toArrow()
     better, worse = map(_matrix, features.columns)
-    return _fit(better, worse, better - worse)
+    return _fit(better, worse, np.arange(len(better)), np.arange(len(worse)))
 
 
 def fit_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_SAMPLE) -> Ranker:
@@ -101,7 +102,7 @@ def fit_labels(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_SAMPL
         return Ranker(np.zeros(FEATURES), np.empty(0), np.empty(0))
     turns = np.arange(_OPPONENTS * max(len(good), len(bad)))
     opponents = np.random.default_rng(0).permutation(turns)
-    return _fit(good, bad, good[turns % len(good)] - bad[opponents % len(bad)])
+    return _fit(good, bad, turns % len(good), opponents % len(bad))
 
 
 def score_quality(
@@ -129,17 +130,27 @@ def _cutoff(strengths: DataFrame, ranker: Ranker, reject_share: float | None) ->
     return quantiles.cutoff(quantiles.best_share(ranker) if reject_share is None else reject_share)
 
 
-def _fit(better: np.ndarray, worse: np.ndarray, differences: np.ndarray) -> Ranker:
-    """Minimize the penalized logistic loss of the differences by Newton's method, halving steps that overshoot."""
+def _fit(better: np.ndarray, worse: np.ndarray, winners: np.ndarray, losers: np.ndarray) -> Ranker:
+    """Minimize the penalized logistic loss of ``better[winners] - worse[losers]`` by Newton's method.
+
+    Steps that overshoot are halved, and the differences are formed a few at a time.
+    """
+
+    def differences() -> Iterator[np.ndarray]:
+        for first in range(0, len(winners), _PAIRS_AT_ONCE):
+            some = slice(first, first + _PAIRS_AT_ONCE)
+            yield better[winners[some]].astype(np.float64) - worse[losers[some]]
 
     def loss(candidate: np.ndarray) -> float:
-        return np.logaddexp(0, -(differences @ candidate)).sum() + _PENALTY @ candidate**2 / 2
+        return sum(np.logaddexp(0, -(pairs @ candidate)).sum() for pairs in differences()) + _PENALTY @ candidate**2 / 2
 
     weights = np.zeros(FEATURES)
     for _ in range(_MOST_NEWTON_STEPS):
-        upset = np.exp(-np.logaddexp(0, differences @ weights))
-        descent = upset @ differences - _PENALTY * weights
-        curvature = (differences.T * (upset * (1 - upset))) @ differences + np.diag(_PENALTY)
+        descent, curvature = -_PENALTY * weights, np.diag(_PENALTY)
+        for pairs in differences():
+            upset = np.exp(-np.logaddexp(0, pairs @ weights))
+            descent += upset @ pairs
+            curvature += (pairs.T * (upset * (1 - upset))) @ pairs
         step = np.linalg.solve(curvature, descent)
         if descent @ step < 1e-6:
             break
@@ -166,4 +177,4 @@ def _features(text: str) -> Column:
 
 
 def _matrix(features: pa.ChunkedArray) -> np.ndarray:
-    return np.frombuffer(b"".join(features.to_pylist()), np.float32).reshape(-1, FEATURES).astype(np.float64)
+    return np.frombuffer(b"".join(features.to_pylist()), np.float32).reshape(-1, FEATURES)
