@@ -55,8 +55,9 @@ def without_literals(text: Column | str) -> Column:
         tail = F.regexp_replace(F.substr(text, F.length(head) + 1), _LITERAL_OR_LINE_COMMENT, "$1$1")
         return F.concat(F.regexp_replace(head, _LITERAL_OR_COMMENT, "$1$1"), tail)
 
-    head = F.when(text.contains("/*"), F.regexp_extract(text, _BEFORE_UNCLOSED_COMMENT, 0)).otherwise(text)
-    emptied = F.transform(F.array(head), around_unclosed)[0]
+    in_two_scans = F.transform(F.array(F.regexp_extract(text, _BEFORE_UNCLOSED_COMMENT, 0)), around_unclosed)[0]
+    may_be_unclosed = text.contains("/*") & F.substring_index(text, "*/", -1).contains("/*")
+    emptied = F.when(may_be_unclosed, in_two_scans).otherwise(F.regexp_replace(text, _LITERAL_OR_COMMENT, "$1$1"))
     return F.replace(emptied, F.lit("''"), F.lit("?"))
 
 

@@ -22,7 +22,8 @@ def shortest_hops(links: DataFrame) -> DataFrame:
 
     A breadth-first search from all nodes at once. Only the pairs that were just found are extended, by one link at
     a time, so the joins yield about a row per pair and outgoing link, and no stored pair is written again.
-    Pairs that were known before are weeded out at every fourth link.
+    Pairs that were known before are weeded out at every fourth link. Where the links are few enough to be broadcast,
+    the steps in between need no shuffle.
     """
     spark = links.sparkSession
     folder = new_folder(spark, "paths")
@@ -30,6 +31,7 @@ def shortest_hops(links: DataFrame) -> DataFrame:
     frontier = links.withColumn("hops", F.lit(1))
     found, depth, known = [frontier], 1, frontier.limit(0)
     while True:
+        frontier = frontier.repartition("src")
         for _ in range(_STEPS_PER_WRITE):
             frontier = _one_link_further(frontier, links).distinct()
             found.append(frontier)

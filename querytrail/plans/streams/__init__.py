@@ -1,10 +1,14 @@
-"""The streaming jobs, each run over the snapshot's records or lines in their order of arrival, with one restart."""
+"""The streaming jobs, each run over the snapshot's records or lines in their order of arrival, with one restart.
+
+Tables of records are hourly. The monitors that only keep a few narrow columns get daily ones, because each of their
+three batches spans several whole days.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from querytrail.clock import HOUR
+from querytrail.clock import DAY, HOUR
 from querytrail.plans.common import MAIN_COLUMNS, new_history, work_target
 from querytrail.sources.snapshot import Snapshot
 from querytrail.streaming.loads import ExportStreamLoad, RecordStreamLoad
@@ -34,17 +38,17 @@ def stream_landed_files_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
     """Live hourly counts of ended queries per warehouse."""
-    return _watch(Snapshot(spark, data_dir), HourlyThroughput(spark, work_target(spark, "hourly_throughput")))
+    return _watch(Snapshot(spark, data_dir), HourlyThroughput(spark, work_target(spark, "hourly_throughput"), DAY))
 
 
 def stream_failure_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts for the sliding hours in which a warehouse's queries fail unusually often."""
-    return _watch(Snapshot(spark, data_dir), FailureAlerts(spark, work_target(spark, "failure_alerts")))
+    return _watch(Snapshot(spark, data_dir), FailureAlerts(spark, work_target(spark, "failure_alerts"), DAY))
 
 
 def stream_open_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queries that are open at the end of the stream, and whether they have gone silent or reopened."""
-    return _watch(Snapshot(spark, data_dir), OpenQueries(spark, work_target(spark, "open_queries")))
+    return _watch(Snapshot(spark, data_dir), OpenQueries(spark, work_target(spark, "open_queries"), DAY))
 
 
 def stream_queue_to_end(spark: SparkSession, data_dir: str) -> DataFrame:

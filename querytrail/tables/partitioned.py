@@ -186,10 +186,11 @@ class PartitionedTable:
         emptied_unless_written: Iterable[str] = (),
         properties: Mapping[str, str] | None = None,
         rows_per_file: int = 0,
+        folder_prefix: str = "write",
     ) -> None:
         """Make conformed ``rows`` the whole content of their partitions, and drop the other listed partitions."""
         based_on = self._settled_properties().get(LAST_WRITE)
-        folder = self._location() / f"write-{uuid.uuid4().hex}"
+        folder = self._location() / f"{folder_prefix}-{uuid.uuid4().hex}"
         with by_default(rows.sparkSession, TIME_STATISTICS):
             writer = rows.write.option("maxRecordsPerFile", rows_per_file)
             writer.partitionBy(self._partition_field.name).parquet(folder.path)

@@ -31,6 +31,9 @@ TARGET_FILE_ROWS = 2_000_000
 _EARLIEST = utc("1900-01-01")
 _LATEST = utc("2199-12-31")
 
+# Begins the name of a folder whose files were written in disjoint ranges of time.
+_RANGES = "ranges"
+
 Period = datetime | None
 
 
@@ -42,6 +45,9 @@ class TimeTable(PartitionedTable):
     ``None``. Beyond single values this class collects only periods, which the calendar bounds, and names of files.
     """
 
+    # Finding ranges takes a sampling pass over each write, which only pays where parts of a period are read.
+    writes_in_ranges = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -128,13 +134,16 @@ class TimeTable(PartitionedTable):
     ) -> None:
         """Make ``rows`` the whole content of the periods they fall in and of ``periods``. Others stay as they are.
 
-        The shuffle gives each task a range of time, so the files are clustered as they are written. Without it, each
-        task writes a file for each of its periods, and ``compact`` can tidy up later. Table ``properties`` are set
-        in the same commit.
+        The shuffle splits a large period over many tasks, with ``writes_in_ranges`` by time, so that its files are
+        clustered as they are written. Without it, each task writes a file for each of its periods, and ``compact``
+        can tidy up later. Table ``properties`` are set in the same commit.
         """
-        rows = self._conformed(self._with_partition(rows))
-        ordered = self._in_time_ranges(rows, F.spark_partition_id()) if shuffle else rows
-        self._replace_partitions(self._sorted(ordered), map(self._name_of, periods), properties, TARGET_FILE_ROWS)
+        rows, prefix = self._conformed(self._with_partition(rows)), "write"
+        if shuffle and self.writes_in_ranges:
+            rows, prefix = self._in_time_ranges(rows, F.spark_partition_id()), _RANGES
+        elif shuffle:
+            rows = rows.hint("rebalance", self._partition_field.name)
+        self._replace_partitions(self._sorted(rows), map(self._name_of, periods), properties, TARGET_FILE_ROWS, prefix)
 
     def replace_rows(self, batch: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
         """Delete the rows that have a key of ``batch``, then add the rows of ``batch`` that meet ``keep``.
@@ -153,7 +162,7 @@ class TimeTable(PartitionedTable):
         A period that fits one file is never cut. The periods before the earliest one written since the last compaction
         are not looked at again, unless ``recheck`` is set because another tool has added files.
         """
-        needs = self._unclustered(self._partitions() if recheck else self._changed_partitions(), file_bytes, file_rows)
+        needs = self._unclustered(self._suspects(recheck), file_bytes, file_rows)
         if small := [period for period, files in needs.items() if files <= 1]:
             gathered = self._scan_periods(small).repartition(len(small), self._partition_field.name)
             self._replace_partitions(self._sorted(gathered))
@@ -165,14 +174,21 @@ class TimeTable(PartitionedTable):
         log.info("Compacted %s: %d periods rewritten", self.target, len(needs))
         return set(needs)
 
-    def _unclustered(self, names: Collection[str], file_bytes: int, file_rows: int) -> dict[Period, float]:
-        """Of the named partitions, those to rewrite, each with the number of files that it needs.
+    def _suspects(self, recheck: bool) -> set[Period]:
+        """The periods that the names of their files alone do not show to be in order."""
+        names = self._partitions() if recheck else self._changed_partitions()
+        listed = self.read_periods(set(map(_period_named, names))).inputFiles()
+        return {
+            _period_named(partition.partition("=")[2])
+            for (write, partition), files in Counter(tuple(path.split("/")[-3:-1]) for path in listed).items()
+            if files > (2 if write.startswith(_RANGES) and not recheck else 1)
+        }
+
+    def _unclustered(self, suspects: set[Period], file_bytes: int, file_rows: int) -> dict[Period, float]:
+        """Those of ``suspects`` that are to be rewritten, each with the number of files that it needs.
 
         Cutting time into ranges can leave a small file at either end of a period. More of them make it splintered.
         """
-        listed = self.read_periods(set(map(_period_named, names))).inputFiles()
-        file_counts = Counter(path.split("/")[-2].partition("=")[2] for path in listed)
-        suspects = {_period_named(name) for name, count in file_counts.items() if count > 1}
         if not suspects:
             return {}
         name, time = F.col(self._partition_field.name).cast("string").alias("name"), self.time_column
