@@ -13,7 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from querytrail.folders import Folder
-from querytrail.llm.batches import batches_of, rows_of
+from querytrail.llm.batches import batches_of, rows_of, slices
 from querytrail.operators.ordered import earlier_rows
 from querytrail.scratch import materialize
 from querytrail.session import by_default
@@ -75,6 +75,16 @@ def map_rows(rows: DataFrame, function: Callable[[tuple], Iterable[tuple]], colu
     return rows.mapInArrow(run, columns)
 
 
+def map_slices(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[tuple]], columns: str) -> DataFrame:
+    """Turn each run of rows, with a bounded amount of ``text``, into any number of rows with the given ``columns``."""
+    schema = arrow_schema(columns)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return batches_of((made for some in slices(batches) for made in function(some)), schema)
+
+    return rows.mapInArrow(run, columns)
+
+
 def map_groups(
     rows: DataFrame,
     keys: Sequence[str],

@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from bisect import bisect_left, insort
 from collections.abc import Iterator, Mapping
+from itertools import pairwise
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.llm.frames import histogram, map_rows, small_table, stored, texts_of, with_rank
-from querytrail.llm.tokenizer import ID_BYTES, SharedTokenizer, packed_ids, segments
+from querytrail.llm.batches import utf8
+from querytrail.llm.frames import histogram, map_slices, small_table, stored, texts_of, with_rank
+from querytrail.llm.tokenizer import ID_BYTES, SharedTokenizer, all_segments, packed_ids
 
 
 class Slots(NamedTuple):
@@ -43,14 +46,17 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, capacity: int, end_id: int)
     tokenizer = SharedTokenizer.from_file(docs.sparkSession, tokenizer_path)
     ending, piece_bytes = packed_ids([end_id]), capacity * ID_BYTES
 
-    def cut(doc: tuple) -> Iterator[tuple]:
-        ids = tokenizer.encoder().encode(segments(doc.text)) + ending
-        for number, first in enumerate(range(0, len(ids), piece_bytes)):
-            piece = ids[first : first + piece_bytes]
-            yield doc.doc_id, number, number * capacity, len(piece) // ID_BYTES, piece
+    def cut(some: pa.RecordBatch) -> Iterator[tuple]:
+        words = all_segments(some["text"])
+        encoded, offsets = utf8(tokenizer.encoder().encode_each(words))
+        for doc_id, (start, end) in zip(some["doc_id"].to_pylist(), pairwise(offsets[words.bounds])):
+            ids = encoded[start:end] + ending
+            for number, first in enumerate(range(0, len(ids), piece_bytes)):
+                piece = ids[first : first + piece_bytes]
+                yield doc_id, number, number * capacity, len(piece) // ID_BYTES, piece
 
     texts = texts_of(docs).withColumn("text", F.make_valid_utf8("text"))
-    return map_rows(texts, cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    return map_slices(texts, cut, "doc_id long, piece int, start long, length long, token_ids binary")
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -11,13 +11,17 @@ repeated id. Other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from querytrail.llm.frames import map_rows, texts_of
-from querytrail.llm.tokenizer import ID_BYTES, Encoder, SharedTokenizer, segments
+from querytrail.llm.batches import bounds_of, utf8
+from querytrail.llm.frames import map_rows, map_slices, texts_of
+from querytrail.llm.tokenizer import ID_BYTES, Encoder, SharedTokenizer, all_segments, segments
 from querytrail.operators.lookup import look_up
 
 LEAF_WORDS = 32
@@ -29,11 +33,15 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, leaf_words: int = LEAF_WO
     """For each row, ``doc_id``, ``text``, ``n_tokens`` and the two trees, ``char_sums`` and ``token_sums``."""
     tokenizer = SharedTokenizer.from_file(docs.sparkSession, tokenizer_path)
 
-    def count(doc: tuple) -> Iterator[tuple]:
-        leaves, tokens = _encode_leaves(segments(doc.text), leaf_words, tokenizer.encoder())
-        yield doc.doc_id, doc.text, sum(tokens), _tree_of(list(map(len, leaves))), _tree_of(tokens)
+    def count(some: pa.RecordBatch) -> Iterator[tuple]:
+        words = all_segments(some["text"])
+        chars_before = bounds_of(pc.utf8_length(words.vocabulary).to_numpy()[words.codes])
+        before = np.array([chars_before, utf8(tokenizer.encoder().encode_each(words))[1] // ID_BYTES])
+        for doc, (first, end) in zip(some.to_pylist(), pairwise(words.bounds)):
+            chars, tokens = np.diff(before[:, [*range(first, end, leaf_words), end]]).tolist()
+            yield doc["doc_id"], doc["text"], sum(tokens), _tree_of(chars), _tree_of(tokens)
 
-    return map_rows(texts_of(docs).withColumn("text", F.make_valid_utf8("text")), count, _COUNTED)
+    return map_slices(texts_of(docs).withColumn("text", F.make_valid_utf8("text")), count, _COUNTED)
 
 
 def with_edits(counted: DataFrame, edits: DataFrame) -> DataFrame:

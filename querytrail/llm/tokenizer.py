@@ -4,24 +4,38 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property, lru_cache
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from querytrail.llm.batches import Words, utf8
+
 ID_BYTES = 4
 
 # The characters with Unicode's White_Space property.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _LATIN = "".join(filter(str.isalpha, map(chr, range(0x100))))
+_PUNCTUATION = ".,;:!?#$%&*)"
 _PLAIN_WORD = re.compile(f" ?[{_LATIN}]++")
-_SEGMENT = re.compile(rf"{_PLAIN_WORD.pattern}(?=[ .,;:!?#$%&*)])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+_SEGMENT = re.compile(rf"{_PLAIN_WORD.pattern}(?=[ {_PUNCTUATION}])|[{_SPACE}]*+[^{_SPACE}]++|[{_SPACE}]++")
+
+# UTF-8 bytes: the second to last ones of white space beyond ASCII, and the two of an accented letter of Latin-1.
+_IN_WIDE_SPACE = "\x80\x81\x9a\xc2"
+_ACCENTED_FIRST = "\xc3"
+_ACCENTED_LAST = "".join(chr(letter.encode()[1]) for letter in _LATIN if letter >= "\xc0")
 
-_CACHED_SEGMENTS = 600_000
-_LONGEST_CACHED = 48
+_TABLE_BYTES = 48 * 2**20
+_RECENT_SEGMENTS = 100_000
 _PROBE = "It's  a probe:\n\n 12 words,\tcafé \N{COMBINING ACUTE ACCENT} and more.  "
 
 
@@ -46,34 +60,67 @@ def segments(text: str) -> list[str]:
     return _SEGMENT.findall(text)
 
 
-class Encoder(dict):
-    """The packed ids of each segment, computed on first use.
+def all_segments(texts: pa.Array) -> Words:
+    """Cut many texts at once, at those of the places of ``segments`` that can be told from the bytes around them."""
+    data, offsets = utf8(texts)
+
+    def is_in(characters: str) -> np.ndarray:
+        return np.frombuffer(data.translate(bytes(chr(byte) in characters for byte in range(256))), bool)
+
+    is_space, is_punctuation = is_in(string.whitespace), is_in(_PUNCTUATION)
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = is_space[1:] > is_space[:-1]
+    cuts[2:-1] &= ~is_in(_IN_WIDE_SPACE)[:-2]
+    cuts[1:-1] |= is_punctuation[1:] & is_in(string.ascii_letters)[:-1]
+    cuts[2:-1] |= is_punctuation[2:] & is_in(_ACCENTED_LAST)[1:-1] & is_in(_ACCENTED_FIRST)[:-2]
+    cuts[offsets] = True
+    starts = np.flatnonzero(cuts)
+    pieces = pa.LargeStringArray.from_buffers(len(starts) - 1, pa.py_buffer(starts), pa.py_buffer(data))
+    encoded = pieces.dictionary_encode()
+    return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(starts, offsets))
 
-    When it is full it forgets its latest entries, because the common words are among the first that it met.
-    """
+
+class Encoder:
+    """Turns segments into packed ids, and remembers as many of them as a bounded memory holds."""
 
     def __init__(self, definition: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self._merge = self.tokenizer.model.tokenize
         self._spelling = _plain_spelling(self.tokenizer)
+        self._known = pa.schema({"segment": pa.large_string(), "ids": pa.large_binary()}).empty_table()
+
+    def ids_of(self, text: str) -> bytes:
+        if self._spelling and _PLAIN_WORD.fullmatch(text):
+            return packed_ids([token.id for token in self._merge(text.translate(self._spelling))])
+        return packed_ids(self.tokenizer.encode(text, add_special_tokens=False).ids)
+
+    @cached_property
+    def _recent_ids_of(self) -> Callable[[str], bytes]:
+        return lru_cache(_RECENT_SEGMENTS)(self.ids_of)
+
+    def encode(self, few_segments: list[str]) -> bytes:
+        return b"".join(map(self._recent_ids_of, few_segments))
+
+    def encode_each(self, cut: Words) -> pa.Array:
+        """The packed ids of every segment of many texts, by a join of the distinct ones with a table of those known.
 
-    def __missing__(self, segment: str) -> bytes:
-        if self._spelling and _PLAIN_WORD.fullmatch(segment):
-            ids = packed_ids([token.id for token in self._merge(segment.translate(self._spelling))])
-        else:
-            ids = packed_ids(self.tokenizer.encode(segment, add_special_tokens=False).ids)
-        if len(segment) <= _LONGEST_CACHED:
-            if len(self) >= _CACHED_SEGMENTS:
-                for _ in range(_CACHED_SEGMENTS // 4):
-                    self.popitem()
-            self[segment] = ids
-        return ids
+        A full table loses its later half, because the common words are among the first that it met.
+        """
+        places = pc.index_in(self._known["segment"], cut.vocabulary)
+        known_at, known_ids = places.drop_null().to_numpy(), self._known["ids"].filter(places.is_valid())
+        row_of = np.full(len(cut.vocabulary), -1)
+        row_of[known_at] = np.arange(len(known_at))
+        new = cut.vocabulary.filter(row_of < 0)
+        row_of[row_of < 0] = np.arange(len(known_at), len(row_of))
+        new_ids = pa.array(list(map(self.ids_of, new.to_numpy(zero_copy_only=False))), pa.large_binary())
 
-    def encode(self, text_segments: list[str]) -> bytes:
-        return b"".join(map(self.__getitem__, text_segments))
+        batches = [*self._known.to_batches(), pa.record_batch([new, new_ids], schema=self._known.schema)]
+        if self._known.nbytes + batches[-1].nbytes > _TABLE_BYTES:
+            del batches[len(batches) // 2 :]
+        self._known = pa.Table.from_batches(filter(len, batches), self._known.schema)
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(row_of[cut.codes])
 
 
 @dataclass(frozen=True)
@@ -88,7 +135,8 @@ class SharedTokenizer:
         definition = Path(path).read_text(encoding="utf-8")
         encoder = Encoder(definition)
         probe = " ".join([*_added_tokens(encoder.tokenizer), _PROBE])
-        if encoder.encode(segments(probe)) != encoder[probe]:
+        in_bulk, _ = utf8(encoder.encode_each(all_segments(pa.array([probe]))))
+        if not encoder.encode(segments(probe)) == in_bulk == encoder.ids_of(probe):
             raise ValueError(f"{path} does not end its pre-tokens where words end")
         return cls(spark.sparkContext.broadcast({"definition": definition}))
 

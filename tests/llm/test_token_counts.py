@@ -3,18 +3,20 @@
 import json
 import random
 
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from querytrail.llm.token_counts import apply_edits, count_tokens, with_edits
-from querytrail.llm.tokenizer import Encoder, SharedTokenizer, packed_ids, segments, tokenizer_file
+from querytrail.llm.tokenizer import Encoder, SharedTokenizer, all_segments, packed_ids, segments, tokenizer_file
 from tests.builders import frame, in_order, values
 from tests.llm.corpus import ODD_DOCUMENTS, documents, prose, with_clashes
 
 TOKENIZERS = ["byte_bpe_50k.json", "word_bpe_49k.json"]
 
 # Fragments that change how their neighbours are split or normalized.
-FRAGMENTS = [*"  \n\t\x1c\x85\xa0\u2003\u3000'sÉßµΣİ1.,!\u0301漢😀", "the", "re", "ll", " and", "\r\n", "<|endoftext|>"]
+FRAGMENTS = [*"  \n\t\x1c\x85\xa0\u1680\u2003\u205f\u3000'sÉßµΣİ1.,!\u0301漢😀", "\r\n", "<|endoftext|>"]
+FRAGMENTS += ["the", "re", "ll", " and"]
 
 
 def scrambled(chance, most):
@@ -34,9 +36,13 @@ def counter(path):
 def test_encoding_by_segments_gives_the_ids_of_the_whole_text(name):
     tokenizer, chance = Tokenizer.from_file(tokenizer_file(name)), random.Random(0)
     encoder = Encoder(tokenizer.to_str())
-    for text in (scrambled(chance, 30) for _ in range(5000)):
+    texts = [scrambled(chance, 30) for _ in range(5000)]
+    cut = all_segments(pa.array(texts))
+    in_bulk = encoder.encode_each(cut).to_pylist()
+    for text, first, end in zip(texts, cut.bounds, cut.bounds[1:]):
+        ids = packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
         assert "".join(segments(text)) == text
-        assert encoder.encode(segments(text)) == packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+        assert encoder.encode(segments(text)) == b"".join(in_bulk[first:end]) == ids
 
 
 @pytest.mark.parametrize("name", TOKENIZERS)
