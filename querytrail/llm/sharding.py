@@ -59,8 +59,12 @@ def difference(sizes: Sequence[int], loads: Sequence[int]) -> tuple[list[int], l
 
     Every item starts as a partial partition of its own, and the shards as another. The two with the largest spread are
     combined, heaviest bin with lightest, until one is left. Shard ``s`` travels in its bin as the member ``~s``.
+    Shards that are already beyond the level that the others can reach stay out, so that they distort no spread.
     """
-    shards = len(loads)
+    with_room, total = sorted(range(len(loads)), key=loads.__getitem__), sum(sizes) + sum(loads)
+    while loads[with_room[-1]] * len(with_room) > total:
+        total -= loads[with_room.pop()]
+    shards = len(with_room)
 
     def entry(number: int, bins: list[Bin]) -> tuple[int, int, list[Bin]]:
         bins.sort(key=itemgetter(0), reverse=True)
@@ -68,13 +72,13 @@ def difference(sizes: Sequence[int], loads: Sequence[int]) -> tuple[list[int], l
         return lightest - bins[0][0], number, bins
 
     heap = [entry(item, [(size, [item])]) for item, size in enumerate(sizes)]
-    heap.append(entry(-1, [(load, [~shard]) for shard, load in enumerate(loads)]))
+    heap.append(entry(-1, [(loads[shard], [~shard]) for shard in with_room]))
     heapq.heapify(heap)
     while len(heap) > 1:
         _, number, widest = heapq.heappop(heap)
         heapq.heapreplace(heap, entry(number, _combine(widest, heap[0][2], shards)))
 
-    shard_of, new_loads = [0] * len(sizes), [0] * shards
+    shard_of, new_loads = [0] * len(sizes), list(loads)
     for load, members in heap[0][2]:
         marker, *items = sorted(members)
         new_loads[~marker] = load
