@@ -114,6 +114,7 @@ class Words:
 
 
 def _releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Workers outlive their tasks, so what Arrow's allocator has set aside is given back after the last batch."""
+    """Workers outlive their tasks, so what the allocators have set aside is given back after the last batch."""
     yield from batches
     pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
