@@ -21,7 +21,7 @@ _UNFINISHED = "|".join(
     [
         r"""[`'"]""",
         r"[-+*/<>=,.!]\z(?<!(?:select |distinct |set |insert |, |\.)\*)",
-        r" (?:and|or|not|is|in|like|between|on|using|where|group|order|by|having|union|all|select|from)\z",
+        r" (?:and|or|not|is|in|like|between|on|using|where|group|order|by|having|union|all|select)\z",
         r" (?:join|left|right|full|inner|outer|lateral|view|when|then|matched|update|set|insert|values)\z",
         r" between [^ ]++\z",
         r"\A(?:merge|update) (?>.* set )(?:.*, )?[\w.]++\z",
