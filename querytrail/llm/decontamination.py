@@ -111,14 +111,15 @@ def _words() -> Column:
     return F.regexp_extract_all(F.coalesce("text", F.lit("")), F.lit(_WORD), 0)
 
 
-def _templates(words: Column) -> Column:
-    """Two readings of a text, both in lower case and with <number> and <unit> for the words that a variant may change.
-
-    The second also has <name> for capitalized words. The first keeps them, so that a change of case hides nothing.
-    """
+def _with_quantities_typed(words: Column) -> Column:
+    """The words between spaces, with <number> and <unit> for those of these types."""
     text = F.concat(F.lit(" "), F.array_join(words, " "), F.lit(" "))
     text = F.regexp_replace(text, rf"(?i) (?:\p{{N}}[^ ]*+|{_any_of(_NUMBER_WORDS)}(?= ))", " <number>")
-    text = F.regexp_replace(text, rf"(?i) (<number>|many|much|per) {_any_of(_UNITS)}s?(?= )", " $1 <unit>")
+    return F.regexp_replace(text, rf"(?i) (<number>|many|much|per) {_any_of(_UNITS)}s?(?= )", " $1 <unit>")
+
+
+def _templates(text: Column) -> Column:
+    """Two readings in lower case. One has <name> for capitalized words; the other ensures that case hides nothing."""
     named = F.regexp_replace(text, rf" (?=\p{{Lu}}\p{{Ll}})(?!(?i){_any_of(_OPENERS)} )[^ ]++", " <name>")
     return F.array(*[F.split(F.trim(F.lower(reading)), " ") for reading in (text, named)])
 
@@ -128,7 +129,8 @@ def _windows(texts: DataFrame, window: int) -> DataFrame:
     last = F.greatest(F.size("template") - window, F.lit(0))
     places = F.explode(F.when(F.size("words") > 0, F.sequence(F.lit(0), last)))
     in_window = [F.get("template", F.col("place") + step) for step in range(window)]
-    templated = texts.withColumn("template", F.explode(_templates(F.col("words"))))
+    typed = texts.withColumn("typed", _with_quantities_typed(F.col("words")))
+    templated = typed.withColumn("template", F.explode(_templates(F.col("typed")))).drop("typed")
     return templated.withColumn("place", places).withColumn("hash", F.xxhash64(*in_window))
 
 
