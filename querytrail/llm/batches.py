@@ -114,7 +114,12 @@ class Words:
 
 
 def _releasing_memory(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Workers outlive their tasks, so what the allocators have set aside is given back after the last batch."""
-    yield from batches
-    pa.default_memory_pool().release_unused()
-    pa.system_memory_pool().release_unused()
+    """Workers outlive their tasks. So a task uses the system's allocator, which can give back all that is free."""
+    usual_pool = pa.default_memory_pool()
+    pa.set_memory_pool(pa.system_memory_pool())
+    try:
+        yield from batches
+    finally:
+        pa.set_memory_pool(usual_pool)
+        pa.system_memory_pool().release_unused()
+        usual_pool.release_unused()
