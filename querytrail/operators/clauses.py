@@ -24,6 +24,11 @@ _EXPRESSION_WORDS = (
     "for from ilike in interval is leading like not null nulls or order over partition placing preceding range rlike "
     "row rows then trailing true unbounded when where"
 ).split()
+# The keywords that can follow a table where its alias would stand.
+_AFTER_TABLE = (
+    "anti by cluster cross distribute for full inner left minus natural offset partition pivot right semi sort "
+    "tablesample timestamp unpivot version"
+).split()
 
 # A name in backticks is group 1, the quote of a literal group 2 or 3, and the opening of anything unclosed group 4.
 _QUOTED_OR_COMMENT = (
@@ -53,6 +58,18 @@ _LATERAL_VIEW = r"(?U)\Aview (?:outer )?(.*\)) (?:(?!as )(\w++) )?(?:as )?(\w++(
 # In an expression, a subquery or a name that is no function, type, date part, interval unit or prefix of a literal.
 _MENTION = r"(?U)#[0-9]++|(?<![\w.#]| as | \? |extract \( )[\w.]++(?! [(?]|\*)"
 _LAMBDA_PARAMETER = r"(?U)(?<![\w.])\w++(?=(?:(?: , \w++){0,2}+ \))? - >)"
+# The ways in which a shape with balanced brackets can end too early.
+_UNFINISHED = "|".join(
+    [
+        r"""[`'"]""",
+        r"[-+*/<>=,.!]\z(?<!(?:select |distinct |set |insert |, |\.)\*)",
+        r" (?:and|or|not|is|in|like|between|on|using|where|group|order|by|having|union|all|select)\z",
+        r" (?:join|left|right|full|inner|outer|lateral|view|when|then|matched|update|set|insert|values)\z",
+        r" between [^ ]++\z",
+        r"\A(?:merge|update) (?>.* set )(?:.*, )?[\w.]++\z",
+        r"\Amerge (?!(?>.* when (?:not )?matched\b).* then (?:delete|update set .|insert \*|insert ?\(.*\) ?values))",
+    ]
+)
 
 
 def statement_shape(text: Column | str) -> Column:
@@ -74,6 +91,16 @@ def statement_shape(text: Column | str) -> Column:
     return F.regexp_replace(normalized_shape(F.replace(words, F.lit('""'), F.lit("?"))), r" \. ?|\. ", ".")
 
 
+def is_complete(shape: Column) -> Column:
+    """Whether a statement's shape shows no sign of having been cut off. This is no full check of its syntax."""
+
+    def count(pattern: str) -> Column:
+        return F.regexp_count(shape, F.lit(pattern))
+
+    closed = (count(r"[(\[]") == count(r"[)\]]")) & (count(r"\bcase\b") <= count(r"\bend\b"))
+    return closed & ~shape.rlike(_UNFINISHED)
+
+
 def written_name(name: Column | str) -> Column:
     """A name from a shape, possibly dotted, as it stood between its backticks."""
 
@@ -116,21 +143,23 @@ def clause_items(statements: DataFrame) -> DataFrame:
 
 
 def relations_of(items: DataFrame) -> DataFrame:
-    """What each branch reads, a table or a ``#scope``, with the names that qualify its columns.
+    """What each branch reads, a table or a ``#scope``, with its ``position`` and the names that qualify its columns.
 
     The name of a WITH subquery holds from its definition to the end of the scope that defines it. The latest one wins.
+    An alias hides the name of its table.
     """
     name = F.regexp_extract("text", _RELATION, 1)
     definitions = F.collect_list(F.struct("subquery", F.col("scope").alias("until"))).alias("definitions")
     named = _named_subqueries(items).groupBy("statement", "relation").agg(definitions)
     in_force = F.filter("definitions", lambda defined: F.col("scope").between(defined.subquery, defined.until))
-    qualifiers = F.array(name, F.regexp_extract("text", _RELATION, 2), F.substring_index(name, ".", -1))
+    alias, own_names = F.regexp_extract("text", _RELATION, 2), F.array(name, F.substring_index(name, ".", -1))
+    qualifiers = F.when(alias.isin("", *_AFTER_TABLE), own_names).otherwise(F.array(alias))
     return (
         items.where(F.col("clause").isin("from", "join", "using", "into", "update") & (name != ""))
         .withColumns({"relation": name, "qualifiers": qualifiers, "is_target": F.col("clause").isin("into", "update")})
         .join(named, ["statement", "relation"], "left")
         .withColumn("relation", F.coalesce(F.concat(F.lit("#"), F.array_max(in_force.subquery)), "relation"))
-        .select("statement", "scope", "branch", "relation", "qualifiers", "is_target")
+        .select("statement", "scope", "branch", F.col("item").alias("position"), "relation", "qualifiers", "is_target")
     )
 
 
@@ -149,7 +178,7 @@ def column_lists_of(items: DataFrame) -> DataFrame:
 
 
 def outputs_of(items: DataFrame, column_lists: DataFrame) -> DataFrame:
-    """The ``name`` and ``expression`` of every column that a branch selects, sets or inserts."""
+    """The ``place``, ``name`` and ``expression`` of every column that a branch selects, sets or inserts."""
     clause, is_star = F.col("clause"), F.col("text") == "*"
     text = F.regexp_replace("text", r"\A(?:distinct|all) ", "")
 
@@ -172,7 +201,7 @@ def outputs_of(items: DataFrame, column_lists: DataFrame) -> DataFrame:
         .withColumn("expression", F.coalesce(F.when(clause == "set", part(_ASSIGNMENT, 2)), part(_ALIASED, 1), text))
         .withColumn("given_name", F.when(named_by_place, F.coalesce(listed_name, first_name)))
         .where((clause != "insert") | is_star)
-        .select("statement", "scope", "branch", F.coalesce("given_name", "name").alias("name"), "expression")
+        .select("statement", "scope", "branch", "place", F.coalesce("given_name", "name").alias("name"), "expression")
         .where(present("name"))
     )
 

@@ -35,7 +35,17 @@ def column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     return trace_columns(Snapshot(spark, data_dir).history)
 
 
+def catalog_column_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source columns of what queries and jobs write, with stars, positions and bare names read by the catalog."""
+    data = Snapshot(spark, data_dir)
+    return trace_columns(_all_runs(data), data.catalog)
+
+
 def clustering_key_advice(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each table, the four columns that the most time-consuming queries and job statements filter or join on."""
     data = Snapshot(spark, data_dir)
-    return advise_clustering_keys(data.history.unionByName(data.job_statements, allowMissingColumns=True), data.catalog)
+    return advise_clustering_keys(_all_runs(data), data.catalog)
+
+
+def _all_runs(data: Snapshot) -> DataFrame:
+    return data.history.unionByName(data.job_statements, allowMissingColumns=True)

@@ -10,25 +10,13 @@ from pyspark.sql import functions as F
 from querytrail.folders import Folder
 from querytrail.functions.fields import has_status, present, sum_or_zero, valid_duration
 from querytrail.operators import clauses
-from querytrail.operators.clauses import after_qualifier, mentions_in, written_name
+from querytrail.operators.catalog import current_columns
+from querytrail.operators.clauses import after_qualifier, is_complete, mentions_in, written_name
 from querytrail.operators.lookup import look_up
 from querytrail.scratch import materialize, new_folder
 
 _BRANCH = ["statement", "scope", "branch"]
 
-# The ways in which a shape with balanced brackets can end too early.
-_UNFINISHED = "|".join(
-    [
-        r"""[`'"]""",
-        r"[-+*/<>=,.!]\z(?<!(?:select |distinct |set |insert |, |\.)\*)",
-        r" (?:and|or|not|is|in|like|between|on|using|where|group|order|by|having|union|all|select)\z",
-        r" (?:join|left|right|full|inner|outer|lateral|view|when|then|matched|update|set|insert|values)\z",
-        r" between [^ ]++\z",
-        r"\A(?:merge|update) (?>.* set )(?:.*, )?[\w.]++\z",
-        r"\Amerge (?!(?>.* when (?:not )?matched\b).* then (?:delete|update set .|insert \*|insert ?\(.*\) ?values))",
-    ]
-)
-
 
 def advise_clustering_keys(runs: DataFrame, catalog: DataFrame, keys_per_table: int = 4) -> DataFrame:
     """Each table's best columns by ``key_rank``, with the finished ``statements`` that use them and their duration.
@@ -49,7 +37,7 @@ def advise_clustering_keys(runs: DataFrame, catalog: DataFrame, keys_per_table:
     statements = materialize(clauses.with_targets(with_conditions), folder)
     items = materialize(clauses.clause_items(statements), folder)
     relations = materialize(clauses.relations_of(items), folder)
-    tables = _current_columns(catalog)
+    tables = current_columns(catalog)
 
     named = relations.select("statement", "relation").union(statements.select("statement", "target_table"))
     unlisted = look_up(named.where(~_is_subquery()), tables, ["relation"], "left_anti")
@@ -67,21 +55,6 @@ def advise_clustering_keys(runs: DataFrame, catalog: DataFrame, keys_per_table:
     return ranked.select("table_name", "column_name", "key_rank", "statements", "total_duration")
 
 
-def is_complete(shape: Column) -> Column:
-    """Whether a statement's shape shows no sign of having been cut off. This is no full check of its syntax."""
-
-    def count(pattern: str) -> Column:
-        return F.regexp_count(shape, F.lit(pattern))
-
-    closed = (count(r"[(\[]") == count(r"[)\]]")) & (count(r"\bcase\b") <= count(r"\bend\b"))
-    return closed & ~shape.rlike(_UNFINISHED)
-
-
-def _current_columns(catalog: DataFrame) -> DataFrame:
-    names = F.transform(F.array_compact(F.max_by("column_names", "table_id")), F.lower).alias("columns")
-    return catalog.groupBy(F.lower("table_name").alias("relation")).agg(names).where(F.size("columns") > 0)
-
-
 def _is_subquery() -> Column:
     return F.col("relation").startswith("#")
 

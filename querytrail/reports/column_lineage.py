@@ -1,8 +1,8 @@
 """Which source columns feed each written column, from the text of the statements alone.
 
 Joins over the items of a statement's clauses resolve aliases, named subqueries and nested ones down to tables.
-No catalog is consulted, which sets the limits. An INSERT without a column list is taken to fill columns of the
-same names, and an unqualified column is attributed to every table it could come from.
+A catalog tells which columns an INSERT without a column list fills, and which table an unqualified column is from.
+An unlisted table is taken to have any column, and such an INSERT into it to fill columns of the same names.
 """
 
 from __future__ import annotations
@@ -13,54 +13,61 @@ from pyspark.sql import functions as F
 from querytrail.folders import Folder
 from querytrail.functions.fields import has_status, present
 from querytrail.operators import clauses
-from querytrail.operators.clauses import OUTERMOST, after_qualifier, is_plain, mentions_in, written_name
+from querytrail.operators.catalog import as_in_shapes, current_columns, filled_columns, with_stars_expanded
+from querytrail.operators.clauses import OUTERMOST, after_qualifier, is_complete, is_plain, mentions_in, written_name
+from querytrail.operators.lookup import look_up
 from querytrail.scratch import materialize, new_folder
 
 _DERIVATIONS = ["star", "copied", "computed", "unresolved"]
 _STAR, _COPIED, _COMPUTED, _UNRESOLVED = range(4)
 
 _BRANCH = ["statement", "scope", "branch"]
+_NO_TABLES = "SELECT '' AS relation, array('') AS columns WHERE false"
 
 # In a whole shape, "catalog.schema.table [as] alias" and "alias.column".
 _ALIASED_TABLE = r"\b(?:from|join|using|into|update) (\w++\.\w++\.\w++) (?:as )?(?=(\w++))"
 _QUALIFIED_COLUMN = r"(?<![\w.])\w++\.\w++(?![.(])"
 
 
-def trace_columns(history: DataFrame, known_columns: DataFrame | None = None) -> DataFrame:
+def trace_columns(history: DataFrame, catalog: DataFrame | None = None) -> DataFrame:
     """One row per written column and source column, with the runs that made the link and the latest of them.
 
-    ``derivation`` is ``computed`` if some statement passes the source through an expression, else ``copied``,
-    or ``star`` if only a ``*`` carries it. A star gives a row from ``*`` to ``*`` and one for each column of its
-    table in ``known_columns`` (table_name, column_name), by default the columns that any statement mentions.
-    A column made of constants has no row. One that cannot be traced has a row without a source, as ``unresolved``.
+    ``derivation`` is ``computed`` if some statement passes the source through an expression, else ``copied``, or
+    ``star`` if only the ``*`` of a MERGE or one over a table outside ``catalog`` carries it. Such a table gives a row
+    from ``*`` to ``*``, and one for each of its columns that any statement mentions. A column made of constants has no
+    row. One that cannot be traced has a row without a source, as ``unresolved``. Cut-off statements are skipped.
     """
-    folder = new_folder(history.sparkSession, "columns")
+    spark = history.sparkSession
+    folder = new_folder(spark, "columns")
+    tables = spark.sql(_NO_TABLES) if catalog is None else materialize(as_in_shapes(current_columns(catalog)), folder)
     shapes = materialize(
         history.where(has_status("FINISHED") & F.isnotnull("query_text"))
         .groupBy(clauses.statement_shape("query_text").alias("shape"))
         .agg(F.count("*").alias("queries"), F.max("query_start_time").alias("last_written")),
         folder,
     )
-    statements = clauses.with_targets(shapes).where(present("target_table"))
-    items = materialize(clauses.clause_items(statements), folder)
-    column_lists = clauses.column_lists_of(items).union(statements.select("statement", F.lit(OUTERMOST), "column_list"))
+    statements = clauses.with_targets(shapes).where(present("target_table") & is_complete(F.col("shape")))
+    statements = materialize(statements, folder)
+    items = with_stars_expanded(materialize(clauses.clause_items(statements), folder), tables, folder)
+    column_lists = clauses.column_lists_of(items).union(filled_columns(statements, items, tables))
     outputs = materialize(clauses.outputs_of(items, column_lists), folder)
     mentions = _through_lateral_views(_mentions(outputs), clauses.lateral_views_of(items), folder)
     links = _down_to_tables(materialize(_links(mentions, clauses.relations_of(items)), folder), folder)
+    links = _to_known_columns(links, tables, mentioned_columns(shapes))
 
-    known = (mentioned_columns(shapes) if known_columns is None else known_columns).toDF("relation", "known")
-    stars = links.where((F.col("name") == "*") & (F.col("column") == "*"))
-    expanded = stars.join(known, "relation").withColumns({"name": F.col("known"), "column": F.col("known")})
     written = outputs.where((F.col("scope") == OUTERMOST) & (F.col("name") != "*")).select("statement", "name")
     unresolved = written.join(links, written.columns, "left_anti").withColumn("derivation", F.lit(_UNRESOLVED))
+    targets = look_up(statements, tables.withColumnRenamed("relation", "target_table"), ["target_table"])
+    # A MERGE ignores the source's columns that its target lacks, whereas a CREATE gives the target new ones.
+    targets = targets.withColumn("columns", F.when(F.col("shape").contains("merge into "), F.col("columns")))
     link = dict(target_table="target_table", name="target_column", relation="source_table", column="source_column")
     return (
         links.where(present("relation"))
-        .unionByName(expanded.drop("known"))
         .unionByName(unresolved, allowMissingColumns=True)
         .groupBy("statement", "name", "relation", "column")
         .agg(F.max("derivation").alias("derivation"))
-        .join(statements, "statement")
+        .join(targets, "statement")
+        .where(_may_exist("name"))
         .groupBy(*[written_name(name).alias(alias) for name, alias in link.items()])
         .agg(
             F.lit(_DERIVATIONS)[F.max("derivation")].alias("derivation"),
@@ -87,6 +94,21 @@ def mentioned_columns(shapes: DataFrame) -> DataFrame:
     )
 
 
+def _may_exist(name: str) -> Column:
+    """Whether a name is a star or one of ``columns``, which are null where they are not known."""
+    return F.isnull("columns") | (F.col(name) == "*") | F.array_contains("columns", F.col(name))
+
+
+def _to_known_columns(links: DataFrame, tables: DataFrame, mentioned: DataFrame) -> DataFrame:
+    """Drop the links to columns that their table lacks, and spell out those from star to star."""
+    listed = look_up(links, tables, ["relation"]).where(_may_exist("column"))
+    is_star = (F.col("name") == "*") & (F.col("column") == "*")
+    certain = listed.where(is_star).withColumn("known", F.explode("columns"))
+    guessed = listed.where(is_star & F.isnull("columns")).join(mentioned.toDF("relation", "known"), "relation")
+    spelled = certain.unionByName(guessed).withColumns({"name": F.col("known"), "column": F.col("known")})
+    return listed.where(~is_star | F.isnull("columns")).select(links.columns).union(spelled.select(links.columns))
+
+
 def _mentions(outputs: DataFrame) -> DataFrame:
     """Each ``mention`` in the expression of an output, or null for a constant. ``derivation`` is a rank."""
     expression = F.col("expression")

@@ -203,6 +203,7 @@ def write_odd_snapshot(folder: Path, seed: int = 0) -> Path:
 
 def write_snapshot(folder: Path, **rows: list) -> Path:
     """A snapshot with the given rows by table name. The other tables are empty."""
-    for name, schema in SCHEMAS.items():
+    for_lineage = {"table_columns": snapshot.CATALOG_SCHEMA, "job_statements": snapshot.JOB_STATEMENTS_SCHEMA}
+    for name, schema in (SCHEMAS | for_lineage).items():
         pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
     return folder

@@ -6,9 +6,9 @@ import pytest
 from pyspark.errors import ParseException
 from pyspark.sql import functions as F
 
-from querytrail.operators.clauses import statement_shape
+from querytrail.operators.clauses import is_complete, statement_shape
 from querytrail.plans.lineage import clustering_key_advice
-from querytrail.reports.clustering_keys import advise_clustering_keys, is_complete
+from querytrail.reports.clustering_keys import advise_clustering_keys
 from querytrail.sources.snapshot import CATALOG_SCHEMA
 from tests.builders import frame, values
 
