@@ -26,6 +26,8 @@ ALLOW, BLOCK = "allow", "block"
 _URL = r"://([^/?#]*+)([^?#]*+)"
 _LINKED_HOST = r"""(?i)<a\s(?:[^<>]*?\s)??href\s*+=\s*+["']?\s*+(?:https?:)?//([^/?#"'\s<>]++)"""
 _PARENT_DOMAIN = r"^[^.]++\.([^.]++\..*\p{L})$"
+# The usual second-level domains of countries, such as co.uk, under which unrelated owners register their sites.
+_COUNTRY_REGISTRY = r"^(?:ac|co|com|edu|go|gob|gov|mil|ne|net|or|org)\.[a-z]{2}$"
 _STEPS_PER_WRITE = 5
 
 
@@ -103,9 +105,13 @@ def host_reputations(edges: DataFrame, seeds: DataFrame, damping: float = 0.85,
 
 
 def _host_edges(pages: DataFrame) -> DataFrame:
-    """Hyperlinks between hosts, and edges both ways between a host and its parent domain, which tie a site together."""
+    """Hyperlinks between hosts, and edges both ways between a host and its parent domain, which tie a site together.
+
+    A country's registry is no parent, or every site under it would share the reputation of the others.
+    """
     links = pages.select(F.col("host").alias("src"), F.explode("linked").alias("dst"))
-    parents = pages.select("host", F.regexp_extract("host", _PARENT_DOMAIN, 1).alias("parent")).where("parent != ''")
+    parents = pages.select("host", F.regexp_extract("host", _PARENT_DOMAIN, 1).alias("parent"))
+    parents = parents.where((F.col("parent") != "") & ~F.col("parent").rlike(_COUNTRY_REGISTRY))
     return links.withColumn("dst", _lower(F.col("dst"))).union(parents).union(parents.select("parent", "host"))
 
 

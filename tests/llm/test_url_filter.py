@@ -70,3 +70,10 @@ def test_the_longest_rule_wins_and_a_tie_blocks(spark):
 def test_odd_rows_are_allowed_without_a_host(spark, rows):
     expected = in_order((page_id, "", "", None, ALLOW, 0, 0) for page_id, *_ in rows)
     assert values(judge_urls(pages(spark, rows), [], iterations=1)) == expected
+
+
+def test_distrust_reaches_a_sites_other_hosts_but_not_its_neighbours_in_a_registry(spark):
+    hosts = ["shop.spam.co.uk", "blog.spam.co.uk", "spam.co.uk", "bakery.co.uk"]
+    rows = [(number, f"https://{host}/", None) for number, host in enumerate(hosts)]
+    judged = judge_urls(pages(spark, rows), [Rule(BLOCK, hosts[0])], iterations=4)
+    assert [distrust > 0 for _, distrust in values(judged, "page_id", "distrust")] == [True, True, True, False]
