@@ -6,6 +6,8 @@ This covers queries, INSERT, CREATE ... AS, MERGE, UPDATE and DELETE, with joins
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,6 +16,10 @@ from querytrail.functions.sql_text import normalized_shape
 
 OUTERMOST = 2**31 - 1
 
+# Every token becomes a row that is sorted once per window, so a task needs some hundred bytes for each character.
+MAX_TASK_CHARACTERS = 2_000_000
+_MIN_TASK_CHARACTERS = 100_000
+
 # The SQL keywords that begin a clause, and those that can stand in an expression without being a column.
 _CLAUSES = (
     "except from group having insert intersect into join lateral limit matched on order overwrite qualify "
@@ -239,6 +245,16 @@ def _named_subqueries(items: DataFrame) -> DataFrame:
     return items.where((F.col("clause") == "with") & (name != "")).withColumns(parts)
 
 
+def _spread_by_length(statements: DataFrame) -> DataFrame:
+    """Deal whole statements out to as many tasks as their text needs, or to all cores if it keeps them busy.
+
+    Adaptive execution would go by the compressed text, which is a thousandth of what its tokens take.
+    """
+    characters = statements.agg(F.sum(F.length("shape"))).first()[0] or 1
+    cores = min(statements.sparkSession.sparkContext.defaultParallelism, characters / _MIN_TASK_CHARACTERS)
+    return statements.repartition(math.ceil(max(characters / MAX_TASK_CHARACTERS, cores)), "statement")
+
+
 def _scoped_tokens(statements: DataFrame) -> DataFrame:
     """Each token with the ``scope``, or subquery, that it is in and its ``nesting`` in brackets there.
 
@@ -258,7 +274,7 @@ def _scoped_tokens(statements: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace("shape", _MISLEADING_WORDS, ""), _BRACKETED_QUERY, "$1 select * from ")
     closing_position = F.max("position").over(Window.partitionBy("statement", "bracket"))
     return (
-        statements.repartition("statement")
+        _spread_by_length(statements)
         .select("statement", F.posexplode(F.regexp_extract_all(text, F.lit(_TOKEN), 0)).alias("position", "token"))
         .withColumns({"depth": depth(opens, closes), "next": F.lead(token).over(in_order)})
         .withColumn("holds_query", from_opening(opens, F.col("next").isin("select", "with"), "depth").eqNullSafe(True))
