@@ -1,7 +1,9 @@
 """Column lineage with a catalog. The tables and statements are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from querytrail.operators import clauses
 from querytrail.operators.catalog import current_columns
 from querytrail.plans.lineage import catalog_column_lineage
 from querytrail.reports.column_lineage import trace_columns
@@ -70,3 +72,21 @@ def test_nearly_every_column_is_traced_and_no_source_is_invented(spark, snapshot
     assert bool(sources) == (snapshot == "given")
     assert all(column in listed[table] for table, column in sources if table in listed)
     assert sources.count((None, None)) <= len(sources) / 20
+
+
+def test_many_statements_are_traced_whole_with_few_of_them_in_a_task(spark, monkeypatch):
+    per_task, cut = [], clauses.clause_items
+
+    def counting(statements):
+        items = cut(statements)
+        tasks = [task for task, _ in set(values(items, F.spark_partition_id(), "statement"))]
+        per_task.extend(map(tasks.count, set(tasks)))
+        return items
+
+    targets = [f"c.s.t{number:02}" for number in range(80)]
+    runs = [stored("q", "04-01", query_text=f"CREATE TABLE {target} AS SELECT a FROM c.s.r") for target in targets]
+    monkeypatch.setattr(clauses, "clause_items", counting)
+    monkeypatch.setattr(clauses, "MAX_TASK_CHARACTERS", 20 * len(runs[0]["query_text"]), raising=False)
+    traced = trace_columns(history(spark, *runs), frame(spark, CATALOG_SCHEMA, [(1, "c.s.r", ["a"])]))
+    assert values(traced, "target_table", "source_column") == [(target, "a") for target in targets]
+    assert sum(per_task) == 80 and max(per_task) <= 35
