@@ -18,16 +18,25 @@ from querytrail.operators.latest import greatest_per_query, progress_order
 from querytrail.operators.merge import merge_anywhere, merge_bound, merge_history, without_unchanged
 from querytrail.operators.resume import DEFAULT_BACKFILL, lookback_start, resume_at
 from querytrail.schema import HISTORY_SCHEMA
-from querytrail.scratch import staged
+from querytrail.scratch import materialize, staged, temporary_folder
 from querytrail.tables.batch_log import BatchLog
 from querytrail.tables.target import Target
-from querytrail.tables.time_table import TimeTable
+from querytrail.tables.time_table import Period, TimeTable
 
 log = logging.getLogger(__name__)
 
 LOADS_PER_COMPACTION = 8
 REJECTED_ROWS = "rejected_rows"
 
+# The most 8-byte hashes of ids that are sent to every executor. With more in common, a merge joins whole rows.
+MAX_BROADCAST_IDS = 1_000_000
+
+# A period is copied rather than clustered anew if it is worth a further file and far larger than its change.
+_COPIED_FROM_ROWS = 1000
+_COPIED_FROM_RATIO = 8
+
+Merge = Callable[[DataFrame, DataFrame], DataFrame]
+
 
 class HistoryTable(TimeTable):
     """The 20 history columns and any that loads have added, by ``query_start_date`` or by ``query_start_hour``."""
@@ -87,11 +96,14 @@ class HistoryTable(TimeTable):
         taken. A batch that is ``screened`` already, as those of a source are, skips both steps.
         """
         since, merge = merge_bound(start_time), partial(merge_history, start_time=start_time)
-        self._apply(batch if screened else self._screen(batch), merge, since)
+        self._apply(batch if screened else self._screen(batch), partial(self._merge_whole, merge), since)
 
     def upsert_anywhere(self, batch: DataFrame, version: Sequence[str] = ()) -> None:
-        """Merge a screened batch of unknown age, by the rules of ``merge_anywhere``."""
-        self._apply(batch, partial(merge_anywhere, version=version), since=None)
+        """Merge a screened batch of unknown age, by the rules of ``merge_anywhere``.
+
+        A large period that changes little gets its changes as a further file, until ``compact`` clusters it again.
+        """
+        self._apply(batch, partial(self._merge_scattered, partial(merge_anywhere, version=version)), since=None)
 
     def compact_if_due(self, loads_done: int) -> None:
         """Compact before every eighth load of a run that keeps going."""
@@ -106,7 +118,7 @@ class HistoryTable(TimeTable):
         order = [*progress_order("query_end_time", "execution_end_time"), F.to_json(F.struct("*"))]
         return greatest_per_query(complete, order).select(*map(quoted_name, batch.columns))
 
-    def _apply(self, batch: DataFrame, merge: Callable[..., DataFrame], since: datetime | None) -> None:
+    def _apply(self, batch: DataFrame, rewrite: Callable[..., None], since: datetime | None) -> None:
         """Add the batch's new columns to the table, and rewrite only the periods that it touches.
 
         Finding those periods and merging both read the batch, so it is staged to make sure they see the same rows.
@@ -118,5 +130,36 @@ class HistoryTable(TimeTable):
             return
         with staged(batch) as frozen:
             if periods := self.periods_touched(frozen, ["query_id"], since):
-                self.overwrite_periods(merge(self.read_periods(periods), frozen).drop("merge_action"), periods)
+                rewrite(frozen, periods)
         log.info("Merged a batch into %s: %d periods rewritten", self.target, len(periods))
+
+    def _merge_whole(self, merge: Merge, batch: DataFrame, periods: set[Period]) -> None:
+        self.overwrite_periods(merge(self.read_periods(periods), batch).drop("merge_action"), periods)
+
+    def _merge_scattered(self, merge: Merge, batch: DataFrame, periods: set[Period]) -> None:
+        """Merge so that the whole rows shuffled follow the size of the batch, even if late ones touch every period.
+
+        Only rows whose id has its hash on both sides can meet, so only they are merged. The others stay as they are.
+        """
+        stored, id_hash = self.read_periods(periods), F.xxhash64(F.col("query_id").cast("string"))
+        with temporary_folder(self.spark, "merge") as folder:
+            shared = materialize(stored.select(id_hash.alias("_id_hash")).intersect(batch.select(id_hash)), folder)
+            if shared.count() > MAX_BROADCAST_IDS:
+                self._merge_whole(merge, batch, periods)
+                return
+
+            def by_hash(how: str, rows: DataFrame) -> DataFrame:
+                return rows.join(F.broadcast(shared), id_hash == F.col("_id_hash"), how)
+
+            meeting, apart = partial(by_hash, "left_semi"), partial(by_hash, "left_anti")
+            merged = materialize(merge(meeting(stored), meeting(batch)).drop("merge_action"), folder)
+            changes = merged.unionByName(apart(batch), allowMissingColumns=True)
+            changed = self.rows_per_period(changes)
+            copied = {
+                period
+                for period, rows in self.rows_per_period(stored).items()
+                if rows >= max(_COPIED_FROM_ROWS, _COPIED_FROM_RATIO * changed[period])
+            }
+            clustered = changes.unionByName(apart(self.read_periods(periods - copied)))
+            carried_over = apart(self.read_periods(copied)) if copied else None
+            self.overwrite_periods(clustered, periods, carried_over=carried_over)

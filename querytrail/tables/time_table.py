@@ -94,6 +94,11 @@ class TimeTable(PartitionedTable):
         names = rows.select(self._partition_value(F.col(self.time_column)).cast("string")).distinct()
         return {_period_named(name) for (name,) in names.collect()}
 
+    def rows_per_period(self, rows: DataFrame) -> Counter[Period]:
+        """How many of ``rows`` belong in each period."""
+        counts = rows.groupBy(self._partition_value(F.col(self.time_column)).cast("string")).count()
+        return Counter({_period_named(name): count for name, count in counts.collect()})
+
     def periods_touched(self, batch: DataFrame, keys: Sequence[str], since: datetime | None = None) -> set[Period]:
         """The periods that a keyed batch changes: its own, and those from ``since`` on that store one of its keys.
 
@@ -131,18 +136,23 @@ class TimeTable(PartitionedTable):
         periods: Collection[Period] = (),
         shuffle: bool = True,
         properties: Mapping[str, str] | None = None,
+        carried_over: DataFrame | None = None,
     ) -> None:
         """Make ``rows`` the whole content of the periods they fall in and of ``periods``. Others stay as they are.
 
         The shuffle splits a large period over many tasks, with ``writes_in_ranges`` by time, so that its files are
         clustered as they are written. Without it, each task writes a file for each of its periods, and ``compact``
         can tidy up later. Table ``properties`` are set in the same commit.
+
+        ``carried_over`` is further content, read from the table's own files and therefore never shuffled.
         """
         rows, prefix = self._conformed(self._with_partition(rows)), "write"
         if shuffle and self.writes_in_ranges:
             rows, prefix = self._in_time_ranges(rows, F.spark_partition_id()), _RANGES
         elif shuffle:
             rows = rows.hint("rebalance", self._partition_field.name)
+        if carried_over is not None:
+            rows, prefix = rows.union(self._conformed(self._with_partition(carried_over))), "write"
         self._replace_partitions(self._sorted(rows), map(self._name_of, periods), properties, TARGET_FILE_ROWS, prefix)
 
     def replace_rows(self, batch: DataFrame, keys: Sequence[str], keep: Column | None = None) -> None:
