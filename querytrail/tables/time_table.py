@@ -174,8 +174,7 @@ class TimeTable(PartitionedTable):
         """
         needs = self._unclustered(self._suspects(recheck), file_bytes, file_rows)
         if small := [period for period, files in needs.items() if files <= 1]:
-            gathered = self._scan_periods(small).repartition(len(small), self._partition_field.name)
-            self._replace_partitions(self._sorted(gathered))
+            self._replace_partitions(self._sorted(self._one_task_each(small)))
         if large := [period for period, files in needs.items() if files > 1]:
             files = math.ceil(sum(needs[period] for period in large))
             ranges = self._in_time_ranges(self._scan_periods(large), F.monotonically_increasing_id(), files)
@@ -237,6 +236,14 @@ class TimeTable(PartitionedTable):
     def _with_partition(self, rows: DataFrame) -> DataFrame:
         return rows.withColumn(self._partition_field.name, self._partition_value(F.col(self.time_column)))
 
+    def _one_task_each(self, periods: Sequence[Period]) -> DataFrame:
+        """The rows of ``periods``, each period in a task of its own. Hashing would give some tasks several to sort."""
+        names = F.split(F.lit(",".join(map(self._name_of, periods))), ",")
+        tasks = self.spark.range(1, numPartitions=1).select(F.posexplode(names).alias("_task", "_period"))
+        name = F.coalesce(F.col(self._partition_field.name).cast("string"), F.lit(NULL_PARTITION))
+        numbered = self._scan_periods(periods).join(F.broadcast(tasks), name == F.col("_period"), "left")
+        return numbered.repartitionById(len(periods), "_task").drop("_task", "_period")
+
     def _in_time_ranges(self, rows: DataFrame, tie_break: Column, count: int | None = None) -> DataFrame:
         """Deal rows out by time. ``tie_break`` spreads a crowded instant, and must not change if a task is repeated."""
         order = (self.time_column, "_tie_break")

@@ -234,6 +234,17 @@ def test_a_write_of_several_files_is_clustered_at_once_and_checked_only_once(spa
     assert table.compact() == set()
 
 
+@pytest.mark.parametrize("width", [DAY, HOUR])
+def test_compaction_gives_no_task_more_than_one_period_to_sort(spark, target, width):
+    starts = [None, *[f"04-0{day}" for day in range(1, 8)]]
+    rows = history(spark, *[stored(f"q{copy}-{start}", start) for copy in range(12) for start in starts])
+    table = HistoryTable.from_rows(rows.repartitionByRange(4, "query_id"), target, width, shuffle=False)
+    assert table.compact() == set(map(at, starts))
+    writing_tasks = [path.name.split("-")[1] for path in files(table)]
+    assert len(writing_tasks) == len(set(writing_tasks)) == len(starts)
+    assert values(table.read(), "query_id", "query_start_time") == values(rows, "query_id", "query_start_time")
+
+
 def test_compaction_spreads_copies_of_one_row_over_several_files(spark, target):
     table = HistoryTable.from_rows(history(spark, *[stored("a", "04-01")] * 3000).repartition(9), target, shuffle=False)
     table.compact(file_rows=1000)
