@@ -54,7 +54,7 @@ def with_stars_expanded(items: DataFrame, tables: DataFrame, folder: Folder) ->
         parts = known.select("*", F.posexplode("texts").alias("part", "text"))
         parts = parts.withColumns({"item": F.col("item") + F.col("part") / F.size("texts"), "clause": F.lit("select")})
         items = materialize(items.join(known, _ITEM, "left_anti").unionByName(parts.select(items.columns)), folder)
-        waiting = waiting.join(known, _ITEM, "left_anti")
+        waiting = materialize(waiting.join(known, _ITEM, "left_anti"), folder)
     return items
 
 

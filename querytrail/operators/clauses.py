@@ -7,18 +7,22 @@ This covers queries, INSERT, CREATE ... AS, MERGE, UPDATE and DELETE, with joins
 from __future__ import annotations
 
 import math
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from querytrail.functions.fields import present
 from querytrail.functions.sql_text import normalized_shape
+from querytrail.session import by_default
 
 OUTERMOST = 2**31 - 1
 
 # Every token becomes a row that is sorted once per window, so a task needs some hundred bytes for each character.
 MAX_TASK_CHARACTERS = 2_000_000
 _MIN_TASK_CHARACTERS = 100_000
+# The compressed bytes of items that take about as much memory as the tokens of one character.
+_ITEM_BYTES_PER_CHARACTER = 4
 
 # The SQL keywords that begin a clause, and those that can stand in an expression without being a column.
 _CLAUSES = (
@@ -128,6 +132,21 @@ def with_targets(shapes: DataFrame) -> DataFrame:
     )
 
 
+def small_tasks(statements: DataFrame) -> AbstractContextManager[None]:
+    """Inside the block, more ``statements`` make more tasks for the steps over their items rather than larger ones.
+
+    Items take over ten times as much memory as they do in a file or shuffle, and one task may sort them several times.
+    """
+    spark, task_bytes = statements.sparkSession, _ITEM_BYTES_PER_CHARACTER * MAX_TASK_CHARACTERS
+    partitions = max(_task_count(statements), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    settings = {
+        "spark.sql.files.maxPartitionBytes": str(2 * task_bytes),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(task_bytes),
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": str(partitions),
+    }
+    return by_default(spark, settings)
+
+
 def clause_items(statements: DataFrame) -> DataFrame:
     """The ``text`` of each comma-separated item of each ``clause``. ``branch`` numbers the SELECTs of a union."""
     token, nesting = F.col("token"), F.col("nesting")
@@ -245,14 +264,14 @@ def _named_subqueries(items: DataFrame) -> DataFrame:
     return items.where((F.col("clause") == "with") & (name != "")).withColumns(parts)
 
 
-def _spread_by_length(statements: DataFrame) -> DataFrame:
-    """Deal whole statements out to as many tasks as their text needs, or to all cores if it keeps them busy.
+def _task_count(statements: DataFrame) -> int:
+    """As many tasks as the text of the statements needs, or one for each core if it keeps them busy.
 
     Adaptive execution would go by the compressed text, which is a thousandth of what its tokens take.
     """
     characters = statements.agg(F.sum(F.length("shape"))).first()[0] or 1
     cores = min(statements.sparkSession.sparkContext.defaultParallelism, characters / _MIN_TASK_CHARACTERS)
-    return statements.repartition(math.ceil(max(characters / MAX_TASK_CHARACTERS, cores)), "statement")
+    return math.ceil(max(characters / MAX_TASK_CHARACTERS, cores))
 
 
 def _scoped_tokens(statements: DataFrame) -> DataFrame:
@@ -274,7 +293,7 @@ def _scoped_tokens(statements: DataFrame) -> DataFrame:
     text = F.regexp_replace(F.regexp_replace("shape", _MISLEADING_WORDS, ""), _BRACKETED_QUERY, "$1 select * from ")
     closing_position = F.max("position").over(Window.partitionBy("statement", "bracket"))
     return (
-        _spread_by_length(statements)
+        statements.repartition(_task_count(statements), "statement")
         .select("statement", F.posexplode(F.regexp_extract_all(text, F.lit(_TOKEN), 0)).alias("position", "token"))
         .withColumns({"depth": depth(opens, closes), "next": F.lead(token).over(in_order)})
         .withColumn("holds_query", from_opening(opens, F.col("next").isin("select", "with"), "depth").eqNullSafe(True))

@@ -35,6 +35,12 @@ def advise_clustering_keys(runs: DataFrame, catalog: DataFrame, keys_per_table:
     shape = F.col("shape")
     with_conditions = shapes.where(shape.rlike(r"\b(?:where|on)\b") & is_complete(shape))
     statements = materialize(clauses.with_targets(with_conditions), folder)
+    with clauses.small_tasks(statements):
+        return materialize(_best_keys(statements, catalog, keys_per_table, folder), folder)
+
+
+def _best_keys(statements: DataFrame, catalog: DataFrame, keys_per_table: int, folder: Folder) -> DataFrame:
+    """Rank the columns that the conditions of the distinct ``statements`` name."""
     items = materialize(clauses.clause_items(statements), folder)
     relations = materialize(clauses.relations_of(items), folder)
     tables = current_columns(catalog)

@@ -48,12 +48,18 @@ def trace_columns(history: DataFrame, catalog: DataFrame | None = None) -> DataF
     )
     statements = clauses.with_targets(shapes).where(present("target_table") & is_complete(F.col("shape")))
     statements = materialize(statements, folder)
+    with clauses.small_tasks(statements):
+        return materialize(_traced(statements, tables, mentioned_columns(shapes), folder), folder)
+
+
+def _traced(statements: DataFrame, tables: DataFrame, mentioned: DataFrame, folder: Folder) -> DataFrame:
+    """The links of the distinct writing ``statements``, summed up per written column and source column."""
     items = with_stars_expanded(materialize(clauses.clause_items(statements), folder), tables, folder)
     column_lists = clauses.column_lists_of(items).union(filled_columns(statements, items, tables))
     outputs = materialize(clauses.outputs_of(items, column_lists), folder)
     mentions = _through_lateral_views(_mentions(outputs), clauses.lateral_views_of(items), folder)
     links = _down_to_tables(materialize(_links(mentions, clauses.relations_of(items)), folder), folder)
-    links = _to_known_columns(links, tables, mentioned_columns(shapes))
+    links = _to_known_columns(links, tables, mentioned)
 
     written = outputs.where((F.col("scope") == OUTERMOST) & (F.col("name") != "*")).select("statement", "name")
     unresolved = written.join(links, written.columns, "left_anti").withColumn("derivation", F.lit(_UNRESOLVED))

@@ -4,7 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from querytrail.operators import clauses
-from tests.builders import frame, values
+from querytrail.reports.clustering_keys import advise_clustering_keys
+from querytrail.reports.column_lineage import trace_columns
+from querytrail.sources.snapshot import CATALOG_SCHEMA
+from tests.builders import frame, history, stored, values
 
 
 @pytest.mark.parametrize("count", [200, 600])
@@ -16,3 +19,29 @@ def test_more_text_makes_more_tasks_rather_than_larger_ones(spark, monkeypatch,
     tables, tasks = zip(*[(text, task) for clause, text, task in found if clause == "from"])
     assert list(tables) == [f"c.s.t{number:03}" for number in range(count)] and len(found) == 3 * count
     assert max(map(tasks.count, set(tasks))) <= 75
+
+
+@pytest.mark.parametrize("report", [trace_columns, advise_clustering_keys])
+def test_the_steps_after_cutting_keep_their_tasks_small(spark, monkeypatch, setting, report):
+    # As with a large input, neither the number of cores nor the least size of a task decides how rows are dealt.
+    setting("spark.sql.adaptive.coalescePartitions.parallelismFirst", "false")
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", "1")
+    setting("spark.sql.shuffle.partitions", "2")
+    per_task, name_outputs = [], clauses.outputs_of
+
+    def counting(items, column_lists):
+        outputs = name_outputs(items, column_lists)
+        tasks = [task for task, _ in values(outputs, F.spark_partition_id(), "name")]
+        per_task.extend(map(tasks.count, set(tasks)))
+        return outputs
+
+    names = [f"c.s.t{number:03}" for number in range(200)]
+    runs = [stored("q", "04-01", query_text=f"INSERT INTO {name} SELECT a FROM {name} WHERE a > 0") for name in names]
+    catalog = frame(spark, CATALOG_SCHEMA, [(number, name, ["a"]) for number, name in enumerate(names)])
+    monkeypatch.setattr(clauses, "outputs_of", counting)
+    monkeypatch.setattr(clauses, "MAX_TASK_CHARACTERS", 10 * len(runs[0]["query_text"]))
+    settings = spark.conf.getAll
+    found = values(report(history(spark, *runs), catalog))
+    assert [row[:2] for row in found] == [(name, "a") for name in names]
+    assert max(per_task) <= 70
+    assert spark.conf.getAll == settings
