@@ -15,11 +15,15 @@ from querytrail.folders import Folder
 from querytrail.loading.settings import LoadSettings
 from querytrail.operators.records import to_history_rows, with_extra_columns
 from querytrail.scratch import temporary_folder
+from querytrail.session import by_default
 from querytrail.sources.request import FetchRequest, HistorySource, IdFilter
 from querytrail.tables import HistoryTable
 
 log = logging.getLogger(__name__)
 
+# Records take about fifteen times as much memory as they do in a file.
+_SMALL_SCANS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 class UnknownCaller(RuntimeError):
     """A load of the caller's own queries was asked for, but the source does not say who the caller is."""
@@ -77,7 +81,7 @@ class HistoryLoader:
         """Fetch what is due at ``now`` and merge it into the table."""
         request = self.next_request(now)
         for part in request.in_steps(self.settings.commit_every):
-            with temporary_folder(self.table.spark, "fetch") as folder:
+            with by_default(self.table.spark, _SMALL_SCANS), temporary_folder(self.table.spark, "fetch") as folder:
                 changes = self.table.changes_in(self.fetch(part, folder), request.start, (part.start, part.end))
                 self.table.upsert(changes, request.start, screened=True)
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ PUBLISHED_SCHEMA = StructType(
     [StructField("record_id", LongType()), StructField("seen_at", TimestampType()), *RECORD_SCHEMA.fields]
 )
 
+# To find each query's latest record, a task sorts all that it has read. A whole record takes about a kilobyte there.
+MAX_TASK_RECORDS = 250_000
+
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """A published log in Parquet, under the fixed schema: unknown fields are dropped and absent ones are null."""
@@ -58,7 +63,7 @@ class PublishedLog:
         report_impossible_times(matching)
         may_outrank = F.col("seen_at") >= visible.where(request.condition()).agg(F.min("seen_at")).scalar()
         markers = visible.where(may_outrank).select("query_id", *PUBLICATION_ORDER)
-        contenders = matching.unionByName(markers, allowMissingColumns=True)
+        contenders = _in_small_tasks(matching).unionByName(markers, allowMissingColumns=True)
         return request.raw_fields(greatest_per_query(contenders, [*PUBLICATION_ORDER, "matches"]).where("matches"))
 
     def fetch_queries(self, query_ids: DataFrame, as_of: datetime) -> DataFrame:
@@ -68,3 +73,17 @@ class PublishedLog:
         """
         wanted = materialize(query_ids.toDF("query_id").dropna().distinct())
         return shown_at(look_up(self.records, wanted, ["query_id"], "left_semi"), as_of).select(*RECORD_FIELDS)
+
+
+def _in_small_tasks(records: DataFrame) -> DataFrame:
+    """The same records, with about ``MAX_TASK_RECORDS`` at most in a task, even if a row group holds more.
+
+    A scan cannot split a row group, and a shuffle would move every state of every query. Several tasks therefore
+    read the same piece of the log, and each keeps a share of its queries.
+    """
+    most = records.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
+    if most <= MAX_TASK_RECORDS:
+        return records
+    shares = math.ceil(most / MAX_TASK_RECORDS)
+    share = F.pmod(F.xxhash64("query_id"), F.lit(shares))
+    return reduce(DataFrame.union, [records.where(share == number) for number in range(shares)])

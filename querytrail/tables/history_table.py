@@ -42,6 +42,7 @@ class HistoryTable(TimeTable):
     """The 20 history columns and any that loads have added, by ``query_start_date`` or by ``query_start_hour``."""
 
     writes_in_ranges = True
+    max_sorted_rows = 500_000
 
     def __init__(self, spark: SparkSession, target: Target, width: timedelta = DAY) -> None:
         super().__init__(spark, target, "query_start_time", width, ("query_start_date", "query_start_hour"))

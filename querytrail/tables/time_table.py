@@ -48,6 +48,9 @@ class TimeTable(PartitionedTable):
     # Finding ranges takes a sampling pass over each write, which only pays where parts of a period are read.
     writes_in_ranges = False
 
+    # A compaction sorts the rows of a file in one task, so wide rows limit a file however well they compress.
+    max_sorted_rows = math.inf
+
     def __init__(
         self,
         spark: SparkSession,
@@ -169,10 +172,11 @@ class TimeTable(PartitionedTable):
         """Rewrite the periods whose files overlap in time or are splintered, and return those periods.
 
         A file gets about ``file_bytes``, or ``file_rows`` if repeated rows compress so well that this comes first.
-        A period that fits one file is never cut. The periods before the earliest one written since the last compaction
-        are not looked at again, unless ``recheck`` is set because another tool has added files.
+        ``max_sorted_rows`` limits the latter. A period that fits one file is never cut. The periods before the earliest
+        one written since the last compaction are not looked at again, unless ``recheck`` is set because another tool
+        has added files.
         """
-        needs = self._unclustered(self._suspects(recheck), file_bytes, file_rows)
+        needs = self._unclustered(self._suspects(recheck), file_bytes, min(file_rows, self.max_sorted_rows))
         if small := [period for period, files in needs.items() if files <= 1]:
             self._replace_partitions(self._sorted(self._one_task_each(small)))
         if large := [period for period, files in needs.items() if files > 1]:

@@ -1,5 +1,6 @@
 """The compaction that ends a restarted load. All rows are made up for the test."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from querytrail import HistoryLoader, LoadSettings, PublishedLog
@@ -25,3 +26,15 @@ def test_a_restarted_load_compacts_each_day_in_a_task_of_its_own(spark, target):
     writing_tasks = [path.rpartition("/")[2].split("-")[1] for path in compacted]
     assert len(writing_tasks) == len(set(writing_tasks)) == 8
     assert values(table.read(), "query_id") == sorted([("new",), *[(row["query_id"],) for row in rows]])
+
+
+def test_a_day_too_large_to_sort_in_one_task_is_cut_although_it_would_fit_a_file(spark, target, monkeypatch):
+    monkeypatch.setattr(HistoryTable, "max_sorted_rows", 200, raising=False)
+    starts = [f"04-01 {hour:02}:{minute:02}" for hour in range(10) for minute in range(60)]
+    rows = history(spark, *[stored(f"q{start}", start) for start in starts])
+    table = HistoryTable.from_rows(rows.repartition(5), target, shuffle=False)
+    assert table.compact() == {at("04-01")}
+    per_file = [pq.read_metadata(path).num_rows for path in table.read().inputFiles()]
+    assert len(per_file) == 3 and max(per_file) <= 250
+    assert values(table.read(), "query_id", "query_start_time") == values(rows, "query_id", "query_start_time")
+    assert table.compact(recheck=True) == set()
