@@ -27,14 +27,19 @@ def to_history_rows(records: DataFrame) -> DataFrame:
     )
 
 
+def has_impossible_time(records: DataFrame) -> Column:
+    """Whether one of a record's time fields has a value that no timestamp can hold."""
+    return reduce(or_, map(is_impossible_ms, _time_fields(records)))
+
+
 def report_impossible_times(records: DataFrame) -> None:
     """Log how many values of each time field no timestamp can hold, since typing turns them into null.
 
     On Parquet the statistics of the files answer this without reading their rows, unless there is such a value.
     """
-    fields = [f"{name}_ms" for name in TIME_COLUMNS if f"{name}_ms" in records.columns]
-    tests = list(map(is_impossible_ms, fields))
-    for field, count in zip(fields, records.where(reduce(or_, tests)).agg(*map(F.count_if, tests)).first()):
+    fields = _time_fields(records)
+    counts = [F.count_if(is_impossible_ms(field)) for field in fields]
+    for field, count in zip(fields, records.where(has_impossible_time(records)).agg(*counts).first()):
         if count:
             log.warning("%d records have a %s that no timestamp can hold; it is taken as null", count, field)
 
@@ -44,3 +49,7 @@ def with_extra_columns(rows: DataFrame, definitions: ExtraColumns) -> DataFrame:
     for name, expression in definitions.items() if isinstance(definitions, Mapping) else definitions:
         rows = rows.withColumn(name, F.expr(expression))
     return rows
+
+
+def _time_fields(records: DataFrame) -> list[str]:
+    return [f"{name}_ms" for name in TIME_COLUMNS if f"{name}_ms" in records.columns]

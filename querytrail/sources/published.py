@@ -7,12 +7,13 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
 from querytrail.clock import utc
 from querytrail.folders import Folder
+from querytrail.functions.quoting import quoted_name
 from querytrail.operators.latest import PUBLICATION_ORDER, greatest_per_query, last_published
 from querytrail.operators.lookup import look_up
 from querytrail.operators.records import report_impossible_times
@@ -27,6 +28,8 @@ PUBLISHED_SCHEMA = StructType(
 # To find each query's latest record, a task sorts all that it has read. A whole record takes about a kilobyte there.
 MAX_TASK_RECORDS = 250_000
 
+_MARKER_FIELDS = ("query_id", *PUBLICATION_ORDER)
+
 
 def read_published(spark: SparkSession, path: str) -> DataFrame:
     """A published log in Parquet, under the fixed schema: unknown fields are dropped and absent ones are null."""
@@ -54,16 +57,25 @@ class PublishedLog:
         A later state may correct a query's start, user or warehouse and so take it out of the request. Matching
         records are therefore read whole, and all records as narrow markers that can outrank them. A marker published
         before the first match outranks nothing, which lets the scan skip the older log.
+
+        A request for all new queries has its matches all over the log from its start on, so one scan gives both the
+        matches and the markers of that stretch. Earlier markers are needed only if a match was published before it.
         """
-        request = request.with_stored_ids(folder)
-        visible = self.records.where(F.col("seen_at") <= utc(request.as_of))
+        request, seen_at = request.with_stored_ids(folder), F.col("seen_at")
+        visible = self.records.where(seen_at <= utc(request.as_of))
         if not request.include_metrics:
             visible = visible.drop("metrics")
-        matching = request.matching(visible).withColumn("matches", F.lit(True))
-        report_impossible_times(matching)
-        may_outrank = F.col("seen_at") >= visible.where(request.condition()).agg(F.min("seen_at")).scalar()
-        markers = visible.where(may_outrank).select("query_id", *PUBLICATION_ORDER)
-        contenders = _in_small_tasks(matching).unionByName(markers, allowMissingColumns=True)
+        scanned, markers = request.matching(visible).withColumn("matches", F.lit(True)), visible.select(*_MARKER_FIELDS)
+        report_impossible_times(scanned)
+        if request.takes_all_new_queries():
+            start, matches = utc(request.start), request.condition()
+            scanned = _whole_or_marker(visible.where(matches | (seen_at >= start)), matches)
+            most_per_task, first_match = _size_and_first_match(scanned)
+            markers = markers.where((first_match < start) & (seen_at < start))
+        else:
+            most_per_task, first_match = _size_and_first_match(scanned)
+        contenders = _in_small_tasks(scanned, most_per_task).unionByName(markers, allowMissingColumns=True)
+        contenders = contenders.where(seen_at >= first_match)
         return request.raw_fields(greatest_per_query(contenders, [*PUBLICATION_ORDER, "matches"]).where("matches"))
 
     def fetch_queries(self, query_ids: DataFrame, as_of: datetime) -> DataFrame:
@@ -75,15 +87,29 @@ class PublishedLog:
         return shown_at(look_up(self.records, wanted, ["query_id"], "left_semi"), as_of).select(*RECORD_FIELDS)
 
 
-def _in_small_tasks(records: DataFrame) -> DataFrame:
+def _whole_or_marker(records: DataFrame, matches: Column) -> DataFrame:
+    """Each record with whether it ``matches``. One that does not keeps only the fields of a marker."""
+    others = [name for name in records.columns if name not in _MARKER_FIELDS]
+    if_matching = [F.when(F.col("matches"), F.col(quoted_name(name))).alias(name) for name in others]
+    return records.withColumn("matches", matches).select(*_MARKER_FIELDS, *if_matching, "matches")
+
+
+def _size_and_first_match(records: DataFrame) -> tuple[int, Column]:
+    """From one pass, the most records that a task reads and, as a constant, when the first match was published."""
+    first_match = F.min(F.when(F.col("matches"), F.unix_micros("seen_at"))).alias("first_match")
+    per_task = records.groupBy(F.spark_partition_id()).agg(F.count("*").alias("records"), first_match)
+    most, first = per_task.agg(F.max("records"), F.min("first_match")).first()
+    return most or 0, F.timestamp_micros(F.lit(first).cast("long"))
+
+
+def _in_small_tasks(records: DataFrame, most_per_task: int) -> DataFrame:
     """The same records, with about ``MAX_TASK_RECORDS`` at most in a task, even if a row group holds more.
 
     A scan cannot split a row group, and a shuffle would move every state of every query. Several tasks therefore
     read the same piece of the log, and each keeps a share of its queries.
     """
-    most = records.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] or 0
-    if most <= MAX_TASK_RECORDS:
+    if most_per_task <= MAX_TASK_RECORDS:
         return records
-    shares = math.ceil(most / MAX_TASK_RECORDS)
+    shares = math.ceil(most_per_task / MAX_TASK_RECORDS)
     share = F.pmod(F.xxhash64("query_id"), F.lit(shares))
     return reduce(DataFrame.union, [records.where(share == number) for number in range(shares)])

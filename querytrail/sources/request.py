@@ -69,6 +69,10 @@ class FetchRequest:
         stored = {f"{field}s": materialize(ids.dropna().distinct(), folder) for field, ids in self.tabled_ids().items()}
         return replace(self, **stored)
 
+    def takes_all_new_queries(self) -> bool:
+        """Whether every query that has started since ``start`` is asked for."""
+        return utc(self.end) >= utc(self.as_of) and not self.listed_ids() and not self.tabled_ids()
+
     def condition(self) -> Column:
         """The time range and the listed ids as one predicate that a file scan can skip data by."""
         wanted = F.col("query_start_time_ms").between(self.first_ms, self.last_ms)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from querytrail.functions.fields import missing_key_reason, present
 from querytrail.loading.imports import REJECTED_LINES, parse_lines
 from querytrail.operators.latest import PUBLICATION_ORDER, greatest_per_query, last_published
-from querytrail.operators.records import report_impossible_times, to_history_rows
+from querytrail.operators.records import has_impossible_time, report_impossible_times, to_history_rows
 from querytrail.scratch import staged
 from querytrail.sources.exports import with_line_ids
 from querytrail.sources.json_records import accepted, rejected
@@ -35,8 +35,10 @@ class RecordStreamLoad(StreamJob):
     def apply_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.compact_if_due(batch_id)
         reason = missing_key_reason(F.col("query_id"), F.col("query_start_time_ms"))
-        self.quarantine.put(batch.withColumn("reason", reason).where(present("reason")), batch_id)
-        report_impossible_times(batch)
+        # No filter reaches the source of a stream's batch, so every use of it reads all its records whole.
+        with staged(batch.where(reason.isNotNull() | has_impossible_time(batch))) as faulty:
+            self.quarantine.put(faulty.withColumn("reason", reason).where(present("reason")), batch_id)
+            report_impossible_times(faulty)
         self.table.upsert_anywhere(to_history_rows(last_published(batch.where(reason.isNull()))), PUBLICATION_ORDER)
 
     def result(self) -> DataFrame:

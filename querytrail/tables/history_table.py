@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from querytrail.clock import DAY, EPOCH, MICROSECOND, utc
-from querytrail.functions.fields import missing_key_reason
+from querytrail.functions.fields import missing_key_reason, present
 from querytrail.functions.quoting import quoted_name
 from querytrail.operators.latest import greatest_per_query, progress_order
 from querytrail.operators.merge import merge_anywhere, merge_bound, merge_history, without_unchanged
@@ -20,6 +20,7 @@ from querytrail.operators.resume import DEFAULT_BACKFILL, lookback_start, resume
 from querytrail.schema import HISTORY_SCHEMA
 from querytrail.scratch import materialize, staged, temporary_folder
 from querytrail.tables.batch_log import BatchLog
+from querytrail.tables.partitioned import NULL_PARTITION
 from querytrail.tables.target import Target
 from querytrail.tables.time_table import Period, TimeTable
 
@@ -142,25 +143,47 @@ class HistoryTable(TimeTable):
 
         Only rows whose id has its hash on both sides can meet, so only they are merged. The others stay as they are.
         """
-        stored, id_hash = self.read_periods(periods), F.xxhash64(F.col("query_id").cast("string"))
         with temporary_folder(self.spark, "merge") as folder:
-            shared = materialize(stored.select(id_hash.alias("_id_hash")).intersect(batch.select(id_hash)), folder)
-            if shared.count() > MAX_BROADCAST_IDS:
+            tally = materialize(self._tally_ids(periods, batch), folder)
+            totals = tally.groupBy("name").agg(F.sum("count"), F.count("_id_hash")).collect()
+            if sum(hashes for _, _, hashes in totals) > MAX_BROADCAST_IDS:
                 self._merge_whole(merge, batch, periods)
                 return
+            shared = F.broadcast(tally.where(present("_id_hash")).select("_id_hash"))
 
             def by_hash(how: str, rows: DataFrame) -> DataFrame:
-                return rows.join(F.broadcast(shared), id_hash == F.col("_id_hash"), how)
+                return rows.join(shared, _id_hash() == F.col("_id_hash"), how)
 
             meeting, apart = partial(by_hash, "left_semi"), partial(by_hash, "left_anti")
-            merged = materialize(merge(meeting(stored), meeting(batch)).drop("merge_action"), folder)
-            changes = merged.unionByName(apart(batch), allowMissingColumns=True)
-            changed = self.rows_per_period(changes)
+            merged = merge(*_read_once(meeting(self.read_periods(periods)), meeting(batch), folder))
+            changes = merged.drop("merge_action").unionByName(apart(batch), allowMissingColumns=True)
+            held, arriving = {name: rows for name, rows, _ in totals}, self.rows_per_period(batch)
             copied = {
                 period
-                for period, rows in self.rows_per_period(stored).items()
-                if rows >= max(_COPIED_FROM_ROWS, _COPIED_FROM_RATIO * changed[period])
+                for period in periods
+                if held.get(self._name_of(period), 0) >= max(_COPIED_FROM_ROWS, _COPIED_FROM_RATIO * arriving[period])
             }
             clustered = changes.unionByName(apart(self.read_periods(periods - copied)))
             carried_over = apart(self.read_periods(copied)) if copied else None
             self.overwrite_periods(clustered, periods, carried_over=carried_over)
+
+    def _tally_ids(self, periods: set[Period], batch: DataFrame) -> DataFrame:
+        """The ``count`` of stored rows per ``name`` of a period and ``_id_hash``, which is null if the batch lacks it.
+
+        One pass over the ids thus tells both how large each period is and which rows can meet.
+        """
+        name = F.coalesce(F.col(self._partition_field.name).cast("string"), F.lit(NULL_PARTITION))
+        stored = self._scan_periods(periods).select(name.alias("name"), _id_hash().alias("key"))
+        arriving = batch.where(present("query_id")).select(_id_hash().alias("_id_hash"))
+        return stored.join(arriving, F.col("key") == F.col("_id_hash"), "left").groupBy("name", "_id_hash").count()
+
+
+def _id_hash() -> Column:
+    return F.xxhash64(F.col("query_id").cast("string"))
+
+
+def _read_once(stored: DataFrame, batch: DataFrame, folder: Folder) -> tuple[DataFrame, DataFrame]:
+    """Copies of the two sides of a merge, which would otherwise scan the source of each several times."""
+    both = stored.withColumn("_stored", F.lit(True)).unionByName(batch, allowMissingColumns=True)
+    both, is_stored = materialize(both.hint("rebalance", "query_id"), folder), present("_stored")
+    return both.where(is_stored).drop("_stored"), both.where(~is_stored).select(*map(quoted_name, batch.columns))

@@ -109,11 +109,14 @@ class TimeTable(PartitionedTable):
         The search is limited to the batch's range of keys: where ids grow with time, the statistics
         of the files then rule out nearly all of an old table.
         """
-        touched = self.periods_of(batch)
-        others = (self.periods() if since is None else self.periods_from(since)) - touched
-        if touched and others and self.time_column not in keys:
-            key = F.col(keys[0])
-            lowest, highest, has_null = batch.agg(F.min(key), F.max(key), F.max(key.isNull())).collect()[0]
+        stored = self.periods() if since is None else self.periods_from(since)
+        if not stored or self.time_column in keys:
+            return self.periods_of(batch)
+        key, name = F.col(keys[0]), self._partition_value(F.col(self.time_column)).cast("string")
+        own_names = F.collect_set(F.coalesce(name, F.lit(NULL_PARTITION)))
+        names, lowest, highest, has_null = batch.agg(own_names, F.min(key), F.max(key), F.max(key.isNull())).first()
+        touched = set(map(_period_named, names))
+        if touched and (others := stored - touched):
             in_range = key.between(lowest, highest) | (key.isNull() & F.lit(has_null))
             touched |= self.periods_of(look_up(self.read_periods(others).where(in_range), batch, keys, "left_semi"))
         return touched
