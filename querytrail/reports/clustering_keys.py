@@ -42,18 +42,20 @@ def advise_clustering_keys(runs: DataFrame, catalog: DataFrame, keys_per_table:
 def _best_keys(statements: DataFrame, catalog: DataFrame, keys_per_table: int, folder: Folder) -> DataFrame:
     """Rank the columns that the conditions of the distinct ``statements`` name."""
     items = materialize(clauses.clause_items(statements), folder)
-    relations = materialize(clauses.relations_of(items), folder)
+    clause, nested = F.col("clause"), materialize(_nested_items(items), folder)
+    sources = items.where(clause != "with").union(nested.where(clause == "with"))
+    relations = materialize(clauses.relations_of(sources), folder)
     tables = current_columns(catalog)
 
     named = relations.select("statement", "relation").union(statements.select("statement", "target_table"))
     unlisted = look_up(named.where(~_is_subquery()), tables, ["relation"], "left_anti")
-    clause = F.col("clause")
     main_query = items.where((F.col("scope") == clauses.OUTERMOST) & clause.isin("select", "where", "on", "set"))
     conditions = items.where(clause.isin("where", "on")).join(main_query, "statement", "left_semi")
     conditions = conditions.join(unlisted, "statement", "left_anti")
     mentions = conditions.withColumn("mention", F.explode(mentions_in(F.col("text"))))
 
-    uses = _resolved(mentions.select(*_BRANCH, "mention"), _offers(items, relations, tables, folder), items, folder)
+    offers = _offers(items, nested, relations, tables, folder)
+    uses = _resolved(mentions.select(*_BRANCH, "mention"), offers, nested, folder)
     totals = uses.join(statements, "statement").groupBy("table_name", "column_name")
     totals = totals.agg(*[F.sum(name).alias(name) for name in ("statements", "total_duration")])
     best_first = Window.partitionBy("table_name").orderBy(F.desc("total_duration"), F.desc("statements"), "column_name")
@@ -65,13 +67,22 @@ def _is_subquery() -> Column:
     return F.col("relation").startswith("#")
 
 
-def _offers(items: DataFrame, relations: DataFrame, tables: DataFrame, folder: Folder) -> DataFrame:
+def _in_subquery() -> Column:
+    return F.col("scope") != clauses.OUTERMOST
+
+
+def _nested_items(items: DataFrame) -> DataFrame:
+    """The items that hold a subquery or are a lateral view. Several steps need no others."""
+    return items.where(F.col("text").contains("#") | (F.col("clause") == "lateral"))
+
+
+def _offers(items: DataFrame, nested: DataFrame, relations: DataFrame, tables: DataFrame, folder: Folder) -> DataFrame:
     """The ``columns`` that each branch can name, with their ``qualifiers`` and, for those of a table, ``table_name``.
 
     A subquery's stars are followed one level per step, and add a row for each relation that they stand for.
     """
-    lists = clauses.column_lists_of(items)
-    outputs = clauses.outputs_of(items.where("clause = 'select' AND branch = 1"), lists)
+    lists = clauses.column_lists_of(nested)
+    outputs = clauses.outputs_of(items.where("clause = 'select' AND branch = 1"), lists).where(_in_subquery())
     outputs = materialize(outputs.join(lists, ["statement", "scope"], "left_anti"), folder)
     own_name = F.concat(F.lit("#"), "scope")
     named = outputs.groupBy("statement", "scope").agg(F.collect_list("name").alias("column_list")).unionByName(lists)
@@ -79,19 +90,24 @@ def _offers(items: DataFrame, relations: DataFrame, tables: DataFrame, folder: F
     covers = (F.col("expression") == "*") | after_qualifier(F.col("expression"), "qualifiers").isNotNull()
     stars = outputs.where("name = '*'").join(relations, _BRANCH).where(covers & (F.col("relation") != own_name))
     stars = stars.select("statement", F.col("relation").alias("source"), own_name.alias("relation"))
+    stars = materialize(stars, folder)
 
-    views = clauses.lateral_views_of(items).withColumn("columns", F.transform("columns", written_name))
-    offers = [views.withColumn("table_name", F.lit(None))]
-    level = relations.withColumn("table_name", F.when(~_is_subquery(), F.col("relation")))
-    while not level.isEmpty():
-        offers += [look_up(level, tables, ["relation"], "inner"), level.join(named, ["statement", "relation"])]
-        deeper = level.join(stars, ["statement", "relation"]).drop("relation")
+    reached = level = relations.withColumn("table_name", F.when(~_is_subquery(), F.col("relation")))
+    while not (subqueries := level.where(_is_subquery())).isEmpty():
+        deeper = subqueries.join(stars, ["statement", "relation"]).drop("relation")
         level = materialize(deeper.withColumnRenamed("source", "relation"), folder)
+        reached = reached.unionByName(level)
+    views = clauses.lateral_views_of(nested).withColumn("columns", F.transform("columns", written_name))
+    offers = [
+        views.withColumn("table_name", F.lit(None)),
+        look_up(reached, tables, ["relation"], "inner"),
+        reached.where(_is_subquery()).join(named, ["statement", "relation"]),
+    ]
     uniform = [offer.select(*_BRANCH, "qualifiers", "table_name", "columns") for offer in offers]
     return materialize(reduce(DataFrame.union, uniform), folder)
 
 
-def _resolved(mentions: DataFrame, offers: DataFrame, items: DataFrame, folder: Folder) -> DataFrame:
+def _resolved(mentions: DataFrame, offers: DataFrame, nested: DataFrame, folder: Folder) -> DataFrame:
     """The distinct table columns that each statement's mentions stand for, searching one enclosing query per step.
 
     A subquery in a FROM or WITH clause does not see the relations beside it, only those further out.
@@ -102,7 +118,8 @@ def _resolved(mentions: DataFrame, offers: DataFrame, items: DataFrame, folder:
     inner_scopes = F.regexp_extract_all("text", F.lit("#([0-9]++)")).try_cast("array<int>")
     sees = ~F.col("clause").isin("from", "join", "using", "with")
     around = F.struct("scope", "branch", sees.alias("sees")).alias("around")
-    parents = items.select("statement", around, F.explode(inner_scopes).alias("scope")).where("scope < around.scope")
+    parents = nested.select("statement", around, F.explode(inner_scopes).alias("scope")).where("scope < around.scope")
+    parents = materialize(parents, folder)
 
     key, found = [*_BRANCH, "mention"], []
     pending = materialize(mentions.where(~mention.startswith("#")).withColumn("sees", F.lit(True)).distinct(), folder)
@@ -111,7 +128,8 @@ def _resolved(mentions: DataFrame, offers: DataFrame, items: DataFrame, folder:
         sole = F.when(F.count("*") == 1, F.first(F.struct("table_name", "column_name"))).alias("sole")
         matches = candidates.where(F.array_contains("columns", F.col("column_name"))).groupBy(*key).agg(sole)
         found.append(materialize(matches, folder))
-        outward = pending.join(found[-1].withColumn("sees", F.lit(True)), [*key, "sees"], "left_anti")
+        settled = found[-1].withColumn("sees", F.lit(True))
+        outward = pending.where(_in_subquery()).join(settled, [*key, "sees"], "left_anti")
         outward = outward.join(parents, ["statement", "scope"]).select("statement", "around.*", "mention")
         pending = materialize(outward.distinct(), folder)
     return reduce(DataFrame.union, found).select("statement", "sole.*").where(present("table_name")).distinct()
