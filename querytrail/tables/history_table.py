@@ -136,7 +136,7 @@ class HistoryTable(TimeTable):
         log.info("Merged a batch into %s: %d periods rewritten", self.target, len(periods))
 
     def _merge_whole(self, merge: Merge, batch: DataFrame, periods: set[Period]) -> None:
-        self.overwrite_periods(merge(self.read_periods(periods), batch).drop("merge_action"), periods)
+        self._write_merged(merge(self.read_periods(periods), batch).drop("merge_action"), periods)
 
     def _merge_scattered(self, merge: Merge, batch: DataFrame, periods: set[Period]) -> None:
         """Merge so that the whole rows shuffled follow the size of the batch, even if late ones touch every period.
@@ -167,6 +167,17 @@ class HistoryTable(TimeTable):
             carried_over = apart(self.read_periods(copied)) if copied else None
             self.overwrite_periods(clustered, periods, carried_over=carried_over)
 
+    def _write_merged(self, rows: DataFrame, periods: set[Period]) -> None:
+        """Commit the result of a merge. Cutting it into ranges of time runs the merge twice, first for a sample.
+
+        That pays for days, but an hour is a narrow range already, so rows are dealt by their hour. Adaptive execution
+        splits what is too large for one task, and the files of such an hour overlap until the next compaction.
+        """
+        in_ranges = self.width == DAY
+        if not in_ranges:
+            rows = self._with_partition(rows).hint("rebalance", self._partition_field.name)
+        self.overwrite_periods(rows, periods, shuffle=in_ranges)
+
     def _tally_ids(self, periods: set[Period], batch: DataFrame) -> DataFrame:
         """The ``count`` of stored rows per ``name`` of a period and ``_id_hash``, which is null if the batch lacks it.
 
