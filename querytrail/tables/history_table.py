@@ -155,7 +155,9 @@ class HistoryTable(TimeTable):
                 return rows.join(shared, _id_hash() == F.col("_id_hash"), how)
 
             meeting, apart = partial(by_hash, "left_semi"), partial(by_hash, "left_anti")
-            merged = merge(*_read_once(meeting(self.read_periods(periods)), meeting(batch), folder))
+            sharing = {name for name, _, hashes in totals if hashes}
+            searched = self.read_periods({period for period in periods if self._name_of(period) in sharing})
+            merged = merge(*_read_once(meeting(searched), meeting(batch), folder))
             changes = merged.drop("merge_action").unionByName(apart(batch), allowMissingColumns=True)
             held, arriving = {name: rows for name, rows, _ in totals}, self.rows_per_period(batch)
             copied = {
@@ -165,9 +167,9 @@ class HistoryTable(TimeTable):
             }
             clustered = changes.unionByName(apart(self.read_periods(periods - copied)))
             carried_over = apart(self.read_periods(copied)) if copied else None
-            self.overwrite_periods(clustered, periods, carried_over=carried_over)
+            self._write_merged(clustered, periods, carried_over)
 
-    def _write_merged(self, rows: DataFrame, periods: set[Period]) -> None:
+    def _write_merged(self, rows: DataFrame, periods: set[Period], carried_over: DataFrame | None = None) -> None:
         """Commit the result of a merge. Cutting it into ranges of time runs the merge twice, first for a sample.
 
         That pays for days, but an hour is a narrow range already, so rows are dealt by their hour. Adaptive execution
@@ -176,7 +178,7 @@ class HistoryTable(TimeTable):
         in_ranges = self.width == DAY
         if not in_ranges:
             rows = self._with_partition(rows).hint("rebalance", self._partition_field.name)
-        self.overwrite_periods(rows, periods, shuffle=in_ranges)
+        self.overwrite_periods(rows, periods, shuffle=in_ranges, carried_over=carried_over)
 
     def _tally_ids(self, periods: set[Period], batch: DataFrame) -> DataFrame:
         """The ``count`` of stored rows per ``name`` of a period and ``_id_hash``, which is null if the batch lacks it.

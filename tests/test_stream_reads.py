@@ -24,6 +24,18 @@ def test_a_late_row_costs_three_passes_over_its_period(spark, target, width, sta
     assert values(table.read().groupBy("status").count()) == [("FINISHED", 1), ("RUNNING", 1999)]
 
 
+@pytest.mark.parametrize(("query_id", "passes"), [("q7", 3), ("new", 2), (None, 2)])
+def test_an_hour_is_not_sampled_and_is_searched_only_if_it_shares_an_id(spark, target, query_id, passes):
+    rows = [(f"q{number}", at("04-01"), "RUNNING", 1) for number in [*range(898), 7]]
+    table = HistoryTable.from_rows(frame(spark, ROWS, [*rows, (None, at("04-01"), None, 1)]), target, HOUR)
+    batch = frame(spark, ROWS, [(query_id, at("04-01"), "FINISHED", 2)])
+    expected = values(merge_anywhere(table.read(), batch, ["version"]), *batch.columns)
+    with rows_read(spark) as read:
+        table.upsert_anywhere(batch, ["version"])
+    assert sum(read) // 900 == passes
+    assert values(table.read(), *batch.columns) == expected
+
+
 def test_rejects_and_impossible_times_are_found_in_one_pass(spark, table, tmp_path, caplog):
     impossible = {"query_end_time_ms": 2**63 - 1}
     faulty = [published(None, "04-01", **impossible), published("a", None, seen="04-01")]
