@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import logging
+from collections import Counter
 from collections.abc import Callable, Sequence
 from datetime import datetime, timedelta
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from querytrail.clock import DAY, EPOCH, MICROSECOND, utc
+from querytrail.folders import Folder
 from querytrail.functions.fields import missing_key_reason, present
 from querytrail.functions.quoting import quoted_name
 from querytrail.operators.latest import greatest_per_query, progress_order
@@ -36,6 +39,9 @@ MAX_BROADCAST_IDS = 1_000_000
 _COPIED_FROM_ROWS = 1000
 _COPIED_FROM_RATIO = 8
 
+# An hour beyond this size is cut into ranges of time rather than sorted by one task.
+_CROWDED_FROM_BYTES = 8 * 2**20
+
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
 
@@ -136,7 +142,9 @@ class HistoryTable(TimeTable):
         log.info("Merged a batch into %s: %d periods rewritten", self.target, len(periods))
 
     def _merge_whole(self, merge: Merge, batch: DataFrame, periods: set[Period]) -> None:
-        self._write_merged(merge(self.read_periods(periods), batch).drop("merge_action"), periods)
+        stored = self.read_periods(periods)
+        crowded = self.width != DAY and _largest_folder(stored) + _largest_folder(batch) > _CROWDED_FROM_BYTES
+        self._write_merged(merge(stored, batch).drop("merge_action"), periods, crowded=crowded)
 
     def _merge_scattered(self, merge: Merge, batch: DataFrame, periods: set[Period]) -> None:
         """Merge so that the whole rows shuffled follow the size of the batch, even if late ones touch every period.
@@ -169,13 +177,15 @@ class HistoryTable(TimeTable):
             carried_over = apart(self.read_periods(copied)) if copied else None
             self._write_merged(clustered, periods, carried_over)
 
-    def _write_merged(self, rows: DataFrame, periods: set[Period], carried_over: DataFrame | None = None) -> None:
+    def _write_merged(
+        self, rows: DataFrame, periods: set[Period], carried_over: DataFrame | None = None, crowded: bool = False
+    ) -> None:
         """Commit the result of a merge. Cutting it into ranges of time runs the merge twice, first for a sample.
 
-        That pays for days, but an hour is a narrow range already, so rows are dealt by their hour. Adaptive execution
-        splits what is too large for one task, and the files of such an hour overlap until the next compaction.
+        That pays for days and if an hour is ``crowded``. Otherwise rows are dealt by their hour. Adaptive execution
+        splits what is still too large for one task, and the files of such an hour overlap until the next compaction.
         """
-        in_ranges = self.width == DAY
+        in_ranges = self.width == DAY or crowded
         if not in_ranges:
             rows = self._with_partition(rows).hint("rebalance", self._partition_field.name)
         self.overwrite_periods(rows, periods, shuffle=in_ranges, carried_over=carried_over)
@@ -195,6 +205,15 @@ def _id_hash() -> Column:
     return F.xxhash64(F.col("query_id").cast("string"))
 
 
+def _largest_folder(rows: DataFrame) -> int:
+    """The most bytes that the files of ``rows`` take in one folder, such as that of a period. No file is opened."""
+    sizes: Counter[str] = Counter()
+    for file in rows.inputFiles():
+        system, path = Folder(rows.sparkSession, unquote(file)).hadoop()
+        sizes[file.rpartition("/")[0]] += system.getFileStatus(path).getLen()
+    return max(sizes.values(), default=0)
+
+
 def _read_once(stored: DataFrame, batch: DataFrame, folder: Folder) -> tuple[DataFrame, DataFrame]:
     """Copies of the two sides of a merge, which would otherwise scan the source of each several times."""
     both = stored.withColumn("_stored", F.lit(True)).unionByName(batch, allowMissingColumns=True)

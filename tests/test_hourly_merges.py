@@ -1,11 +1,14 @@
 """Merges into a table with hourly partitions. All rows are made up for the tests."""
 
+from dataclasses import replace
+
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from querytrail.clock import HOUR
 from querytrail.operators.merge import merge_history
-from querytrail.tables import HistoryTable
+from querytrail.tables import HistoryTable, history_table
 from tests.builders import at, frame, values
 from tests.counters import rows_read
 
@@ -38,7 +41,7 @@ def test_nulls_and_repeated_ids_follow_the_rules_of_a_load(spark, target):
     assert table.periods() == {at("04-01"), at("04-02"), at("04-03"), None}
 
 
-def test_a_crowded_hour_is_written_by_several_tasks_and_compacted_later(spark, target, setting):
+def test_an_hour_that_adaptive_execution_splits_is_compacted_later(spark, target, setting):
     start = F.timestamp_seconds(F.unix_seconds(F.lit(at("04-01"))) + F.col("id") % 3600).alias("query_start_time")
     rows = spark.range(6000, numPartitions=4).select(F.md5(F.col("id").cast("string")).alias("query_id"), start)
     table = HistoryTable.from_rows(rows, target, HOUR, shuffle=False)
@@ -47,3 +50,17 @@ def test_a_crowded_hour_is_written_by_several_tasks_and_compacted_later(spark, t
     assert len(table.read().inputFiles()) > 1
     assert table.compact() == {at("04-01")}
     assert len(table.read().inputFiles()) == 1 and table.read().count() == 6001
+
+
+@pytest.fixture
+def one_hour(spark, target, setting, tmp_path):
+    """A table of one hour, in a folder whose name needs escaping, and a session that does not merge small tasks."""
+    setting("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = frame(spark, ROWS, [(f"q{number}", at(f"04-01 00:{number % 60:02}"), "RUNNING") for number in range(600)])
+    return HistoryTable.from_rows(rows, replace(target, location=str(tmp_path / "a b")), HOUR)
+
+
+def test_a_load_cuts_a_crowded_hour_into_ranges(spark, one_hour, monkeypatch):
+    monkeypatch.setattr(history_table, "_CROWDED_FROM_BYTES", 10_000, raising=False)
+    one_hour.upsert(frame(spark, ROWS, [("new", at("04-01"), "QUEUED")]), at("04-01"), screened=True)
+    assert len(one_hour.read().inputFiles()) == 8 and one_hour.compact(file_rows=80) == set()
