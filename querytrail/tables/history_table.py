@@ -41,6 +41,7 @@ _COPIED_FROM_RATIO = 8
 
 # An hour beyond this size is cut into ranges of time rather than sorted by one task.
 _CROWDED_FROM_BYTES = 8 * 2**20
+_CROWDED_FROM_ROWS = 50_000
 
 Merge = Callable[[DataFrame, DataFrame], DataFrame]
 
@@ -175,7 +176,8 @@ class HistoryTable(TimeTable):
             }
             clustered = changes.unionByName(apart(self.read_periods(periods - copied)))
             carried_over = apart(self.read_periods(copied)) if copied else None
-            self._write_merged(clustered, periods, carried_over)
+            dealt = arriving + Counter({period: held.get(self._name_of(period), 0) for period in periods - copied})
+            self._write_merged(clustered, periods, carried_over, crowded=max(dealt.values()) > _CROWDED_FROM_ROWS)
 
     def _write_merged(
         self, rows: DataFrame, periods: set[Period], carried_over: DataFrame | None = None, crowded: bool = False

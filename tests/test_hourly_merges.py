@@ -64,3 +64,9 @@ def test_a_load_cuts_a_crowded_hour_into_ranges(spark, one_hour, monkeypatch):
     monkeypatch.setattr(history_table, "_CROWDED_FROM_BYTES", 10_000, raising=False)
     one_hour.upsert(frame(spark, ROWS, [("new", at("04-01"), "QUEUED")]), at("04-01"), screened=True)
     assert len(one_hour.read().inputFiles()) == 8 and one_hour.compact(file_rows=80) == set()
+
+
+def test_a_stream_cuts_a_crowded_hour_into_ranges(spark, one_hour, monkeypatch):
+    monkeypatch.setattr(history_table, "_CROWDED_FROM_ROWS", 600, raising=False)
+    one_hour.upsert_anywhere(frame(spark, ROWS, [("new", at("04-01"), "QUEUED")]))
+    assert len(one_hour.read().inputFiles()) == 8 and one_hour.compact(file_rows=80) == set()
